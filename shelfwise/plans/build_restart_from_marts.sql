@@ -1,0 +1,15 @@
+-- Monthly sales without and with the newest load.
+-- decimals: revenue
+WITH lines AS (
+    SELECT
+        *,
+        unnest(if(loaded_at::DATE < (SELECT max(loaded_at)::DATE FROM receipt_lines), ['reuse', 'rebuild'], ['rebuild'])) AS run
+    FROM receipt_lines
+    JOIN shop_names ON raw_store = store
+    WHERE year(transaction_datetime) = 2026 AND product_name IS NOT NULL
+)
+SELECT
+    run, month(transaction_datetime)::INT AS mo, sum(quantity::DECIMAL(20, 3) * price_retail) AS revenue,
+    count(DISTINCT transaction_id) AS receipts, max(max(transaction_datetime)::DATE) OVER (PARTITION BY run) AS period_end
+FROM lines
+GROUP BY run, mo
