@@ -16,7 +16,6 @@ from shelfwise.functions.dates import local_time
 from shelfwise.functions.numbers import or_zero, sum_or_zero
 from shelfwise.operators.grouping import stacked
 from shelfwise.operators.joins import lookup
-from shelfwise.sources.folders import staged
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse
 

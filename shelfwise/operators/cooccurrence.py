@@ -97,7 +97,7 @@ class Baskets:
     @property
     def _long(self) -> DataFrame:
         long_rows = self.contents.where(F.col("basket").isNotNull())
-        return long_rows.select("basket", "size", F.col("items")[0].alias("item"))
+        return long_rows.select("basket", "size", F.get("items", 0).alias("item"))
 
     def _held_back(self, count: int) -> DataFrame | None:
         """Each item's `count` longest long baskets, or None if nothing is held back."""
