@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import contains_any, first_label, trimmed
+from shelfwise.functions.text import WHITE_SPACE, contains_any, first_label
 
 # Labels for goods about which the assortment matrix says nothing.
 NO_CATEGORY = "Other (not in matrix)"
@@ -34,7 +34,7 @@ NOT_TECHNICAL = "none"
 
 def own_production_group(product_name: Column | str = "product_name") -> Column:
     """The own-production category with which the name starts, or null."""
-    name = trimmed(product_name)
+    name = F.ltrim(product_name, F.lit(WHITE_SPACE))
     return first_label({group: name.startswith(group) for group in OWN_PRODUCTION})
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from shelfwise.functions.numbers import sums
+
 Grains = Mapping[str, Sequence[str]]
 
 
@@ -30,6 +32,28 @@ def by_grain(rows: DataFrame, grains: Grains, *measures: Column, label: str = "g
     return cells.withColumn(label, F.create_map(*names)[F.col(label)])
 
 
+def count_ids(rows: DataFrame, grains: Grains, ids: str, name: str, summing: Sequence[str] = ()) -> DataFrame:
+    """Count the distinct values of an integer column exactly at each grain, and sum other columns.
+
+    Each run of 64 ids is one bit mask, so ids that were issued close together are merged before the
+    shuffle. With scattered ids this costs the same as an ordinary distinct count.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(ids).bitwiseAND(63).cast("int"))
+    masks = by_grain(
+        rows.withColumns({"_run": F.shiftright(ids, 6), "_bit": bit}),
+        {grain: (*keys, "_run") for grain, keys in grains.items()},
+        F.bit_or("_bit").alias("_mask"),
+        *sums(*summing),
+    )
+    return masks.groupBy("grain", *grain_keys(grains)).agg(F.sum(F.bit_count("_mask")).alias(name), *sums(*summing))
+
+
+def side_by_side(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Merge tables that each have one row per key and columns of their own; null keys match."""
+    rows = stacked(parts)
+    return rows.groupBy(*keys).agg(*(F.max(column).alias(column) for column in rows.columns if column not in keys))
+
+
 def dimension_grains(dimensions: Mapping[str, str], *per: str) -> Grains:
     """One grain per dimension: its column, followed by the columns in `per`."""
     return {name: (column, *per) for name, column in dimensions.items()}

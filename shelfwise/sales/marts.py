@@ -15,8 +15,8 @@ from shelfwise.concurrency import run_together, shared_property
 from shelfwise.conform import at_shops, with_goods_labels
 from shelfwise.functions.dates import in_year
 from shelfwise.functions.goods import is_kitchen_product
-from shelfwise.functions.numbers import or_zero, sums
-from shelfwise.operators.grouping import Grains, by_grain, grain_keys, names_frame, stacked
+from shelfwise.functions.numbers import sums
+from shelfwise.operators.grouping import Grains, by_grain, count_ids, grain_keys, names_frame, side_by_side
 from shelfwise.operators.joins import lookup
 from shelfwise.sources.folders import staged
 from shelfwise.sources.tables import Sources
@@ -111,13 +111,28 @@ def month_cells(sales_rows: DataFrame, *labels: str) -> DataFrame:
 
 def count_receipts(lines: DataFrame, grains: Grains) -> DataFrame:
     """Exact distinct receipts, and revenue, at each grain."""
-    return by_grain(lines, grains, F.count_distinct("transaction_id").alias("receipts"), *sums("revenue"))
+    return count_ids(lines, grains, "transaction_id", "receipts", summing=["revenue"])
+
+
+def rolled_up(sales_rows: DataFrame, grains: Grains, *measures: Column) -> DataFrame:
+    """Sums at each grain, taken from one aggregate by all their keys; further measures may use those keys."""
+    finest = sales_rows.groupBy(*grain_keys(grains)).agg(*sums(*MEASURES))
+    return by_grain(finest, grains, *sums(*MEASURES), *measures)
 
 
 def receipt_cube(lines: DataFrame) -> DataFrame:
-    """Receipts at all of `CUBE_GRAINS`; the total row is there even without lines."""
-    cells = stacked([count_receipts(lines, CUBE_GRAINS), names_frame(lines.sparkSession, "grain", ["total"])])
-    return cells.groupBy("grain", *CUBE_KEYS).agg(or_zero(F.sum("receipts")).alias("receipts"), *sums("revenue"))
+    """Receipts and revenue at all of `CUBE_GRAINS`; the total row is there even without lines.
+
+    Revenue adds up, so it is rolled up from two small aggregates instead of travelling with each receipt.
+    """
+    by_hour = {name: keys for name, keys in CUBE_GRAINS.items() if "hr" in keys}
+    by_goods = {name: keys for name, keys in CUBE_GRAINS.items() if name not in by_hour}
+    parts = [
+        count_receipts(lines, CUBE_GRAINS).drop("revenue"),
+        *(rolled_up(lines, grains).drop("profit", "quantity") for grains in (by_hour, by_goods)),
+        names_frame(lines.sparkSession, "grain", ["total"]),
+    ]
+    return side_by_side(parts, ["grain", *CUBE_KEYS]).fillna({"receipts": 0})
 
 
 @dataclass(frozen=True)
@@ -229,11 +244,13 @@ class Sales:
         return wanted.select("grain", *grain_keys(grains), "receipts", "revenue")
 
     def summary(self, grains: Grains, *measures: Column) -> DataFrame:
-        """Sums, distinct receipts, distinct barcodes and any further measures at the named grains."""
-        keys = ["grain", *grain_keys(grains)]
-        cells = by_grain(self.facts, grains, *sums(*MEASURES), F.count_distinct("barcode").alias("skus"), *measures)
-        counts = self.receipts(grains).select(F.struct(*keys).alias("cell"), "receipts")
-        return cells.withColumn("cell", F.struct(*keys)).join(counts, "cell").drop("cell")
+        """Sums, distinct receipts and barcodes, and any measures over the keys, at the named grains."""
+        parts = [
+            rolled_up(self.facts, grains, *measures),
+            by_grain(self.facts, grains, F.count_distinct("barcode").alias("skus")),
+            self.receipts(grains).drop("revenue"),
+        ]
+        return side_by_side(parts, ["grain", *grain_keys(grains)])
 
 
 def store_line_mart(sources: Sources, warehouse: Warehouse) -> DataFrame:

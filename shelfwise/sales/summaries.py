@@ -12,7 +12,7 @@ from shelfwise.functions.dates import in_year
 from shelfwise.functions.numbers import Ratio, percent, sum_or_zero, sums
 from shelfwise.functions.text import first_label
 from shelfwise.operators.grouping import by_dimension, by_grain, dimension_grains, with_member
-from shelfwise.sales.marts import MEASURES, Sales, line_revenue
+from shelfwise.sales.marts import LABELS, MEASURES, Sales, count_receipts, line_revenue
 from shelfwise.sources.tables import Sources
 
 GOODS_AND_SHOPS = {"category": "category", "store": "store", "supplier": "supplier"}
@@ -42,7 +42,8 @@ def headline(sales: Sales) -> DataFrame:
     """One row for the whole period: totals, margin and distinct counts."""
     period = sales.period
     receipts = sales.receipts({"total": ()}).agg(sum_or_zero("receipts"))
-    totals = sales.facts.agg(
+    listings = sales.facts.groupBy("store", "barcode", *LABELS).agg(*sums(*MEASURES))
+    totals = listings.agg(
         *sums(*MEASURES),
         F.count_distinct("barcode").alias("skus"),
         F.count_distinct("category").alias("categories"),
@@ -189,9 +190,7 @@ def against_prior_year(sources: Sources) -> DataFrame:
         {"mo": F.month(sold_at), "current": F.year(sold_at) == year, "revenue": line_revenue()}
     )
 
-    receipts = counted.groupBy("store", "mo", "current", "transaction_id").agg(*sums("revenue"))
-    grains = {"shop": ("store", "mo", "current"), "chain": ("mo", "current")}
-    years = by_grain(receipts, grains, *sums("revenue"), F.count_distinct("transaction_id").alias("receipts"))
+    years = count_receipts(counted, {"shop": ("store", "mo", "current"), "chain": ("mo", "current")})
     current = F.col("current")
     months = years.groupBy("store", "mo").agg(
         sum_or_zero("revenue", where=current).alias("revenue"),

@@ -1,7 +1,9 @@
 """Slices of a mart, and examples of them that are chosen from the data."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,26 +30,20 @@ class Slice:
     in_matrix: bool | None = None
     wholesale: bool | None = None
 
-    def condition(self) -> Column:
-        allowed = {
-            "mo": self.months,
-            "store": self.stores,
-            "category": self.categories,
-            "supplier": self.suppliers,
-            "abc": self.abc_classes,
-            "site_class": self.site_classes,
-            "in_matrix": () if self.in_matrix is None else [self.in_matrix],
-            "wholesale": () if self.wholesale is None else [self.wholesale],
-        }
-        condition = F.lower("product_name").contains(self.search.lower()) if self.search else F.lit(True)
-        for column, values in allowed.items():
-            if values:
-                condition = F.col(column).isin(list(values)) & condition
-        return condition
+    def goods_condition(self) -> Column:
+        """The filters on what was sold."""
+        allowed = {"category": self.categories, "supplier": self.suppliers, "abc": self.abc_classes}
+        listed = _all_allowed({**allowed, "in_matrix": _flag(self.in_matrix)})
+        return listed & F.lower("product_name").contains(self.search.lower()) if self.search else listed
+
+    def place_condition(self) -> Column:
+        """The filters on where and when it was sold."""
+        allowed = {"mo": self.months, "store": self.stores, "site_class": self.site_classes}
+        return _all_allowed({**allowed, "wholesale": _flag(self.wholesale)})
 
     def of(self, mart: DataFrame) -> DataFrame:
         """The mart's rows in this slice."""
-        return mart.where(self.condition())
+        return mart.where(self.place_condition() & self.goods_condition())
 
 
 def example_slices(sales: Sales) -> dict[str, Slice]:
@@ -90,6 +86,15 @@ def best_sellers(rows: DataFrame, column: str, count: int) -> list[str | None]:
     return _first(rows.groupBy(column).agg(*sums("revenue")).orderBy(F.desc("revenue"), column), count)
 
 
+def _all_allowed(allowed: Mapping[str, Sequence]) -> Column:
+    tests = (F.col(column).isin(list(values)) for column, values in allowed.items() if values)
+    return reduce(operator.and_, tests, F.lit(True))
+
+
+def _flag(wanted: bool | None) -> list[bool]:
+    return [] if wanted is None else [wanted]
+
+
 def _first(ordered: DataFrame, count: int) -> list[str | None]:
     values = [row[0] for row in ordered.take(count)]
     return values + [None] * (count - len(values))

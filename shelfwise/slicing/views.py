@@ -7,12 +7,12 @@ from itertools import permutations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numbers import percent, ratio, sum_or_zero
+from shelfwise.functions.numbers import percent, ratio, sum_or_zero, sums
 from shelfwise.functions.text import first_label
-from shelfwise.operators.grouping import by_dimension, names_frame, stacked, tagged
+from shelfwise.operators.grouping import dimension_grains, names_frame, side_by_side, stacked, tagged, with_member
 from shelfwise.operators.joins import lookup
 from shelfwise.products.classes import with_abc
-from shelfwise.sales.marts import MEASURES, Sales
+from shelfwise.sales.marts import LABELS, MEASURES, Sales, count_receipts, rolled_up
 from shelfwise.sales.summaries import margin_pct
 from shelfwise.slicing.filters import Slice, control_choices
 from shelfwise.sources.folders import staged
@@ -22,25 +22,37 @@ CONTROL_MONTH = 3
 
 
 def sliced_lines(sales: Sales, slices: Mapping[str, Slice]) -> DataFrame:
-    """Each line once for every `slice` that it belongs to."""
-    lines = sales.lines
-    if any(selection.abc_classes for selection in slices.values()):
-        lines = lookup(lines, staged(with_abc(sales.products).select("product_name", "abc")), "product_name")
-    return tagged(lines, {name: selection.condition() for name, selection in slices.items()}, "slice")
+    """Each line once for every `slice` that it belongs to.
+
+    Filters on the product, the text search among them, are tested once per product and not per line.
+    """
+    by_class = any(selection.abc_classes for selection in slices.values())
+    products = with_abc(sales.products) if by_class else sales.products
+    fits = F.array(*(selection.goods_condition() for selection in slices.values()))
+    tested = staged(products.select("product_name", *LABELS, fits.alias("fits")))
+    conditions = {
+        name: F.get("fits", at) & selection.place_condition() for at, (name, selection) in enumerate(slices.items())
+    }
+    return tagged(lookup(sales.plain_lines, tested, "product_name"), conditions, "slice").drop("fits")
 
 
 def headlines(sales: Sales, slices: Mapping[str, Slice]) -> DataFrame:
     """One row per slice. The average receipt leaves wholesale out, unless the slice has nothing else."""
+    lines = sliced_lines(sales, slices)
     retail = ~F.col("wholesale")
-    rows = stacked([sliced_lines(sales, slices), names_frame(sales.sources.spark, "slice", slices)])
-    totals = rows.groupBy("slice").agg(
-        *(sum_or_zero(measure).alias(measure) for measure in MEASURES),
-        F.count_distinct("transaction_id").alias("receipts"),
+    barcodes = lines.groupBy("slice", "wholesale", "barcode").agg(*sums(*MEASURES))
+    amounts = barcodes.groupBy("slice").agg(
+        *sums(*MEASURES),
         F.count_distinct("barcode").alias("skus"),
         sum_or_zero("revenue", where=retail).alias("retail_revenue"),
-        F.count_distinct(F.when(retail, F.col("transaction_id"))).alias("retail_receipts"),
     )
-    return totals.select(
+    counts = count_receipts(lines, {"whole": ("slice",), "by_trade": ("slice", "wholesale")})
+    receipts = counts.groupBy("slice").agg(
+        sum_or_zero("receipts", where=F.col("grain") == "whole").alias("receipts"),
+        sum_or_zero("receipts", where=retail).alias("retail_receipts"),
+    )
+    totals = side_by_side([amounts, receipts, names_frame(sales.sources.spark, "slice", slices)], ["slice"])
+    return totals.fillna(0).select(
         "slice",
         *MEASURES,
         margin_pct(),
@@ -52,15 +64,15 @@ def headlines(sales: Sales, slices: Mapping[str, Slice]) -> DataFrame:
 
 def breakdowns(sales: Sales, slices: Mapping[str, Slice]) -> DataFrame:
     """Each slice by month, category, shop and product, with every member's share of the slice."""
-    cells = staged(
-        by_dimension(
-            sliced_lines(sales, slices),
-            {"month": "mo", "category": "category", "store": "store", "product": "product_name"},
-            *(sum_or_zero(measure).alias(measure) for measure in MEASURES),
-            F.count_distinct("transaction_id").alias("receipts"),
-            per=["slice"],
-        )
-    )
+    lines = sliced_lines(sales, slices)
+    coarse, product = {"month": "mo", "category": "category", "store": "store"}, {"product": "product_name"}
+    dimensions = coarse | product
+    parts = [
+        *(rolled_up(lines, dimension_grains(some, "slice")) for some in (coarse, product)),
+        count_receipts(lines, dimension_grains(dimensions, "slice")).drop("revenue"),
+    ]
+    merged = side_by_side(parts, ["grain", "slice", *dimensions.values()]).withColumnRenamed("grain", "dimension")
+    cells = staged(with_member(merged, dimensions).fillna({"profit": 0}))
     totals = cells.where(F.col("dimension") == "month").groupBy("slice").agg(F.sum("revenue").alias("total"))
     return lookup(cells, totals, "slice").select(
         "slice", "dimension", "member", *MEASURES, "receipts", percent("revenue", "total").alias("share_pct")

@@ -20,12 +20,15 @@ def read_sheet(spark: SparkSession, path: str, **options) -> DataFrame:
 def read_raw_sheets(spark: SparkSession, path: str, max_columns: int = MAX_COLUMNS, **options) -> DataFrame:
     """Sheets of any layout, as `source_file`, `row_no` and `cells`; the form of `stock_reports`.
 
-    Short rows are padded with nulls. A line without any separator or text is not counted as a row.
+    Short rows are padded with nulls, and a row that goes on beyond `max_columns` is an error.
+    A line without any separator or text is not counted as a row.
     """
-    columns = [f"c{number}" for number in range(max_columns)]
-    reader = spark.read.schema(", ".join(f"{column} string" for column in columns))
+    *columns, overflow = (f"c{number}" for number in range(max_columns + 1))
+    reader = spark.read.schema(", ".join(f"{column} string" for column in (*columns, overflow)))
     rows = _numbered(reader.options(**{**CSV_OPTIONS, **options}).csv(path), first_row=1)
-    return rows.select("source_file", "row_no", F.array(*columns).alias("cells"))
+    too_wide = F.raise_error(F.concat("source_file", F.lit(f" has more than {max_columns} columns.")))
+    cells = F.when(F.col(overflow).isNull(), F.array(*columns)).otherwise(too_wide)
+    return rows.select("source_file", "row_no", cells.alias("cells"))
 
 
 def _numbered(cells: DataFrame, first_row: int) -> DataFrame:

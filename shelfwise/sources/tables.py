@@ -3,18 +3,21 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from shelfwise.sources.folders import Folder
 from shelfwise.sources.schemas import SCHEMAS
+from shelfwise.sources.sheets import read_raw_sheets, read_sheet
 
 REPORT_YEAR = 2026
+SHEET_READERS = {"matrix_sheet": read_sheet, "stock_reports": read_raw_sheets}
 
 
 @dataclass(frozen=True)
 class Sources:
     """The source tables in one folder, each a Parquet file or folder named `<table>.parquet`.
 
+    The two spreadsheet tables may instead be a CSV file or a folder of them, named `<table>.csv`.
     `year` is the report year. `overrides` puts other DataFrames in the place of tables, such as a
     freshly synced matrix or a table from a catalog.
     """
@@ -26,15 +29,11 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         """Read a table with its declared schema."""
-        if name in self.overrides:
-            return self.overrides[name]
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return self._read(name, self.spark.read.schema(SCHEMAS[name]))
 
     def as_found(self, name: str) -> DataFrame:
         """Read a table with whatever columns it has, for jobs that find columns by name."""
-        if name in self.overrides:
-            return self.overrides[name]
-        return self.spark.read.parquet(self._path(name))
+        return self._read(name, self.spark.read)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table's files as they arrive, with its declared schema."""
@@ -50,5 +49,13 @@ class Sources:
         """The same sources with one table replaced."""
         return replace(self, overrides={**self.overrides, name: rows})
 
+    def _read(self, name: str, reader: DataFrameReader) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
+        sheets = Folder(self.spark, f"{self.data_dir}/{name}.csv")
+        if name in SHEET_READERS and sheets.exists():
+            return SHEET_READERS[name](self.spark, sheets.path)
+        return reader.parquet(self._path(name))
+
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
