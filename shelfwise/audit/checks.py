@@ -1,20 +1,15 @@
-"""Checks on the reports themselves. A failed check is a row of the result, not an error."""
-
-from collections.abc import Callable, Sequence
+"""Checks on the totals of the reports. A failed check is a row of the result, not an error."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.baskets.pairs import LINK_MIN_LIFT, MIN_RECEIPTS
-from shelfwise.functions.goods import NO_CATEGORY, NON_PIECE_CATEGORIES
-from shelfwise.functions.numbers import as_column, or_zero, ratio, sum_or_zero
-from shelfwise.functions.text import first_label, folded
+from shelfwise.functions.numbers import or_zero, ratio, sum_or_zero
 from shelfwise.inventory import shortages, turnover
-from shelfwise.operators.grouping import labelled, members_of, names_frame, stacked
+from shelfwise.operators.shaping import stacked, stacked_by
 from shelfwise.products.rankings import store_cube
-from shelfwise.sales.marts import Sales
+from shelfwise.sales.marts import MonthMartSales
+from shelfwise.sales.period import Period
 from shelfwise.sales.summaries import dimension_totals
-from shelfwise.sources.folders import staged
 from shelfwise.suppliers import returns
 from shelfwise.suppliers.attribution import attributed_sales
 from shelfwise.suppliers.purchases import bridge
@@ -30,116 +25,43 @@ ALLOWED_RATIOS = {
     "shortages_priced": (0.9, 1.0),
     "store_gmroi": (1.0, 1.0),
 }
-PLAUSIBLE_GMROI = (0.3, 15)
-# Two sums agree if they differ by less than a cent plus this share of their size.
-RELATIVE_TOLERANCE = 1e-9
-
-INVARIANT_REPORTS = (
-    *("sales_by_dimension", "dimension_month_trends", "store_trend_cubes", "product_store_cube"),
-    *("product_abc", "abc_xyz_summary", "sales_by_counterparty", "sales_by_legal_entity"),
-    *("returns_cube", "returns_documents", "supplier_returns_by_scope"),
-    *("basket_item_pairs", "basket_category_pairs"),
-)
+LEAST_GMROI = 0.3
+GREATEST_GMROI = 15
+# Ratios of doubles are compared at this many digits, so that one which lies on a bound stays on it.
+RATIO_DIGITS = 12
 
 
-def plausibility(sales: Sales, purchases: DataFrame, positions: DataFrame) -> DataFrame:
+def plausibility(sales: MonthMartSales, period: Period, purchases: DataFrame, positions: DataFrame) -> DataFrame:
     """One row for each of `ALLOWED_RATIOS`: a total of one report against what it should be."""
-    sources, period = sales.sources, sales.period
-    losses = shortages.priced(shortages.out_of_stock(positions), sales)
+    sources = sales.sources
+    losses = shortages.priced(shortages.out_of_stock(positions), sales.totals("product_name"))
     yields = turnover.return_on_stock(dimension_totals(sales, "store"), turnover.stock_turns(sources, period), period)
-    plausible = (F.col("gmroi") > PLAUSIBLE_GMROI[0]) & (F.col("gmroi") < PLAUSIBLE_GMROI[1])
-    revenue = _side(sales.products, expected="revenue")
+    plausible = (F.col("gmroi") > LEAST_GMROI) & (F.col("gmroi") < GREATEST_GMROI)
+    revenue = _sum(sales.months, expected="revenue")
     sides = {
-        "product_cube": [_side(store_cube(sales), actual="revenue"), revenue],
-        "counterparty_sales": [_side(attributed_sales(sales, purchases, "counterparty"), actual="revenue"), revenue],
-        "entity_sales": [_side(attributed_sales(sales, purchases, "entity"), actual="revenue"), revenue],
-        "bridge": [_side(bridge(purchases), actual="amount"), _side(purchases, expected="amount")],
+        "product_cube": [_sum(store_cube(sales.totals("product_name", "store")), actual="revenue"), revenue],
+        "counterparty_sales": [_sum(attributed_sales(sales, purchases, "counterparty"), actual="revenue"), revenue],
+        "entity_sales": [_sum(attributed_sales(sales, purchases, "entity"), actual="revenue"), revenue],
+        "bridge": [_sum(bridge(purchases), actual="amount"), _sum(purchases, expected="amount")],
         "returns": [
-            _side(returns.cube(sources), actual="amount"),
-            _side(returns.year_lines(sources), expected="amount_purchase"),
+            _sum(returns.cube(sources), actual="amount"),
+            _sum(returns.year_lines(sources), expected="amount_purchase"),
         ],
         "purchases_to_cost": [
-            _side(purchases, actual="amount"),
-            _side(sales.products, expected=F.col("revenue") - or_zero("profit")),
+            _sum(purchases, actual="amount"),
+            _sum(sales.months, expected=F.col("revenue") - or_zero("profit")),
         ],
-        "shortages_priced": [_side(losses, actual=(F.col("lost_revenue") > 0).cast("int"), expected=F.lit(1))],
-        "store_gmroi": [_side(yields, actual=plausible.cast("int"), expected=F.lit(1))],
+        "shortages_priced": [_sum(losses, actual=(F.col("lost_revenue") > 0).cast("int"), expected=F.lit(1))],
+        "store_gmroi": [_sum(yields, actual=plausible.cast("int"), expected=F.lit(1))],
     }
-    rows = labelled({name: stacked(parts) for name, parts in sides.items()}, "check_name")
+    rows = stacked_by("check_name", {name: stacked(parts) for name, parts in sides.items()})
     totals = rows.groupBy("check_name").agg(*(sum_or_zero(side).alias(side) for side in ("actual", "expected")))
 
-    passed = (F.col("actual") == 0) & (F.col("expected") == 0)
+    passed = F.expr("actual = 0 AND expected = 0")
     for name, bounds in ALLOWED_RATIOS.items():
-        passed |= (F.col("check_name") == name) & F.round("ratio", 12).between(*bounds)
+        passed |= (F.col("check_name") == name) & F.round("ratio", RATIO_DIGITS).between(*bounds)
     return totals.withColumn("ratio", ratio("actual", "expected")).withColumn("passed", passed.eqNullSafe(True))
 
 
-def invariants(report: Callable[[str], DataFrame], lines: DataFrame) -> DataFrame:
-    """Cell-by-cell rules that published reports keep on any data, with the cells checked and broken.
-
-    `report` gives a published report by name, and `lines` are the sales lines behind them.
-    """
-    summary = report("sales_by_dimension")
-    by_month = members_of(summary, "month").withColumn("mo", F.col("month").cast("int"))
-    trends = report("dimension_month_trends")
-    category_cells = members_of(report("store_trend_cubes"), "category").where(F.col("mo").isNotNull())
-    classes = report("abc_xyz_summary").where(F.col("xyz") == "all")
-    ends = F.array("category_a", "category_b")
-    rules = {
-        "shop_months_match_lines": _agree(members_of(trends, "store"), lines, ["store", "mo"]),
-        "shops_add_up_to_chain": _agree(members_of(trends, "store"), members_of(trends, "network"), ["mo"]),
-        "trends_match_summary": _agree(members_of(trends, "supplier"), members_of(summary, "supplier"), ["supplier"]),
-        "category_cube_matches_trends": _agree(category_cells, members_of(trends, "category"), ["category", "mo"]),
-        "product_cube_matches_shops": _agree(report("product_store_cube"), members_of(summary, "store"), ["store"]),
-        "classes_match_products": _agree(classes, report("product_abc"), ["abc"]),
-        "counterparties_lose_nothing": _agree(report("sales_by_counterparty"), by_month, ["mo"]),
-        "entities_lose_nothing": _agree(report("sales_by_legal_entity"), by_month, ["mo"]),
-        "returns_cube_holds_every_line": _agree(report("returns_cube"), report("returns_documents"), ["mo", "store"], "lines"),
-        "return_scopes_match_cube": _agree(
-            report("supplier_returns_by_scope").where(F.col("scope") == "all"), report("returns_cube"), ["supplier"], "amount"
-        ),
-        "pair_kinds_fit_their_figures": report("basket_item_pairs").select(_kind_fits().alias("holds")),
-        "category_pairs_are_piece_goods": report("basket_category_pairs").select(
-            (~F.arrays_overlap(ends, F.lit(list(NON_PIECE_CATEGORIES))) & (F.col("lift") > 0)).alias("holds")
-        ),
-    }
-    cells = stacked([labelled(rules, "invariant"), names_frame(lines.sparkSession, "invariant", rules)])
-    return cells.groupBy("invariant").agg(F.count("holds").alias("checked"), F.count_if(~F.col("holds")).alias("violations"))
-
-
-def store_spellings(idle_stock: DataFrame, sales: Sales) -> DataFrame:
-    """Every site name in the stale list or in sales, and the shop that a stray name probably means."""
-    service_sites = sales.sources.table("store_names").where(~F.col("in_keep")).select(F.col("canon").alias("store"))
-    lists = {"stock": idle_stock.select("store"), "shop": sales.plain_facts.select("store"), "service": service_sites}
-    sites = labelled(lists, "list").groupBy("store").agg(*(F.count_if(F.col("list") == name).alias(name) for name in lists))
-    in_stock, is_shop = F.col("stock") > 0, F.col("shop") > 0
-    names = staged(sites.where(in_stock | is_shop).withColumn("folded", folded("store")))
-
-    shops = names.where(is_shop).groupBy("folded").agg(F.min("store").alias("like"))
-    rules = {"ok": is_shop & in_stock, "missing": is_shop, "service": F.col("service") > 0, "misspelt": F.col("like").isNotNull()}
-    judged = names.join(shops, "folded", "left").withColumn("status", first_label(rules, "unknown"))
-    suggested = F.when(F.col("status") == "misspelt", F.col("like"))
-    return judged.select("store", "status", suggested.alias("suggested"), F.col("stock").alias("positions"))
-
-
-def _side(rows: DataFrame, **amounts: Column | str) -> DataFrame:
-    return rows.agg(*(F.sum(as_column(amount)).cast("double").alias(side) for side, amount in amounts.items()))
-
-
-def _agree(left: DataFrame, right: DataFrame, keys: Sequence[str], measure: str = "revenue") -> DataFrame:
-    sides = stacked([left.select(*keys, F.col(measure).alias("left")), right.select(*keys, F.col(measure).alias("right"))])
-    gap = F.abs(sum_or_zero("left") - sum_or_zero("right"))
-    return sides.groupBy(*keys).agg((gap < F.abs(sum_or_zero("right")) * RELATIVE_TOLERANCE + 0.01).alias("holds")).select("holds")
-
-
-def _kind_fits() -> Column:
-    kind, lift = F.col("kind"), F.round("lift", 2)
-    one_category = F.col("category_a") == F.col("category_b")
-    known = ~F.array_contains(F.array("category_a", "category_b"), NO_CATEGORY)
-    return (F.col("receipts") >= MIN_RECEIPTS) & (
-        F.when(kind == "subs", (lift < 1) & one_category & known)
-        .when(kind == "none", lift < LINK_MIN_LIFT)
-        .when(kind == "cross", (lift >= LINK_MIN_LIFT) & ~one_category & known)
-        .when(kind == "same", (lift >= LINK_MIN_LIFT) & one_category & known)
-        .otherwise(lift >= LINK_MIN_LIFT)
-    )
+def _sum(rows: DataFrame, **amounts: Column | str) -> DataFrame:
+    return rows.agg(*(F.sum(amount).cast("double").alias(side) for side, amount in amounts.items()))

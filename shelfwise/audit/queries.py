@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.audit import checks, reconciliation
+from shelfwise.audit import checks, invariants, reconciliation, spellings
 from shelfwise.concurrency import run_together
 from shelfwise.inventory.marts import Stock
 from shelfwise.inventory.stale import idle_stock
-from shelfwise.operators.grouping import as_doubles
-from shelfwise.plans.catalogue import Build
-from shelfwise.sales.marts import Sales
+from shelfwise.operators.shaping import as_doubles
+from shelfwise.plans.build import Build
+from shelfwise.sales.marts import MonthMartSales, Sales, month_mart_sales
 from shelfwise.sources.folders import staged
 from shelfwise.sources.tables import REPORT_YEAR, Sources
 from shelfwise.sources.warehouse import Warehouse
@@ -46,24 +46,26 @@ def reconcile_store_months(spark: SparkSession, data_dir: str, year: int = REPOR
 def store_name_audit(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Site names that differ between stock and sales, which would make a shop's stock look unsold."""
     sources = Sources(spark, data_dir, year)
-    return checks.store_spellings(idle_stock(sources), Sales(sources))
+    return spellings.store_spellings(idle_stock(sources), Sales(sources))
 
 
 def report_checks(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Eight checks that report totals agree with their marts and lie in plausible ranges."""
     sources = Sources(spark, data_dir, year)
-    months, purchases, positions = run_together(
-        lambda: staged(Sales(sources).months),
+    sales = Sales(sources)
+    months, period, purchases, positions = run_together(
+        lambda: staged(sales.months),
+        lambda: sales.period,
         lambda: staged(purchase_lines(sources)),
         lambda: staged(Stock(sources).positions),
     )
-    return checks.plausibility(Sales(sources, months=months), purchases, positions)
+    return checks.plausibility(MonthMartSales(sources, months), period, purchases, positions)
 
 
 def report_invariants(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the main reports, and count the cells in which they contradict each other or the lines."""
-    build = Build.on_month_mart(Sources(spark, data_dir, year), Warehouse(spark, output_dir))
-    build.publish(checks.INVARIANT_REPORTS)
-    return checks.invariants(build.report, build.sales.plain_lines)
+    build = Build(Sources(spark, data_dir, year), Warehouse(spark, output_dir), month_mart_sales)
+    build.publish(invariants.CHECKED_REPORTS)
+    return invariants.violations(build.report, build.sales.plain_lines)

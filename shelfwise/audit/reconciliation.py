@@ -11,9 +11,9 @@ from shelfwise.conform import at_shops
 from shelfwise.functions.dates import in_year
 from shelfwise.functions.numbers import Ratio, or_zero, sum_or_zero, sums
 from shelfwise.functions.text import first_label
-from shelfwise.operators.grouping import labelled, names_frame, stacked
 from shelfwise.operators.ranking import top
-from shelfwise.sales.marts import line_revenue
+from shelfwise.operators.shaping import stacked, stacked_by, with_empty_groups
+from shelfwise.sales.lines import line_revenue
 from shelfwise.sources.tables import Sources
 from shelfwise.suppliers.purchases import ledger
 
@@ -44,7 +44,9 @@ def both_sides(sources: Sources, flow: str) -> DataFrame:
     )
     booked = ledger(sources, flow).select(
         F.lit(False).alias("ours"),
-        *("doc_number", "mo", "store"),
+        "doc_number",
+        "mo",
+        "store",
         F.col("amount_retail" if is_sale else "amount").alias("amount"),
         F.when(F.lit(is_sale), F.col("amount")).alias("paid"),
         F.when(F.lit(is_sale), F.col("discount")).alias("discount"),
@@ -56,12 +58,14 @@ def both_sides(sources: Sources, flow: str) -> DataFrame:
 def graded(gap: Ratio, margin: float = 0) -> Column:
     """The grade of a gap, with the bounds lowered by `margin`; null if the gap is undefined."""
     size = abs(gap)
-    return first_label({**{grade: size < round(bound - margin, 9) for grade, bound in GRADES.items()}, "bad": size >= 0})
+    good_grades = {grade: size < round(bound - margin, 9) for grade, bound in GRADES.items()}
+    return first_label({**good_grades, "bad": size >= 0})
 
 
 def by_month(sources: Sources) -> DataFrame:
     """Amounts and documents of both sides for each flow and month, with a grade for the gap."""
-    sides = labelled({flow: both_sides(sources, flow) for flow in FLOWS}, "flow").groupBy("flow", "mo", "ours").agg(
+    rows = stacked_by("flow", {flow: both_sides(sources, flow) for flow in FLOWS})
+    sides = rows.groupBy("flow", "mo", "ours").agg(
         *sums("amount", "paid", "discount"), F.count_distinct("doc_number").alias("docs")
     )
     our_amount, ledger_amount = _per_side("amount")
@@ -71,7 +75,8 @@ def by_month(sources: Sources) -> DataFrame:
     )
     gap = Ratio.of(or_zero("our_amount") - F.col("ledger_amount"), "ledger_amount")
     ungraded = F.when(F.col("flow") == "sale", "no ledger").otherwise("n/a")
-    return months.withColumns({"diff_pct": gap.percent(), "status": F.coalesce(graded(gap, HALF_SHOWN_DIGIT), ungraded)})
+    status = F.coalesce(graded(gap, HALF_SHOWN_DIGIT), ungraded)
+    return months.withColumns({"diff_pct": gap.percent(), "status": status})
 
 
 def scope(sources: Sources) -> DataFrame:
@@ -96,10 +101,11 @@ def by_document(sources: Sources, flow: str) -> DataFrame:
 def document_totals(sources: Sources) -> DataFrame:
     """For purchases and for returns, the documents found on both sides and those on one side only."""
     flows = ["purchase", "return"]
-    documents = labelled({flow: by_document(sources, flow) for flow in flows}, "flow")
+    documents = stacked_by("flow", {flow: by_document(sources, flow) for flow in flows})
     only_ours, only_ledger = F.col("status") == "only_ours", F.col("status") == "only_ledger"
     delta = F.col("our_amount") - F.col("ledger_amount")
-    return stacked([documents, names_frame(sources.spark, "flow", flows)]).groupBy("flow").agg(
+    by_flow = with_empty_groups(documents, "flow", flows).groupBy("flow")
+    return by_flow.agg(
         F.count(delta).alias("matched"),
         F.count_if(only_ours).alias("only_ours"),
         F.count_if(only_ledger).alias("only_ledger"),
@@ -111,7 +117,8 @@ def document_totals(sources: Sources) -> DataFrame:
 
 def worst_store_months(sources: Sources, count: int = WORST_STORE_MONTHS) -> DataFrame:
     """The largest sales gaps by site as written and month, within the months that the ledger covers."""
-    cells = both_sides(sources, "sale").groupBy("store", "mo").agg(
+    rows = both_sides(sources, "sale")
+    cells = rows.groupBy("store", "mo").agg(
         *_per_side("amount"), F.bool_or("ours").alias("sold"), F.bool_or(~F.col("ours")).alias("booked")
     )
     covered = cells.withColumn("covered", F.bool_or("booked").over(Window.partitionBy("mo"))).where("covered")

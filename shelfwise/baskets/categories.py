@@ -1,4 +1,7 @@
-"""Receipts seen by category: which categories meet, and what kind of receipt each one brings."""
+"""Receipts seen by category: which categories meet, and what kind of receipt each one brings.
+
+However long a receipt is, its set of categories is no larger than the chain's list of them.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,28 +13,29 @@ from shelfwise.operators.cooccurrence import Baskets
 from shelfwise.operators.joins import lookup
 from shelfwise.sales.marts import Sales
 from shelfwise.sources.folders import staged
+from shelfwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 PUBLISHED_PAIRS = 40
-PUBLISHED_MIN_RECEIPTS = 300
 
 
-def category_pairs(sales: Sales, published: int = PUBLISHED_PAIRS, min_receipts: int = PUBLISHED_MIN_RECEIPTS) -> DataFrame:
+def category_pairs(sales: Sales, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Shared receipts and lift of categories, over piece goods in the matrix; the leading pairs are marked."""
     baskets = Baskets.of(sales.lines.where(F.col("in_matrix") & is_piece_goods()), "transaction_id", "category")
     ends = ["category_a", "category_b"]
-    counts = baskets.frequent_pairs(1).toDF(*ends, "receipts")
-    for end in "ab":
-        counts = lookup(counts, baskets.item_counts().toDF(f"category_{end}", f"receipts_{end}"), f"category_{end}")
-    pairs = staged(counts.select(*ends, "receipts", lift(baskets.total).alias("lift")))
+    pairs = baskets.frequent_pairs(1).toDF(*ends, "receipts")
+    frequent = pairs.where(F.col("receipts") >= thresholds.category_pair_min_receipts)
+    leading = frequent.orderBy(F.desc("receipts"), *ends).limit(PUBLISHED_PAIRS)
 
-    leading = pairs.where(F.col("receipts") >= min_receipts).orderBy(F.desc("receipts"), *ends).limit(published)
-    return lookup(pairs, leading.select(*ends, F.lit(True).alias("published")), ends).fillna({"published": False})
+    pairs = lookup(pairs, leading.select(*ends, F.lit(True).alias("published")), ends).fillna({"published": False})
+    for end in "ab":
+        pairs = lookup(pairs, baskets.item_counts().toDF(f"category_{end}", f"receipts_{end}"), f"category_{end}")
+    return pairs.select(*ends, "receipts", lift(baskets.total).alias("lift"), "published")
 
 
 def receipt_structure(sales: Sales) -> DataFrame:
     """Size and value of retail receipts for the chain, each shop, and each category that they contain."""
     receipt = ("store", "transaction_id")
-    products = sales.lines.where(~F.col("wholesale")).groupBy(*receipt, "product_name", "category").agg(*sums("revenue"))
+    products = sales.lines.where("NOT wholesale").groupBy(*receipt, "product_name", "category").agg(*sums("revenue"))
     receipts = products.groupBy(*receipt).agg(
         F.count("*").alias("size"), F.sum("revenue").alias("total"), F.collect_set("category").alias("categories")
     )
@@ -48,5 +52,5 @@ def receipt_structure(sales: Sales) -> DataFrame:
             ratio(F.sum("total"), count).alias("average_total"),
         )
     )
-    usual_total = figures.where(F.col("dimension") == "network").select("average_total").scalar()
+    usual_total = figures.where("dimension = 'network'").select("average_total").scalar()
     return figures.withColumn("uplift_pct", (ratio("average_total", usual_total) - 1) * 100)

@@ -13,7 +13,8 @@ HUB_PAIRS = 20
 
 def anchors(links: DataFrame, shortlist: DataFrame, hub_pairs: int = HUB_PAIRS) -> DataFrame:
     """Each linked product's links, and its weight among the shortlist's leading pairs."""
-    degrees = _ends(links, "name").groupBy("barcode", F.col("name").alias("product_name")).agg(
+    ends = _ends(links, "name")
+    degrees = ends.groupBy("barcode", F.col("name").alias("product_name")).agg(
         F.count("*").alias("links"),
         F.count_if(F.col("kind") == "cross").alias("cross_links"),
         F.sum("receipts").alias("linked_receipts"),
@@ -25,14 +26,14 @@ def anchors(links: DataFrame, shortlist: DataFrame, hub_pairs: int = HUB_PAIRS)
 
 def clusters(links: DataFrame) -> DataFrame:
     """Each linked product's cluster: everything it reaches through any chain of links."""
-    items = _ends(links, "category").groupBy("barcode", "category").agg(
-        F.count_if(F.col("barcode") == F.col("barcode_a")).alias("first_ends")
-    )
+    # Every link is counted once, at its first end.
+    own_links = F.count_if(F.col("barcode") == F.col("barcode_a")).alias("own_links")
+    items = _ends(links, "category").groupBy("barcode", "category").agg(own_links)
     components = connected_components(links.select("barcode_a", "barcode_b")).toDF("barcode", "cluster")
     members = staged(items.join(components, "barcode"))
     sizes = members.groupBy("cluster").agg(
         F.count("*").alias("cluster_items"),
-        F.sum("first_ends").alias("cluster_links"),
+        F.sum("own_links").alias("cluster_links"),
         F.count_distinct("category").alias("cluster_categories"),
     )
     return lookup(members, sizes, "cluster").select("barcode", *sizes.columns)

@@ -9,26 +9,22 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.concurrency import shared_property
+from shelfwise.concurrency import run_together, shared_property
 from shelfwise.functions.goods import NO_CATEGORY, is_piece_goods
 from shelfwise.functions.numbers import percent, ratio
 from shelfwise.functions.text import first_label, leading_words
 from shelfwise.operators.cooccurrence import Baskets
+from shelfwise.operators.itemsets import frequent_sets
 from shelfwise.operators.joins import lookup
-from shelfwise.operators.ranking import ranked
 from shelfwise.sales.marts import Sales
 from shelfwise.sources.folders import staged
+from shelfwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
-MIN_RECEIPTS = 30
-LINK_MIN_LIFT = 2
-SUBSTITUTE_MAX_LIFT = 0.8
 # A frequent set must also be in at least one of this many receipts.
 SET_ONE_IN = 5000
-
-# The shortlist: how many best-selling items and leading pairs it looks at, and how many it shows per kind.
-SHORTLIST_ITEMS = 800
-SHORTLIST_PAIRS = 4000
+# How many pairs of each kind the shortlist shows.
 SHORTLIST_PLACES = {"cross": 400, "same": 150, "variant": 100, "nomatrix": 60, "subs": 120}
+PAIR_NAMES = ("barcode_a", "barcode_b", "name_a", "name_b")
 
 
 def lift(total_receipts: int) -> Column:
@@ -37,7 +33,7 @@ def lift(total_receipts: int) -> Column:
     return ratio(F.col("receipts") * float(total_receipts), by_chance)
 
 
-def link_kind() -> Column:
+def link_kind(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Column:
     """What a pair means for the shelf.
 
     subs: one category, bought instead of each other. none: too weak to matter. variant: flavours or
@@ -49,8 +45,8 @@ def link_kind() -> Column:
     one_category = F.col("category_a") == F.col("category_b")
     uncategorised = (F.col("category_a") == NO_CATEGORY) | (F.col("category_b") == NO_CATEGORY)
     rules = {
-        "subs": (strength < 1) & one_category & ~uncategorised,
-        "none": strength < LINK_MIN_LIFT,
+        "subs": (strength < thresholds.subs_max_lift) & one_category & ~uncategorised,
+        "none": strength < thresholds.link_min_lift,
         "variant": (F.size(product_line) == 2) & (product_line == leading_words("name_b", 2)),
         "nomatrix": uncategorised,
         "cross": ~one_category,
@@ -59,128 +55,90 @@ def link_kind() -> Column:
 
 
 def most_frequent_first() -> list[Column | str]:
+    """The order in which pairs matter. Ranking by lift would put rare curiosities first."""
     return [F.desc("receipts"), "barcode_a", "barcode_b"]
 
 
 class ItemBaskets:
     """The year's receipts as baskets of barcodes, prepared once for all item-level reports."""
 
-    def __init__(self, sales: Sales, min_receipts: int = MIN_RECEIPTS):
+    def __init__(self, sales: Sales, thresholds: Thresholds = DEFAULT_THRESHOLDS):
         self.sales = sales
-        self.min_receipts = min_receipts
+        self.thresholds = thresholds
 
     @shared_property
     def baskets(self) -> Baskets:
+        """Every receipt's barcodes."""
         return Baskets.of(self.sales.plain_lines, "transaction_id", "barcode")
 
     @shared_property
     def items(self) -> DataFrame:
-        """Each item's least name, that name's category, its units sold as piece goods, and its receipts."""
-        variants = self.sales.labelled(self.sales.by_product("barcode"))
+        """Each item's least `name`, that name's `category`, its `units` sold as piece goods, and its `receipts`."""
+        variants = self.sales.totals("barcode", "product_name", "category", "supplier")
         barcodes = variants.groupBy("barcode").agg(
             F.min(F.struct(F.col("product_name").alias("name"), "category")).alias("label"),
             F.sum(F.when(is_piece_goods(), F.col("quantity"))).alias("units"),
         )
-        piece_goods = barcodes.where(F.col("units").isNotNull()).select("barcode", "label.*", "units")
+        piece_goods = barcodes.where("units IS NOT NULL").select("barcode", "label.*", "units")
         return staged(piece_goods.join(self.baskets.item_counts().toDF("barcode", "receipts"), "barcode"))
 
     @shared_property
     def pairs(self) -> DataFrame:
         """Every pair of items that shares enough receipts, with lift, confidences and kind."""
-        counts = self.baskets.frequent_pairs(self.min_receipts).toDF("barcode_a", "barcode_b", "receipts")
-        measured = self._with_items(counts).select(
-            *("barcode_a", "barcode_b", "name_a", "name_b", "category_a", "category_b", "receipts"),
+        counts, items = run_together(
+            lambda: self.baskets.frequent_pairs(self.thresholds.pair_min_receipts), lambda: self.items
+        )
+        pairs = counts.toDF("barcode_a", "barcode_b", "receipts")
+        for end in "ab":
+            details = items.toDF(*(f"{column}_{end}" for column in items.columns))
+            pairs = lookup(pairs, details, f"barcode_{end}", "inner")
+        measured = pairs.select(
+            *PAIR_NAMES,
+            "category_a",
+            "category_b",
+            "receipts",
             lift(self.baskets.total).alias("lift"),
             percent("receipts", "receipts_a").alias("confidence_ab"),
             percent("receipts", "receipts_b").alias("confidence_ba"),
         )
-        return staged(measured.withColumn("kind", link_kind()))
+        return staged(measured.withColumn("kind", link_kind(self.thresholds)))
 
     @property
     def links(self) -> DataFrame:
         """The pairs that draw each other into the basket."""
-        return self.pairs.where(~F.col("kind").isin("none", "subs"))
+        return self.pairs.where("kind NOT IN ('none', 'subs')")
 
-    def shortlist(self, items: int = SHORTLIST_ITEMS, pairs: int = SHORTLIST_PAIRS) -> DataFrame:
+    def shortlist(self) -> DataFrame:
         """The most frequent pairs of each kind among the best-selling items."""
-        best_sellers = self.items.orderBy(F.desc("units"), "barcode").limit(items).select("barcode")
-        eligible = self.pairs.where(F.col("kind") != "none")
+        eligible = self.pairs.where("kind != 'none'")
+        best_sellers = self.items.orderBy(F.desc("units"), "barcode").limit(self.thresholds.shortlist_items)
         for end in ("barcode_a", "barcode_b"):
-            eligible = lookup(eligible, best_sellers.toDF(end), end, "left_semi")
-        leading = eligible.orderBy(*most_frequent_first()).limit(pairs)
+            eligible = lookup(eligible, best_sellers.select(F.col("barcode").alias(end)), end, "left_semi")
+        leading = eligible.orderBy(*most_frequent_first()).limit(self.thresholds.shortlist_pairs)
 
         same_kind = Window.partitionBy("kind")
-        places = F.create_map(*(F.lit(part) for entry in SHORTLIST_PLACES.items() for part in entry))[F.col("kind")]
-        return leading.select(
-            *("barcode_a", "barcode_b", "name_a", "name_b", "kind"),
-            F.row_number().over(same_kind.orderBy(*most_frequent_first())).alias("rank"),
-            *("receipts", "lift"),
-            F.count("*").over(same_kind).alias("found"),
-        ).where(F.col("rank") <= places)
-
-    def substitutes(self, max_lift: float = SUBSTITUTE_MAX_LIFT) -> DataFrame:
-        """Pairs of one category that chance would bring together often, yet meet seldom or never."""
-        expectations = staged(self._expected_meetings())
-        counts = self.baskets.count_pairs(expectations).withColumnRenamed("baskets", "receipts")
-        measured = expectations.join(counts, ["a", "b"]).select(
-            F.col("a").alias("barcode_a"),
-            F.col("b").alias("barcode_b"),
-            *("category", "receipts", "expected"),
-            lift(self.baskets.total).alias("lift"),
-        )
-        return ranked(measured.where(F.col("lift") < max_lift), ["lift", "barcode_a", "barcode_b"])
+        rank = F.row_number().over(same_kind.orderBy(*most_frequent_first()))
+        found = F.count("*").over(same_kind)
+        places = F.create_map(*(F.lit(part) for entry in SHORTLIST_PLACES.items() for part in entry))
+        numbered = leading.select(*PAIR_NAMES, "kind", rank.alias("rank"), "receipts", "lift", found.alias("found"))
+        return numbered.where(F.col("rank") <= places[F.col("kind")])
 
     def frequent_sets(self) -> DataFrame:
         """Every set of two or more items that enough receipts hold in full."""
-        total = self.baskets.total
-        min_receipts = max(self.min_receipts, math.ceil(total / SET_ONE_IN))
-        pairs = self.pairs.where(F.col("receipts") >= min_receipts).select("barcode_a", "barcode_b").toDF("a", "b")
-        return self.baskets.frequent_sets(pairs, min_receipts).select(
+        pairs, total = self.pairs, self.baskets.total
+        min_receipts = max(self.thresholds.pair_min_receipts, math.ceil(total / SET_ONE_IN))
+        # Of two items, the rarer one is the more sure to come with the other.
+        a_is_rarer = F.col("confidence_ab") >= F.col("confidence_ba")
+        ends = F.when(a_is_rarer, F.array("barcode_a", "barcode_b")).otherwise(F.array("barcode_b", "barcode_a"))
+        steps = pairs.where(F.col("receipts") >= min_receipts).select(ends[0].alias("item"), ends[1].alias("partner"))
+        return frequent_sets(self.baskets, steps, min_receipts).select(
             F.array_join("itemset", "|").alias("items"),
             F.size("itemset").alias("size"),
             F.col("baskets").alias("receipts"),
             percent("baskets", F.lit(total)).alias("support_pct"),
         )
 
-    def _with_items(self, pairs: DataFrame) -> DataFrame:
-        details = self.items.select("barcode", "name", "category", "receipts")
-        for end in "ab":
-            pairs = lookup(pairs, details.toDF(*(f"{name}_{end}" for name in details.columns)), f"barcode_{end}", "inner")
-        return pairs
-
-    def _expected_meetings(self) -> DataFrame:
-        """Pairs of one category whose expected number of shared receipts reaches the minimum.
-
-        Items fall into bands by the logarithm of their receipts. The more popular item of a pair
-        visits only the bands that hold partners popular enough for it, so the long tail of a category
-        is never paired with itself.
-        """
-        needed = float(self.min_receipts * self.baskets.total)
-        receipts = F.col("receipts").cast("double")
-        items = self.items.where(F.col("category") != NO_CATEGORY).withColumn("item", F.struct("barcode", "receipts"))
-        partners = items.select("category", _band(receipts).alias("band"), F.col("item").alias("partner"))
-        leaders = items.where(receipts * receipts >= needed).select(
-            "category", F.explode(F.sequence(_band(needed / receipts), _band(receipts))).alias("band"), "item"
-        )
-        less_popular = F.struct("partner.receipts", "partner.barcode") < F.struct("item.receipts", "item.barcode")
-        met = lookup(partners, leaders, ["category", "band"], "inner").where(less_popular)
-
-        first, second = F.least("item", "partner"), F.greatest("item", "partner")
-        expected = ratio(first["receipts"].cast("double") * second["receipts"], F.lit(self.baskets.total))
-        return met.where(expected >= self.min_receipts).select(
-            first["barcode"].alias("a"),
-            second["barcode"].alias("b"),
-            "category",
-            first["receipts"].alias("receipts_a"),
-            second["receipts"].alias("receipts_b"),
-            expected.alias("expected"),
-        )
-
 
 def shortlist_counts(shortlist: DataFrame) -> DataFrame:
     """How many pairs of each kind the shortlist found, and how many of them it shows."""
     return shortlist.groupBy("kind").agg(F.max("found").alias("found"), F.count("*").alias("shown"))
-
-
-def _band(receipts: Column) -> Column:
-    return F.floor(F.log2(receipts) * 4)

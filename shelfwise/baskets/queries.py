@@ -4,34 +4,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.baskets import categories, network
 from shelfwise.baskets.pairs import ItemBaskets
+from shelfwise.baskets.substitutes import substitutes
 from shelfwise.sales.marts import Sales
 from shelfwise.sources.tables import REPORT_YEAR, Sources
+from shelfwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 
-def basket_item_pairs(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Every pair of products on at least 30 receipts, with its lift and the kind of link it shows."""
-    return ItemBaskets(Sales(Sources(spark, data_dir, year))).pairs
+def basket_item_pairs(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Every pair of products that shares enough receipts, with its lift and the kind of link it shows."""
+    return ItemBaskets(Sales(Sources(spark, data_dir, year)), thresholds).pairs
 
 
-def cross_sell_shortlist(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def cross_sell_shortlist(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """The pairs worth a merchandiser's time: the most frequent of each kind among the best sellers."""
-    return ItemBaskets(Sales(Sources(spark, data_dir, year))).shortlist()
+    return ItemBaskets(Sales(Sources(spark, data_dir, year)), thresholds).shortlist()
 
 
-def basket_category_pairs(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def basket_category_pairs(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """How often each two categories share a receipt, compared with chance."""
-    return categories.category_pairs(Sales(Sources(spark, data_dir, year)))
+    return categories.category_pairs(Sales(Sources(spark, data_dir, year)), thresholds)
 
 
-def basket_anchor_products(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def basket_anchor_products(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """How many purchase links each product has; running out of a well-linked one costs other sales too."""
-    baskets = ItemBaskets(Sales(Sources(spark, data_dir, year)))
+    baskets = ItemBaskets(Sales(Sources(spark, data_dir, year)), thresholds)
     return network.anchors(baskets.links, baskets.shortlist())
 
 
-def substitute_pairs(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def substitute_pairs(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Products of one category that shoppers choose between, clearest cases first."""
-    return ItemBaskets(Sales(Sources(spark, data_dir, year))).substitutes()
+    return substitutes(ItemBaskets(Sales(Sources(spark, data_dir, year)), thresholds))
 
 
 def basket_structure(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -39,11 +51,15 @@ def basket_structure(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
     return categories.receipt_structure(Sales(Sources(spark, data_dir, year)))
 
 
-def frequent_baskets(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def frequent_baskets(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Sets of products, of any size, that are often bought at once."""
-    return ItemBaskets(Sales(Sources(spark, data_dir, year))).frequent_sets()
+    return ItemBaskets(Sales(Sources(spark, data_dir, year)), thresholds).frequent_sets()
 
 
-def basket_clusters(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def basket_clusters(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Groups of products held together by purchase links, which could stand near each other."""
-    return network.clusters(ItemBaskets(Sales(Sources(spark, data_dir, year))).links)
+    return network.clusters(ItemBaskets(Sales(Sources(spark, data_dir, year)), thresholds).links)

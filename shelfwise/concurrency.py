@@ -1,30 +1,57 @@
 """Submitting independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
 
-import threading
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, Future, ThreadPoolExecutor, wait
 from functools import cached_property
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_STEPS = 8
+
+Result = TypeVar("Result")
 
 
 def run_together(*steps: Callable[[], object]) -> list:
-    """Run the steps concurrently and return their results; raise the first failure once all end."""
+    """Run the steps concurrently and return their results in order.
+
+    After a failure no further step is started, and the error is raised once the running ones end.
+    """
     spark = SparkSession.active()
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         # Wrapping each step anew gives it its own copy of the caller's job group and pool.
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        wait(futures, return_when=FIRST_EXCEPTION)
+        pool.shutdown(cancel_futures=True)
+    return [future.result() for future in futures]
+
+
+class SharedResults:
+    """Named results that are computed once, however many concurrent steps ask for them.
+
+    A failure is shared too, so an expensive step that fails is not tried again by everyone waiting for it.
+    """
+
+    def __init__(self) -> None:
+        self._futures: dict[str, Future] = {}
+
+    def get(self, name: str, compute: Callable[[], Result]) -> Result:
+        """Compute the result if this is the first request for it, and otherwise wait for it."""
+        own = Future()
+        if self._futures.setdefault(name, own) is own:
+            try:
+                own.set_result(compute())
+            except BaseException as error:
+                own.set_exception(error)
+        return self._futures[name].result()
 
 
 class shared_property(cached_property):
-    """A cached property that is computed once even if concurrent steps ask for it."""
+    """A cached property that concurrent steps can share."""
 
     def __get__(self, instance, owner=None):
         if instance is None:
             return self
-        with instance.__dict__.setdefault(f"_{self.attrname}_lock", threading.RLock()):
-            return super().__get__(instance, owner)
+        results = vars(instance).setdefault("_shared_results", SharedResults())
+        return results.get(self.attrname, lambda: self.func(instance))

@@ -14,21 +14,21 @@ def at_shops(rows: DataFrame, sources: Sources, keep_others: bool = False) -> Da
 
     With `keep_others`, the rows of other sites stay, with null in both columns.
     """
-    shops = sources.table("store_names").where("in_keep").select(F.col("raw_store").alias("store"), "canon", "wholesale")
+    shops = sources.table("store_names").where("in_keep").selectExpr("raw_store AS store", "canon", "wholesale")
     matched = lookup(rows, shops, "store", "left" if keep_others else "inner")
     return matched.withColumn("store", F.col("canon")).drop("canon")
 
 
 def at_all_sites(rows: DataFrame, sources: Sources) -> DataFrame:
     """Trim `store` and rename it if it is listed; unknown sites keep their trimmed name."""
-    names = sources.table("store_names").select(F.col("raw_store").alias("store"), "canon")
+    names = sources.table("store_names").selectExpr("raw_store AS store", "canon")
     matched = lookup(rows.withColumn("store", trimmed("store")), names, "store")
     return matched.withColumn("store", F.coalesce("canon", "store")).drop("canon")
 
 
 def with_site_class(rows: DataFrame, sources: Sources) -> DataFrame:
     """Add `site_class` (retail, expired or warehouse) and rename shops; other sites stay as written."""
-    names = sources.table("store_names").select(F.col("raw_store").alias("store"), "canon", "kind", "in_keep")
+    names = sources.table("store_names").selectExpr("raw_store AS store", "canon", "kind", "in_keep")
     is_shop = F.col("in_keep")
     site_class = F.when(F.col("kind").isin("expired", "warehouse"), F.col("kind")).when(is_shop, "retail")
     conformed = {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def local_time(moment: date | datetime | None) -> Column:
     """A literal timestamp without zone; a date stands for its midnight."""
-    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(moment.isoformat() if moment else None).cast("timestamp_ntz")
 
 
 def between(rows: DataFrame, column: str, start: Column, end: Column) -> DataFrame:

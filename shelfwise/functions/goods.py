@@ -1,9 +1,12 @@
 """The chain's rules for telling kinds of goods apart, and the word lists behind them."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import WHITE_SPACE, contains_any, first_label
+from shelfwise.functions.text import WHITE_SPACE, contains_all, contains_any, first_label
 
 # Labels for goods about which the assortment matrix says nothing.
 NO_CATEGORY = "Other (not in matrix)"
@@ -52,14 +55,8 @@ def is_piece_goods() -> Column:
 def technical_rule() -> Column:
     """The first rule by which the row's `product_name` and `supplier` are not goods for sale."""
     name, supplier = F.lower("product_name"), F.lower("supplier")
-    technical_supplier = F.lit(False)
-    for fragments in TECHNICAL_SUPPLIERS:
-        has_all = F.lit(True)
-        for fragment in fragments:
-            has_all &= supplier.contains(fragment)
-        technical_supplier |= has_all
     rules = {
-        "supplier": technical_supplier,
+        "supplier": reduce(operator.or_, (contains_all(supplier, fragments) for fragments in TECHNICAL_SUPPLIERS)),
         "consumable": contains_any(name, CONSUMABLES),
         "machine": contains_any(name, MACHINE_SUPPLIES),
         "hot_dog": contains_any(name, HOT_DOG_MEATS) & name.contains(HOT_DOG_PACK),

@@ -57,9 +57,11 @@ class Ratio:
 
     @classmethod
     def of(cls, part: Column | str, whole: Column | str) -> "Ratio":
+        """The quotient of two columns, each given as such or by name."""
         return cls(as_column(part), as_column(whole))
 
     def percent(self) -> Column:
+        """The quotient in percent, as a double."""
         return percent(self.part, self.whole)
 
     def __abs__(self) -> "Ratio":

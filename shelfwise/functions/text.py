@@ -1,7 +1,9 @@
 """Expressions for hand-typed text."""
 
+import operator
 import re
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column
@@ -39,6 +41,11 @@ def contains_any(text: Column, fragments: Iterable[str]) -> Column:
     return text.rlike(pattern) if pattern else F.lit(False)
 
 
+def contains_all(text: Column, fragments: Iterable[str]) -> Column:
+    """True if each of the literal fragments occurs somewhere in the text."""
+    return reduce(operator.and_, map(text.contains, fragments))
+
+
 def first_label(rules: Mapping[str, Column], otherwise: Column | str | None = None) -> Column:
     """The label of the first rule that holds."""
     (label, condition), *others = rules.items()

@@ -10,7 +10,6 @@ from shelfwise.functions.numbers import parse_displayed_number
 from shelfwise.functions.text import blank_to_null, first_label, has_text, trimmed
 from shelfwise.sources.columns import MissingColumn, column_named
 from shelfwise.sources.folders import staged
-from shelfwise.sources.schemas import SCHEMAS
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse
 
@@ -47,8 +46,9 @@ def cleaned(sheet: DataFrame) -> DataFrame:
     cells = known_cells(sheet)
     if "barcode" not in cells.columns:
         raise MissingColumn(f"The product sheet has no barcode column, only {sheet.columns}.")
-    read = {name: parse_displayed_number(name) if name in NUMBER_COLUMNS else blank_to_null(name) for name in MATRIX_COLUMNS}
-    typed = _with_all_columns(cells).withColumns(read).where(F.col("barcode").isNotNull())
+    texts = {name: blank_to_null(name) for name in MATRIX_COLUMNS if name not in NUMBER_COLUMNS}
+    numbers = {name: parse_displayed_number(name) for name in NUMBER_COLUMNS}
+    typed = _with_all_columns(cells).withColumns(texts | numbers).where("barcode IS NOT NULL")
     return typed.groupBy("barcode").agg(F.min_by(F.struct(*MATRIX_COLUMNS), "row_no").alias("first")).select("first.*")
 
 
@@ -63,17 +63,12 @@ def sync(sources: Sources, warehouse: Warehouse, min_barcodes: int = MIN_BARCODE
     )
     figures = warehouse.report_set("loads").publish_figures("matrix_sync", summary)
     if figures["accepted"]:
-        warehouse.replace(MATRIX, rows)
+        warehouse.write(MATRIX, rows)
     else:
         log.warning("The product sheet has only %d barcodes; the stored matrix stays.", figures["barcodes"])
     return MatrixSync(rows, figures["accepted"])
 
 
-def stored_matrix(sources: Sources, warehouse: Warehouse) -> DataFrame:
-    """The matrix of the last accepted sync, or that of the sources if there has been none."""
-    return warehouse.read(MATRIX, SCHEMAS[MATRIX]) if warehouse.has(MATRIX) else sources.table(MATRIX)
-
-
 def mirror(sheet: DataFrame) -> DataFrame:
     """The sheet's known columns as written, without blank rows, and each product row's status group."""
     cells = known_cells(sheet)

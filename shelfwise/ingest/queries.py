@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.ingest import matrix, stock
-from shelfwise.operators.grouping import as_doubles
+from shelfwise.operators.shaping import as_doubles
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse
 

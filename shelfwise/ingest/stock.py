@@ -92,13 +92,13 @@ def parse(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """Type the waiting reports, and publish which files and service sites were left out."""
     reports = sources.table("stock_reports")
     file_layouts = staged(layouts(reports))
-    rows = staged(typed_rows(reports, file_layouts))
-    service_sites = rows.where(F.col("verdict") == "service").groupBy("store").agg(F.count("*").alias("rows"))
     notes = warehouse.report_set("loads")
-    run_together(
+    rows, _ = run_together(
+        lambda: staged(typed_rows(reports, file_layouts)),
         lambda: notes.publish("unusable_stock_files", unusable_files(reports, file_layouts)),
-        lambda: notes.publish("dropped_service_sites", service_sites),
     )
+    service_sites = rows.where("verdict = 'service'").groupBy("store").agg(F.count("*").alias("rows"))
+    notes.publish("dropped_service_sites", service_sites)
     return rows
 
 
@@ -126,15 +126,20 @@ def load(sources: Sources, warehouse: Warehouse) -> DataFrame:
     The table is partitioned by date and starts as a copy of the source's. Since a date is always
     replaced whole, a load that stopped can simply be run again.
     """
-    if not warehouse.has(SNAPSHOTS):
-        warehouse.replace(SNAPSHOTS, fitted(sources.table(SNAPSHOTS), SNAPSHOT_SCHEMA), ["snapshot_date"])
-    rows = parse(sources, warehouse)
+    rows, _ = run_together(lambda: parse(sources, warehouse), lambda: _create_table(sources, warehouse))
     loaded = staged(snapshot_rows(rows))
-    warehouse.replace_partitions(SNAPSHOTS, loaded, ["snapshot_date"])
-    warehouse.report_set("loads").publish_figures("stock_load", _load_summary(rows, loaded))
+    summary, _ = run_together(
+        lambda: _load_summary(rows, loaded), lambda: warehouse.replace_partitions(SNAPSHOTS, loaded, ["snapshot_date"])
+    )
+    warehouse.report_set("loads").publish_figures("stock_load", summary)
     return warehouse.read(SNAPSHOTS, SNAPSHOT_SCHEMA).select(*loaded.columns)
 
 
+def _create_table(sources: Sources, warehouse: Warehouse) -> None:
+    if not warehouse.has(SNAPSHOTS):
+        warehouse.write(SNAPSHOTS, fitted(sources.table(SNAPSHOTS), SNAPSHOT_SCHEMA), ["snapshot_date"])
+
+
 def _load_summary(rows: DataFrame, loaded: DataFrame) -> DataFrame:
     rows_read, rows_kept = rows.agg(F.count("*"), F.count_if(F.col("verdict") == "ok")).first()
     return loaded.agg(

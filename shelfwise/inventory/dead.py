@@ -8,7 +8,8 @@ from shelfwise.functions.goods import NO_CATEGORY
 from shelfwise.functions.numbers import sum_or_zero, sums
 from shelfwise.functions.text import first_label
 from shelfwise.inventory.marts import RECENT_DAYS, Stock
-from shelfwise.operators.grouping import by_grain, dimension_grains, names_frame, stacked, with_member
+from shelfwise.operators.grouping import by_grain, dimension_grains, with_member
+from shelfwise.operators.shaping import with_empty_groups
 
 
 def summary(dead: DataFrame) -> DataFrame:
@@ -20,11 +21,10 @@ def summary(dead: DataFrame) -> DataFrame:
         F.count("*").alias("positions"),
         F.count_distinct("barcode").alias("barcodes"),
         *sums("value"),
-        label="dimension",
     )
-    rows = stacked([with_member(cells, dimensions), names_frame(dead.sparkSession, "dimension", ["total"])])
+    rows = with_member(with_empty_groups(cells, "grain", ["total"]), dimensions).fillna({"member": "all"})
     totals = (sum_or_zero(figure).alias(figure) for figure in ("positions", "barcodes", "value"))
-    return rows.fillna({"member": "all"}).groupBy("dimension", "member").agg(*totals)
+    return rows.groupBy("dimension", "member").agg(*totals)
 
 
 def outside_matrix(dead: DataFrame) -> DataFrame:
@@ -41,6 +41,7 @@ def with_delivery_age(stock: Stock) -> DataFrame:
 
     Goods that reach a shop through the depot have no delivery there, so the chain's first one is used.
     """
+    dead = stock.dead
     as_of = F.lit(stock.as_of).cast("date")
     lines = stock.sources.table("purchase_lines").withColumn("day", F.to_date("incoming_datetime"))
     deliveries = at_all_sites(lines.where((F.col("quantity") > 0) & (F.col("day") <= as_of)), stock.sources)
@@ -49,9 +50,11 @@ def with_delivery_age(stock: Stock) -> DataFrame:
 
     first_delivery = F.coalesce("shop", "chain")
     age = F.datediff(as_of, first_delivery)
-    dated = stock.dead.join(at_shop, ["barcode", "store"], "left").join(in_chain, "barcode", "left")
+    dated = dead.join(at_shop, ["barcode", "store"], "left").join(in_chain, "barcode", "left")
     return dated.select(
-        *("barcode", "store", "value"),
+        "barcode",
+        "store",
+        "value",
         first_delivery.alias("first_delivery"),
         first_label({basis: F.col(basis).isNotNull() for basis in ("shop", "chain")}, "none").alias("basis"),
         age.alias("age_days"),

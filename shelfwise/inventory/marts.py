@@ -10,25 +10,23 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.concurrency import shared_property
+from shelfwise.concurrency import run_together, shared_property
 from shelfwise.conform import at_shops, with_barcode_labels
 from shelfwise.functions.dates import local_time
 from shelfwise.functions.numbers import or_zero, sum_or_zero
-from shelfwise.operators.grouping import stacked
 from shelfwise.operators.joins import lookup
+from shelfwise.operators.shaping import stacked
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse
 
+POSITION_MART = "stock_position_mart"
+DEAD_MART = "dead_stock_mart"
+
 RECENT_DAYS = 90
 MONTH_DAYS = 30
 # Anything less is a rounding remainder of weighed goods, not stock.
 LEAST_STOCK = Decimal("0.001")
 
-POSITION_COLUMNS = (
-    *("barcode", "store", "wholesale", "sold90", "stock", "stock_positive"),
-    *("unit_cost", "stock_name", "sold_name", "category", "supplier"),
-)
-
 
 def is_in_stock() -> Column:
     """True for snapshot rows that hold real stock."""
@@ -46,15 +44,19 @@ def month_need() -> Column:
 
 
 def latest_snapshot_date(sources: Sources) -> date | None:
+    """The date of the newest stock snapshot, or None if there is none."""
     return sources.table("stock_snapshots").agg(F.max("snapshot_date")).first()[0]
 
 
 def recent_sales(sources: Sources) -> DataFrame:
-    """Units sold in the last `RECENT_DAYS` days, by barcode, site as written, and name."""
+    """Units sold in the last `RECENT_DAYS` days, by barcode, site as written, and name.
+
+    The name is a key here because taking the least of strings would make Spark sort all the lines.
+    """
     lines = sources.table("receipt_lines")
     latest = lines.agg(F.max("transaction_datetime")).first()[0]
-    since = local_time(latest and latest - timedelta(days=RECENT_DAYS))
-    recent = lines.where((F.col("transaction_datetime") >= since) & F.col("barcode").isNotNull())
+    since = local_time(latest - timedelta(days=RECENT_DAYS) if latest else None)
+    recent = lines.where(F.col("transaction_datetime") >= since).where("barcode IS NOT NULL")
     return recent.groupBy("barcode", "store", F.col("product_name").alias("sold_name")).agg(
         F.sum("quantity").alias("sold90")
     )
@@ -62,7 +64,7 @@ def recent_sales(sources: Sources) -> DataFrame:
 
 def current_stock(sources: Sources, as_of: date | None) -> DataFrame:
     """The snapshot rows of one date. Name and cost are kept only where there is real stock."""
-    snapshot = sources.table("stock_snapshots").where((F.col("snapshot_date") == as_of) & F.col("barcode").isNotNull())
+    snapshot = sources.table("stock_snapshots").where(F.col("snapshot_date") == as_of).where("barcode IS NOT NULL")
     held = is_in_stock()
     return snapshot.select(
         "barcode",
@@ -74,59 +76,70 @@ def current_stock(sources: Sources, as_of: date | None) -> DataFrame:
     )
 
 
-def stock_positions(sources: Sources, as_of: date | None) -> DataFrame:
-    """One row per barcode and shop with stock or recent sales.
+def stock_positions(sold: DataFrame, held: DataFrame, sources: Sources) -> DataFrame:
+    """One row per barcode and shop that occurs in `recent_sales` or in `current_stock`.
 
     Appending the two sides and grouping once does the work of a full outer join with one shuffle.
     """
-    both_sides = at_shops(stacked([recent_sales(sources), current_stock(sources, as_of)]), sources)
-    positions = both_sides.groupBy("barcode", "store").agg(
-        *(sum_or_zero(amount).alias(amount) for amount in ("sold90", "stock", "stock_positive")),
-        F.max("unit_cost").alias("unit_cost"),
-        F.min("stock_name").alias("stock_name"),
-        F.min("sold_name").alias("sold_name"),
-    )
+    figures = {
+        "sold90": sum_or_zero("sold90"),
+        "stock": sum_or_zero("stock"),
+        "stock_positive": sum_or_zero("stock_positive"),
+        "unit_cost": F.max("unit_cost"),
+        "stock_name": F.min("stock_name"),
+        "sold_name": F.min("sold_name"),
+    }
+    both_sides = at_shops(stacked([sold, held]), sources)
+    positions = both_sides.groupBy("barcode", "store").agg(*(figure.alias(name) for name, figure in figures.items()))
     names = sources.table("store_names")
     shop_kinds = names.groupBy(F.col("canon").alias("store")).agg(F.bool_or("wholesale").alias("wholesale"))
-    return with_barcode_labels(lookup(positions, shop_kinds, "store"), sources).select(*POSITION_COLUMNS)
+    labelled = with_barcode_labels(lookup(positions, shop_kinds, "store"), sources)
+    return labelled.select("barcode", "store", "wholesale", *figures, "category", "supplier")
 
 
 def dead_stock(positions: DataFrame) -> DataFrame:
     """Positions with real stock whose recent sales are nil, or cancelled out by refunds."""
-    return positions.where((F.col("stock_positive") > 0) & (F.col("sold90") == 0)).select(
+    return positions.where("stock_positive > 0 AND sold90 = 0").selectExpr(
         "barcode",
         "store",
-        F.col("stock_name").alias("product_name"),
+        "stock_name AS product_name",
         "category",
         "supplier",
-        F.col("stock_positive").alias("quantity"),
-        (F.col("stock_positive") * F.col("unit_cost")).alias("value"),
+        "stock_positive AS quantity",
+        "stock_positive * unit_cost AS value",
     )
 
 
 class Stock:
-    """The stock marts. With a warehouse each is stored once, on first use, and read from there."""
+    """The stock marts. With a warehouse each is stored once, on first use, and read from there.
+
+    With `reuse`, marts that an earlier run finished are taken as they are.
+    """
 
     def __init__(self, sources: Sources, warehouse: Warehouse | None = None, reuse: bool = False):
         self.sources = sources
         self._warehouse = warehouse
-        self._reuse = reuse and warehouse.has_in_order("stock_position_mart", "dead_stock_mart")
+        self._reuse = reuse and warehouse.has_in_order(POSITION_MART, DEAD_MART)
 
     @shared_property
     def as_of(self) -> date | None:
+        """The date of the current stock."""
         return latest_snapshot_date(self.sources)
 
     @shared_property
     def positions(self) -> DataFrame:
+        """Current stock and recent sales by barcode and shop."""
         if self._reuse:
-            return self._warehouse.read("stock_position_mart")
-        return self._stored("stock_position_mart", stock_positions(self.sources, self.as_of))
+            return self._warehouse.read(POSITION_MART)
+        sold, as_of = run_together(lambda: recent_sales(self.sources), lambda: self.as_of)
+        return self._stored(POSITION_MART, stock_positions(sold, current_stock(self.sources, as_of), self.sources))
 
     @shared_property
     def dead(self) -> DataFrame:
+        """The positions that hold stock and have not sold."""
         if self._reuse:
-            return self._warehouse.read("dead_stock_mart")
-        return self._stored("dead_stock_mart", dead_stock(self.positions))
+            return self._warehouse.read(DEAD_MART)
+        return self._stored(DEAD_MART, dead_stock(self.positions))
 
     def _stored(self, table: str, rows: DataFrame) -> DataFrame:
         return self._warehouse.replace(table, rows) if self._warehouse else rows

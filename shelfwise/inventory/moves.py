@@ -6,25 +6,25 @@ receiver needs. No budget is shared between names, so names are planned independ
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numbers import sum_or_zero, sums
+from shelfwise.functions.numbers import or_zero, sum_or_zero, sums
 from shelfwise.inventory.marts import month_need
-from shelfwise.operators.grouping import labelled, names_frame, stacked
 from shelfwise.operators.joins import lookup
+from shelfwise.operators.shaping import stacked, stacked_by
 from shelfwise.sources.folders import staged
+from shelfwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 DONOR_MIN_STOCK = 3
 RECEIVER_MIN_SOLD = 5
 RECEIVER_MAX_STOCK = 2
-# A move worth less than this does not pay for its handling.
-MIN_MOVE_VALUE = 150
 
+SIDES = ("donor", "receiver")
 BREACHES = ("zero_moves", "overdrawn_donors", "overfilled_receivers")
 PLAN_SCHEMA = """
     barcode string, donor string, receiver string, product_name string, receiver_sold bigint,
@@ -37,82 +37,87 @@ class InfeasiblePlan(RuntimeError):
 
 def candidates(positions: DataFrame) -> DataFrame:
     """Each retail donor of a barcode with each receiver of it. A barcode has at most one row per shop."""
-    retail = positions.where(~F.col("wholesale"))
     sold, stock = F.col("sold90"), F.col("stock_positive")
-    donors = retail.where((sold == 0) & (stock >= DONOR_MIN_STOCK)).select(
+    is_donor = (sold == 0) & (stock >= DONOR_MIN_STOCK)
+    is_receiver = (sold >= RECEIVER_MIN_SOLD) & (stock <= RECEIVER_MAX_STOCK)
+    involved = staged(positions.where(~F.col("wholesale") & (is_donor | is_receiver)).drop("sold_name", "stock"))
+    donors = involved.where(is_donor).select(
         "barcode",
         F.col("store").alias("donor"),
         F.coalesce("stock_name", "barcode").alias("product_name"),
-        *("category", "supplier", "unit_cost"),
+        "category",
+        "supplier",
+        "unit_cost",
         _whole(stock).alias("donor_stock"),
     )
-    receivers = retail.where((sold >= RECEIVER_MIN_SOLD) & (stock <= RECEIVER_MAX_STOCK)).select(
+    receivers = involved.where(is_receiver).select(
         "barcode",
         F.col("store").alias("receiver"),
         _whole(stock).alias("receiver_stock"),
         _whole(sold).alias("receiver_sold"),
         month_need().alias("month_need"),
     )
+    route = ("barcode", "donor", "receiver", "product_name", "category", "supplier")
+    figures = ("donor_stock", "receiver_stock", "receiver_sold", "month_need")
     quantity = F.least("donor_stock", _open_need())
     return donors.join(receivers.where(_open_need() > 0), "barcode").select(
-        *("barcode", "donor", "receiver", "product_name", "category", "supplier"),
-        *("donor_stock", "receiver_stock", "receiver_sold", "month_need"),
-        quantity.alias("move_qty"),
-        _whole(quantity * F.col("unit_cost")).alias("value"),
+        *route, *figures, quantity.alias("move_qty"), _whole(quantity * F.col("unit_cost")).alias("value")
     )
 
 
-def plan(offers: DataFrame, min_value: int = MIN_MOVE_VALUE) -> DataFrame:
-    """Allocate stored `candidates`, and raise `InfeasiblePlan` unless the result keeps every budget."""
+def plan(offers: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Allocate staged `candidates`, and raise `InfeasiblePlan` unless the result keeps every budget."""
+    min_value = thresholds.min_move_value
     budgeted = offers.where(F.col("value") >= min_value)
-    for side, budgets in _budgets(offers).items():
-        budgeted = lookup(budgeted, budgets.withColumnRenamed("budget", f"{side}_budget"), ["product_name", side])
-    in_turn = _contenders(budgeted, min_value).repartition("product_name").sortWithinPartitions("product_name", *_turn())
-    offered = in_turn.select(
-        *("barcode", "donor", "receiver", "product_name", "receiver_sold"),
-        F.col("move_qty").alias("suggested_qty"),
-        *("value", "donor_budget", "receiver_budget"),
-    )
-    moves = staged(offered.mapInArrow(_allocator(min_value), PLAN_SCHEMA))
+    for side in SIDES:
+        budgets = offers.groupBy("product_name", side).agg(F.max(_limit(side)).alias(f"{side}_budget"))
+        budgeted = lookup(budgeted, budgets, ["product_name", side])
+    contenders = _contenders(budgeted, min_value).drop("category", "supplier")
+    in_turn = contenders.repartition("product_name").sortWithinPartitions("product_name", *_turn())
+    moves = staged(in_turn.mapInPandas(_allocator(min_value), PLAN_SCHEMA))
     require_feasible(moves, offers)
     return moves
 
 
 def require_feasible(moves: DataFrame, offers: DataFrame) -> None:
     """Raise `InfeasiblePlan` if the moves break a budget that the candidates set."""
-    breaches = audit({"plan": moves}, offers).select(*BREACHES).first().asDict()
+    breaches = _measure(moves, offers).select(*BREACHES).first().asDict()
     if any(breaches.values()):
         raise InfeasiblePlan(f"The move plan cannot be carried out: {breaches}")
 
 
-def audit(stages: dict[str, DataFrame], offers: DataFrame) -> DataFrame:
-    """One row per named set of moves: its size, and how often it breaks the candidates' budgets."""
-    moves = labelled(
-        {name: rows.select("product_name", "donor", "receiver", "move_qty", "value") for name, rows in stages.items()},
-        "stage",
-    )
-    ends = moves.unpivot(["stage", "product_name", "move_qty", "value"], ["donor", "receiver"], "side", "shop")
-    used = ends.groupBy("stage", "side", "product_name", "shop").agg(
-        F.count("*").alias("pairs"), F.count_if(F.col("move_qty") <= 0).alias("zero_moves"), *sums("move_qty", "value")
-    )
-    budgets = labelled({side: rows.withColumnRenamed(side, "shop") for side, rows in _budgets(offers).items()}, "side")
-    compared = used.join(budgets, ["side", "product_name", "shop"], "left").fillna({"budget": 0})
+def audit(offers: DataFrame, moves: DataFrame) -> DataFrame:
+    """The size of the candidates and of the plan, and how often each breaks the candidates' budgets."""
+    return stacked_by("stage", {"candidates": _measure(offers, offers), "plan": _measure(moves, offers)})
 
-    gives, over_budget = F.col("side") == "donor", F.col("move_qty") > F.col("budget")
-    return (
-        stacked([compared, names_frame(offers.sparkSession, "stage", stages)])
-        .groupBy("stage")
+
+def _measure(moves: DataFrame, offers: DataFrame) -> DataFrame:
+    """One row of totals and breaches. Every move is entered in the accounts of both its shops."""
+    entries = []
+    for side in SIDES:
+        account = (F.lit(side).alias("side"), "product_name", F.col(side).alias("shop"))
+        entries += [moves.select(*account, "move_qty", "value"), offers.select(*account, _limit(side).alias("budget"))]
+    accounts = (
+        stacked(entries)
+        .groupBy("side", "product_name", "shop")
         .agg(
-            sum_or_zero("pairs", where=gives).alias("pairs"),
-            F.count_distinct("product_name").alias("products"),
-            F.count_if(gives).alias("donors_used"),
-            sum_or_zero("move_qty", where=gives).alias("quantity"),
-            sum_or_zero("value", where=gives).alias("value"),
-            sum_or_zero("zero_moves", where=gives).alias("zero_moves"),
-            F.count_if(gives & over_budget).alias("overdrawn_donors"),
-            F.count_if(~gives & over_budget).alias("overfilled_receivers"),
+            F.count("move_qty").alias("pairs"),
+            F.count_if(F.col("move_qty") <= 0).alias("zero_moves"),
+            or_zero(F.max("budget")).alias("budget"),
+            *sums("move_qty", "value"),
         )
     )
+    gives, over_budget = F.col("side") == "donor", F.col("move_qty") > F.col("budget")
+    return accounts.where("pairs > 0").agg(
+        sum_or_zero("pairs", where=gives).alias("pairs"),
+        F.count_distinct("product_name").alias("products"),
+        F.count_if(gives).alias("donors_used"),
+        sum_or_zero("move_qty", where=gives).alias("quantity"),
+        sum_or_zero("value", where=gives).alias("value"),
+        sum_or_zero("zero_moves", where=gives).alias("zero_moves"),
+        F.count_if(gives & over_budget).alias("overdrawn_donors"),
+        F.count_if(~gives & over_budget).alias("overfilled_receivers"),
+    )
 
 
 def _whole(amount: Column) -> Column:
@@ -123,13 +128,12 @@ def _open_need() -> Column:
     return F.col("month_need") - F.col("receiver_stock")
 
 
-def _turn() -> list[Column | str]:
-    return [F.desc("receiver_sold"), F.desc("value"), "donor", "receiver", "barcode"]
+def _limit(side: str) -> Column:
+    return F.col("donor_stock") if side == "donor" else _open_need()
 
 
-def _budgets(offers: DataFrame) -> dict[str, DataFrame]:
-    limits = {"donor": F.col("donor_stock"), "receiver": _open_need()}
-    return {side: offers.groupBy("product_name", side).agg(F.max(limit).alias("budget")) for side, limit in limits.items()}
+def _turn() -> list[Column | str]:
+    return [F.desc("receiver_sold"), F.desc("value"), "donor", "receiver", "barcode"]
 
 
 def _contenders(budgeted: DataFrame, min_value: int) -> DataFrame:
@@ -139,37 +143,34 @@ def _contenders(budgeted: DataFrame, min_value: int) -> DataFrame:
     treated alike: they are taken in turn until the budget is too low, and all later ones are skipped.
     What remains of a name is bounded by its shops and budgets, whatever its number of barcodes.
     """
-    rounds_up_from = F.col("move_qty") * (2 * min_value - 1)
-    units_needed = F.try_divide(rounds_up_from, F.col("value") * 2)
-    alike = Window.partitionBy("product_name", "donor", "receiver", "move_qty", F.floor(units_needed), F.ceil(units_needed))
+    # A part of an offer is worth `min_value` once its exact value reaches `min_value` less a half.
+    units_needed = F.try_divide(F.col("move_qty") * (2 * min_value - 1), F.col("value") * 2)
+    alike = Window.partitionBy("product_name", *SIDES, "move_qty", F.floor(units_needed), F.ceil(units_needed))
     taken_before = (F.row_number().over(alike.orderBy(*_turn())) - 1) * F.col("move_qty")
     has_chance = taken_before < F.least("donor_budget", "receiver_budget")
     return budgeted.withColumn("has_chance", has_chance).where("has_chance").drop("has_chance")
 
 
-def _allocator(min_value: int):
+def _allocator(min_value: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """The greedy pass over offers sorted by name and turn. It keeps one number per shop in memory."""
 
-    def allocate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planned_name, given, received = None, {}, {}
-        inputs = ("product_name", "donor", "receiver", "suggested_qty", "value", "donor_budget", "receiver_budget")
-        for batch in batches:
-            taken, outcome = [], {"move_qty": [], "value": [], "donor_left": []}
-            for row, offer in enumerate(zip(*(batch[column].to_pylist() for column in inputs))):
-                name, donor, receiver, suggested, value, donor_budget, receiver_budget = offer
-                if name != planned_name:
-                    planned_name, given, received = name, Counter(), Counter()
-                quantity = min(suggested, donor_budget - given[donor], receiver_budget - received[receiver])
-                if quantity <= 0 or (worth := round(Fraction(value * quantity, suggested))) < min_value:
-                    continue
-                given[donor] += quantity
-                received[receiver] += quantity
-                taken.append(row)
-                for figures, figure in zip(outcome.values(), (quantity, worth, donor_budget - given[donor])):
-                    figures.append(figure)
-            moves = batch.take(pa.array(taken, pa.int64())).drop_columns(["value", "donor_budget", "receiver_budget"])
-            for column, figures in outcome.items():
-                moves = moves.append_column(column, pa.array(figures, pa.int64()))
-            yield moves
+    def allocate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        name, given, received = None, Counter(), Counter()
+        for offers in batches:
+            taken = {}
+            for offer in offers.itertuples():
+                if offer.product_name != name:
+                    name, given, received = offer.product_name, Counter(), Counter()
+                donor_has = offer.donor_budget - given[offer.donor]
+                quantity = min(offer.move_qty, donor_has, offer.receiver_budget - received[offer.receiver])
+                value = round(Fraction(offer.value * quantity, offer.move_qty))
+                if quantity > 0 and value >= min_value:
+                    given[offer.donor] += quantity
+                    received[offer.receiver] += quantity
+                    taken[offer.Index] = (offer.move_qty, quantity, value, donor_has - quantity)
+            if taken:
+                routes = offers.loc[list(taken), ["barcode", "donor", "receiver", "product_name", "receiver_sold"]]
+                columns = ["suggested_qty", "move_qty", "value", "donor_left"]
+                yield routes.join(pd.DataFrame.from_dict(taken, orient="index", columns=columns))
 
     return allocate

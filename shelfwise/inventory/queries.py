@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.inventory import dead, moves, scorecard, shortages, stale, turnover, writeoffs
-from shelfwise.inventory.marts import Stock, dead_stock
-from shelfwise.operators.grouping import as_doubles
+from shelfwise.inventory.marts import Stock
+from shelfwise.operators.shaping import as_doubles
 from shelfwise.sales.marts import Sales
 from shelfwise.sales.summaries import dimension_totals
 from shelfwise.sources.folders import staged
 from shelfwise.sources.tables import REPORT_YEAR, Sources
 from shelfwise.sources.warehouse import Warehouse
+from shelfwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 
 def stock_position_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,33 +43,37 @@ def move_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return moves.candidates(Stock(Sources(spark, data_dir)).positions)
 
 
-def move_plan(spark: SparkSession, data_dir: str, min_value: int = moves.MIN_MOVE_VALUE) -> DataFrame:
+def move_plan(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The moves to carry out: no donor gives more than it has, no receiver gets more than it needs."""
-    return moves.plan(staged(move_candidates(spark, data_dir)), min_value)
+    return moves.plan(staged(move_candidates(spark, data_dir)), thresholds)
 
 
-def move_plan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def move_plan_audit(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Size and budget breaches of the moves, before and after allocation."""
     offers = staged(move_candidates(spark, data_dir))
-    return moves.audit({"candidates": offers, "plan": moves.plan(offers)}, offers)
+    return moves.audit(offers, moves.plan(offers, thresholds))
 
 
-def shortage_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def shortage_list(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Goods that a shop sells well and has run out of, and whether another shop could supply them."""
-    return as_doubles(shortages.out_of_stock(Stock(Sources(spark, data_dir)).positions))
+    return as_doubles(shortages.out_of_stock(Stock(Sources(spark, data_dir)).positions, thresholds))
 
 
-def lost_sales(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def lost_sales(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """The revenue and profit that each shortage costs in a month."""
     sources = Sources(spark, data_dir, year)
-    return shortages.priced(shortages.out_of_stock(Stock(sources).positions), Sales(sources))
+    missing = shortages.out_of_stock(Stock(sources).positions, thresholds)
+    return shortages.priced(missing, Sales(sources).totals("product_name"))
 
 
 def assortment_gaps(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, min_stores: int = shortages.GAP_MIN_STORES
 ) -> DataFrame:
     """Products that most of the chain sells and a shop does not, most promising first."""
-    return as_doubles(shortages.range_gaps(Sales(Sources(spark, data_dir, year)), min_stores))
+    cells = Sales(Sources(spark, data_dir, year)).by_product_and_shop()
+    return as_doubles(shortages.range_gaps(staged(cells.drop("profit", "quantity")), min_stores))
 
 
 def technical_goods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,12 +118,4 @@ def category_net_profit(spark: SparkSession, data_dir: str, year: int = REPORT_Y
 def store_scorecard(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The shops side by side: sales, average receipt, stock efficiency and money lost."""
     sources = Sources(spark, data_dir, year)
-    sales, positions = Sales(sources), staged(Stock(sources).positions)
-    scores = scorecard.shop_scores(
-        sales,
-        turns=turnover.stock_turns(sources, sales.period),
-        dead=dead_stock(positions),
-        losses=shortages.priced(shortages.out_of_stock(positions), sales),
-        writeoffs=writeoffs.summary(sources),
-    )
-    return as_doubles(scores)
+    return as_doubles(scorecard.shop_scores(Sales(sources), Stock(sources)))

@@ -3,38 +3,45 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.concurrency import run_together
 from shelfwise.functions.numbers import ratio, sums
-from shelfwise.inventory.turnover import return_on_stock
-from shelfwise.inventory.writeoffs import section_amounts
+from shelfwise.inventory import shortages, turnover, writeoffs
+from shelfwise.inventory.marts import Stock, dead_stock
 from shelfwise.operators.grouping import members_of
+from shelfwise.operators.shaping import side_by_side
+from shelfwise.sales.lines import margin_pct
 from shelfwise.sales.marts import Sales
-from shelfwise.sales.summaries import margin_pct
 from shelfwise.sources.folders import staged
 
+MONEY_LOST = ("dead_value", "lost_revenue", "writeoffs")
 
-def shop_scores(sales: Sales, turns: DataFrame, dead: DataFrame, losses: DataFrame, writeoffs: DataFrame) -> DataFrame:
-    """Each shop's sales beside its stock turns, dead stock, lost sales and write-offs."""
-    shops = staged(
+
+def shop_scores(sales: Sales, stock: Stock) -> DataFrame:
+    """Each trading shop's sales beside its stock turns, dead stock, lost sales and write-offs."""
+    positions, products, period = run_together(
+        lambda: staged(stock.positions), lambda: staged(sales.totals("product_name")), lambda: sales.period
+    )
+    parts = [
         sales.plain_lines.groupBy("store").agg(
             F.bool_or("wholesale").alias("wholesale"),
             *sums("revenue", "profit"),
             F.count_distinct("transaction_id").alias("receipts"),
-        )
-    )
-    profits = shops.select(F.lit("store").alias("dimension"), F.col("store").alias("member"), "profit")
-    for figure in (
-        members_of(turns, "store").select("store", "shelf_days"),
-        members_of(return_on_stock(profits, turns, sales.period), "store").select("store", "gmroi"),
-        dead.groupBy("store").agg(F.sum("value").alias("dead_value")),
-        losses.groupBy("store").agg(*sums("lost_revenue")),
-        section_amounts(writeoffs, "store"),
-    ):
-        shops = shops.join(figure, "store", "left")
-    losses_of_money = ["dead_value", "lost_revenue", "writeoffs"]
-    return shops.fillna(0, losses_of_money).select(
-        *("store", "wholesale", "revenue", "profit"),
+        ),
+        members_of(turnover.stock_turns(sales.sources, period), "store").select("store", "shelf_days", "stock_sum"),
+        dead_stock(positions).groupBy("store").agg(F.sum("value").alias("dead_value")),
+        shortages.priced(shortages.out_of_stock(positions), products).groupBy("store").agg(*sums("lost_revenue")),
+        writeoffs.section_amounts(writeoffs.summary(sales.sources), "store"),
+    ]
+    shops = side_by_side(parts, ["store"]).where("receipts IS NOT NULL").fillna(0, MONEY_LOST)
+    return shops.select(
+        "store",
+        "wholesale",
+        "revenue",
+        "profit",
         margin_pct(),
         "receipts",
         ratio("revenue", "receipts").alias("average_receipt"),
-        *("shelf_days", "gmroi", *losses_of_money),
+        "shelf_days",
+        ratio("profit", turnover.average_stock(period)).alias("gmroi"),
+        *MONEY_LOST,
     )

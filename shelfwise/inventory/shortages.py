@@ -6,44 +6,48 @@ from pyspark.sql import functions as F
 from shelfwise.functions.goods import DAILY_CATEGORIES, is_piece_goods
 from shelfwise.functions.numbers import or_zero, ratio
 from shelfwise.inventory.marts import month_need
-from shelfwise.inventory.moves import DONOR_MIN_STOCK
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.ranking import ranked
-from shelfwise.sales.marts import MEASURES, Sales
-from shelfwise.sources.folders import staged
+from shelfwise.sales.lines import MEASURES
+from shelfwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
-SHORTAGE_MIN_SOLD = 30
 GAP_MIN_STORES = 25
 
 
-def out_of_stock(positions: DataFrame, min_sold: int = SHORTAGE_MIN_SOLD) -> DataFrame:
+def out_of_stock(positions: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Retail positions that sell well and have no stock, with what the other retail shops hold."""
-    stock = F.col("stock")
+    stock, piece_goods = F.col("stock"), is_piece_goods()
     # A barcode has one position per shop, so these windows are small.
     same_barcode = Window.partitionBy("barcode")
     network = {
-        "donor_stores": F.count_if(stock >= DONOR_MIN_STOCK).over(same_barcode),
+        "donor_stores": F.count_if(stock >= thresholds.elsewhere_min_stock).over(same_barcode),
         "network_stock": F.sum(F.greatest(stock, F.lit(0))).over(same_barcode),
     }
-    retail = positions.where(~F.col("wholesale")).withColumns(network)
-    return retail.where((F.col("sold90") >= min_sold) & (stock <= 0)).select(
-        *("barcode", "store"),
+    retail = positions.where("NOT wholesale").withColumns(network)
+    return retail.where((F.col("sold90") >= thresholds.shortage_min_sold) & (stock <= 0)).select(
+        "barcode",
+        "store",
         F.col("sold_name").alias("product_name"),
-        *("category", "supplier", "sold90"),
+        "category",
+        "supplier",
+        "sold90",
         month_need().alias("month_need"),
         *network,
         (F.col("donor_stores") > 0).alias("elsewhere"),
-        is_piece_goods().alias("piece_goods"),
-        (is_piece_goods() & F.col("category").isin(*DAILY_CATEGORIES)).alias("daily_zero_ok"),
+        piece_goods.alias("piece_goods"),
+        (piece_goods & F.col("category").isin(*DAILY_CATEGORIES)).alias("daily_zero_ok"),
     )
 
 
-def priced(shortages: DataFrame, sales: Sales) -> DataFrame:
-    """A month of each piece-goods shortage, at the product's average price and margin in the chain."""
-    sold = sales.products.where(F.col("quantity") > 0).select("product_name", *MEASURES)
+def priced(shortages: DataFrame, products: DataFrame) -> DataFrame:
+    """A month of each piece-goods shortage, at the average price and margin of the product's yearly totals."""
+    sold = products.where("quantity > 0").select("product_name", *MEASURES)
     unit_price = ratio("revenue", "quantity")
     return lookup(shortages.where("piece_goods"), sold, "product_name").select(
-        *("barcode", "store", "product_name", "month_need"),
+        "barcode",
+        "store",
+        "product_name",
+        "month_need",
         F.col("quantity").isNotNull().alias("priced"),
         unit_price.alias("unit_price"),
         or_zero(F.col("month_need") * unit_price).alias("lost_revenue"),
@@ -51,29 +55,28 @@ def priced(shortages: DataFrame, sales: Sales) -> DataFrame:
     )
 
 
-def range_gaps(sales: Sales, min_stores: int = GAP_MIN_STORES) -> DataFrame:
+def range_gaps(shop_cells: DataFrame, min_stores: int = GAP_MIN_STORES) -> DataFrame:
     """For each shop, the widely sold products that it lacks, ranked by their median revenue per shop.
 
-    A product's missing shops are listed from its own row, so shops are never crossed with the range.
+    `shop_cells` are staged sums by name and shop, so a product's lists have one entry per shop at most.
+    Its missing shops are listed from its own row, and shops are never crossed with the whole range.
     """
-    cells = staged(sales.by_product("store").select("product_name", "store", "revenue"))
-    all_shops = cells.agg(F.collect_set("store")).scalar()
+    all_shops = shop_cells.agg(F.collect_set("store")).scalar()
+    product = ("product_name", "category", "supplier")
     products = (
-        cells.where(F.col("revenue") > 0)
-        .groupBy("product_name")
+        shop_cells.where("revenue > 0")
+        .groupBy(*product)
         .agg(
             F.count("*").alias("selling_stores"),
             F.collect_list("store").alias("sellers"),
             F.sort_array(F.collect_list("revenue")).alias("revenues"),
         )
     )
-    count = F.size("revenues")
-    median = (F.get("revenues", F.floor((count - 1) / 2)) + F.get("revenues", F.floor(count / 2))) / 2
+    # Spark's own median is a double, which would break ties by rounding noise.
+    median = F.expr("(revenues[(size(revenues) - 1) div 2] + revenues[size(revenues) div 2]) / 2")
     common = products.where(F.col("selling_stores") >= min_stores).withColumns(
         {"median_revenue": median, "lacking": F.array_except(all_shops, "sellers")}
     )
-    gaps = sales.labelled(common).select(
-        F.explode("lacking").alias("store"), "product_name", "category", "supplier", "selling_stores", "median_revenue"
-    )
+    gaps = common.select(F.explode("lacking").alias("store"), *product, "selling_stores", "median_revenue")
     in_order = ranked(gaps, [F.desc("median_revenue"), "product_name"], within=["store"])
     return in_order.withColumn("rank", F.col("rank").cast("int"))

@@ -51,9 +51,16 @@ def idle_stock(
     )
     supplied = idle.join(_last_deliveries(sources), "barcode", "left")
     return supplied.fillna({"product_name": "", "supplier": NO_SUPPLIER}).select(
-        *("barcode", "store"),
+        "barcode",
+        "store",
         day.alias("as_of"),
-        *("product_name", "quantity", "value", "last_sale", "idle_days", "supplier", "last_delivery"),
+        "product_name",
+        "quantity",
+        "value",
+        "last_sale",
+        "idle_days",
+        "supplier",
+        "last_delivery",
         (technical_rule() != NOT_TECHNICAL).alias("technical"),
     )
 

@@ -1,13 +1,13 @@
 """How much money lies in stock, how fast it turns, and what it earns."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.conform import at_all_sites, at_shops, with_barcode_labels
 from shelfwise.functions.numbers import percent, ratio, sum_or_zero, sums
 from shelfwise.inventory.marts import is_in_stock, stock_value
 from shelfwise.operators.grouping import by_dimension, by_grain
-from shelfwise.sales.marts import Period
+from shelfwise.sales.period import Period
 from shelfwise.sources.tables import Sources
 
 
@@ -17,27 +17,31 @@ def stock_turns(sources: Sources, period: Period) -> DataFrame:
     `stock_sum` adds up monthly average stocks, so cost of sales divided by it is a monthly rate,
     which has to be multiplied by the number of months to give the turns of the period.
     """
+    dimensions = ["category", "store", "supplier"]
     months = at_shops(sources.table("turnover_months").where(F.col("yr") == sources.year), sources)
-    cells = with_barcode_labels(months, sources).groupBy("category", "store", "supplier").agg(
-        *sums("sales_cost"), F.sum(F.col("start_cost") + F.col("end_cost")).alias("both_ends")
-    )
-    members = by_dimension(
-        cells, ["category", "store", "supplier"], *sums("sales_cost"), (F.sum("both_ends") / 2).alias("stock_sum")
+    cells = (
+        with_barcode_labels(months, sources)
+        .groupBy(*dimensions)
+        .agg(*sums("sales_cost"), F.sum(F.col("start_cost") + F.col("end_cost")).alias("both_ends"))
     )
+    members = by_dimension(cells, dimensions, *sums("sales_cost"), (F.sum("both_ends") / 2).alias("stock_sum"))
     rate = ratio("sales_cost", "stock_sum")
     turns = rate * len(period.months)
-    return members.where(F.col("stock_sum") > 0).withColumns(
+    return members.where("stock_sum > 0").withColumns(
         {"monthly_rate": rate, "period_turns": turns, "shelf_days": F.when(turns > 0, len(period.days) / turns)}
     )
 
 
+def average_stock(period: Period) -> Column:
+    """The stock held on average over the period, from the `stock_sum` of a `stock_turns` row."""
+    return ratio("stock_sum", F.lit(len(period.months)))
+
+
 def return_on_stock(profits: DataFrame, turns: DataFrame, period: Period) -> DataFrame:
     """Gross profit per unit of average stock, for the shop and category rows of `profits`."""
-    wanted = profits.where(F.col("dimension").isin("store", "category"))
-    average_stock = ratio("stock_sum", F.lit(len(period.months)))
-    return wanted.join(turns, ["dimension", "member"], "left").select(
-        "dimension", "member", "profit", average_stock.alias("average_stock"), ratio("profit", average_stock).alias("gmroi")
-    )
+    wanted = profits.where("dimension IN ('store', 'category')").join(turns, ["dimension", "member"], "left")
+    held = wanted.select("dimension", "member", "profit", average_stock(period).alias("average_stock"))
+    return held.withColumn("gmroi", ratio("profit", "average_stock"))
 
 
 def value_history(sources: Sources) -> DataFrame:
@@ -55,7 +59,7 @@ def value_history(sources: Sources) -> DataFrame:
         sum_or_zero(stock_value(), where=held).alias("value"),
     )
     by_date = F.map_from_entries(F.collect_list(F.struct("snapshot_date", F.struct("barcodes", "quantity", "value"))))
-    dates = snapshots.select("snapshot_date").distinct().agg(F.collect_list("snapshot_date")).scalar()
+    dates = snapshots.agg(F.collect_set("snapshot_date")).scalar()
     sites = cells.groupBy("store").agg(by_date.alias("by_date")).withColumn("dates", dates)
     timeline = sites.select(F.explode("dates").alias("snapshot_date"), "store", "by_date")
     filled = timeline.withColumn("cell", F.try_element_at("by_date", F.col("snapshot_date")))

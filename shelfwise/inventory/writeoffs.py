@@ -43,12 +43,9 @@ def largest(sources: Sources, count: int = TOP_PRODUCTS) -> DataFrame:
 def net_profit(profits: DataFrame, writeoffs: DataFrame) -> DataFrame:
     """The category rows of `profits`, less each category's write-offs."""
     categories = members_of(profits, "category").join(section_amounts(writeoffs, "category"), "category", "left")
+    gross = categories.select("category", "revenue", "profit", "writeoffs").fillna({"profit": 0, "writeoffs": 0})
     net = F.col("profit") - F.col("writeoffs")
-    return categories.fillna({"profit": 0, "writeoffs": 0}).select(
-        *("category", "revenue", "profit", "writeoffs"),
-        net.alias("net_profit"),
-        percent(net, "revenue").alias("net_margin_pct"),
-    )
+    return gross.withColumns({"net_profit": net, "net_margin_pct": percent(net, "revenue")})
 
 
 def _store_book(sources: Sources) -> DataFrame:

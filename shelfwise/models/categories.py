@@ -8,8 +8,8 @@ are cast, so the suggestions for labelled barcodes measure how good the model is
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.grouping import stacked
 from shelfwise.operators.joins import lookup
+from shelfwise.operators.shaping import stacked
 from shelfwise.sources.folders import staged
 from shelfwise.sources.tables import Sources
 
@@ -24,25 +24,27 @@ def suggestions(sources: Sources) -> DataFrame:
     """Every named barcode with its `known_category`, if any, and its `suggested_category`."""
     barcodes = staged(_named_barcodes(sources))
     words = barcodes.select("*", F.explode(_words("product_name")).alias("word"))
-    usage = words.where(F.col("known_category").isNotNull()).groupBy("word", F.col("known_category").alias("category")).count()
-    model = usage.groupBy("word").agg(F.sum("count").alias("uses"), F.collect_list(F.struct("category", "count")).alias("by_category"))
+    usage = words.where("known_category IS NOT NULL").groupBy("word", F.col("known_category").alias("category")).count()
+    model = usage.groupBy("word").agg(
+        F.sum("count").alias("uses"), F.collect_list(F.struct("category", "count")).alias("by_category")
+    )
 
     ballots = lookup(words, staged(model), "word").select(*barcodes.columns, "uses", F.inline_outer("by_category"))
     others_in_category = F.col("count") - F.col("category").eqNullSafe(F.col("known_category")).cast("int")
     others = F.col("uses") - F.col("known_category").isNotNull().cast("int")
+    share = others_in_category / (others + SMOOTHING)
     # Decimal votes add up to the same score in any order.
-    vote = F.when(others_in_category > 0, F.pow(others_in_category / (others + SMOOTHING), SHARPNESS)).cast("decimal(8,7)")
+    vote = F.when(others_in_category > 0, F.pow(share, SHARPNESS)).cast("decimal(8,7)")
     scores = ballots.groupBy(*barcodes.columns, "category").agg(F.sum(vote).alias("score"))
     standing = F.when(F.col("score").isNotNull(), F.struct(-F.col("score"), "category"))
     return scores.groupBy(*barcodes.columns).agg(F.min_by("category", standing).alias("suggested_category"))
 
 
 def _named_barcodes(sources: Sources) -> DataFrame:
-    listed = sources.table("assortment_matrix").select("barcode", F.col("product_name").alias("listed_name"), "category")
-    sold = sources.table("receipt_lines").select("barcode", F.col("product_name").alias("sold_name")).distinct()
-    barcodes = stacked([listed, sold]).groupBy("barcode").agg(
-        F.coalesce(F.min("listed_name"), F.min("sold_name")).alias("product_name"), F.min("category").alias("known_category")
-    )
+    listed = sources.table("assortment_matrix").selectExpr("barcode", "product_name AS listed_name", "category")
+    sold = sources.table("receipt_lines").selectExpr("barcode", "product_name AS sold_name").distinct()
+    name = F.coalesce(F.min("listed_name"), F.min("sold_name")).alias("product_name")
+    barcodes = stacked([listed, sold]).groupBy("barcode").agg(name, F.min("category").alias("known_category"))
     return barcodes.dropna(subset=["barcode", "product_name"])
 
 

@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numbers import or_zero, ratio, sum_or_zero
+from shelfwise.functions.numbers import ratio, sum_or_zero, sums
 from shelfwise.inventory.marts import MONTH_DAYS
 from shelfwise.models.pricing import retail_lines
 from shelfwise.operators.joins import lookup
@@ -23,6 +23,8 @@ from shelfwise.sources.tables import Sources
 # The spans that features look back over, in months.
 SPANS = {"month": 1, "quarter": 3, "year": 12}
 FEATURES = ("baseline", "own_year", "chain_month", "chain_quarter", "chain_year")
+# Quantities are summed as whole thousandths, which is exact and much cheaper than ten decimal sums.
+PER_UNIT = 1000
 # With fewer examples than this no blend is fitted, and the baseline stands.
 MIN_EXAMPLES = 100
 RIDGE = 0.01
@@ -32,49 +34,66 @@ WEIGHT_DIGITS = 6
 
 def backtest(sources: Sources) -> DataFrame:
     """Forecast the table's last month from the lines before it, beside the baseline and the outcome."""
-    latest = sources.table("receipt_lines").agg(F.to_date(F.max("transaction_datetime"))).first()[0]
-    return forecast(sources, latest and latest - timedelta(days=MONTH_DAYS))
+    return forecast(sources, _last_day(sources) - timedelta(days=MONTH_DAYS))
+
+
+def outlook(sources: Sources) -> DataFrame:
+    """Forecast the month that follows the table's last day, beside the baseline."""
+    return forecast(sources, _last_day(sources)).drop("actual")
 
 
-def forecast(sources: Sources, cutoff: date | None) -> DataFrame:
+def forecast(sources: Sources, cutoff: date) -> DataFrame:
     """Forecast the month after `cutoff` for every barcode and shop with lines in the quarter up to it."""
     history = staged(_history(sources, cutoff))
-    blend = _fitted_blend(staged(_examples(history, months_back=1)))
-    return _examples(history, months_back=0).select(
+    blend = _fitted_blend(_examples(history.where("months_back = 1")))
+    return _examples(history.where("months_back = 0")).select(
         "barcode", "store", "baseline", "actual", F.greatest(blend, F.lit(0.0)).alias("forecast")
     )
 
 
-def _history(sources: Sources, cutoff: date | None) -> DataFrame:
-    """Units and lines per barcode, shop and `age`: whole months before the cutoff, -1 for the one after."""
-    age = F.floor(F.datediff(F.lit(cutoff).cast("date"), "day") / MONTH_DAYS)
-    lines = retail_lines(sources).withColumn("age", age).where(F.col("age").between(-1, SPANS["year"]))
-    return lines.groupBy("barcode", "store", "age").agg(F.sum("quantity").alias("units"), F.count("*").alias("lines"))
-
-
-def _examples(history: DataFrame, months_back: int) -> DataFrame:
-    """`FEATURES` as they stood some months before the cutoff, and the `actual` units of the next month."""
-    age = F.col("age") - months_back
-    within = {span: age.between(0, months - 1) for span, months in SPANS.items()}
-    positions = history.groupBy("barcode", "store").agg(
-        sum_or_zero("units", where=age == -1).cast("double").alias("actual"),
-        sum_or_zero("lines", where=within["quarter"]).alias("recent_lines"),
+def _last_day(sources: Sources) -> date:
+    latest = sources.table("receipt_lines").agg(F.to_date(F.max("transaction_datetime"))).first()[0]
+    return latest or date(sources.year, 1, 1)
+
+
+def _history(sources: Sources, cutoff: date) -> DataFrame:
+    """Each position's own and chain-wide sales over `SPANS`, as they stood at the cutoff and a month before."""
+    age = F.floor(F.datediff(F.lit(cutoff), "day") / MONTH_DAYS)
+    lines = retail_lines(sources).withColumns({"age": age, "units": (F.col("quantity") * PER_UNIT).cast("bigint")})
+    positions = lines.where(F.col("age").between(-1, SPANS["year"])).groupBy("barcode", "store")
+    views = positions.agg(F.array(_view(0), _view(1)).alias("views")).select("barcode", "store", F.inline("views"))
+    # A barcode has one row per shop in each view.
+    chain = Window.partitionBy("barcode", "months_back")
+    return views.withColumns({f"chain_{span}": F.sum(span).over(chain) for span in SPANS}).where("recent_lines > 0")
+
+
+def _view(months_back: int) -> Column:
+    """Aggregates of the lines as seen some months before the cutoff; `actual` is the month that followed."""
+    within = {span: F.col("age").between(months_back, months_back + months - 1) for span, months in SPANS.items()}
+    return F.struct(
+        F.lit(months_back).alias("months_back"),
+        sum_or_zero("units", where=F.col("age") == months_back - 1).alias("actual"),
+        F.count_if(within["quarter"]).alias("recent_lines"),
         *(sum_or_zero("units", where=in_span).alias(span) for span, in_span in within.items()),
     )
-    recent = history.where(within["quarter"])
-    shops = recent.groupBy("store").agg(F.sum("lines").alias("shop_lines"))
-    shop_share = ratio("shop_lines", recent.agg(F.sum("lines")).scalar())
-
-    def chain_rate(span: str) -> Column:
-        return or_zero(F.col("share") * F.sum(span).over(Window.partitionBy("barcode")) / SPANS[span])
-
-    examples = lookup(positions, shops.select("store", shop_share.alias("share")), "store").select(
-        *("barcode", "store", "actual", "recent_lines"),
-        ratio("quarter", F.lit(SPANS["quarter"])).alias("baseline"),
-        ratio("year", F.lit(SPANS["year"])).alias("own_year"),
-        *(chain_rate(span).alias(f"chain_{span}") for span in SPANS),
+
+
+def _examples(view: DataFrame) -> DataFrame:
+    """`FEATURES` and `actual`, all in units per month, from one view of the history."""
+    shops = view.groupBy("store").agg(*sums("recent_lines"))
+    shares = shops.select("store", ratio("recent_lines", view.agg(F.sum("recent_lines")).scalar()).alias("share"))
+    return lookup(view, staged(shares), "store").select(
+        "barcode",
+        "store",
+        _monthly("actual", "month").alias("actual"),
+        _monthly("quarter", "quarter").alias("baseline"),
+        _monthly("year", "year").alias("own_year"),
+        *((F.col("share") * _monthly(f"chain_{span}", span)).alias(f"chain_{span}") for span in SPANS),
     )
-    return examples.where(F.col("recent_lines") > 0)
+
+
+def _monthly(units: str, span: str) -> Column:
+    return F.col(units) / (PER_UNIT * SPANS[span])
 
 
 def _fitted_blend(examples: DataFrame) -> Column:
@@ -88,5 +107,6 @@ def _fitted_blend(examples: DataFrame) -> Column:
         (1 / (1 + F.abs("baseline"))).alias("weight"),
     )
     model = LinearRegression(weightCol="weight", regParam=RIDGE, solver="normal").fit(training)
-    terms = (F.col(feature) * round(float(weight), WEIGHT_DIGITS) for feature, weight in zip(FEATURES, model.coefficients))
+    weights = model.coefficients.toArray().round(WEIGHT_DIGITS).tolist()
+    terms = (F.col(feature) * weight for feature, weight in zip(FEATURES, weights, strict=True))
     return sum(terms, F.lit(round(model.intercept, WEIGHT_DIGITS)))

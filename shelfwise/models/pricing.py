@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.conform import at_shops
 from shelfwise.functions.numbers import or_zero, percent, ratio, sums
-from shelfwise.operators.joins import lookup
-from shelfwise.sales.marts import line_revenue
+from shelfwise.operators.grouping import count_ids
+from shelfwise.sales.lines import line_revenue
 from shelfwise.sources.tables import Sources
 
 RESPONSE_DAYS = 14
@@ -56,13 +56,15 @@ def elasticities(sources: Sources, min_weeks: int = MIN_WEEKS) -> DataFrame:
     Demand is measured per receipt of the chain, so that busy weeks are not mistaken for a price effect.
     """
     lines = _paid_lines(sources).withColumn("week", F.trunc("day", "week"))
-    traffic = lines.groupBy("week").agg(F.count_distinct("transaction_id").alias("receipts"))
+    traffic = count_ids(lines, {"week": ("week",)}, "transaction_id", "receipts")
     weekly = lines.groupBy("barcode", "week").agg(*sums("quantity"), F.sum(line_revenue()).alias("revenue"))
 
     price, demand = ratio("revenue", "quantity"), ratio("quantity", "receipts")
     y, x = F.log(demand), F.log(price)
     price_spread, demand_spread = (F.round(F.max(value) / F.min(value), RATIO_DIGITS) for value in (price, demand))
-    fits = lookup(weekly, traffic, "week").groupBy("barcode").agg(
+    # There is one row of traffic per calendar week, however many lines there are.
+    weeks = weekly.join(F.broadcast(traffic), "week")
+    fits = weeks.groupBy("barcode").agg(
         F.count("*").cast("int").alias("weeks"),
         F.regr_slope(y, x).alias("elasticity"),
         F.regr_intercept(y, x).alias("intercept"),

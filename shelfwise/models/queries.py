@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.models import categories, forecast, pricing
-from shelfwise.operators.grouping import as_doubles
+from shelfwise.operators.shaping import as_doubles
 from shelfwise.sources.tables import Sources
 
 
@@ -22,6 +22,11 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest(Sources(spark, data_dir))
 
 
+def next_month_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units that each retail shop can expect to sell of each barcode in the coming 30 days."""
+    return forecast.outlook(Sources(spark, data_dir))
+
+
 def category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for every barcode, guessed from its name, to fill the gaps in the matrix."""
     return categories.suggestions(Sources(spark, data_dir))

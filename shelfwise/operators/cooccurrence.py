@@ -1,4 +1,4 @@
-"""Exact counts of the items, pairs and larger sets that baskets hold.
+"""Exact counts of the items and pairs that baskets hold.
 
 Listing every pair of every basket is quadratic in the longest basket, so baskets are treated by size:
 
@@ -17,12 +17,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.concurrency import run_together
 from shelfwise.functions.numbers import or_zero, sum_or_zero, sums
-from shelfwise.operators.grouping import stacked
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.ranking import top_within
 from shelfwise.sources.folders import staged
 
+# The most lines of a short basket, and the most long baskets that one item holds back.
 SHORT_BASKET = 64
 HELD_BACK = 29
 
@@ -42,89 +43,80 @@ class Baskets:
 
     @classmethod
     def of(cls, rows: DataFrame, basket: str, item: str, short_limit: int = SHORT_BASKET) -> "Baskets":
-        """Prepare baskets from lines. A basket holds an item once; null items only count towards `total`."""
+        """Prepare baskets from lines. A basket holds an item once; null items only count towards `total`.
+
+        Baskets are measured before they are gathered, so a long one is never collected in one place.
+        """
         lines = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
         sizes = lines.groupBy("basket").agg(F.count("item").alias("size"))
-        if_long = F.when(F.col("size") > short_limit, F.col("basket")).alias("basket")
-        census = staged(sizes.groupBy(if_long).agg(F.max("size").alias("size"), F.count("*").alias("baskets")))
-        total, long_baskets = census.agg(sum_or_zero("baskets"), F.count("basket")).first()
+        # The census lists each long basket, and counts all short ones in a single row without an id.
+        id_if_long = F.when(F.col("size") > short_limit, F.col("basket")).alias("basket")
+        census = staged(sizes.groupBy(id_if_long).agg(F.max("size").alias("size"), F.count("*").alias("baskets")))
 
         marked = lookup(lines, census.select("basket", "size"), "basket")
-        own_row = F.when(F.col("size").isNotNull(), F.col("item"))
-        arrays = marked.groupBy("basket", "size", own_row).agg(F.sort_array(F.collect_set("item")).alias("items"))
-        contents = arrays.groupBy(if_long, "size", "items").agg(F.count("*").alias("baskets"))
-        return cls(total, long_baskets > 0, staged(contents), short_limit)
+        item_if_long = F.when(F.col("size").isNotNull(), F.col("item"))
+        arrays = marked.groupBy("basket", "size", item_if_long).agg(F.sort_array(F.collect_set("item")).alias("items"))
+        contents, (total, long_baskets) = run_together(
+            lambda: staged(arrays.groupBy(id_if_long, "size", "items").agg(F.count("*").alias("baskets"))),
+            census.agg(sum_or_zero("baskets"), F.count("basket")).first,
+        )
+        return cls(total, long_baskets > 0, contents, short_limit)
+
+    @property
+    def short(self) -> DataFrame:
+        """The distinct short baskets of two or more `items`, with the number of `baskets` like each."""
+        return self.contents.where("size(items) > 1").select("items", "baskets")
+
+    @property
+    def long(self) -> DataFrame:
+        """One row per `item` of each long `basket`, with the basket's `size`."""
+        return self.contents.where("basket IS NOT NULL").selectExpr("basket", "size", "get(items, 0) AS item")
 
     def item_counts(self) -> DataFrame:
         """The number of baskets that hold each `item`."""
         return self.contents.select(F.explode("items").alias("item"), "baskets").groupBy("item").agg(*sums("baskets"))
 
     def frequent_pairs(self, min_count: int) -> DataFrame:
-        """Every pair of items `a` < `b` that at least `min_count` baskets hold."""
+        """Every pair of items `a` < `b` that at least `min_count` baskets hold, staged."""
         held = self._held_back(min(HELD_BACK, min_count - 1))
         counts = self._add_held(self._expanded_pairs(held), held, min_count)
-        return counts.where(F.col("baskets") >= min_count)
+        return staged(counts.where(F.col("baskets") >= min_count))
 
     def count_pairs(self, pairs: DataFrame) -> DataFrame:
-        """The number of baskets, possibly 0, that hold each of the given distinct pairs `a` < `b`."""
+        """The number of baskets, possibly 0, that hold each of the staged, distinct pairs `a` < `b`."""
         held = self._held_back(HELD_BACK)
-        counts = pairs.select("a", "b").join(self._expanded_pairs(held), ["a", "b"], "left")
+        wanted = pairs.select("a", "b")
+        counts = wanted.join(self._expanded_pairs(held, among=wanted), ["a", "b"], "left")
         return self._add_held(counts.withColumn("baskets", or_zero("baskets")), held, 0)
 
-    def frequent_sets(self, pairs: DataFrame, min_count: int) -> DataFrame:
-        """Every sorted `itemset` that `min_count` baskets hold and whose pairs `a`, `b` are all given.
-
-        Sets grow by one item per pass, from rarer items towards more common ones, so that a staple
-        has few ways to go on. Each occurrence of a set carries its `tail`: the basket's further items
-        that pair with all its members. Equal occurrences are merged.
-        """
-        steps = staged(self._rarer_first(pairs))
-        partners = steps.groupBy("item").agg(F.collect_list("partner").alias("partners"))
-        occurrences = self._single_items(steps, partners)
-        found = []
-        while True:
-            grown = staged(_grown(occurrences, partners))
-            counts = grown.groupBy("itemset").agg(*sums("baskets"))
-            found.append(staged(counts.where(F.col("baskets") >= min_count)))
-            occurrences = lookup(grown.where(F.size("tail") > 0), found[-1], "itemset", "left_semi")
-            if occurrences.isEmpty():
-                return stacked(found).withColumn("itemset", F.sort_array("itemset"))
-
-    @property
-    def _short(self) -> DataFrame:
-        return self.contents.where(F.size("items") > 1).select("items", "baskets")
-
-    @property
-    def _long(self) -> DataFrame:
-        long_rows = self.contents.where(F.col("basket").isNotNull())
-        return long_rows.select("basket", "size", F.get("items", 0).alias("item"))
-
     def _held_back(self, count: int) -> DataFrame | None:
         """Each item's `count` longest long baskets, or None if nothing is held back."""
         if not self.has_long or count < 1:
             return None
-        return staged(top_within(self._long, count, [F.desc("size"), "basket"], ["item"]).select("basket", "item"))
+        return staged(top_within(self.long, count, [F.desc("size"), "basket"], ["item"]).select("basket", "item"))
 
-    def _expanded_pairs(self, held: DataFrame | None) -> DataFrame:
+    def _expanded_pairs(self, held: DataFrame | None, among: DataFrame | None = None) -> DataFrame:
         """Pair counts over all baskets that neither item of the pair holds back."""
-        firsts = self._short.select("items", "baskets", F.posexplode("items").alias("at", "a"))
-        later = F.slice("items", F.col("at") + 2, self.short_limit)
-        met = firsts.select("a", F.explode(later).alias("b"), "baskets")
+        firsts = self.short.select("items", "baskets", F.posexplode("items").alias("place", "a"))
+        later_items = F.slice("items", F.col("place") + 2, self.short_limit)
+        met = firsts.select("a", F.explode(later_items).alias("b"), "baskets")
         if self.has_long:
-            rest = self._long if held is None else self._long.join(held, ["basket", "item"], "left_anti")
+            rest = self.long if held is None else self.long.join(held, ["basket", "item"], "left_anti")
             met = met.unionByName(self._tiled_pairs(rest))
+        if among is not None:
+            met = lookup(met, among, ["a", "b"], "left_semi")
         return met.groupBy("a", "b").agg(*sums("baskets"))
 
     def _tiled_pairs(self, long_rows: DataFrame) -> DataFrame:
         """Hash each basket's items into blocks of about `short_limit`, and pair block with block."""
-        blocks = F.ceil(F.col("size") / self.short_limit)
-        spread = long_rows.select(
-            "basket", "item", F.pmod(F.xxhash64("item"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
-        )
-        tiles = spread.toDF("basket", "a", "block_a", "block_b").join(
-            spread.toDF("basket", "b", "block_b", "block_a").hint("shuffle_hash"), ["basket", "block_a", "block_b"]
+        counts = long_rows.groupBy("basket").agg(F.ceil(F.count("*") / self.short_limit).alias("blocks"))
+        spread = lookup(long_rows, counts, "basket").selectExpr(
+            "basket", "item", "pmod(xxhash64(item), blocks) AS own_block", "explode(sequence(0, blocks - 1)) AS other"
         )
-        return tiles.where(F.col("a") < F.col("b")).select("a", "b", F.lit(1).cast("bigint").alias("baskets"))
+        left = spread.toDF("basket", "a", "block_a", "block_b")
+        right = spread.toDF("basket", "b", "block_b", "block_a")
+        tiles = left.join(right.hint("shuffle_hash"), ["basket", "block_a", "block_b"])
+        return tiles.where("a < b").selectExpr("a", "b", "1L AS baskets")
 
     def _add_held(self, counts: DataFrame, held: DataFrame | None, min_count: int) -> DataFrame:
         """Complete the counts of those pairs that the held-back baskets could bring to `min_count`."""
@@ -133,40 +125,13 @@ class Baskets:
         held_lists = held.groupBy("item").agg(F.collect_list("basket"))
         for end in "ab":
             counts = lookup(counts, held_lists.toDF(end, f"held_{end}"), end)
+        # All items hold baskets back in one order, so a pair's shared ones all lie in one of its two lists,
+        # and an item whose list is not full has no other long baskets.
         most_to_gain = F.least(or_zero(F.array_size("held_a")), or_zero(F.array_size("held_b")))
         hopeful = counts.where(F.col("baskets") + most_to_gain >= min_count)
         probes = hopeful.select("a", "b", "baskets", F.explode_outer(F.array_union("held_a", "held_b")).alias("basket"))
         for end in "ab":
-            holders = self._long.select("basket", F.col("item").alias(end), F.lit(True).alias(f"has_{end}"))
+            holders = self.long.select("basket", F.col("item").alias(end), F.lit(True).alias(f"has_{end}"))
             probes = lookup(probes, holders, ["basket", end])
         gained = F.count_if(F.col("has_a") & F.col("has_b"))
         return probes.groupBy("a", "b").agg((F.max("baskets") + gained).alias("baskets"))
-
-    def _rarer_first(self, pairs: DataFrame) -> DataFrame:
-        """Direct each pair from its rarer `item` to its more common `partner`."""
-        counts = staged(self.item_counts())
-        pairs = pairs.select("a", "b")
-        for end in "ab":
-            pairs = lookup(pairs, counts.select(F.col("item").alias(end), F.struct("baskets", "item").alias(f"key_{end}")), end)
-        return pairs.select(
-            F.least("key_a", "key_b")["item"].alias("item"), F.greatest("key_a", "key_b")["item"].alias("partner")
-        )
-
-    def _single_items(self, steps: DataFrame, partners: DataFrame) -> DataFrame:
-        """The occurrences of one-item sets, with their tails."""
-        no_items = F.slice("items", 1, 0)
-        in_short = _grown(self._short.select(no_items.alias("itemset"), F.col("items").alias("tail"), "baskets"), partners)
-        if not self.has_long:
-            return in_short
-        holders = self._long.select("basket", F.col("item").alias("partner"))
-        present = lookup(lookup(self._long, steps, "item", "inner"), holders, ["basket", "partner"], "left_semi")
-        tails = present.groupBy("basket", "item").agg(F.sort_array(F.collect_list("partner")).alias("tail"))
-        return in_short.unionByName(tails.select(F.array("item").alias("itemset"), "tail", F.lit(1).alias("baskets")))
-
-
-def _grown(occurrences: DataFrame, partners: DataFrame) -> DataFrame:
-    """Extend each occurrence by each item of its tail, and narrow the tail to that item's partners."""
-    extended = lookup(occurrences.withColumn("item", F.explode("tail")), partners, "item")
-    return extended.groupBy(
-        F.array_append("itemset", F.col("item")).alias("itemset"), F.array_intersect("tail", "partners").alias("tail")
-    ).agg(*sums("baskets"))

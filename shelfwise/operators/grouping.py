@@ -1,11 +1,13 @@
-"""Aggregating at several grains in one pass, and shaping the result as a report."""
+"""Aggregating at several grains in one pass.
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+A grain is a named list of columns to group by. A dimension is a grain of one column, whose values
+a report shows in the common column `member`.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from shelfwise.functions.numbers import sums
 
@@ -23,13 +25,13 @@ def by_grain(rows: DataFrame, grains: Grains, *measures: Column, label: str = "g
     The label comes from the grouping id, so a null in the data is never taken for a coarser grain.
     """
     keys = grain_keys(grains)
-    names = []
+    ids_and_names = []
     for name, grain in grains.items():
         grouping_id = sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in grain)
-        names += [F.lit(grouping_id).cast("bigint"), F.lit(name)]
+        ids_and_names += [F.lit(grouping_id), F.lit(name)]
+    grain_name = F.create_map(*ids_and_names)[F.grouping_id().cast("int")]
     grouped = rows.groupingSets([list(grain) for grain in grains.values()], *keys)
-    cells = grouped.agg(F.grouping_id().alias(label), *measures)
-    return cells.withColumn(label, F.create_map(*names)[F.col(label)])
+    return grouped.agg(grain_name.alias(label), *measures)
 
 
 def count_ids(rows: DataFrame, grains: Grains, ids: str, name: str, summing: Sequence[str] = ()) -> DataFrame:
@@ -38,32 +40,22 @@ def count_ids(rows: DataFrame, grains: Grains, ids: str, name: str, summing: Seq
     Each run of 64 ids is one bit mask, so ids that were issued close together are merged before the
     shuffle. With scattered ids this costs the same as an ordinary distinct count.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(ids).bitwiseAND(63).cast("int"))
-    masks = by_grain(
-        rows.withColumns({"_run": F.shiftright(ids, 6), "_bit": bit}),
-        {grain: (*keys, "_run") for grain, keys in grains.items()},
-        F.bit_or("_bit").alias("_mask"),
-        *sums(*summing),
-    )
+    bits = rows.withColumns({"_run": F.shiftright(ids, 6), "_bit": F.expr(f"shiftleft(1L, int(`{ids}` & 63))")})
+    by_run = {grain: (*keys, "_run") for grain, keys in grains.items()}
+    masks = by_grain(bits, by_run, F.bit_or("_bit").alias("_mask"), *sums(*summing))
     return masks.groupBy("grain", *grain_keys(grains)).agg(F.sum(F.bit_count("_mask")).alias(name), *sums(*summing))
 
 
-def side_by_side(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Merge tables that each have one row per key and columns of their own; null keys match."""
-    rows = stacked(parts)
-    return rows.groupBy(*keys).agg(*(F.max(column).alias(column) for column in rows.columns if column not in keys))
-
-
 def dimension_grains(dimensions: Mapping[str, str], *per: str) -> Grains:
     """One grain per dimension: its column, followed by the columns in `per`."""
     return {name: (column, *per) for name, column in dimensions.items()}
 
 
 def with_member(cells: DataFrame, dimensions: Mapping[str, str]) -> DataFrame:
-    """Fold the dimensions' columns, of which each row uses one, into the text column `member`."""
+    """Call each row's grain its `dimension`, and fold the dimensions' columns into the text `member`."""
     member = F.coalesce(*(F.col(column).cast("string") for column in dimensions.values()))
-    others = [column for column in cells.columns if column not in ("dimension", *dimensions.values())]
-    return cells.select("dimension", member.alias("member"), *others)
+    others = [column for column in cells.columns if column not in ("grain", *dimensions.values())]
+    return cells.select(F.col("grain").alias("dimension"), member.alias("member"), *others)
 
 
 def by_dimension(
@@ -75,38 +67,9 @@ def by_dimension(
     """
     if not isinstance(dimensions, Mapping):
         dimensions = {column: column for column in dimensions}
-    cells = by_grain(rows, dimension_grains(dimensions, *per), *measures, label="dimension")
-    return with_member(cells, dimensions)
+    return with_member(by_grain(rows, dimension_grains(dimensions, *per), *measures), dimensions)
 
 
 def members_of(report: DataFrame, dimension: str) -> DataFrame:
     """One dimension's rows of a `by_dimension` report, with `member` named after the dimension."""
     return report.where(F.col("dimension") == dimension).drop("dimension").withColumnRenamed("member", dimension)
-
-
-def tagged(rows: DataFrame, conditions: Mapping[str, Column], label: str) -> DataFrame:
-    """Repeat each row once for every named condition that it meets, with the name in `label`."""
-    names = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
-    wanted = rows.where(reduce(lambda left, right: left | right, conditions.values()))
-    return wanted.withColumn(label, F.explode(names)).where(F.col(label).isNotNull())
-
-
-def stacked(parts: Iterable[DataFrame]) -> DataFrame:
-    """Append the parts by column name; a column that a part lacks is null in its rows."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
-
-
-def labelled(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """Append the named parts, with each one's name in the leading column `label`."""
-    return stacked(part.select(F.lit(name).alias(label), "*") for name, part in parts.items())
-
-
-def names_frame(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
-    """One row per name, for reports that list every name whether or not it has data."""
-    return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(names))).alias(column))
-
-
-def as_doubles(rows: DataFrame) -> DataFrame:
-    """Turn exact decimals into the doubles that charts and notebooks expect."""
-    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})

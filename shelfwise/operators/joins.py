@@ -1,18 +1,24 @@
 """Joining lookup tables onto facts whose keys may be very uneven."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 8
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """True if the planner's size for the table is within the session's broadcast limit."""
+def is_small(table: DataFrame) -> bool:
+    """True if Spark's size for the table is within the session's broadcast limit.
+
+    The size comes from the files behind the table. Spark multiplies sizes across a join, so a
+    derived table passes only once it has been staged.
+    """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def lookup(facts: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `table` onto `facts` without sending all facts of one key to one task.
 
     A table that passes the size check is broadcast. Otherwise each key's facts are dealt over
@@ -22,8 +28,8 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | list[str], how: str = "
 
     `how` is any join type that keeps no unmatched rows of `table`.
     """
-    keys = [on] if isinstance(on, str) else on
-    if fits_broadcast(table):
+    keys = [on] if isinstance(on, str) else list(on)
+    if is_small(table):
         return facts.join(F.broadcast(table), keys, how)
     salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

@@ -1,58 +1,75 @@
-"""Ranks and running totals that never sort a whole table, or a whole group, in one task."""
+"""Ranks and running totals that never sort a large table, or a large group, in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import or_zero, sums
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import is_small, lookup
 from shelfwise.sources.folders import staged
 
+Order = Sequence[Column | str]
 
-def top(rows: DataFrame, count: int, order: Sequence[Column | str]) -> DataFrame:
+
+def top(rows: DataFrame, count: int, order: Order) -> DataFrame:
     """The first `count` rows with their `rank`. Each task passes on only its own first rows."""
     return rows.orderBy(*order).limit(count).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def top_within(rows: DataFrame, count: int, order: Sequence[Column | str], within: Sequence[str]) -> DataFrame:
+def top_within(rows: DataFrame, count: int, order: Order, within: Sequence[str]) -> DataFrame:
     """The first `count` rows of each group with their `rank`; Spark cuts groups before shuffling."""
     position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     return rows.withColumn("rank", position).where(F.col("rank") <= count)
 
 
-def running_totals(
-    rows: DataFrame, amounts: Sequence[str], order: Sequence[Column | str], within: Sequence[str] = ()
-) -> DataFrame:
+def ranked(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
+    """Number all rows of each group from 1, in the column `rank`. `order` must leave no ties."""
+    numbered = running_totals(rows.withColumn("_row", F.lit(1)), ["_row"], order, within)
+    return numbered.select(*rows.columns, F.col("running__row").alias("rank"))
+
+
+def totals_from_top(rows: DataFrame, amount: str, within: Sequence[str] = ()) -> DataFrame:
+    """`running_totals` of one amount from its largest value down, however many rows share a value.
+
+    In a large table each tie is first collapsed into one row, so the rows are then read twice.
+    """
+    if is_small(rows):
+        return running_totals(rows, [amount], [F.desc(amount)], within)
+    levels = rows.groupBy(*within, F.col(amount).alias("_level")).agg(*sums(amount))
+    totals = running_totals(levels, [amount], [F.desc("_level")], within)
+    return lookup(rows, totals.drop(amount).withColumnRenamed("_level", amount), [*within, amount])
+
+
+def running_totals(rows: DataFrame, amounts: Sequence[str], order: Order, within: Sequence[str] = ()) -> DataFrame:
     """For each amount column add `running_<amount>`, through this row, and the group's `total_<amount>`.
 
-    `order` must tell all rows of a group apart, and the amounts must not be null. The rows are cut
-    into ordered ranges of similar size, so a large group spans many. A row's running total is its
-    sum within its range plus the sums of the group's earlier ranges; only those sums, one per range
-    and group, meet in one place.
+    Rows that tie in `order` share one running total. The amounts must not be null.
+
+    A table that passes the size check takes a plain window. Any other is cut into ordered ranges of
+    similar size, so that a large group spans many. A row's running total is then its sum within its
+    range plus the sums of the group's earlier ranges, and only those sums meet in one place.
     """
+    if is_small(rows):
+        in_order = Window.partitionBy(*within).orderBy(*order)
+        return rows.select("*", *_window_sums(amounts, in_order))
+
     group = F.struct(*within) if within else F.lit(0)
     cut = rows.repartitionByRange(*within, *order)
     # Range bounds are sampled, so the cut is written down before it is read twice.
     ranges = staged(cut.withColumns({"_group": group, "_range": F.spark_partition_id()}))
 
-    in_order = Window.partitionBy("_group").orderBy("_range")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier_ranges = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     range_sums = ranges.groupBy("_group", "_range").agg(*sums(*amounts))
-    offsets = range_sums.select(
-        "_group",
-        "_range",
-        *(or_zero(F.sum(amount).over(earlier)).alias(f"running_{amount}") for amount in amounts),
-        *(F.sum(amount).over(whole).alias(f"total_{amount}") for amount in amounts),
-    )
-
-    so_far = Window.partitionBy("_group", "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    offsets = range_sums.select("_group", "_range", *_window_sums(amounts, earlier_ranges))
+
+    so_far = Window.partitionBy("_group", "_range").orderBy(*order)
     running = {f"running_{amount}": F.col(f"running_{amount}") + F.sum(amount).over(so_far) for amount in amounts}
-    return lookup(ranges, offsets, ["_group", "_range"]).withColumns(running).drop("_group", "_range")
+    return ranges.join(offsets, ["_group", "_range"]).withColumns(running).drop("_group", "_range")
 
 
-def ranked(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
-    """Number all rows of each group from 1, in the column `rank`."""
-    numbered = running_totals(rows.withColumn("_row", F.lit(1)), ["_row"], order, within)
-    return numbered.select(*rows.columns, F.col("running__row").alias("rank"))
+def _window_sums(amounts: Sequence[str], frame: WindowSpec) -> list[Column]:
+    whole_group = frame.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = [or_zero(F.sum(amount).over(frame)).alias(f"running_{amount}") for amount in amounts]
+    totals = [F.sum(amount).over(whole_group).alias(f"total_{amount}") for amount in amounts]
+    return running + totals

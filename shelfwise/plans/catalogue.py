@@ -1,105 +1,63 @@
-"""Every published report, by the job that owns it. Publishing a new report takes one entry here."""
+"""Every published report, by the job that owns it. Publishing a new report takes one entry here.
 
-import threading
-from collections.abc import Callable, Iterable
-from functools import partial
+Within a job the slowest reports come first, since they are started in this order.
+"""
+
+from collections.abc import Callable
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfwise.baskets.categories import category_pairs
-from shelfwise.baskets.pairs import ItemBaskets, shortlist_counts
-from shelfwise.concurrency import run_together, shared_property
+from shelfwise.baskets.pairs import shortlist_counts
 from shelfwise.ingest import matrix
 from shelfwise.inventory import dead, moves, shortages, turnover, writeoffs
-from shelfwise.inventory.marts import Stock
 from shelfwise.plans import overview
 from shelfwise.products import classes, rankings
-from shelfwise.sales import segments, summaries
-from shelfwise.sales.marts import Sales, store_month_mart
-from shelfwise.sources.folders import staged
-from shelfwise.sources.tables import Sources
-from shelfwise.sources.warehouse import Warehouse
+from shelfwise.sales import segments, summaries, trends
 from shelfwise.suppliers import directory, purchases, returns
 from shelfwise.suppliers.attribution import attributed_sales
 
+if TYPE_CHECKING:
+    from shelfwise.plans.build import Build
 
-class Build:
-    """One run: its marts, each stored on first use, and its reports, each published once."""
-
-    def __init__(self, sales: Sales, warehouse: Warehouse, reuse_marts: bool = False):
-        self.sales = sales
-        self.sources = sales.sources
-        self.warehouse = warehouse
-        self.report_set = warehouse.report_set()
-        self.stock = Stock(self.sources, warehouse, reuse_marts)
-        self.baskets = ItemBaskets(sales)
-        self._published: dict[str, DataFrame] = {}
-        self._locks = {name: threading.Lock() for name in REPORTS}
-
-    @classmethod
-    def on_month_mart(cls, sources: Sources, warehouse: Warehouse) -> "Build":
-        """A build for which the month mart is the only sales mart worth storing."""
-        return cls(Sales(sources, months=store_month_mart(sources, warehouse)), warehouse)
-
-    @shared_property
-    def purchases(self) -> DataFrame:
-        return self.warehouse.replace("purchase_line_mart", purchases.purchase_lines(self.sources))
-
-    @shared_property
-    def move_offers(self) -> DataFrame:
-        return staged(moves.candidates(self.stock.positions))
-
-    def report(self, name: str) -> DataFrame:
-        """Publish a report unless this run already has, and return its rows from the published files."""
-        with self._locks[name]:
-            if name not in self._published:
-                self._published[name] = self.report_set.publish(name, REPORTS[name](self))
-        return self._published[name]
-
-    def publish(self, names: Iterable[str]) -> None:
-        """Publish reports side by side; raise if one of them fails."""
-        run_together(*(partial(self.report, name) for name in names))
-
-
-Reports = dict[str, Callable[[Build], DataFrame]]
+Reports = dict[str, Callable[["Build"], DataFrame]]
 
 SALES_REPORTS: Reports = {
     "kitchen_report": lambda build: segments.kitchen(build.sales),
     "store_trend_cubes": lambda build: summaries.store_cubes(build.sales),
+    "product_abc": lambda build: classes.abc(build.shop_cells),
+    "product_xyz": lambda build: classes.xyz(build.month_cells),
     "sales_headline": lambda build: summaries.headline(build.sales),
     "sales_by_dimension": lambda build: summaries.by_dimensions(build.sales),
-    "dimension_month_trends": lambda build: summaries.month_trends(build.sales),
-    "weekday_hour_heatmap": lambda build: summaries.heatmap(build.sales),
+    "dimension_month_trends": lambda build: trends.month_trends(build.sales),
     "trading_shops": lambda build: summaries.shops(build.sales),
-    "product_abc": lambda build: classes.abc(build.sales),
-    "product_xyz": lambda build: classes.xyz(build.sales),
-    "pareto_curve": lambda build: classes.pareto_points(build.sales),
-    "top_sold_product_months": lambda build: rankings.leader_series(build.sales.plain_facts, "revenue", "profit"),
-    "product_store_cube": lambda build: rankings.store_cube(build.sales),
-    "store_top_products": lambda build: rankings.store_leaders(build.sales),
+    "product_store_cube": lambda build: rankings.store_cube(build.shop_cells),
     "stock_turnover": lambda build: turnover.stock_turns(build.sources, build.sales.period),
+    "sales_months": lambda build: summaries.by_month(build.sales),
+    "weekday_hour_heatmap": lambda build: summaries.heatmap(build.sales),
+    "top_sold_product_months": lambda build: rankings.leader_series(build.month_cells, "revenue", "profit"),
+    "store_top_products": lambda build: rankings.store_leaders(build.shop_cells),
+    "pareto_curve": lambda build: classes.pareto_points(build.report("product_abc")),
     "abc_xyz_summary": lambda build: classes.class_summary(build.report("product_abc"), build.report("product_xyz")),
     "product_cube_coverage": lambda build: rankings.cube_coverage(build.report("product_store_cube")),
 }
 
 INVENTORY_REPORTS: Reports = {
     "cross_sell_shortlist": lambda build: build.baskets.shortlist(),
-    "move_plan": lambda build: moves.plan(build.move_offers),
-    "basket_category_pairs": lambda build: category_pairs(build.sales),
+    "basket_category_pairs": lambda build: category_pairs(build.sales, build.thresholds),
+    "move_plan": lambda build: moves.plan(build.move_offers, build.thresholds),
     "writeoff_summary": lambda build: writeoffs.summary(build.sources),
     "writeoff_top_products": lambda build: writeoffs.largest(build.sources),
-    "shortage_list": lambda build: shortages.out_of_stock(build.stock.positions),
+    "shortage_list": lambda build: shortages.out_of_stock(build.stock.positions, build.thresholds),
     "dead_stock_items": lambda build: build.stock.dead,
     "dead_stock_summary": lambda build: dead.summary(build.stock.dead),
     "off_matrix_dead_stock": lambda build: dead.outside_matrix(build.stock.dead),
     "piece_shortages": lambda build: build.report("shortage_list").where("piece_goods"),
-    "nonpiece_shortages": lambda build: build.report("shortage_list").where(~F.col("piece_goods")),
+    "nonpiece_shortages": lambda build: build.report("shortage_list").where("NOT piece_goods"),
     "basket_item_pairs": lambda build: build.baskets.pairs,
     "cross_sell_counts": lambda build: shortlist_counts(build.report("cross_sell_shortlist")),
-    "move_plan_audit": lambda build: moves.audit(
-        {"candidates": build.move_offers, "plan": build.report("move_plan")}, build.move_offers
-    ),
+    "move_plan_audit": lambda build: moves.audit(build.move_offers, build.report("move_plan")),
     "inventory_totals": lambda build: overview.inventory_totals(build.report, build.stock.as_of),
 }
 
@@ -109,10 +67,10 @@ MATRIX_REPORTS: Reports = {
 }
 
 PURCHASE_REPORTS: Reports = {
-    "purchases_by_dimension": lambda build: purchases.by_dimensions(build.purchases, build.sources),
-    "top_purchased_product_months": lambda build: rankings.leader_series(build.purchases, "amount", "markup"),
     "sales_by_counterparty": lambda build: attributed_sales(build.sales, build.purchases, "counterparty"),
     "sales_by_legal_entity": lambda build: attributed_sales(build.sales, build.purchases, "entity"),
+    "purchases_by_dimension": lambda build: purchases.by_dimensions(build.purchases, build.sources),
+    "top_purchased_product_months": lambda build: rankings.leader_series(build.purchases, "amount", "markup"),
     "supplier_bridge": lambda build: purchases.bridge(build.purchases),
     "purchase_coverage": lambda build: purchases.coverage(
         build.purchases, build.report("sales_by_counterparty"), build.sources
@@ -129,13 +87,14 @@ RETURN_REPORTS: Reports = {
 }
 
 OVERVIEW_REPORTS: Reports = {
-    "month_comparison": lambda build: summaries.compare_months(build.sales),
-    "loss_making_products": lambda build: rankings.loss_makers(build.sales),
-    "lost_sales": lambda build: shortages.priced(build.report("shortage_list"), build.sales),
+    "month_comparison": lambda build: trends.compare_months(build.sales),
+    "loss_making_products": lambda build: rankings.loss_makers(build.shop_cells),
+    "lost_sales": lambda build: shortages.priced(build.report("shortage_list"), build.sales.totals("product_name")),
     "category_net_profit": lambda build: writeoffs.net_profit(
         summaries.dimension_totals(build.sales, "category"), build.report("writeoff_summary")
     ),
     "overview_alerts": lambda build: overview.alerts(build.report),
 }
 
-REPORTS = INVENTORY_REPORTS | SALES_REPORTS | MATRIX_REPORTS | PURCHASE_REPORTS | RETURN_REPORTS | OVERVIEW_REPORTS
+JOBS = (SALES_REPORTS, INVENTORY_REPORTS, MATRIX_REPORTS, PURCHASE_REPORTS, RETURN_REPORTS, OVERVIEW_REPORTS)
+REPORTS: Reports = {name: report for job in JOBS for name, report in job.items()}

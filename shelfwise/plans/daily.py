@@ -1,8 +1,9 @@
-"""The daily build: matrix first, then marts, then reports, and last the record that completes the set."""
+"""The daily build: matrix first, then marts and reports, and last the record that completes the set."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,15 @@ from pyspark.sql import functions as F
 from shelfwise.concurrency import run_together
 from shelfwise.functions.numbers import sum_or_zero
 from shelfwise.ingest import matrix
+from shelfwise.ingest.current import with_loaded_tables
 from shelfwise.inventory import stale
-from shelfwise.operators.grouping import labelled
-from shelfwise.plans.catalogue import REPORTS, Build
+from shelfwise.operators.shaping import one_row, stacked_by, with_empty_groups
+from shelfwise.plans.build import Build
+from shelfwise.plans.catalogue import JOBS, REPORTS
 from shelfwise.sales.marts import stored_sales
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import ReportSet, Warehouse
+from shelfwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 log = logging.getLogger(__name__)
 
@@ -41,33 +45,28 @@ class MissingReport(RuntimeError):
     """The report set lacks a report that its readers rely on."""
 
 
-def build_everything(sources: Sources, warehouse: Warehouse, reuse_marts: bool = False) -> DataFrame:
+def build_everything(
+    sources: Sources, warehouse: Warehouse, reuse_marts: bool = False, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Sync the matrix, rebuild the marts, publish all reports, and return the manifest."""
-    sources = with_current_matrix(sources, warehouse)
-    build = Build(stored_sales(sources, warehouse, reuse_marts), warehouse, reuse_marts)
+    try:
+        matrix.sync(sources, warehouse)
+    except Exception:
+        # Whatever is wrong with a hand-kept sheet, it must not cost the day's reports.
+        log.exception("The matrix sync failed; going on with the stored matrix.")
+    build = Build(sources, warehouse, stored_sales, reuse_marts, thresholds)
     _record_build(build, reports=[], built_at=None)
-    _, stale_rows = run_together(lambda: build.publish(REPORTS), lambda: publish_stale(sources, warehouse))
+    stale_rows, *_ = run_together(
+        partial(publish_stale, sources, warehouse), *(partial(build.publish, job) for job in JOBS)
+    )
     require_reports(build.report_set, REPORTS)
 
     published = {name: stale_rows if name == STALE_REPORT else build.report(name) for name in MANIFEST}
-    sizes = {
-        name: rows.agg(F.count("*").alias("row_count"), sum_or_zero(MANIFEST[name] or F.lit(0)).cast("double").alias("total"))
-        for name, rows in published.items()
-    }
-    manifest = build.report_set.publish("manifest", labelled(sizes, "report"))
+    manifest = build.report_set.publish("manifest", _manifest(published))
     _record_build(build, reports=sorted(REPORTS), built_at=datetime.now(UTC))
     return manifest
 
 
-def with_current_matrix(sources: Sources, warehouse: Warehouse) -> Sources:
-    """Sync the product sheet and use the stored matrix. A broken sheet must not stop the day's reports."""
-    try:
-        matrix.sync(sources, warehouse)
-    except Exception:
-        log.exception("The matrix sync failed; going on with the stored matrix.")
-    return sources.with_table(matrix.MATRIX, matrix.stored_matrix(sources, warehouse))
-
-
 def publish_stale(
     sources: Sources,
     warehouse: Warehouse,
@@ -77,7 +76,8 @@ def publish_stale(
 ) -> DataFrame:
     """Publish the stale list apart from the report set, since it is larger than all the rest."""
     reports = warehouse.report_set("stale")
-    rows = reports.publish(STALE_REPORT, stale.idle_stock(sources, as_of, window_months, min_days))
+    idle = stale.idle_stock(with_loaded_tables(sources, warehouse), as_of, window_months, min_days)
+    rows = reports.publish(STALE_REPORT, idle)
     reports.publish_figures("stale_totals", stale.totals(rows))
     return rows
 
@@ -88,9 +88,18 @@ def require_reports(report_set: ReportSet, names: Iterable[str]) -> None:
         raise MissingReport(f"Not published: {', '.join(missing)}")
 
 
+def _manifest(published: Mapping[str, DataFrame]) -> DataFrame:
+    entries = {}
+    for name, column in MANIFEST.items():
+        amount = F.col(column) if column else F.lit(0)
+        entries[name] = published[name].select(F.lit(1).alias("row"), amount.cast("decimal(38,12)").alias("amount"))
+    reports = with_empty_groups(stacked_by("report", entries), "report", MANIFEST).groupBy("report")
+    return reports.agg(F.count("row").alias("row_count"), sum_or_zero("amount").cast("double").alias("total"))
+
+
 def _record_build(build: Build, reports: list[str], built_at: datetime | None) -> None:
     """Tell readers what the set holds. While `built_at` is null the set is being rewritten."""
-    record = build.sources.spark.range(0, 1, 1, 1).select(
+    record = one_row(build.sources.spark).select(
         F.lit(build.sources.year).alias("year"),
         F.lit(built_at).cast("timestamp").alias("built_at"),
         F.lit(reports).cast("array<string>").alias("reports"),

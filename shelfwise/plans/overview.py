@@ -9,70 +9,111 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.goods import NO_CATEGORY
 from shelfwise.functions.numbers import sum_or_zero
-from shelfwise.operators.grouping import stacked
+from shelfwise.operators.shaping import stacked, stacked_by
 
 Published = Callable[[str], DataFrame]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class Alert:
     """Raised if any row of `report` meets `condition`. `subject` and `amount` are SQL over such a row."""
 
     severity: str
     report: str
-    condition: str
+    condition: str = "true"
     subject: str
     amount: str
     advice: str
 
+    def cases(self, published: Published) -> DataFrame:
+        """One row per case, with what it is about and the money at stake."""
+        rows = published(self.report).where(self.condition)
+        return rows.select(
+            F.lit(self.severity).alias("severity"),
+            F.lit(self.report).alias("report"),
+            F.lit(self.advice).alias("advice"),
+            F.expr(self.subject).alias("subject"),
+            F.expr(self.amount).cast("decimal(28,5)").alias("amount"),
+        )
+
 
 ALERTS = {
     "sold_below_cost": Alert(
-        "high", "loss_making_products", "true", "product_name", "-profit",
-        "These products lost money over the year. Check their prices and promotions.",
+        severity="high",
+        report="loss_making_products",
+        subject="product_name",
+        amount="-profit",
+        advice="These products lost money over the year. Check their prices and promotions.",
     ),
     "shortages": Alert(
-        "high", "lost_sales", "true", "coalesce(product_name, barcode)", "lost_revenue",
-        "Good sellers are out of stock; the amount is the revenue lost per month. Order them.",
+        severity="high",
+        report="lost_sales",
+        subject="coalesce(product_name, barcode)",
+        amount="lost_revenue",
+        advice="Good sellers are out of stock; the amount is the revenue lost per month. Order them.",
     ),
     "writeoffs_exceed_profit": Alert(
-        "high", "category_net_profit", "writeoffs > 0 AND net_profit < 0", "category", "-net_profit",
-        "Write-offs leave these categories at a loss. Order less of them.",
+        severity="high",
+        report="category_net_profit",
+        condition="writeoffs > 0 AND net_profit < 0",
+        subject="category",
+        amount="-net_profit",
+        advice="Write-offs leave these categories at a loss. Order less of them.",
     ),
     "dead_stock": Alert(
-        "medium", "dead_stock_items", "true", "coalesce(product_name, barcode)", "value",
-        "This stock has not sold for 90 days. Move, return or mark it down.",
+        severity="medium",
+        report="dead_stock_items",
+        subject="coalesce(product_name, barcode)",
+        amount="value",
+        advice="This stock has not sold for 90 days. Move, return or mark it down.",
     ),
     "falling_stores": Alert(
-        "medium", "month_comparison", "dimension = 'store' AND change_pct <= -10", "member", "base_revenue - revenue",
-        "These shops lost a tenth of their revenue or more in the last complete month.",
+        severity="medium",
+        report="month_comparison",
+        condition="dimension = 'store' AND change_pct <= -10",
+        subject="member",
+        amount="base_revenue - revenue",
+        advice="These shops lost a tenth of their revenue or more in the last complete month.",
     ),
     "falling_categories": Alert(
-        "medium", "month_comparison", "dimension = 'category' AND change_pct <= -10", "member", "base_revenue - revenue",
-        "These categories lost a tenth of their revenue or more in the last complete month.",
+        severity="medium",
+        report="month_comparison",
+        condition="dimension = 'category' AND change_pct <= -10",
+        subject="member",
+        amount="base_revenue - revenue",
+        advice="These categories lost a tenth of their revenue or more in the last complete month.",
     ),
     "sales_outside_matrix": Alert(
-        "low", "category_net_profit", f"category = '{NO_CATEGORY}'", "category", "revenue",
-        "This revenue has no category. Add its products to the product sheet.",
+        severity="low",
+        report="category_net_profit",
+        condition=f"category = '{NO_CATEGORY}'",
+        subject="category",
+        amount="revenue",
+        advice="This revenue has no category. Add its products to the product sheet.",
     ),
 }
 
+# For each inventory report, the totals taken from it and the SQL that each one sums.
+INVENTORY_TOTALS = {
+    "dead_stock_items": {"dead_positions": "1", "dead_value": "value"},
+    "off_matrix_dead_stock": {"off_matrix_barcodes": "1", "off_matrix_value": "value"},
+    "move_plan_audit": {
+        "moves": "if(stage = 'plan', pairs, 0)",
+        "move_products": "if(stage = 'plan', products, 0)",
+        "move_value": "if(stage = 'plan', value, 0)",
+    },
+    "piece_shortages": {"shortages": "1"},
+    "nonpiece_shortages": {"nonpiece_shortages": "1"},
+    "shortage_list": {"all_shortages": "1"},
+    "cross_sell_shortlist": {"item_pairs": "1"},
+    "basket_category_pairs": {"category_pairs": "if(published, 1, 0)"},
+    "writeoff_summary": {"writeoff_amount": "if(section = 'category', amount, 0)"},
+}
+
 
-def alerts(report: Published) -> DataFrame:
+def alerts(published: Published) -> DataFrame:
     """One row per alert that is raised: how many cases there are, their amount, and the worst of them."""
-    cases = stacked(
-        report(alert.report)
-        .where(alert.condition)
-        .select(
-            F.lit(name).alias("alert"),
-            F.lit(alert.severity).alias("severity"),
-            F.lit(alert.report).alias("report"),
-            F.lit(alert.advice).alias("advice"),
-            F.expr(alert.subject).alias("subject"),
-            F.expr(alert.amount).cast("decimal(28,5)").alias("amount"),
-        )
-        for name, alert in ALERTS.items()
-    )
+    cases = stacked_by("alert", {name: alert.cases(published) for name, alert in ALERTS.items()})
     raised = cases.groupBy("alert", "severity", "report", "advice").agg(
         F.count("*").alias("cases"),
         F.sum("amount").alias("amount"),
@@ -81,27 +122,14 @@ def alerts(report: Published) -> DataFrame:
     return raised.select("alert", "severity", "cases", "amount", "worst_case", "report", "advice")
 
 
-def inventory_totals(report: Published, stock_as_of: date | None) -> DataFrame:
-    """One row of totals over the inventory reports. It fails if the two shortage lists lack a row."""
-    one = F.lit(1)
-    parts = {
-        "dead_stock_items": {"dead_positions": one, "dead_value": F.col("value")},
-        "off_matrix_dead_stock": {"off_matrix_barcodes": one, "off_matrix_value": F.col("value")},
-        "move_plan_audit": {
-            total: F.when(F.col("stage") == "plan", F.col(figure))
-            for total, figure in {"moves": "pairs", "move_products": "products", "move_value": "value"}.items()
-        },
-        "piece_shortages": {"shortages": one},
-        "nonpiece_shortages": {"nonpiece_shortages": one},
-        "shortage_list": {"all_shortages": one},
-        "cross_sell_shortlist": {"item_pairs": one},
-        "basket_category_pairs": {"category_pairs": F.col("published").cast("int")},
-        "writeoff_summary": {"writeoff_amount": F.when(F.col("section") == "category", F.col("amount"))},
-    }
-    rows = stacked(report(name).withColumns(figures).select(*figures) for name, figures in parts.items())
-    totals = rows.agg(
-        F.lit(stock_as_of).cast("date").alias("stock_as_of"), *(sum_or_zero(figure).alias(figure) for figure in rows.columns)
+def inventory_totals(published: Published, stock_as_of: date | None) -> DataFrame:
+    """One row of `INVENTORY_TOTALS`. It fails if the two shortage lists together lack a row."""
+    rows = stacked(
+        published(report).selectExpr(*(f"{amount} AS {total}" for total, amount in amounts.items()))
+        for report, amounts in INVENTORY_TOTALS.items()
     )
-    nothing_lost = F.col("shortages") + F.col("nonpiece_shortages") == F.col("all_shortages")
+    as_of = F.lit(stock_as_of).cast("date").alias("stock_as_of")
+    totals = rows.agg(as_of, *(sum_or_zero(total).alias(total) for total in rows.columns))
+    nothing_lost = F.expr("shortages + nonpiece_shortages = all_shortages")
     checked = totals.where(F.assert_true(nothing_lost, "Splitting shortages by piece goods lost rows.").isNull())
     return checked.drop("all_shortages")

@@ -1,9 +1,10 @@
 """The scheduled jobs, each callable with a session and the folder of source tables.
 
 They write to `output_dir`, or without one to scratch space, and return a summary of what they published.
+With `reuse_marts`, the sales and stock marts that an earlier run finished there are taken as they are.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,76 +12,79 @@ from pyspark.sql import functions as F
 from shelfwise.ingest import stock
 from shelfwise.inventory import stale
 from shelfwise.inventory.marts import latest_snapshot_date
-from shelfwise.operators.grouping import as_doubles, labelled
+from shelfwise.operators.shaping import as_doubles
 from shelfwise.plans import catalogue, daily, overview
-from shelfwise.plans.catalogue import Build
-from shelfwise.sales.marts import Sales, stored_sales
+from shelfwise.plans.build import Build
+from shelfwise.sales.marts import month_mart_sales, stored_sales
 from shelfwise.sources.tables import REPORT_YEAR, Sources
 from shelfwise.sources.warehouse import Warehouse
-from shelfwise.streaming.incremental import latest_load_day, lines_loaded
+from shelfwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 
 def daily_build(
-    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, output_dir: str | None = None, reuse_marts: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    year: int = REPORT_YEAR,
+    output_dir: str | None = None,
+    reuse_marts: bool = False,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """Sync the matrix, rebuild the marts and publish every report; return the sizes of the main ones.
-
-    With `reuse_marts`, sales and stock marts that an earlier run finished are taken as they are.
-    """
-    return daily.build_everything(Sources(spark, data_dir, year), Warehouse(spark, output_dir), reuse_marts)
+    """Sync the matrix, rebuild the marts and publish every report; return the sizes of the main ones."""
+    sources, warehouse = Sources(spark, data_dir, year), Warehouse(spark, output_dir)
+    return daily.build_everything(sources, warehouse, reuse_marts, thresholds)
 
 
-def full_update(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, output_dir: str | None = None) -> DataFrame:
+def full_update(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = REPORT_YEAR,
+    output_dir: str | None = None,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
     """Load the waiting stock reports and, if that succeeds, run the daily build on the new stock."""
     sources, warehouse = Sources(spark, data_dir, year), Warehouse(spark, output_dir)
     restocked = sources.with_table(stock.SNAPSHOTS, stock.load(sources, warehouse))
-    manifest = daily.build_everything(restocked, warehouse)
+    manifest = daily.build_everything(restocked, warehouse, thresholds=thresholds)
     return manifest.withColumn("stock_as_of", F.lit(latest_snapshot_date(restocked)).cast("date"))
 
 
-def build_restart_from_marts(
-    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, output_dir: str | None = None
-) -> DataFrame:
-    """A recovery drill: store the marts without the newest load, then restart once with reuse and once without.
-
-    It returns both runs' monthly reports. They differ by exactly the lines that reuse does not see.
-    """
-    sources, warehouse = Sources(spark, data_dir, year), Warehouse(spark, output_dir)
-    stored_sales(lines_loaded(sources, None, latest_load_day(sources) - timedelta(days=1)), warehouse)
-    published = {}
-    for run, reuse in {"reuse": True, "rebuild": False}.items():
-        sales = stored_sales(sources, warehouse, reuse)
-        months = sales.receipts({"month": ("mo",)}).select(
-            "mo", "revenue", "receipts", F.lit(sales.period.end).cast("date").alias("period_end")
-        )
-        published[run] = warehouse.report_set("restart").publish(f"months_after_{run}", months)
-    return as_doubles(labelled(published, "run"))
-
-
 def sales_report_job(
-    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, output_dir: str | None = None, reuse_marts: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    year: int = REPORT_YEAR,
+    output_dir: str | None = None,
+    reuse_marts: bool = False,
 ) -> DataFrame:
     """Store the three sales marts and publish the sales reports; return the year's headline figures."""
-    warehouse = Warehouse(spark, output_dir)
-    build = Build(stored_sales(Sources(spark, data_dir, year), warehouse, reuse_marts), warehouse)
+    build = Build(Sources(spark, data_dir, year), Warehouse(spark, output_dir), stored_sales, reuse_marts)
     build.publish(catalogue.SALES_REPORTS)
     return as_doubles(build.report("sales_headline"))
 
 
 def inventory_report_job(
-    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, output_dir: str | None = None, reuse_marts: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    year: int = REPORT_YEAR,
+    output_dir: str | None = None,
+    reuse_marts: bool = False,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Store the stock marts and publish the stock, basket and write-off reports; return their totals."""
-    build = Build(Sales(Sources(spark, data_dir, year)), Warehouse(spark, output_dir), reuse_marts)
+    sources, warehouse = Sources(spark, data_dir, year), Warehouse(spark, output_dir)
+    build = Build(sources, warehouse, reuse_marts=reuse_marts, thresholds=thresholds)
     build.publish(catalogue.INVENTORY_REPORTS)
     return as_doubles(build.report("inventory_totals"))
 
 
 def purchase_report_job(
-    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    year: int = REPORT_YEAR,
+    output_dir: str | None = None,
+    reuse_marts: bool = False,
 ) -> DataFrame:
     """Store the purchase mart and publish purchases and attributed sales; return how well they are covered."""
-    build = Build.on_month_mart(Sources(spark, data_dir, year), Warehouse(spark, output_dir))
+    build = Build(Sources(spark, data_dir, year), Warehouse(spark, output_dir), month_mart_sales, reuse_marts)
     build.publish(catalogue.PURCHASE_REPORTS)
     return as_doubles(build.report("purchase_coverage"))
 
@@ -89,7 +93,7 @@ def returns_report_job(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the returns reports; return their totals by site class beside the ledger's."""
-    build = Build(Sales(Sources(spark, data_dir, year)), Warehouse(spark, output_dir))
+    build = Build(Sources(spark, data_dir, year), Warehouse(spark, output_dir))
     build.publish(catalogue.RETURN_REPORTS)
     return as_doubles(build.report("returns_totals"))
 
@@ -102,7 +106,10 @@ def stale_stock_report(
     window_months: int = stale.WINDOW_MONTHS,
     min_days: int = stale.MIN_IDLE_DAYS,
 ) -> DataFrame:
-    """Publish every site's stock that has not sold for `min_days`, with who last delivered it."""
+    """Publish every site's stock that has not sold for `min_days`, with who last delivered it.
+
+    `as_of` is the snapshot's date, by default the latest; sales are looked for in the `window_months` before it.
+    """
     sources, warehouse = Sources(spark, data_dir), Warehouse(spark, output_dir)
     return as_doubles(daily.publish_stale(sources, warehouse, as_of, window_months, min_days))
 
@@ -111,6 +118,6 @@ def overview_alerts(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the reports that the alerts watch, and return what needs the owner's attention today."""
-    build = Build(Sales(Sources(spark, data_dir, year)), Warehouse(spark, output_dir))
+    build = Build(Sources(spark, data_dir, year), Warehouse(spark, output_dir), month_mart_sales)
     build.publish({alert.report for alert in overview.ALERTS.values()})
     return as_doubles(build.report("overview_alerts"))

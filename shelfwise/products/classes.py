@@ -1,17 +1,18 @@
-"""ABC classes, by share of revenue, and XYZ classes, by steadiness of revenue."""
+"""ABC classes, by share of revenue, and XYZ classes, by steadiness of revenue.
+
+`shop_cells` are sums by name and shop, with the name's labels; `month_cells` are sums by name and month.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import Ratio, percent, ratio, sums
 from shelfwise.functions.text import first_label
-from shelfwise.operators.grouping import by_grain, labelled
-from shelfwise.operators.joins import lookup
-from shelfwise.operators.ranking import running_totals
-from shelfwise.sales.marts import MEASURES, Sales
-from shelfwise.sales.summaries import margin_pct
+from shelfwise.operators.grouping import by_dimension, by_grain
+from shelfwise.operators.ranking import running_totals, totals_from_top
+from shelfwise.sales.lines import MEASURES, margin_pct, summed
 from shelfwise.sources.folders import staged
 
 # Upper bounds of the classes: cumulative share of revenue, and coefficient of variation.
@@ -21,41 +22,31 @@ XYZ_BOUNDS = {"X": 0.4, "Y": 0.8}
 MIN_MONTH_SHARE = 0.6
 # Variation is irrational in general; at this many digits a value that lies on a bound stays on it.
 VARIATION_DIGITS = 12
-
-
-def revenue_levels(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct revenue, with running totals of `products` and `amount` from the top.
-
-    Ties collapse into one row first: they must share a class, and a large tie must not load one task.
-    """
-    levels = rows.groupBy(*within, "revenue").agg(F.count("*").alias("products"), F.sum("revenue").alias("amount"))
-    return running_totals(levels, ["products", "amount"], [F.desc("revenue")], within)
+PARETO_POINTS = 200
 
 
 def with_abc(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add `cum_share` and `abc` to rows that have a `revenue`. The rows are read twice."""
-    share = Ratio.of("running_amount", "total_amount")
-    classes = revenue_levels(rows, within).select(
-        *within,
-        "revenue",
+    """Add `cum_share` and `abc` to staged rows that have a `revenue`. Equal revenues share a class."""
+    share = Ratio.of("running_revenue", "total_revenue")
+    return totals_from_top(rows, "revenue", within).select(
+        *rows.columns,
         ratio(share.part, share.whole).alias("cum_share"),
         first_label({name: share <= bound for name, bound in ABC_BOUNDS.items()}, "C").alias("abc"),
     )
-    return lookup(rows, staged(classes), [*within, "revenue"])
 
 
-def abc(sales: Sales) -> DataFrame:
+def abc(shop_cells: DataFrame) -> DataFrame:
     """Every product with its totals, the number of shops that sell it, and its ABC class."""
-    reach = sales.by_product("store").groupBy("product_name").agg(F.count("*").alias("stores"))
-    products = with_abc(sales.products).join(reach, "product_name", "left")
-    return products.select("product_name", "category", "supplier", *MEASURES, margin_pct(), "stores", "cum_share", "abc")
+    product = ("product_name", "category", "supplier")
+    totals = shop_cells.groupBy(*product).agg(*sums(*MEASURES), F.count("*").alias("stores"))
+    return with_abc(staged(totals.select(*product, *MEASURES, margin_pct(), "stores")))
 
 
-def xyz(sales: Sales) -> DataFrame:
-    """Every product's XYZ class. The last month is left out, as it is usually still running."""
-    last_month = max(sales.period.months, default=1)
+def xyz(month_cells: DataFrame) -> DataFrame:
+    """Every product's XYZ class, from staged cells. The last month is left out, as it is usually still running."""
+    last_month = month_cells.agg(F.max("mo")).first()[0] or 1
     settled = F.when(F.col("mo") < last_month, F.col("revenue"))
-    products = sales.by_product("mo").groupBy("product_name").agg(
+    products = month_cells.groupBy("product_name").agg(
         F.count(settled).cast("int").alias("months"),
         ratio(F.sum(settled), F.count(settled)).alias("mean_revenue"),
         F.stddev_pop(settled).alias("spread"),
@@ -80,33 +71,28 @@ def class_summary(abc_products: DataFrame, xyz_products: DataFrame) -> DataFrame
     return cells.withColumn("share_pct", share).drop("grain").fillna({"xyz": "all"})
 
 
-def pareto_points(sales: Sales, points: int = 200) -> DataFrame:
-    """Cumulative revenue at rank 1 and at about `points` evenly spaced ranks."""
+def pareto_points(products: DataFrame, points: int = PARETO_POINTS) -> DataFrame:
+    """Cumulative revenue of staged product totals at rank 1 and at about `points` evenly spaced ranks.
+
+    Products of equal revenue form one level, which lists those of the wanted ranks that fall inside it.
+    """
+    levels = products.groupBy("revenue").agg(F.count("*").alias("products"), F.sum("revenue").alias("amount"))
     step = F.ceil(F.col("total_products") / points)
     last_rank = F.col("running_products")
     ranks_before = last_rank - F.col("products")
     first_multiple = ranks_before - ranks_before % step + step
     multiples = F.when(first_multiple <= last_rank, F.sequence(first_multiple, last_rank, step)).otherwise(F.array())
     ranks = F.when(ranks_before == 0, F.array_union(F.array(F.lit(1)), multiples)).otherwise(multiples)
-    return revenue_levels(sales.products).select(
+    return running_totals(levels, ["products", "amount"], [F.desc("revenue")]).select(
         F.explode(ranks).alias("rank"),
         percent("running_amount", "total_amount").alias("cum_pct"),
         F.col("total_products").alias("products"),
     )
 
 
-def abc_in_slices(sales: Sales) -> DataFrame:
-    """ABC classes inside each shop and each category, beside the product's chain-wide class."""
-
-    def members(rows: DataFrame, member: Column) -> DataFrame:
-        return rows.select(member.alias("member"), "product_name", "revenue")
-
-    slices = {
-        "store": members(sales.by_product("store"), F.col("store")),
-        "category": members(sales.products, F.col("category")),
-    }
-    local = with_abc(staged(labelled(slices, "dimension")), ["dimension", "member"])
-    network = with_abc(sales.products).select("product_name", F.col("abc").alias("network_abc"))
-    return local.join(network, "product_name").select(
-        "dimension", "member", "product_name", "revenue", "cum_share", "abc", "network_abc"
-    )
+def abc_in_slices(shop_cells: DataFrame) -> DataFrame:
+    """ABC classes inside each shop and each category, from staged cells, beside the chain-wide class."""
+    slices = by_dimension(shop_cells, ["store", "category"], *sums("revenue"), per=["product_name"])
+    local = with_abc(slices, within=["dimension", "member"])
+    network = with_abc(summed(shop_cells, "product_name")).select("product_name", F.col("abc").alias("network_abc"))
+    return local.join(network, "product_name").select(*local.columns, "network_abc")

@@ -3,30 +3,35 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.conform import with_goods_labels
 from shelfwise.functions.numbers import sum_or_zero, sums
 from shelfwise.functions.text import has_text
 from shelfwise.operators.components import connected_components
 from shelfwise.operators.joins import lookup
-from shelfwise.sales.marts import Sales, line_revenue, product_variants
+from shelfwise.sales.labels import LABELS, with_winner
+from shelfwise.sales.lines import line_revenue
+from shelfwise.sales.marts import Sales
 from shelfwise.sources.folders import staged
 from shelfwise.sources.tables import Sources
 
 
 def label_conflicts(sales: Sales) -> DataFrame:
     """Names whose barcodes have different labels, and the revenue that moves to the winning labels."""
-    labels = F.struct("category", "supplier")
-    variants = product_variants(sales.plain_facts, sales.sources)
-    compared = sales.labelled(variants.select("product_name", "barcode", "revenue", labels.alias("own")))
-    options = compared.groupBy("product_name", "category", "supplier", "own").agg(
-        F.count("barcode").alias("barcodes"), *sums("revenue")
+    variants = with_goods_labels(sales.totals("product_name", "barcode"), sales.sources)
+    options = variants.groupBy("product_name", *LABELS).agg(F.count("barcode").alias("barcodes"), *sums("revenue"))
+    pairs = with_winner(options).groupBy("product_name", "category", "supplier", "winner")
+    overruled = F.expr("category != winner.category OR supplier != winner.supplier")
+    names = (
+        pairs.agg(*sums("barcodes", "revenue"))
+        .groupBy("product_name", "winner")
+        .agg(
+            F.count("*").alias("variants"),
+            *sums("barcodes", "revenue"),
+            sum_or_zero("revenue", where=overruled).alias("moved_revenue"),
+        )
     )
-    names = options.groupBy("product_name", "category", "supplier").agg(
-        F.count("*").alias("variants"),
-        *sums("barcodes", "revenue"),
-        sum_or_zero("revenue", where=F.col("own") != labels).alias("moved_revenue"),
-    )
-    return names.where(F.col("variants") > 1).select(
-        "product_name", "variants", "barcodes", "category", "supplier", "revenue", "moved_revenue"
+    return names.where("variants > 1").select(
+        "product_name", "variants", "barcodes", "winner.category", "winner.supplier", "revenue", "moved_revenue"
     )
 
 
@@ -36,21 +41,21 @@ def code_groups(sources: Sources) -> DataFrame:
     Each barcode is linked only to the least barcode of each of its names, which connects the same
     groups as linking all of them to each other.
     """
-    lines = sources.table("receipt_lines").where(F.col("barcode").isNotNull())
+    lines = sources.table("receipt_lines").where("barcode IS NOT NULL")
     sold = lines.groupBy("barcode", "product_name").agg(F.sum(line_revenue()).alias("revenue"))
     variants = staged(sold.withColumn("product_name", F.when(has_text("product_name"), F.col("product_name"))))
 
-    named = variants.where(F.col("product_name").isNotNull())
-    anchors = named.groupBy("product_name").agg(F.min("barcode").alias("anchor"))
+    anchors = variants.where("product_name IS NOT NULL").groupBy("product_name").agg(F.min("barcode").alias("anchor"))
     anchored = lookup(variants, anchors, "product_name")
-    links = anchored.where(F.col("barcode") != F.col("anchor")).select("barcode", "anchor")
+    links = anchored.where("barcode != anchor").select("barcode", "anchor")
 
-    barcodes = anchored.groupBy("barcode").agg(
-        F.count_if(F.col("barcode") == F.col("anchor")).alias("names"), *sums("revenue")
-    )
+    # Every name is counted once, at its anchor.
+    barcodes = anchored.groupBy("barcode").agg(F.count_if(F.expr("barcode = anchor")).alias("names"), *sums("revenue"))
     linked = barcodes.join(connected_components(links).toDF("barcode", "lead_barcode"), "barcode", "left")
     members = staged(linked.withColumn("lead_barcode", F.coalesce("lead_barcode", "barcode")))
     groups = members.groupBy("lead_barcode").agg(
-        F.count("*").alias("group_barcodes"), F.sum("names").alias("group_names"), F.sum("revenue").alias("group_revenue")
+        F.count("*").alias("group_barcodes"),
+        F.sum("names").alias("group_names"),
+        F.sum("revenue").alias("group_revenue"),
     )
     return lookup(members, groups, "lead_barcode").select("barcode", *groups.columns)

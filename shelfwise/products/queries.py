@@ -2,70 +2,89 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.concurrency import run_together
 from shelfwise.inventory.marts import Stock
-from shelfwise.operators.grouping import as_doubles
+from shelfwise.operators.shaping import as_doubles, stacked_by
 from shelfwise.products import classes, identity, rankings
+from shelfwise.sales.lines import summed
 from shelfwise.sales.marts import Sales
+from shelfwise.sources.folders import staged
 from shelfwise.sources.tables import REPORT_YEAR, Sources
 from shelfwise.suppliers.purchases import purchase_lines
 
 
 def product_abc(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Class A for the products that make the first 80% of revenue, B up to 95%, C for the rest."""
-    return as_doubles(classes.abc(Sales(Sources(spark, data_dir, year))))
+    sales = Sales(Sources(spark, data_dir, year))
+    return as_doubles(classes.abc(sales.by_product_and_shop()))
 
 
 def product_xyz(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Class X for products with steady monthly revenue, Y for varying and Z for erratic."""
-    return classes.xyz(Sales(Sources(spark, data_dir, year)))
+    sales = Sales(Sources(spark, data_dir, year))
+    return classes.xyz(staged(sales.totals("product_name", "mo").drop("profit", "quantity")))
 
 
 def abc_xyz_summary(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """How many products, and how much revenue and profit, each ABC and XYZ class holds."""
-    sales = Sales(Sources(spark, data_dir, year))
-    return as_doubles(classes.class_summary(classes.with_abc(sales.products), classes.xyz(sales)))
+    months = staged(Sales(Sources(spark, data_dir, year)).totals("product_name", "mo"))
+    return as_doubles(classes.class_summary(classes.with_abc(summed(months, "product_name")), classes.xyz(months)))
 
 
 def pareto_curve(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Points for drawing cumulative revenue over products ranked from best to worst."""
-    return classes.pareto_points(Sales(Sources(spark, data_dir, year)))
+    sales = Sales(Sources(spark, data_dir, year))
+    return classes.pareto_points(staged(sales.totals("product_name").select("revenue")))
 
 
 def abc_within_slices(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each product's ABC class inside every shop and category, to find local best sellers."""
-    return as_doubles(classes.abc_in_slices(Sales(Sources(spark, data_dir, year))))
+    sales = Sales(Sources(spark, data_dir, year))
+    return as_doubles(classes.abc_in_slices(staged(sales.by_product_and_shop())))
 
 
 def top_product_months(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Monthly series for the 3500 leading products in sales, and for those in purchases."""
     sources = Sources(spark, data_dir, year)
-    return as_doubles(rankings.monthly_leaders(Sales(sources), purchase_lines(sources)))
+    series = {
+        "sales": rankings.leader_series(staged(Sales(sources).totals("product_name", "mo")), "revenue", "profit"),
+        "purchases": rankings.leader_series(purchase_lines(sources), "amount", "markup"),
+    }
+    return as_doubles(stacked_by("source", series))
 
 
 def product_store_cube(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each product's sales in each shop, with the share of revenue that the leading 4500 cover."""
-    return as_doubles(rankings.store_cube(Sales(Sources(spark, data_dir, year))))
+    cells = staged(Sales(Sources(spark, data_dir, year)).totals("product_name", "store"))
+    return as_doubles(rankings.store_cube(cells))
 
 
-def product_cube_coverage(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """How many products and how much revenue each shop has outside the chain's leading 4500."""
-    return as_doubles(rankings.cube_coverage(rankings.store_cube(Sales(Sources(spark, data_dir, year)))))
+def product_cube_coverage(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, published: int = rankings.PUBLISHED_PRODUCTS
+) -> DataFrame:
+    """How many products and how much revenue each shop has outside the chain's published best sellers."""
+    cells = staged(Sales(Sources(spark, data_dir, year)).totals("product_name", "store"))
+    return as_doubles(rankings.cube_coverage(rankings.store_cube(cells, published)))
 
 
 def store_top_products(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each shop's thirty products with most revenue."""
-    return as_doubles(rankings.store_leaders(Sales(Sources(spark, data_dir, year))))
+    sales = Sales(Sources(spark, data_dir, year))
+    return as_doubles(rankings.store_leaders(sales.by_product_and_shop()))
 
 
 def loss_making_products(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Products sold below cost over the year, and whether that is so in few shops or in many."""
-    return as_doubles(rankings.loss_makers(Sales(Sources(spark, data_dir, year))))
+    sales = Sales(Sources(spark, data_dir, year))
+    return as_doubles(rankings.loss_makers(sales.by_product_and_shop()))
 
 
 def product_cards(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """What a buyer wants to see of one product: classes, last change, best shops and dead stock."""
     sources = Sources(spark, data_dir, year)
-    return as_doubles(rankings.cards(Sales(sources), Stock(sources).dead))
+    sales = Sales(sources)
+    months, dead = run_together(lambda: staged(sales.totals("product_name", "mo")), lambda: Stock(sources).dead)
+    return as_doubles(rankings.cards(months, sales.totals("product_name", "store"), dead))
 
 
 def attribution_conflicts(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:

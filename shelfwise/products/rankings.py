@@ -1,15 +1,18 @@
-"""Best and worst products, the product by shop cube, and product cards."""
+"""Best and worst products, the product by shop cube, and product cards.
+
+`shop_cells` are sums by name and shop, with the name's labels where a report shows them;
+`month_cells` are sums by name and month.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import percent, sum_or_zero, sums
-from shelfwise.operators.grouping import labelled
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.ranking import top, top_within
 from shelfwise.products.classes import with_abc, xyz
-from shelfwise.sales.marts import MEASURES, Sales
-from shelfwise.sales.summaries import margin_pct
+from shelfwise.sales.lines import MEASURES, margin_pct
+from shelfwise.sources.folders import staged
 
 # How many products the report set carries: in its product table, with monthly series, and per shop.
 PUBLISHED_PRODUCTS = 4500
@@ -18,27 +21,22 @@ PRODUCTS_PER_STORE = 30
 STORES_PER_CARD = 8
 
 
-def monthly_leaders(sales: Sales, purchases: DataFrame, count: int = SERIES_PRODUCTS) -> DataFrame:
-    """Monthly series of the most sold products and of the most purchased, told apart by `source`."""
-    sold, bought = leader_series(sales.plain_facts, "revenue", "profit", count), leader_series(purchases, "amount", "markup", count)
-    return labelled({"sales": sold, "purchases": bought}, "source")
-
-
 def leader_series(rows: DataFrame, amount: str, gain: str, count: int = SERIES_PRODUCTS) -> DataFrame:
     """Monthly `amount`, `gain` and `quantity` of the `count` names with the largest yearly amount."""
-    named = rows.where(F.col("product_name").isNotNull()).withColumnsRenamed({amount: "amount", gain: "gain"})
+    named = rows.where("product_name IS NOT NULL").withColumnsRenamed({amount: "amount", gain: "gain"})
     leaders = top(named.groupBy("product_name").agg(*sums("amount")), count, [F.desc("amount"), "product_name"])
     kept = lookup(named, leaders.select("product_name", "rank"), "product_name", "inner")
     return kept.groupBy("product_name", "mo", "rank").agg(*sums("amount", "gain", "quantity"))
 
 
-def store_cube(sales: Sales, published: int = PUBLISHED_PRODUCTS) -> DataFrame:
-    """Every product's sales in every shop, marking the chain's best sellers and the revenue they cover."""
-    best = sales.products.orderBy(F.desc("revenue"), "product_name").limit(published)
-    covered = best.agg(percent(F.sum("revenue"), sales.revenue)).first()[0]
+def store_cube(shop_cells: DataFrame, published: int = PUBLISHED_PRODUCTS) -> DataFrame:
+    """Mark the chain's best sellers among staged cells, and add the share of revenue that they cover."""
+    products = shop_cells.groupBy("product_name").agg(*sums("revenue"))
+    best = staged(products.orderBy(F.desc("revenue"), "product_name").limit(published))
+    covered = percent(best.agg(F.sum("revenue")).scalar(), shop_cells.agg(F.sum("revenue")).scalar())
     flags = best.select("product_name", F.lit(True).alias("published"))
-    cells = lookup(sales.by_product("store"), flags, "product_name").fillna({"profit": 0, "published": False})
-    return cells.withColumn("covered_pct", F.lit(covered).cast("double"))
+    cells = lookup(shop_cells, flags, "product_name").fillna({"profit": 0, "published": False})
+    return cells.select("product_name", "store", *MEASURES, "published", covered.alias("covered_pct"))
 
 
 def cube_coverage(cube: DataFrame) -> DataFrame:
@@ -53,45 +51,49 @@ def cube_coverage(cube: DataFrame) -> DataFrame:
     return shops.withColumn("covered_pct", percent(F.col("revenue") - F.col("unpublished_revenue"), "revenue"))
 
 
-def store_leaders(sales: Sales, count: int = PRODUCTS_PER_STORE) -> DataFrame:
+def store_leaders(shop_cells: DataFrame, count: int = PRODUCTS_PER_STORE) -> DataFrame:
     """Each shop's best-selling products."""
-    best = top_within(sales.by_product("store"), count, [F.desc("revenue"), "product_name"], ["store"])
-    return sales.labelled(best).select("store", "product_name", "rank", "category", "supplier", *MEASURES)
+    best = top_within(shop_cells, count, [F.desc("revenue"), "product_name"], ["store"])
+    return best.select("store", "product_name", "rank", "category", "supplier", *MEASURES)
 
 
-def loss_makers(sales: Sales) -> DataFrame:
+def loss_makers(shop_cells: DataFrame) -> DataFrame:
     """Products whose profit over the year is negative, with the number of shops that lose on them."""
-    losing = sales.products.where(F.col("profit") < 0)
-    their_sales = lookup(sales.plain_facts, losing.select("product_name"), "product_name", "left_semi")
-    by_shop = their_sales.groupBy("product_name", "store").agg(*sums("profit"))
-    reach = by_shop.groupBy("product_name").agg(
-        F.count("*").alias("stores"), F.count_if(F.col("profit") < 0).alias("losing_stores")
-    )
-    return losing.join(reach, "product_name").select(
-        "product_name", "category", "supplier", *MEASURES, margin_pct(), "stores", "losing_stores"
+    product = ("product_name", "category", "supplier")
+    at_a_loss = F.col("profit") < 0
+    totals = shop_cells.groupBy(*product).agg(
+        *sums(*MEASURES), F.count("*").alias("stores"), F.count_if(at_a_loss).alias("losing_stores")
     )
+    return totals.where(at_a_loss).select(*product, *MEASURES, margin_pct(), "stores", "losing_stores")
 
 
-def cards(sales: Sales, dead_stock: DataFrame) -> DataFrame:
-    """For each product: its classes, last change, best shops and dead stock.
+def cards(month_cells: DataFrame, shop_cells: DataFrame, dead_stock: DataFrame) -> DataFrame:
+    """For each product: its classes, last change, best shops and dead stock. `month_cells` are staged.
 
     The lists gathered per product have at most one entry per month or per shop.
     """
     latest_first = F.sort_array(F.collect_list(F.struct("mo", "revenue")), asc=False)
-    history = sales.by_product("mo").groupBy("product_name").agg(latest_first.alias("history"))
+    histories = month_cells.groupBy("product_name").agg(*sums("revenue"), F.slice(latest_first, 1, 2).alias("latest"))
     best_first = F.sort_array(F.collect_list(F.struct(-F.col("revenue"), "store")))
-    shops = sales.by_product("store").groupBy("product_name").agg(best_first["store"].alias("stores"))
+    shops = shop_cells.groupBy("product_name").agg(F.slice(best_first["store"], 1, STORES_PER_CARD).alias("top_stores"))
     frozen = dead_stock.groupBy("product_name").agg(
         F.sum("value").alias("dead_value"), F.count_distinct("store").alias("dead_stores")
     )
 
-    last, previous = F.get("history", 0), F.get("history", 1)["revenue"]
-    joined = with_abc(sales.products).join(xyz(sales), "product_name").join(history, "product_name").join(shops, "product_name")
-    return joined.join(frozen, "product_name", "left").fillna({"dead_value": 0, "dead_stores": 0}).select(
-        *("product_name", "revenue", "abc", "xyz"),
+    products = with_abc(histories)
+    for details in (xyz(month_cells), shops, frozen):
+        products = products.join(details, "product_name", "left")
+    last, previous_revenue = F.get("latest", 0), F.get("latest", 1)["revenue"]
+    change = F.when(previous_revenue > 0, percent(last["revenue"] - previous_revenue, previous_revenue))
+    return products.fillna({"dead_value": 0, "dead_stores": 0}).select(
+        "product_name",
+        "revenue",
+        "abc",
+        "xyz",
         last["mo"].alias("last_mo"),
         last["revenue"].alias("last_revenue"),
-        F.when(previous > 0, percent(last["revenue"] - previous, previous)).alias("change_pct"),
-        F.slice("stores", 1, STORES_PER_CARD).alias("top_stores"),
-        *("dead_value", "dead_stores"),
+        change.alias("change_pct"),
+        "top_stores",
+        "dead_value",
+        "dead_stores",
     )

@@ -47,4 +47,5 @@ def receipt_quantiles(sales: Sales) -> DataFrame:
         F.count("*").alias("receipts"),
         F.percentile_approx("total", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
     )
-    return cells.select("store", "mo", "receipts", *(F.get("quantiles", at).alias(name) for at, name in enumerate(QUANTILES)))
+    quantiles = (F.get("quantiles", place).alias(name) for place, name in enumerate(QUANTILES))
+    return cells.select("store", "mo", "receipts", *quantiles)

@@ -1,32 +1,30 @@
 """The report year's sales at the grains that reports read.
 
-A product is a name, not a barcode: goods are recoded, and the new barcode is often missing from
-the matrix. So each name gets one category and supplier, and all its lines take them.
+Reports ask a `Sales` object for lines, sums or receipt counts, and do not care where these come
+from. A single report computes them from the source tables; a job stores the marts once and reads those.
 """
 
-import calendar
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.concurrency import run_together, shared_property
-from shelfwise.conform import at_shops, with_goods_labels
-from shelfwise.functions.dates import in_year
-from shelfwise.functions.goods import is_kitchen_product
-from shelfwise.functions.numbers import sums
-from shelfwise.operators.grouping import Grains, by_grain, count_ids, grain_keys, names_frame, side_by_side
+from shelfwise.operators.grouping import Grains, grain_keys
 from shelfwise.operators.joins import lookup
+from shelfwise.operators.shaping import stacked
+from shelfwise.sales.labels import LABELS, labelled_sums
+from shelfwise.sales.lines import MONTH_KEYS, conformed_lines, month_cells, summed
+from shelfwise.sales.period import Period
+from shelfwise.sales.receipts import CUBE_GRAINS, count_receipts, receipt_cube, summarise
 from shelfwise.sources.folders import staged
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse
 
-LINE_MART, MONTH_MART, CUBE_MART = "sales_line_mart", "sales_month_mart", "receipt_count_cube"
+LINE_MART = "sales_line_mart"
+MONTH_MART = "sales_month_mart"
+CUBE_MART = "receipt_count_cube"
 
-MEASURES = ("revenue", "profit", "quantity")
-LABELS = ("category", "supplier", "in_matrix")
-MONTH_KEYS = ("mo", "store", "barcode", "product_name")
 MONTH_COLUMNS = (*MONTH_KEYS, *LABELS, "kitchen", "quantity", "revenue", "profit")
 LINE_COLUMNS = {
     "transaction_id": "bigint",
@@ -47,230 +45,136 @@ LINE_COLUMNS = {
     "profit": "decimal(30,5)",
 }
 
-CUBE_KEYS = ("mo", "store", "category", "supplier", "dow", "hr", "kitchen")
-CUBE_GRAINS = {
-    "total": (),
-    "mo": ("mo",),
-    "category": ("category",),
-    "store": ("store",),
-    "supplier": ("supplier",),
-    "category+mo": ("category", "mo"),
-    "store+mo": ("store", "mo"),
-    "supplier+mo": ("supplier", "mo"),
-    "store+dow+hr": ("store", "dow", "hr"),
-    "kitchen": ("kitchen",),
-    "kitchen+store": ("kitchen", "store"),
-    "store+category+mo": ("store", "category", "mo"),
-    "store+supplier+mo": ("store", "supplier", "mo"),
-}
-
-
-def line_revenue() -> Column:
-    """A receipt line's value at list price."""
-    return F.col("quantity") * F.col("price_retail")
-
-
-def conformed_lines(sources: Sources) -> DataFrame:
-    """The year's named receipt lines at shops, with their time parts, revenue and profit."""
-    sold_at = F.col("transaction_datetime")
-    lines = in_year(sources.table("receipt_lines"), "transaction_datetime", sources.year)
-    return at_shops(lines.where(F.col("product_name").isNotNull()), sources).select(
-        "transaction_id",
-        F.to_date(sold_at).alias("sale_date"),
-        F.month(sold_at).alias("mo"),
-        F.dayofweek(sold_at).alias("dow"),
-        F.hour(sold_at).alias("hr"),
-        "store",
-        "wholesale",
-        "barcode",
-        "product_name",
-        (is_kitchen_product() & ~F.col("wholesale")).alias("kitchen"),
-        "quantity",
-        line_revenue().alias("revenue"),
-        (F.col("quantity") * (F.col("price_retail") - F.col("price_purchase"))).alias("profit"),
-    )
-
-
-def product_variants(sales_rows: DataFrame, sources: Sources) -> DataFrame:
-    """Totals of each name and barcode, under the labels which that barcode alone would get."""
-    return with_goods_labels(sales_rows.groupBy("product_name", "barcode").agg(*sums(*MEASURES)), sources)
-
-
-def product_totals(sales_rows: DataFrame, sources: Sources) -> DataFrame:
-    """One row per name: its totals, and the labels of its best-selling variant in the matrix."""
-    options = product_variants(sales_rows, sources).groupBy("product_name", *LABELS).agg(*sums(*MEASURES))
-    preference = F.struct(~F.col("in_matrix"), -F.col("revenue"), *LABELS)
-    products = options.groupBy("product_name").agg(F.min(preference).alias("best"), *sums(*MEASURES))
-    return products.select("product_name", *(f"best.{label}" for label in LABELS), *MEASURES)
-
-
-def month_cells(sales_rows: DataFrame, *labels: str) -> DataFrame:
-    """Sum lines, or cells summed earlier, by month, shop, barcode and name."""
-    return sales_rows.groupBy(*MONTH_KEYS, *labels).agg(F.bool_or("kitchen").alias("kitchen"), *sums(*MEASURES))
-
-
-def count_receipts(lines: DataFrame, grains: Grains) -> DataFrame:
-    """Exact distinct receipts, and revenue, at each grain."""
-    return count_ids(lines, grains, "transaction_id", "receipts", summing=["revenue"])
-
-
-def rolled_up(sales_rows: DataFrame, grains: Grains, *measures: Column) -> DataFrame:
-    """Sums at each grain, taken from one aggregate by all their keys; further measures may use those keys."""
-    finest = sales_rows.groupBy(*grain_keys(grains)).agg(*sums(*MEASURES))
-    return by_grain(finest, grains, *sums(*MEASURES), *measures)
-
-
-def receipt_cube(lines: DataFrame) -> DataFrame:
-    """Receipts and revenue at all of `CUBE_GRAINS`; the total row is there even without lines.
-
-    Revenue adds up, so it is rolled up from two small aggregates instead of travelling with each receipt.
-    """
-    by_hour = {name: keys for name, keys in CUBE_GRAINS.items() if "hr" in keys}
-    by_goods = {name: keys for name, keys in CUBE_GRAINS.items() if name not in by_hour}
-    parts = [
-        count_receipts(lines, CUBE_GRAINS).drop("revenue"),
-        *(rolled_up(lines, grains).drop("profit", "quantity") for grains in (by_hour, by_goods)),
-        names_frame(lines.sparkSession, "grain", ["total"]),
-    ]
-    return side_by_side(parts, ["grain", *CUBE_KEYS]).fillna({"receipts": 0})
-
-
-@dataclass(frozen=True)
-class Period:
-    """The days of the report year on which something was sold, in order."""
-
-    days: tuple[date, ...]
-
-    @property
-    def start(self) -> date | None:
-        return min(self.days, default=None)
-
-    @property
-    def end(self) -> date | None:
-        return max(self.days, default=None)
-
-    @property
-    def months(self) -> list[int]:
-        return sorted({day.month for day in self.days})
-
-    @property
-    def partial_month(self) -> int | None:
-        """The last month, if sales stop before its last day."""
-        end = self.end
-        return end.month if end and end.day < calendar.monthrange(end.year, end.month)[1] else None
-
-    @property
-    def complete_months(self) -> list[int]:
-        return [month for month in self.months if month != self.partial_month]
-
-    @classmethod
-    def of(cls, rows_of_year: DataFrame, day: Column | str) -> "Period":
-        return cls(tuple(rows_of_year.select(day).distinct().toDF("day").agg(F.sort_array(F.collect_list("day"))).first()[0]))
-
 
 class Sales:
-    """The year's sales, read from stored marts where they are given and else from the source tables.
-
-    Everything is computed on first use, so a report pays only for the grains that it asks for.
-    """
-
-    def __init__(
-        self,
-        sources: Sources,
-        lines: DataFrame | None = None,
-        months: DataFrame | None = None,
-        cube: DataFrame | None = None,
-    ):
+    """Sales computed from the source tables on first use, so a report pays only for what it asks for."""
+
+    def __init__(self, sources: Sources):
         self.sources = sources
-        self._lines, self._months, self._cube = lines, months, cube
 
     @shared_property
     def plain_lines(self) -> DataFrame:
         """Conformed lines, for reports that need no category or supplier."""
-        return conformed_lines(self.sources) if self._lines is None else self._lines
+        return conformed_lines(self.sources)
+
+    @shared_property
+    def products(self) -> DataFrame:
+        """One staged row per name, with its labels and totals."""
+        return staged(self.totals("product_name", *LABELS))
 
     @shared_property
     def lines(self) -> DataFrame:
         """The line mart: conformed lines with their product's labels."""
-        return self.labelled(self.plain_lines).select(*LINE_COLUMNS) if self._lines is None else self._lines
+        return with_labels(self.plain_lines, self.products).select(*LINE_COLUMNS)
 
     @shared_property
     def months(self) -> DataFrame:
         """The month mart: sums by month, shop, barcode and name."""
-        if self._months is None:
-            return self.labelled(month_cells(self.plain_lines)).select(*MONTH_COLUMNS)
-        return self._months
+        return with_labels(month_cells(self.plain_lines), self.products).select(*MONTH_COLUMNS)
 
     @property
     def facts(self) -> DataFrame:
         """The cheapest rows at hand that have the month mart's columns and add up to it."""
-        return self.lines if self._months is None else self._months
-
-    @property
-    def plain_facts(self) -> DataFrame:
-        """As `facts`, for reports that need no category or supplier."""
-        return self.plain_lines if self._months is None else self._months
-
-    @shared_property
-    def products(self) -> DataFrame:
-        """One row per name, with its labels and totals."""
-        return staged(product_totals(self.plain_facts, self.sources))
+        return self.lines
 
     @shared_property
     def period(self) -> Period:
+        """The days on which something was sold."""
         return Period.of(self.plain_lines, "sale_date")
 
-    @shared_property
-    def revenue(self) -> Column:
-        """The year's revenue, as a literal."""
-        return F.lit(self.products.agg(F.sum("revenue")).first()[0])
+    def totals(self, *keys: str) -> DataFrame:
+        """Revenue, profit and quantity by any of the month mart's columns, from one scan of the receipts."""
+        details = [key for key in keys if key not in ("product_name", *LABELS)]
+        if set(keys).isdisjoint(LABELS):
+            rows = self.plain_lines
+        elif "barcode" in details:
+            # A name can have any number of barcodes, so here the labels are joined on.
+            cells = staged(summed(self.plain_lines, "product_name", *details))
+            rows = with_labels(cells, staged(labelled_sums(cells, self.sources)))
+        else:
+            rows = labelled_sums(self.plain_lines, self.sources, *details)
+        return summed(rows, *keys)
+
+    def by_product_and_shop(self) -> DataFrame:
+        """Each name's sums in each shop, with its category and supplier."""
+        return self.totals("product_name", "store", "category", "supplier")
 
-    def labelled(self, rows: DataFrame) -> DataFrame:
-        """Add the category, supplier and matrix flag of each row's `product_name`."""
-        return lookup(rows, self.products.select("product_name", *LABELS), "product_name")
+    def receipts(self, grains: Grains) -> DataFrame:
+        """Distinct receipts and revenue at the named grains."""
+        unlabelled = set(grain_keys(grains)).isdisjoint(LABELS)
+        return count_receipts(self.plain_lines if unlabelled else self.lines, grains)
 
-    def by_product(self, *keys: str) -> DataFrame:
-        """Sums by name and the given month-mart keys."""
-        return self.plain_facts.groupBy("product_name", *keys).agg(*sums(*MEASURES))
+    def summary(self, grains: Grains, *key_measures: Column) -> DataFrame:
+        """Sums, distinct receipts and barcodes, and any measures over the keys, at the named grains."""
+        return summarise(self.facts, self.receipts(grains), grains, *key_measures)
+
+
+class MonthMartSales(Sales):
+    """Sales whose sums come from a stored month mart, and whose lines from the source tables."""
+
+    def __init__(self, sources: Sources, months: DataFrame):
+        super().__init__(sources)
+        self.months = months
+
+    @property
+    def facts(self) -> DataFrame:
+        """The month mart."""
+        return self.months
+
+    def totals(self, *keys: str) -> DataFrame:
+        """Revenue, profit and quantity by any of the month mart's columns."""
+        return summed(self.months, *keys)
+
+
+class StoredSales(MonthMartSales):
+    """Sales that come from the three stored marts alone."""
+
+    def __init__(self, sources: Sources, lines: DataFrame, months: DataFrame, cube: DataFrame, period: Period):
+        super().__init__(sources, months)
+        self.lines = self.plain_lines = lines
+        self.cube = cube
+        self.period = period
 
     def receipts(self, grains: Grains) -> DataFrame:
-        """Distinct receipts and revenue at the named grains, from the stored cube if it has them all."""
-        stored_as = {frozenset(keys): name for name, keys in CUBE_GRAINS.items()}
-        names = {stored_as.get(frozenset(keys)): name for name, keys in grains.items()}
-        if self._cube is None or None in names:
-            needs_labels = set(grain_keys(grains)) & set(LABELS)
-            return count_receipts(self.lines if needs_labels else self.plain_lines, grains)
-        wanted = self._cube.where(F.col("grain").isin(*names)).replace(names, subset="grain")
-        return wanted.select("grain", *grain_keys(grains), "receipts", "revenue")
-
-    def summary(self, grains: Grains, *measures: Column) -> DataFrame:
-        """Sums, distinct receipts and barcodes, and any measures over the keys, at the named grains."""
-        parts = [
-            rolled_up(self.facts, grains, *measures),
-            by_grain(self.facts, grains, F.count_distinct("barcode").alias("skus")),
-            self.receipts(grains).drop("revenue"),
-        ]
-        return side_by_side(parts, ["grain", *grain_keys(grains)])
+        """Distinct receipts and revenue: from the cube at its own grains, and from the lines at others."""
+        cube_names = {frozenset(keys): name for name, keys in CUBE_GRAINS.items()}
+        others = {name: keys for name, keys in grains.items() if frozenset(keys) not in cube_names}
+        renames = {cube_names[frozenset(keys)]: name for name, keys in grains.items() if name not in others}
+        parts = []
+        if renames:
+            parts.append(self.cube.where(F.col("grain").isin(*renames)).replace(renames, subset="grain"))
+        if others:
+            parts.append(count_receipts(self.lines, others))
+        return stacked(parts).select("grain", *grain_keys(grains), "receipts", "revenue")
+
+
+def with_labels(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the category, supplier and matrix flag that `products` has for each row's `product_name`."""
+    return lookup(rows, products.select("product_name", *LABELS), "product_name")
 
 
 def store_line_mart(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """Replace the line mart: one partition per day, sorted so that shop and category filters skip pages."""
-    return warehouse.replace(LINE_MART, Sales(sources).lines, ["sale_date"], sort_by=("store", "category", "barcode"))
+    return warehouse.replace(LINE_MART, Sales(sources).lines, ["sale_date"], sort_by=["store", "category"])
 
 
-def store_month_mart(sources: Sources, warehouse: Warehouse) -> DataFrame:
-    """Replace the month mart alone, straight from the source tables."""
-    return warehouse.replace(MONTH_MART, Sales(sources).months)
+def month_mart_sales(sources: Sources, warehouse: Warehouse, reuse: bool = False) -> MonthMartSales:
+    """Replace the month mart alone. With `reuse`, take a finished one as it is."""
+    if reuse and warehouse.has(MONTH_MART):
+        return MonthMartSales(sources, warehouse.read(MONTH_MART))
+    return MonthMartSales(sources, warehouse.replace(MONTH_MART, Sales(sources).months))
 
 
-def stored_sales(sources: Sources, warehouse: Warehouse, reuse: bool = False) -> Sales:
+def stored_sales(sources: Sources, warehouse: Warehouse, reuse: bool = False) -> StoredSales:
     """Replace the three marts. With `reuse`, take a finished set as it is and read no receipt lines."""
     if reuse and warehouse.has_in_order(LINE_MART, MONTH_MART, CUBE_MART):
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in LINE_COLUMNS.items())
-        return Sales(sources, warehouse.read(LINE_MART, schema), warehouse.read(MONTH_MART), warehouse.read(CUBE_MART))
-    lines = store_line_mart(sources, warehouse)
-    months, cube = run_together(
-        lambda: warehouse.replace(MONTH_MART, month_cells(lines, *LABELS).select(*MONTH_COLUMNS)),
-        lambda: warehouse.replace(CUBE_MART, receipt_cube(lines)),
-    )
-    return Sales(sources, lines, months, cube)
+        lines = warehouse.read(LINE_MART, ", ".join(f"{name} {data_type}" for name, data_type in LINE_COLUMNS.items()))
+        months, cube = warehouse.read(MONTH_MART), warehouse.read(CUBE_MART)
+    else:
+        lines = store_line_mart(sources, warehouse)
+        months, cube = run_together(
+            lambda: warehouse.replace(MONTH_MART, month_cells(lines, *LABELS).select(*MONTH_COLUMNS)),
+            lambda: warehouse.replace(CUBE_MART, receipt_cube(lines)),
+        )
+    days = frozenset(map(date.fromisoformat, warehouse.partitions(LINE_MART, "sale_date")))
+    return StoredSales(sources, lines, months, cube, Period(days))

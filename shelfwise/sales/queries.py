@@ -1,12 +1,13 @@
 """Sales marts and summaries, each callable with a session and the folder of source tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators.grouping import as_doubles
-from shelfwise.sales import estimates, segments, summaries
-from shelfwise.sales.marts import CUBE_MART, Sales, receipt_cube, store_line_mart, store_month_mart
+from shelfwise.operators.shaping import as_doubles
+from shelfwise.sales import estimates, segments, summaries, trends
+from shelfwise.sales.marts import CUBE_MART, Sales, month_mart_sales, store_line_mart
+from shelfwise.sales.receipts import receipt_cube
 from shelfwise.sources.tables import REPORT_YEAR, Sources
 from shelfwise.sources.warehouse import Warehouse
 
@@ -22,7 +23,7 @@ def sales_month_mart(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """Store sales by month, shop, barcode and name, from which every additive report can be summed."""
-    return as_doubles(store_month_mart(Sources(spark, data_dir, year), Warehouse(spark, output_dir)))
+    return as_doubles(month_mart_sales(Sources(spark, data_dir, year), Warehouse(spark, output_dir)).months)
 
 
 def receipt_count_cube(
@@ -40,14 +41,14 @@ def sales_by_dimension(spark: SparkSession, data_dir: str, year: int = REPORT_YE
 
 def dimension_month_trends(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Month-by-month sales of the chain and of each category, shop and supplier, with their direction."""
-    return as_doubles(summaries.month_trends(Sales(Sources(spark, data_dir, year))))
+    return as_doubles(trends.month_trends(Sales(Sources(spark, data_dir, year))))
 
 
 def month_comparison(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, month: int | None = None, base_month: int | None = None
 ) -> DataFrame:
     """Revenue of one month against another; by default the latest complete month against the one before."""
-    return as_doubles(summaries.compare_months(Sales(Sources(spark, data_dir, year)), month, base_month))
+    return as_doubles(trends.compare_months(Sales(Sources(spark, data_dir, year)), month, base_month))
 
 
 def store_trend_cubes(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -55,9 +56,11 @@ def store_trend_cubes(spark: SparkSession, data_dir: str, year: int = REPORT_YEA
     return as_doubles(summaries.store_cubes(Sales(Sources(spark, data_dir, year))))
 
 
-def weekday_hour_heatmap(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """When each shop and the chain are busy: revenue and receipts by weekday and hour, with the peak."""
-    return as_doubles(summaries.heatmap(Sales(Sources(spark, data_dir, year))))
+def weekday_hour_heatmap(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, stores: Sequence[str] = ()
+) -> DataFrame:
+    """When the shops are busy: revenue and receipts by weekday and hour, for each and for all together."""
+    return as_doubles(summaries.heatmap(Sales(Sources(spark, data_dir, year)), stores))
 
 
 def revenue_leaderboards(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -72,7 +75,7 @@ def trading_shops(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -
 
 def year_over_year(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each shop's months beside the same calendar days a year earlier."""
-    return as_doubles(summaries.against_prior_year(Sources(spark, data_dir, year)))
+    return as_doubles(trends.against_prior_year(Sources(spark, data_dir, year)))
 
 
 def kitchen_report(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -87,7 +90,10 @@ def focus_group_report(
     output_dir: str | None = None,
     groups: Mapping[str, str] = segments.FOCUS_GROUPS,
 ) -> DataFrame:
-    """Publish totals, months, shops and best products for named groups of sales."""
+    """Publish totals, months, shops and best products for named groups of sales.
+
+    `groups` maps each group's name to a SQL condition on the columns of the line mart.
+    """
     report = segments.focus_groups(Sales(Sources(spark, data_dir, year)), groups)
     return as_doubles(Warehouse(spark, output_dir).report_set("focus").publish("focus_group_report", report))
 

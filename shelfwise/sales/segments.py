@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.goods import own_production_group
-from shelfwise.functions.numbers import sums
-from shelfwise.operators.grouping import Grains, by_grain, stacked, tagged
+from shelfwise.operators.grouping import Grains, grain_keys
 from shelfwise.operators.ranking import top_within
+from shelfwise.operators.shaping import once_per_match, stacked
 from shelfwise.products.classes import with_abc
-from shelfwise.sales.marts import MEASURES, Sales
-from shelfwise.sales.summaries import margin_pct
+from shelfwise.sales.lines import MEASURES, margin_pct
+from shelfwise.sales.marts import Sales
+from shelfwise.sales.receipts import count_receipts, summarise
 from shelfwise.sources.folders import staged
 
 # Each focus group is a SQL condition on the line mart. Groups may overlap.
@@ -21,6 +22,7 @@ FOCUS_GROUPS = {
     "hot_dog": "lower(product_name) LIKE '%hot%dog%' AND NOT wholesale",
     "wholesale": "wholesale",
 }
+FOCUS_PRODUCTS = 60
 FOCUS_SECTIONS = {
     "total": (),
     "month": ("mo",),
@@ -43,30 +45,24 @@ FIGURES = (*MEASURES, "margin_pct", "receipts", "skus", "stores")
 def kitchen(sales: Sales) -> DataFrame:
     """Deli and bakery sales at each of `KITCHEN_SECTIONS`, with ABC classes inside that range."""
     lines = sales.plain_lines.where("kitchen").withColumn("subgroup", own_production_group())
-    cells = _sections(lines, KITCHEN_SECTIONS)
-    is_product = F.col("section") == "product"
-    report = stacked([with_abc(cells.where(is_product)), cells.where(~is_product)])
+    products, others = _sections(lines, KITCHEN_SECTIONS)
+    report = stacked([with_abc(products), others])
     return report.select("section", "subgroup", "mo", "store", "product_name", *FIGURES, "abc")
 
 
-def focus_groups(sales: Sales, groups: Mapping[str, str] = FOCUS_GROUPS, best_products: int = 60) -> DataFrame:
-    """Each group's sales at each of `FOCUS_SECTIONS`, all in one pass over the lines."""
-    lines = tagged(sales.lines, {name: F.expr(condition) for name, condition in groups.items()}, "focus_group")
-    cells = _sections(lines, {section: ("focus_group", *keys) for section, keys in FOCUS_SECTIONS.items()})
-    is_product = F.col("section") == "product"
-    best = top_within(cells.where(is_product), best_products, [F.desc("revenue"), "product_name"], ["focus_group"])
-    report = stacked([best, cells.where(~is_product)])
-    return report.select("focus_group", "section", "mo", "store", "product_name", *FIGURES)
+def focus_groups(
+    sales: Sales, groups: Mapping[str, str] = FOCUS_GROUPS, best_products: int = FOCUS_PRODUCTS
+) -> DataFrame:
+    """Each group's sales at each of `FOCUS_SECTIONS`. One pass over the lines serves all groups."""
+    lines = once_per_match(sales.lines, "focus_group", {name: F.expr(rule) for name, rule in groups.items()})
+    products, others = _sections(lines, {section: ("focus_group", *keys) for section, keys in FOCUS_SECTIONS.items()})
+    best = top_within(products, best_products, [F.desc("revenue"), "product_name"], ["focus_group"])
+    return stacked([best, others]).select("focus_group", "section", "mo", "store", "product_name", *FIGURES)
 
 
-def _sections(lines: DataFrame, sections: Grains) -> DataFrame:
-    cells = by_grain(
-        lines,
-        sections,
-        *sums(*MEASURES),
-        F.count_distinct("transaction_id").alias("receipts"),
-        F.count_distinct("barcode").alias("skus"),
-        F.count_distinct("store").alias("stores"),
-        label="section",
-    )
-    return staged(cells.select("*", margin_pct()))
+def _sections(lines: DataFrame, sections: Grains) -> tuple[DataFrame, DataFrame]:
+    """The figures of the section "product", and those of all other sections."""
+    chosen = staged(lines.select("transaction_id", "barcode", *grain_keys(sections), *MEASURES))
+    figures = summarise(chosen, count_receipts(chosen, sections), sections, F.count_distinct("store").alias("stores"))
+    cells = staged(figures.select("*", margin_pct()).withColumnRenamed("grain", "section"))
+    return cells.where("section = 'product'"), cells.where("section != 'product'")

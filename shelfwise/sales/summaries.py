@@ -1,51 +1,37 @@
-"""Headline figures, summaries and trends of the year's sales.
+"""Headline figures and summaries of the year's sales.
 
 The windows here run over rows that are already aggregated to shops, categories, suppliers or
 calendar cells, so their size does not grow with the number of receipts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.conform import at_shops
-from shelfwise.functions.dates import in_year
 from shelfwise.functions.numbers import Ratio, percent, sum_or_zero, sums
 from shelfwise.functions.text import first_label
 from shelfwise.operators.grouping import by_dimension, by_grain, dimension_grains, with_member
-from shelfwise.sales.marts import LABELS, MEASURES, Sales, count_receipts, line_revenue
-from shelfwise.sources.tables import Sources
+from shelfwise.sales.labels import LABELS
+from shelfwise.sales.lines import MEASURES, margin_pct
+from shelfwise.sales.marts import Sales
 
 GOODS_AND_SHOPS = {"category": "category", "store": "store", "supplier": "supplier"}
 
-# Lower bounds of the margin and share bands, and the change within which a month counts as flat.
+LEADING_CATEGORIES = 12
+LEADING_STORES = 20
+# Lower bounds of the margin and share bands.
 MARGIN_BANDS = {"high": 0.23, "good": 0.15, "mid": 0.09, "low": 0.05}
 SHARE_BANDS = {"high": 0.10, "mid": 0.03}
-FLAT_CHANGE = 0.02
-
-
-def margin_pct() -> Column:
-    return percent("profit", "revenue").alias("margin_pct")
-
-
-def change(current: Column | str, base: Column | str) -> Ratio:
-    """The change from `base` to `current`, relative to the size of the base."""
-    values = Ratio.of(current, base)
-    return Ratio(values.part - values.whole, F.abs(values.whole))
-
-
-def direction(step: Ratio, flat: float = FLAT_CHANGE) -> Column:
-    """Name a change "up", "down" or "flat"; null if it is undefined."""
-    return first_label({"up": step > flat, "down": step < -flat, "flat": step <= flat})
 
 
 def headline(sales: Sales) -> DataFrame:
     """One row for the whole period: totals, margin and distinct counts."""
     period = sales.period
     receipts = sales.receipts({"total": ()}).agg(sum_or_zero("receipts"))
-    listings = sales.facts.groupBy("store", "barcode", *LABELS).agg(*sums(*MEASURES))
-    totals = listings.agg(
+    skus = sales.facts.agg(F.count_distinct("barcode"))
+    totals = sales.totals("store", *LABELS).agg(
         *sums(*MEASURES),
-        F.count_distinct("barcode").alias("skus"),
         F.count_distinct("category").alias("categories"),
         F.count_distinct("supplier").alias("suppliers"),
         F.count_distinct("store").alias("stores"),
@@ -58,10 +44,20 @@ def headline(sales: Sales) -> DataFrame:
         *MEASURES,
         margin_pct(),
         receipts.scalar().alias("receipts"),
-        *("skus", "categories", "suppliers", "stores", "off_matrix_revenue"),
+        skus.scalar().alias("skus"),
+        "categories",
+        "suppliers",
+        "stores",
+        "off_matrix_revenue",
     )
 
 
+def by_month(sales: Sales) -> DataFrame:
+    """The chain's revenue and receipts in each month, with the last day that they cover."""
+    period_end = F.lit(sales.period.end).cast("date").alias("period_end")
+    return sales.receipts({"month": ("mo",)}).select("mo", "revenue", "receipts", period_end)
+
+
 def by_dimensions(sales: Sales) -> DataFrame:
     """Totals, margin, share and distinct counts by month, category, shop and supplier."""
     dimensions = {"month": "mo", **GOODS_AND_SHOPS}
@@ -70,91 +66,43 @@ def by_dimensions(sales: Sales) -> DataFrame:
         F.count_distinct("category").alias("categories"),
         F.count_distinct("store").alias("stores"),
     )
-    return with_member(cells.withColumnRenamed("grain", "dimension"), dimensions).select(
-        "dimension",
-        "member",
-        *MEASURES,
-        margin_pct(),
-        percent("revenue", _dimension_revenue()).alias("share_pct"),
-        *("receipts", "skus", "categories", "stores"),
+    share = percent("revenue", _dimension_revenue()).alias("share_pct")
+    return with_member(cells, dimensions).select(
+        "dimension", "member", *MEASURES, margin_pct(), share, "receipts", "skus", "categories", "stores"
     )
 
 
 def dimension_totals(sales: Sales, *dimensions: str) -> DataFrame:
     """Only the sums of `by_dimensions`, which are far cheaper than its distinct counts."""
-    cells = sales.facts.groupBy(*dimensions).agg(*sums(*MEASURES))
-    return by_dimension(cells, dimensions, *sums(*MEASURES))
-
-
-def monthly_series(sales: Sales) -> DataFrame:
-    """Monthly figures of the chain and of each category, shop and supplier."""
-    cells = sales.summary({"network": ("mo",), **dimension_grains(GOODS_AND_SHOPS, "mo")})
-    series = with_member(cells.withColumnRenamed("grain", "dimension"), GOODS_AND_SHOPS).fillna({"member": "all"})
-    return series.select("dimension", "member", "mo", *MEASURES, "receipts", "skus")
-
-
-def month_trends(sales: Sales) -> DataFrame:
-    """The monthly series with each month's change against the calendar month before it."""
-    month_before = Window.partitionBy("dimension", "member").orderBy("mo").rangeBetween(-1, -1)
-    step = change("revenue", "previous")
-    trend = {
-        "change_pct": step.percent(),
-        "direction": direction(step),
-        "partial": F.col("mo").eqNullSafe(sales.period.partial_month),
-    }
-    series = monthly_series(sales).withColumn("previous", F.max("revenue").over(month_before))
-    return series.withColumns(trend).drop("previous")
-
-
-def compare_months(sales: Sales, month: int | None = None, base_month: int | None = None) -> DataFrame:
-    """Set any month's revenue against any other's, for the chain and each category, shop and supplier.
-
-    By default the latest complete month is set against the month before it.
-    """
-    month = month or max(sales.period.complete_months, default=0)
-    base_month = base_month or month - 1
-    cells = (
-        sales.facts.where(F.col("mo").isin(month, base_month))
-        .groupBy(*GOODS_AND_SHOPS)
-        .agg(
-            sum_or_zero("revenue", where=F.col("mo") == month).alias("revenue"),
-            sum_or_zero("revenue", where=F.col("mo") == base_month).alias("base_revenue"),
-        )
-    )
-    grains = {"network": (), **dimension_grains(GOODS_AND_SHOPS)}
-    members = with_member(by_grain(cells, grains, *sums("revenue", "base_revenue"), label="dimension"), GOODS_AND_SHOPS)
-    step = change("revenue", "base_revenue")
-    return members.fillna({"member": "all"}).select(
-        "dimension",
-        "member",
-        F.lit(month).alias("mo"),
-        F.lit(base_month).alias("base_mo"),
-        "revenue",
-        "base_revenue",
-        step.percent().alias("change_pct"),
-        direction(step).alias("direction"),
-    )
+    return by_dimension(sales.totals(*dimensions), dimensions, *sums(*MEASURES))
 
 
 def store_cubes(sales: Sales) -> DataFrame:
     """Shop by category and shop by supplier, for each month and, with null `mo`, for the year."""
     dimensions = {"category": "category", "supplier": "supplier"}
-    grains = dimension_grains(dimensions, "store")
-    cells = sales.summary({**grains, **{f"{name}+mo": (*keys, "mo") for name, keys in grains.items()}})
-    cubes = with_member(cells.withColumn("dimension", F.substring_index("grain", "+", 1)), dimensions)
-    return cubes.fillna({"profit": 0}).select("dimension", "member", "store", "mo", *MEASURES, "receipts", "skus")
+    yearly = dimension_grains(dimensions, "store")
+    monthly = {f"{name}+mo": (*keys, "mo") for name, keys in yearly.items()}
+    cells = sales.summary({**yearly, **monthly}).withColumn("grain", F.substring_index("grain", "+", 1))
+    cubes = with_member(cells, dimensions).fillna({"profit": 0})
+    return cubes.select("dimension", "member", "store", "mo", *MEASURES, "receipts", "skus")
+
 
+def heatmap(sales: Sales, stores: Sequence[str] = ()) -> DataFrame:
+    """Revenue and receipts by weekday and hour for each shop and, with null `store`, for all together.
 
-def heatmap(sales: Sales) -> DataFrame:
-    """Revenue and receipts by weekday and hour for each shop and, with null `store`, for the chain."""
+    `stores` narrows the report to a selection of shops.
+    """
     shop_grain = {"shop": ("store", "dow", "hr")}
-    cells = by_grain(sales.receipts(shop_grain), {**shop_grain, "chain": ("dow", "hr")}, *sums("revenue", "receipts"))
+    hours = sales.receipts(shop_grain)
+    if stores:
+        hours = hours.where(F.col("store").isin(*stores))
+    cells = by_grain(hours, {**shop_grain, "chain": ("dow", "hr")}, *sums("revenue", "receipts"))
     busiest_first = Window.partitionBy("store").orderBy(F.desc("revenue"), "dow", "hr")
     peak = F.row_number().over(busiest_first) == 1
     return cells.select("store", "dow", "hr", "revenue", "receipts", peak.alias("peak"))
 
 
-def leaderboards(sales: Sales, categories: int = 12, stores: int = 20) -> DataFrame:
+def leaderboards(sales: Sales, categories: int = LEADING_CATEGORIES, stores: int = LEADING_STORES) -> DataFrame:
     """The leading categories and shops by revenue, with bands for margin and share."""
     margin, share = Ratio.of("profit", "revenue"), Ratio.of("revenue", "total")
     best_first = Window.partitionBy("dimension").orderBy(F.desc("revenue"), "member")
@@ -162,7 +110,10 @@ def leaderboards(sales: Sales, categories: int = 12, stores: int = 20) -> DataFr
     members = dimension_totals(sales, "category", "store")
     ranks = members.withColumns({"rank": F.row_number().over(best_first), "total": _dimension_revenue()})
     return ranks.where(F.col("rank") <= places).select(
-        *("dimension", "member", "rank", "revenue"),
+        "dimension",
+        "member",
+        "rank",
+        "revenue",
         margin_pct(),
         share.percent().alias("share_pct"),
         first_label({band: margin >= floor for band, floor in MARGIN_BANDS.items()}, "bad").alias("margin_band"),
@@ -180,26 +131,5 @@ def shops(sales: Sales) -> DataFrame:
     )
 
 
-def against_prior_year(sources: Sources) -> DataFrame:
-    """Each month beside the same days of the year before, per shop and, with null `store`, for the chain."""
-    sold_at, year = "transaction_datetime", sources.year
-    lines = at_shops(in_year(sources.table("receipt_lines"), sold_at, year, since=year - 1), sources)
-    latest = in_year(lines, sold_at, year).agg(F.max(sold_at)).first()[0]
-    month_and_day = F.month(sold_at) * 100 + F.dayofmonth(sold_at)
-    counted = lines.where(month_and_day <= (latest.month * 100 + latest.day if latest else 0)).withColumns(
-        {"mo": F.month(sold_at), "current": F.year(sold_at) == year, "revenue": line_revenue()}
-    )
-
-    years = count_receipts(counted, {"shop": ("store", "mo", "current"), "chain": ("mo", "current")})
-    current = F.col("current")
-    months = years.groupBy("store", "mo").agg(
-        sum_or_zero("revenue", where=current).alias("revenue"),
-        sum_or_zero("revenue", where=~current).alias("prior_revenue"),
-        sum_or_zero("receipts", where=current).alias("receipts"),
-        sum_or_zero("receipts", where=~current).alias("prior_receipts"),
-    )
-    return months.withColumn("change_pct", change("revenue", "prior_revenue").percent())
-
-
 def _dimension_revenue() -> Column:
     return F.sum("revenue").over(Window.partitionBy("dimension"))

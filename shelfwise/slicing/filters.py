@@ -1,4 +1,4 @@
-"""Slices of a mart, and examples of them that are chosen from the data."""
+"""The filters that a reader can put on a mart."""
 
 import operator
 from collections.abc import Mapping, Sequence
@@ -8,16 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.goods import NO_BRAND
-from shelfwise.functions.numbers import sums
-from shelfwise.sales.marts import Sales
-
 
 @dataclass(frozen=True)
 class Slice:
     """Filters that must all hold. An empty list does not filter; a None in a list matches nothing.
 
     A slice applies to any mart that has the columns it uses: sales, purchases or returns.
+    `search` is looked for in product names, ignoring case.
     """
 
     months: Sequence[int] = ()
@@ -41,49 +38,16 @@ class Slice:
         allowed = {"mo": self.months, "store": self.stores, "site_class": self.site_classes}
         return _all_allowed({**allowed, "wholesale": _flag(self.wholesale)})
 
+    def condition(self) -> Column:
+        """All the filters."""
+        return self.place_condition() & self.goods_condition()
+
     def of(self, mart: DataFrame) -> DataFrame:
         """The mart's rows in this slice."""
-        return mart.where(self.place_condition() & self.goods_condition())
-
-
-def example_slices(sales: Sales) -> dict[str, Slice]:
-    """Nine slices that between them use every sales filter, built from the first shops and top categories."""
-    first, second, third = first_stores(sales, 3)
-    categories = best_sellers(sales.products, "category", 2)
-    suppliers = best_sellers(Slice(categories=categories[:1]).of(sales.products), "supplier", 1)
-    return {
-        "all": Slice(),
-        "one_store": Slice(stores=[first]),
-        "three_stores": Slice(stores=[first, second, third]),
-        "month_store": Slice(months=[3], stores=[first]),
-        "category_supplier": Slice(categories=categories[:1], suppliers=suppliers),
-        "stores_categories_month": Slice(months=[5], stores=[first, second], categories=categories),
-        "search": Slice(search="lager", in_matrix=True),
-        "class_store": Slice(abc_classes=["A"], stores=[third]),
-        "wholesale": Slice(wholesale=True),
-    }
-
-
-def control_choices(sales: Sales) -> tuple[str | None, str | None, str | None]:
-    """A shop, a brand that spans several categories, and that brand's main category.
-
-    With such a brand, a report that ignores one of two filters gives a visibly wrong total.
-    """
-    branded = sales.products.where(F.col("supplier") != NO_BRAND)
-    brands = branded.groupBy("supplier").agg(*sums("revenue"), (F.min("category") != F.max("category")).alias("broad"))
-    (supplier,) = best_sellers(brands.where("broad"), "supplier", 1)
-    (category,) = best_sellers(Slice(suppliers=[supplier]).of(branded), "category", 1)
-    return first_stores(sales, 1)[0], supplier, category
-
+        return mart.where(self.condition())
 
-def first_stores(sales: Sales, count: int) -> list[str | None]:
-    """The first shops by name, padded with None."""
-    return _first(sales.plain_facts.select("store").distinct().orderBy("store"), count)
 
-
-def best_sellers(rows: DataFrame, column: str, count: int) -> list[str | None]:
-    """The values of a column with most revenue, padded with None."""
-    return _first(rows.groupBy(column).agg(*sums("revenue")).orderBy(F.desc("revenue"), column), count)
+EVERYTHING = Slice()
 
 
 def _all_allowed(allowed: Mapping[str, Sequence]) -> Column:
@@ -93,8 +57,3 @@ def _all_allowed(allowed: Mapping[str, Sequence]) -> Column:
 
 def _flag(wanted: bool | None) -> list[bool]:
     return [] if wanted is None else [wanted]
-
-
-def _first(ordered: DataFrame, count: int) -> list[str | None]:
-    values = [row[0] for row in ordered.take(count)]
-    return values + [None] * (count - len(values))

@@ -1,36 +1,44 @@
 """The report builder's tables. Column values are always given, so no pivot runs a job to find them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.concurrency import run_together
+from shelfwise.functions.dates import in_year
 from shelfwise.functions.numbers import Ratio, percent, sum_or_zero
 from shelfwise.operators.grouping import by_dimension
-from shelfwise.sales.summaries import direction
+from shelfwise.sales.marts import Sales
+from shelfwise.sales.period import Period
+from shelfwise.sales.trends import direction
 from shelfwise.sources.folders import staged
+from shelfwise.sources.tables import Sources
+from shelfwise.suppliers.purchases import purchase_lines
 
+GOODS = {"product": "product_name", "category": "category", "supplier": "supplier"}
+SITES = {"store": "store"}
 MONTH_COLUMNS = {month: f"m{month:02}" for month in range(1, 13)}
+# The growth within which a row counts as flat.
 FLAT_GROWTH = 0.05
 
 
-def by_months(
-    rows: DataFrame, dimensions: Mapping[str, str], amount: str, gain: str, complete_months: Sequence[int]
-) -> DataFrame:
-    """`amount` per member with months as columns, then its total, share, `gain` in percent, and trend."""
-    monthly = by_dimension(rows, dimensions, F.sum(amount).alias("amount"), F.sum(gain).alias("gain"), per=["mo"])
-    members = staged(
-        monthly.groupBy("dimension", "member").agg(
-            *_spread("amount", "mo", MONTH_COLUMNS), sum_or_zero("amount").alias("total"), F.sum("gain").alias("gain")
-        )
+def sales_by_months(sales: Sales) -> DataFrame:
+    """Revenue of each product, category, supplier and shop with months as columns; then share, margin and trend."""
+    goods = _monthly(sales.totals(*GOODS.values(), "mo"), GOODS, "revenue", "profit")
+    shops = _monthly(sales.totals("store", "mo"), SITES, "revenue", "profit")
+    table, period = run_together(lambda: _month_table(goods.unionByName(shops), "margin_pct"), lambda: sales.period)
+    return table.withColumn("trend", _trend(period))
+
+
+def purchases_by_months(sources: Sources) -> DataFrame:
+    """The same table for the amount purchased, with the markup in place of the margin."""
+    monthly = _monthly(purchase_lines(sources), GOODS | SITES, "amount", "markup")
+    delivered = in_year(sources.table("purchase_lines"), "incoming_datetime", sources.year)
+    table, period = run_together(
+        lambda: _month_table(monthly, "markup_pct"), lambda: Period.of(delivered, F.to_date("incoming_datetime"))
     )
-    any_dimension = members.where(F.col("dimension") == next(iter(dimensions)))
-    figures = {
-        "share_pct": percent("total", any_dimension.agg(F.sum("total")).scalar()),
-        "margin_pct": percent("gain", "total"),
-        "trend": _trend(complete_months),
-    }
-    return members.withColumns(figures).drop("gain")
+    return table.withColumn("trend", _trend(period))
 
 
 def crossed(
@@ -38,19 +46,31 @@ def crossed(
 ) -> DataFrame:
     """`amount` by two dimensions. `columns` maps the values to show to their column names."""
     shown = rows.where(F.col(column_dimension).isin(list(columns)))
-    table = staged(
-        shown.groupBy(row_dimension).agg(*_spread(amount, column_dimension, columns), sum_or_zero(amount).alias("total"))
-    )
+    table = staged(shown.groupBy(row_dimension).agg(*_spread(amount, column_dimension, columns)))
     return table.withColumn("share_pct", percent("total", table.agg(F.sum("total")).scalar()))
 
 
+def _monthly(rows: DataFrame, dimensions: Mapping[str, str], amount: str, gain: str) -> DataFrame:
+    return by_dimension(rows, dimensions, F.sum(amount).alias("amount"), F.sum(gain).alias("gain"), per=["mo"])
+
+
+def _month_table(monthly: DataFrame, gain_pct: str) -> DataFrame:
+    figures = (*_spread("amount", "mo", MONTH_COLUMNS), F.sum("gain").alias("gain"))
+    members = staged(monthly.groupBy("dimension", "member").agg(*figures))
+    whole = members.where("dimension = 'store'").agg(F.sum("total")).scalar()
+    return members.withColumns({"share_pct": percent("total", whole), gain_pct: percent("gain", "total")}).drop("gain")
+
+
 def _spread(amount: str, dimension: str, columns: Mapping[object, str]) -> list[Column]:
-    return [sum_or_zero(amount, where=F.col(dimension) == value).alias(name) for value, name in columns.items()]
+    """One sum per shown value of the dimension, and their `total`."""
+    cells = [sum_or_zero(amount, where=F.col(dimension) == value).alias(name) for value, name in columns.items()]
+    return [*cells, sum_or_zero(amount).alias("total")]
 
 
-def _trend(months: Sequence[int]) -> Column:
+def _trend(period: Period) -> Column:
     """The last two complete months against the first two."""
+    months = [F.col(MONTH_COLUMNS[month]) for month in period.complete_months]
     if len(months) < 3:
         return F.lit("flat")
-    early, late = (F.col(MONTH_COLUMNS[first]) + F.col(MONTH_COLUMNS[second]) for first, second in (months[:2], months[-2:]))
+    early, late = months[0] + months[1], months[-2] + months[-1]
     return F.when(early > 0, direction(Ratio(late - early, early), FLAT_GROWTH)).otherwise("flat")

@@ -4,36 +4,33 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import in_year
 from shelfwise.functions.goods import OWN_PRODUCTION
-from shelfwise.operators.grouping import as_doubles
-from shelfwise.sales.marts import Period, Sales
-from shelfwise.slicing import pivots, views
-from shelfwise.slicing.filters import Slice, example_slices
+from shelfwise.operators.shaping import as_doubles
+from shelfwise.sales.marts import Sales
+from shelfwise.slicing import controls, pivots, views
+from shelfwise.slicing.filters import Slice
+from shelfwise.slicing.presets import default_slices
 from shelfwise.sources.tables import REPORT_YEAR, Sources
 from shelfwise.sources.warehouse import Warehouse
-from shelfwise.suppliers.purchases import purchase_lines
 
-PIVOT_DIMENSIONS = {"category": "category", "product": "product_name", "store": "store", "supplier": "supplier"}
 OWN_PRODUCTION_COLUMNS = {category: category.lower().replace("-", "_") for category in OWN_PRODUCTION}
 
 
 def slice_kpis(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, slices: Mapping[str, Slice] | None = None
 ) -> DataFrame:
-    """The headline figures of each named slice, by default of nine examples."""
+    """The headline figures of each named slice, by default of nine presets."""
     sales = Sales(Sources(spark, data_dir, year))
-    return as_doubles(views.headlines(sales, slices or example_slices(sales)))
+    return as_doubles(views.headlines(sales, slices or default_slices(sales)))
 
 
 def slice_tables(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, slices: Mapping[str, Slice] | None = None
 ) -> DataFrame:
-    """The month, category, shop and product tables of each named slice, by default of nine examples."""
+    """The month, category, shop and product tables of each named slice, by default of nine presets."""
     sales = Sales(Sources(spark, data_dir, year))
-    return as_doubles(views.breakdowns(sales, slices or example_slices(sales)))
+    return as_doubles(views.breakdowns(sales, slices or default_slices(sales)))
 
 
 def slice_control_totals(
@@ -44,7 +41,7 @@ def slice_control_totals(
     period_end: date | None = None,
 ) -> DataFrame:
     """Publish revenues summed straight from the lines, against which filtered reports can be checked."""
-    totals = views.control_totals(Sales(Sources(spark, data_dir, year)), period_end)
+    totals = controls.control_totals(Sales(Sources(spark, data_dir, year)), period_end)
     return as_doubles(Warehouse(spark, output_dir).report_set("controls").publish("slice_control_totals", totals))
 
 
@@ -55,17 +52,12 @@ def filter_options(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR)
 
 def month_pivot(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Revenue of every product, category, shop and supplier, with one column per month."""
-    sales = Sales(Sources(spark, data_dir, year))
-    return as_doubles(pivots.by_months(sales.facts, PIVOT_DIMENSIONS, "revenue", "profit", sales.period.complete_months))
+    return as_doubles(pivots.sales_by_months(Sales(Sources(spark, data_dir, year))))
 
 
 def purchase_month_pivot(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Purchases of every product, category, site and brand, with one column per month."""
-    sources = Sources(spark, data_dir, year)
-    delivered = in_year(sources.table("purchase_lines"), "incoming_datetime", year)
-    months = Period.of(delivered, F.to_date("incoming_datetime")).complete_months
-    table = pivots.by_months(purchase_lines(sources), PIVOT_DIMENSIONS, "amount", "markup", months)
-    return as_doubles(table.withColumnRenamed("margin_pct", "markup_pct"))
+    return as_doubles(pivots.purchases_by_months(Sources(spark, data_dir, year)))
 
 
 def cross_pivot(
@@ -76,6 +68,9 @@ def cross_pivot(
     column_dimension: str = "category",
     columns: Mapping[object, str] = OWN_PRODUCTION_COLUMNS,
 ) -> DataFrame:
-    """Revenue by any two dimensions; by default shops down and own-production categories across."""
-    sales = Sales(Sources(spark, data_dir, year))
-    return as_doubles(pivots.crossed(sales.facts, row_dimension, column_dimension, columns))
+    """Revenue by any two dimensions; by default shops down and own-production categories across.
+
+    `columns` maps each value of the column dimension that is to be shown to its column name.
+    """
+    cells = Sales(Sources(spark, data_dir, year)).totals(row_dimension, column_dimension)
+    return as_doubles(pivots.crossed(cells, row_dimension, column_dimension, columns))

@@ -1,7 +1,6 @@
-"""Figures under filters. Any number of slices is answered in one pass, from lines and so exactly."""
+"""Figures under filters. Any number of slices is answered together, from lines and so exactly."""
 
 from collections.abc import Mapping
-from datetime import date, timedelta
 from itertools import permutations
 
 from pyspark.sql import DataFrame
@@ -9,38 +8,41 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import percent, ratio, sum_or_zero, sums
 from shelfwise.functions.text import first_label
-from shelfwise.operators.grouping import dimension_grains, names_frame, side_by_side, stacked, tagged, with_member
+from shelfwise.operators.grouping import count_ids, dimension_grains, with_member
 from shelfwise.operators.joins import lookup
+from shelfwise.operators.shaping import once_per_match, side_by_side, with_empty_groups
 from shelfwise.products.classes import with_abc
-from shelfwise.sales.marts import LABELS, MEASURES, Sales, count_receipts, rolled_up
-from shelfwise.sales.summaries import margin_pct
-from shelfwise.slicing.filters import Slice, control_choices
+from shelfwise.sales.lines import MEASURES, margin_pct, summed
+from shelfwise.sales.marts import Sales
+from shelfwise.sales.receipts import count_receipts
+from shelfwise.slicing.filters import Slice
 from shelfwise.sources.folders import staged
 
 FILTER_DIMENSIONS = ("category", "supplier", "store")
-CONTROL_MONTH = 3
+TABLE_DIMENSIONS = {"month": "mo", "category": "category", "store": "store", "product": "product_name"}
 
 
 def sliced_lines(sales: Sales, slices: Mapping[str, Slice]) -> DataFrame:
-    """Each line once for every `slice` that it belongs to.
+    """Each line, with its category, once for every `slice` that it belongs to.
 
     Filters on the product, the text search among them, are tested once per product and not per line.
     """
     by_class = any(selection.abc_classes for selection in slices.values())
     products = with_abc(sales.products) if by_class else sales.products
     fits = F.array(*(selection.goods_condition() for selection in slices.values()))
-    tested = staged(products.select("product_name", *LABELS, fits.alias("fits")))
+    tested = staged(products.select("product_name", "category", fits.alias("fits")))
     conditions = {
-        name: F.get("fits", at) & selection.place_condition() for at, (name, selection) in enumerate(slices.items())
+        name: F.get("fits", place) & selection.place_condition()
+        for place, (name, selection) in enumerate(slices.items())
     }
-    return tagged(lookup(sales.plain_lines, tested, "product_name"), conditions, "slice").drop("fits")
+    return once_per_match(lookup(sales.plain_lines, tested, "product_name"), "slice", conditions).drop("fits")
 
 
 def headlines(sales: Sales, slices: Mapping[str, Slice]) -> DataFrame:
     """One row per slice. The average receipt leaves wholesale out, unless the slice has nothing else."""
     lines = sliced_lines(sales, slices)
     retail = ~F.col("wholesale")
-    barcodes = lines.groupBy("slice", "wholesale", "barcode").agg(*sums(*MEASURES))
+    barcodes = summed(lines, "slice", "wholesale", "barcode")
     amounts = barcodes.groupBy("slice").agg(
         *sums(*MEASURES),
         F.count_distinct("barcode").alias("skus"),
@@ -51,12 +53,13 @@ def headlines(sales: Sales, slices: Mapping[str, Slice]) -> DataFrame:
         sum_or_zero("receipts", where=F.col("grain") == "whole").alias("receipts"),
         sum_or_zero("receipts", where=retail).alias("retail_receipts"),
     )
-    totals = side_by_side([amounts, receipts, names_frame(sales.sources.spark, "slice", slices)], ["slice"])
+    totals = side_by_side([amounts, with_empty_groups(receipts, "slice", slices)], ["slice"])
     return totals.fillna(0).select(
         "slice",
         *MEASURES,
         margin_pct(),
-        *("receipts", "skus"),
+        "receipts",
+        "skus",
         F.coalesce(ratio("retail_revenue", "retail_receipts"), ratio("revenue", "receipts")).alias("average_receipt"),
         first_label({"retail": F.col("retail_receipts") > 0, "wholesale": F.col("receipts") > 0}).alias("basis"),
     )
@@ -64,55 +67,18 @@ def headlines(sales: Sales, slices: Mapping[str, Slice]) -> DataFrame:
 
 def breakdowns(sales: Sales, slices: Mapping[str, Slice]) -> DataFrame:
     """Each slice by month, category, shop and product, with every member's share of the slice."""
-    lines = sliced_lines(sales, slices)
-    coarse, product = {"month": "mo", "category": "category", "store": "store"}, {"product": "product_name"}
-    dimensions = coarse | product
-    parts = [
-        *(rolled_up(lines, dimension_grains(some, "slice")) for some in (coarse, product)),
-        count_receipts(lines, dimension_grains(dimensions, "slice")).drop("revenue"),
-    ]
-    merged = side_by_side(parts, ["grain", "slice", *dimensions.values()]).withColumnRenamed("grain", "dimension")
-    cells = staged(with_member(merged, dimensions).fillna({"profit": 0}))
-    totals = cells.where(F.col("dimension") == "month").groupBy("slice").agg(F.sum("revenue").alias("total"))
-    return lookup(cells, totals, "slice").select(
+    grains = dimension_grains(TABLE_DIMENSIONS, "slice")
+    counted = count_ids(sliced_lines(sales, slices), grains, "transaction_id", "receipts", summing=MEASURES)
+    cells = staged(with_member(counted, TABLE_DIMENSIONS).fillna({"profit": 0}))
+    totals = cells.where("dimension = 'month'").groupBy("slice").agg(F.sum("revenue").alias("total"))
+    # There is one total per slice.
+    return cells.join(F.broadcast(totals), "slice").select(
         "slice", "dimension", "member", *MEASURES, "receipts", percent("revenue", "total").alias("share_pct")
     )
 
 
-def control_totals(sales: Sales, period_end: date | None = None) -> DataFrame:
-    """Revenue under seven filter combinations up to `period_end`, by default the day before the last sale.
-
-    The bound makes the totals comparable with a report that was built before the newest lines came.
-    """
-    store, supplier, category = control_choices(sales)
-    if period_end is None and sales.period.end:
-        period_end = sales.period.end - timedelta(days=1)
-    controls = {
-        "network": Slice(),
-        "store": Slice(stores=[store]),
-        "supplier": Slice(suppliers=[supplier]),
-        "category_supplier": Slice(categories=[category], suppliers=[supplier]),
-        "store_category": Slice(stores=[store], categories=[category]),
-        "store_supplier": Slice(stores=[store], suppliers=[supplier]),
-        "store_month": Slice(stores=[store], months=[CONTROL_MONTH]),
-    }
-    last_day = F.lit(period_end).cast("date")
-    lines = sliced_lines(sales, controls).where(F.col("sale_date") <= last_day)
-    choices = {"store": store, "supplier": supplier, "category": category}
-    return (
-        stacked([lines, names_frame(sales.sources.spark, "slice", controls)])
-        .groupBy(F.col("slice").alias("control"))
-        .agg(
-            *(F.lit(choice).cast("string").alias(name) for name, choice in choices.items()),
-            last_day.alias("period_end"),
-            sum_or_zero("revenue").alias("revenue"),
-        )
-    )
-
-
 def remaining_options(sales: Sales) -> DataFrame:
     """For each member of one filter dimension, the members of each other one that occur with it."""
-    combinations = sales.facts.select(*FILTER_DIMENSIONS).distinct()
     choices = (
         F.struct(
             F.lit(chosen).alias("chosen_dimension"),
@@ -123,7 +89,8 @@ def remaining_options(sales: Sales) -> DataFrame:
         for chosen, other in permutations(FILTER_DIMENSIONS, 2)
     )
     return (
-        combinations.select(F.inline(F.array(*choices)))
+        sales.totals(*FILTER_DIMENSIONS)
+        .select(F.inline(F.array(*choices)))
         .groupBy("chosen_dimension", "chosen_member", "option_dimension")
         .agg(F.sort_array(F.collect_set("option")).alias("options"))
         .withColumn("option_count", F.size("options"))

@@ -20,10 +20,12 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{child}")
 
     def exists(self) -> bool:
+        """True if there is a file or folder at this path."""
         file_system, location = self._resolve()
         return file_system.exists(location)
 
     def is_folder(self) -> bool:
+        """True if there is a folder at this path."""
         file_system, location = self._resolve()
         return file_system.isDirectory(location)
 

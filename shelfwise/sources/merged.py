@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.sources.folders import staged
@@ -14,8 +14,8 @@ PENDING_MARK = "_change-"
 class MergedTable:
     """A warehouse table that is changed by rewriting only the partitions which a change touches.
 
-    Parquet cannot swap partitions atomically. So new partitions are first written to a journal and
-    then copied into the table; after a stop at any point the copy is repeated, never the merge.
+    Parquet cannot swap partitions atomically. So new partitions are first written aside and then
+    copied into the table; after a stop at any point the copy is repeated, never the merge.
     There must be one writer at a time, and `partition_by` must have few values.
     """
 
@@ -24,43 +24,57 @@ class MergedTable:
         self.name = name
         self.schema = schema
         self.partition_by = partition_by
-        self._journal = warehouse.root / "journals" / name / "rows"
-        self._applied = warehouse.root / "journals" / name / "applied"
+        self._pending = warehouse.root / "merges" / name / "pending"
+        self._applied = warehouse.root / "merges" / name / "applied"
+
+    def applied_changes(self) -> list[str]:
+        """The ids of the changes that the table holds, in text order."""
+        return self._applied.names()
 
     def read(self) -> DataFrame:
-        if not self.warehouse.location(self.name).exists():
+        """The stored rows; none before the first change."""
+        if not self.applied_changes():
             return fitted(self.warehouse.spark.range(0).limit(0), self.schema)
         return fitted(self.warehouse.read(self.name, self.schema), self.schema)
 
+    def in_partitions_of(self, rows: DataFrame) -> Column:
+        """A filter for the partitions that the rows fall into."""
+        return F.col(self.partition_by).isin(rows.agg(F.collect_set(self.partition_by)).first()[0])
+
     def apply(self, change_id: str | int, rewrite: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that `rewrite` makes from the stored rows, unless the id was applied before."""
-        self._finish_pending()
-        if (self._applied / str(change_id)).exists():
+        self.finish_pending()
+        applied = self.applied_changes()
+        if str(change_id) in applied:
             return
-        fitted(rewrite(self.read()), self.schema).write.mode("overwrite").parquet(self._journal.path)
-        (self._journal / f"{PENDING_MARK}{change_id}").touch()
-        self._finish_pending()
+        rows = fitted(rewrite(self.read()), self.schema)
+        if applied:
+            rows.write.mode("overwrite").parquet(self._pending.path)
+            (self._pending / f"{PENDING_MARK}{change_id}").touch()
+            self.finish_pending()
+        else:
+            # The first change is the largest, and there are no stored rows that a stop could spoil.
+            self.warehouse.write(self.name, rows, [self.partition_by])
+            (self._applied / str(change_id)).touch()
 
     def upsert(self, change_id: str | int, rows: DataFrame, keys: list[str]) -> None:
         """Insert the rows, in place of any stored rows with their keys. A key must not change partition."""
+        if not self.applied_changes():
+            self.apply(change_id, lambda stored: rows)
+            return
         # Staged even for a repeated id, because a stream saves its state only when its batch is read.
         changed = staged(rows)
 
         def merge(stored: DataFrame) -> DataFrame:
-            touched = F.col(self.partition_by).isin(distinct_values(changed, self.partition_by))
-            return stored.where(touched).join(changed, keys, "left_anti").unionByName(changed)
+            return stored.where(self.in_partitions_of(changed)).join(changed, keys, "left_anti").unionByName(changed)
 
         self.apply(change_id, merge)
 
-    def _finish_pending(self) -> None:
-        for mark in (name for name in self._journal.names() if name.startswith(PENDING_MARK)):
-            done = self._applied / mark.removeprefix(PENDING_MARK)
+    def finish_pending(self) -> None:
+        """Copy in a change that was written aside but not yet applied, if there is one."""
+        marks = [name for name in self._pending.names() if name.startswith(PENDING_MARK)]
+        for done in (self._applied / mark.removeprefix(PENDING_MARK) for mark in marks):
             if not done.exists():
-                rows = self.warehouse.spark.read.schema(self.schema).parquet(self._journal.path)
+                rows = self.warehouse.spark.read.schema(self.schema).parquet(self._pending.path)
                 self.warehouse.replace_partitions(self.name, rows, [self.partition_by])
                 done.touch()
-
-
-def distinct_values(rows: DataFrame, partition_column: str) -> list:
-    """The partitions that the rows fall into."""
-    return rows.agg(F.collect_set(partition_column)).first()[0]

@@ -33,7 +33,8 @@ def read_raw_sheets(spark: SparkSession, path: str, max_columns: int = MAX_COLUM
 
 def _numbered(cells: DataFrame, first_row: int) -> DataFrame:
     """Ids are consecutive within a file, so a row's number is its distance from the file's first id."""
-    rows = staged(cells.withColumns({"source_file": F.col("_metadata.file_name"), "row_no": F.monotonically_increasing_id()}))
+    origin = {"source_file": F.col("_metadata.file_name"), "row_no": F.monotonically_increasing_id()}
+    rows = staged(cells.withColumns(origin))
     starts = rows.groupBy("source_file").agg(F.min("row_no").alias("_start"))
     file_name = F.url_decode(F.replace("source_file", F.lit("+"), F.lit("%2B")))
     numbers = {"source_file": file_name, "row_no": F.col("row_no") - F.col("_start") + first_row}

@@ -22,6 +22,29 @@ def fitted(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select(*columns)
 
 
+class ReportSet:
+    """A folder of reports, each a dataset of JSON lines."""
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write one report and return its rows as a reader of the files gets them."""
+        path = (self.folder / name).path
+        rows.write.mode("overwrite").json(path, ignoreNullFields=False)
+        log.info("published %s", name)
+        return self.folder.spark.read.json(path, rows.schema, mode="FAILFAST")
+
+    def publish_figures(self, name: str, one_row: DataFrame) -> dict:
+        """Write and log a one-row summary, and return its figures."""
+        figures = self.publish(name, one_row).first().asDict()
+        log.info("%s: %s", name, ", ".join(f"{figure}={value}" for figure, value in figures.items()))
+        return figures
+
+    def __contains__(self, name: str) -> bool:
+        return (self.folder / name).is_complete()
+
+
 class Warehouse:
     """An output folder with Parquet tables in `tables/` and one folder of JSON per report set.
 
@@ -32,7 +55,12 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, output_dir) if output_dir else Folder.scratch(spark, "warehouse")
 
+    def report_set(self, name: str = "reports") -> ReportSet:
+        """The named folder of reports."""
+        return ReportSet(self.root / name)
+
     def location(self, table: str) -> Folder:
+        """The folder of a table, whether or not it exists."""
         return self.root / "tables" / table
 
     def has(self, table: str) -> bool:
@@ -48,6 +76,11 @@ class Warehouse:
             return False
         return all(self.location(table).completed_at() >= self.location(base).completed_at() for table in derived)
 
+    def partitions(self, table: str, column: str) -> list[str]:
+        """The values of a table's partition column, as its folder names give them."""
+        prefix = f"{column}="
+        return [name.removeprefix(prefix) for name in self.location(table).names() if name.startswith(prefix)]
+
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a stored table. A partitioned table needs its schema, as it may hold no file."""
         reader = self.spark.read.schema(schema) if schema else self.spark.read
@@ -57,19 +90,22 @@ class Warehouse:
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
     ) -> DataFrame:
         """Replace a table whole and return its stored rows."""
-        self._write(table, rows, "static", partition_by, sort_by)
+        self.write(table, rows, partition_by, sort_by)
         return self.read(table, rows.schema).select(*rows.columns)
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions that occur in `rows` and leave all others as they are."""
-        self._write(table, rows, "dynamic", partition_by, ())
-
-    def report_set(self, name: str = "reports") -> "ReportSet":
-        return ReportSet(self.root / name)
-
-    def _write(
-        self, table: str, rows: DataFrame, overwrite: str, partition_by: Sequence[str], sort_by: Sequence[str]
+        self.write(table, rows, partition_by, overwrite="dynamic")
+
+    def write(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        overwrite: str = "static",
     ) -> None:
+        """Write a table in the given `partitionOverwriteMode`, by default in place of all its rows."""
         if partition_by:
             # Rebalancing gives few files per partition and still splits an oversized one.
             rows = rows.hint("rebalance", *partition_by)
@@ -78,26 +114,3 @@ class Warehouse:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
         writer.parquet(self.location(table).path, partitionBy=list(partition_by) or None)
         log.info("stored %s", table)
-
-
-class ReportSet:
-    """A folder of reports, each a dataset of JSON lines."""
-
-    def __init__(self, folder: Folder):
-        self.folder = folder
-
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write one report and return its rows as a reader of the files gets them."""
-        path = (self.folder / name).path
-        rows.write.mode("overwrite").json(path, ignoreNullFields=False)
-        log.info("published %s", name)
-        return self.folder.spark.read.json(path, rows.schema, mode="FAILFAST")
-
-    def publish_figures(self, name: str, one_row: DataFrame) -> dict:
-        """Write and log a one-row summary, and return its figures."""
-        figures = self.publish(name, one_row).first().asDict()
-        log.info("%s: %s", name, figures)
-        return figures
-
-    def __contains__(self, name: str) -> bool:
-        return (self.folder / name).is_complete()

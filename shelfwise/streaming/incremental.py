@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import local_time
 from shelfwise.operators.joins import lookup
-from shelfwise.sales.marts import LABELS, conformed_lines, month_cells, product_totals
+from shelfwise.sales.labels import LABELS, labelled_sums
+from shelfwise.sales.lines import conformed_lines, month_cells
+from shelfwise.sales.marts import with_labels
 from shelfwise.sources.folders import staged
-from shelfwise.sources.merged import MergedTable, distinct_values
+from shelfwise.sources.merged import MergedTable
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse
 
@@ -18,37 +20,55 @@ MONTH_SCHEMA = """
     in_matrix boolean, kitchen boolean, quantity decimal(28,3), revenue decimal(38,5), profit decimal(38,5)"""
 
 
-def running_month_mart(warehouse: Warehouse) -> MergedTable:
-    return MergedTable(warehouse, "running_month_mart", MONTH_SCHEMA, partition_by="mo")
+class RunningMonthMart:
+    """A stored month mart of one year that takes in receipt lines load by load."""
 
+    def __init__(self, sources: Sources, warehouse: Warehouse):
+        self.sources = sources
+        self._table = MergedTable(warehouse, f"running_month_mart_{sources.year}", MONTH_SCHEMA, partition_by="mo")
 
-def merge_load(mart: MergedTable, load: Sources, load_id: str) -> None:
-    """Merge a load, whose `receipt_lines` are the new lines only. A repeated `load_id` changes nothing.
+    def read(self) -> DataFrame:
+        """The mart as it stands, equal to one built at once from all lines merged so far."""
+        return self._table.read()
 
-    Earlier receipts are never read: the mart's own sums are enough to choose each name's labels
-    again. A month is rewritten if the load adds to it, or if it holds a name whose labels changed.
-    """
+    def merge(self, new_lines: DataFrame, loaded_through: date) -> None:
+        """Merge the load that ends on the given day of arrival. Merging it again changes nothing.
 
-    def rewrite(stored: DataFrame) -> DataFrame:
-        arrived = staged(month_cells(conformed_lines(load)))
-        cells = stored.drop(*LABELS).unionByName(arrived)
-        labels = staged(product_totals(cells, load).select("product_name", *LABELS))
-        outdated = lookup(stored, labels, labels.columns, "left_anti")
-        months = distinct_values(arrived.select("mo").union(outdated.select("mo")), "mo")
-        return lookup(month_cells(cells.where(F.col("mo").isin(months))), labels, "product_name")
+        Earlier receipts are never read: the mart's own sums are enough to choose each name's labels
+        again. A month is rewritten if the load adds to it, or if it holds a name whose labels changed.
+        """
+        load = self.sources.with_table("receipt_lines", new_lines)
 
-    mart.apply(load_id, rewrite)
+        def rewrite(stored: DataFrame) -> DataFrame:
+            arrived = staged(month_cells(conformed_lines(load)))
+            cells = stored.drop(*LABELS).unionByName(arrived)
+            labels = staged(labelled_sums(cells, load).select("product_name", *LABELS))
+            outdated = lookup(stored, labels, labels.columns, "left_anti")
+            touched = self._table.in_partitions_of(arrived.select("mo").union(outdated.select("mo")))
+            return with_labels(month_cells(cells.where(touched)), labels)
 
+        self._table.apply(loaded_through.isoformat(), rewrite)
 
-def latest_load_day(sources: Sources) -> date:
-    """The day on which receipt lines last arrived; for an empty table, the first of the report year."""
-    latest = sources.table("receipt_lines").agg(F.to_date(F.max("loaded_at"))).first()[0]
-    return latest or date(sources.year, 1, 1)
+    def catch_up(self, through: date | None = None) -> None:
+        """Merge the lines that arrived after the last merged day, through the given day or the latest one.
 
+        A day counts as merged for good, so its lines must all be there.
+        """
+        self._table.finish_pending()
+        lines = self.sources.table("receipt_lines")
+        merged = max(map(date.fromisoformat, self._table.applied_changes()), default=None)
+        through = through or latest_load_day(lines)
+        if through and (merged is None or merged < through):
+            self.merge(arrivals(lines, merged, through), through)
 
-def lines_loaded(sources: Sources, first_day: date | None, last_day: date) -> Sources:
-    """The sources with only those receipt lines that arrived from `first_day`, if given, through `last_day`."""
-    lines = sources.table("receipt_lines").where(F.col("loaded_at") < local_time(last_day + timedelta(days=1)))
-    if first_day:
-        lines = lines.where(F.col("loaded_at") >= local_time(first_day))
-    return sources.with_table("receipt_lines", lines)
+
+def latest_load_day(lines: DataFrame) -> date | None:
+    """The day on which lines last arrived, or None if there are none."""
+    return lines.agg(F.to_date(F.max("loaded_at"))).first()[0]
+
+
+def arrivals(lines: DataFrame, after: date | None, through: date) -> DataFrame:
+    """The lines that arrived after one day, if given, and no later than on another."""
+    loaded_at, day = F.col("loaded_at"), timedelta(days=1)
+    arrived = lines.where(loaded_at < local_time(through + day))
+    return arrived.where(loaded_at >= local_time(after + day)) if after else arrived

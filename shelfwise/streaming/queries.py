@@ -3,29 +3,30 @@
 Give the same `output_dir` on every run to go on from the last one.
 """
 
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators.grouping import as_doubles
+from shelfwise.operators.shaping import as_doubles
 from shelfwise.sources.tables import REPORT_YEAR, Sources
 from shelfwise.sources.warehouse import Warehouse
-from shelfwise.streaming import incremental, tables
+from shelfwise.streaming import tables
+from shelfwise.streaming.incremental import RunningMonthMart
 
 
-def sales_mart_incremental(
-    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, output_dir: str | None = None
+def sales_mart_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = REPORT_YEAR,
+    output_dir: str | None = None,
+    through: date | None = None,
 ) -> DataFrame:
-    """Build the month mart load by load: old lines, the last 30 days' arrivals, and the newest day's twice.
+    """Merge the receipt lines that arrived since the last run into the stored month mart, and return it.
 
-    The result equals a full rebuild, which shows that late lines and a repeated load are handled.
+    `through` is the last day of arrival to take in, by default the latest.
     """
-    sources = Sources(spark, data_dir, year)
-    mart = incremental.running_month_mart(Warehouse(spark, output_dir))
-    newest = incremental.latest_load_day(sources)
-    day, month_ago = timedelta(days=1), newest - timedelta(days=30)
-    for first_day, last_day in [(None, month_ago - day), (month_ago, newest - day), (newest, newest), (newest, newest)]:
-        incremental.merge_load(mart, incremental.lines_loaded(sources, first_day, last_day), last_day.isoformat())
+    mart = RunningMonthMart(Sources(spark, data_dir, year), Warehouse(spark, output_dir))
+    mart.catch_up(through)
     return as_doubles(mart.read())
 
 
@@ -33,14 +34,16 @@ def stream_store_hours(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Take in new till lines and return each shop's lines, receipts and revenue by hour."""
-    return as_doubles(tables.update_store_hours(Sources(spark, data_dir), Warehouse(spark, output_dir), files_per_batch))
+    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, output_dir)
+    return as_doubles(tables.update_store_hours(sources, warehouse, files_per_batch))
 
 
 def stream_last_sale(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Take in new till lines and return when, and at what price, each barcode last sold at each site."""
-    return as_doubles(tables.update_last_sales(Sources(spark, data_dir), Warehouse(spark, output_dir), files_per_batch))
+    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, output_dir)
+    return as_doubles(tables.update_last_sales(sources, warehouse, files_per_batch))
 
 
 def stream_purchase_matching(

@@ -13,54 +13,57 @@ from shelfwise.audit.reconciliation import by_document
 from shelfwise.conform import at_all_sites, at_shops
 from shelfwise.functions.numbers import sums
 from shelfwise.operators.joins import lookup
-from shelfwise.sales.marts import line_revenue
-from shelfwise.sources.merged import MergedTable, distinct_values
+from shelfwise.operators.shaping import stacked
+from shelfwise.sales.lines import line_revenue
+from shelfwise.sources.merged import MergedTable
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse
 
 # Tables without a natural partition are split by key into this many; it must not change once they exist.
 BUCKETS = 16
 
+HOUR = ("month", "store", "hour_start")
+SEEN_RECEIPTS = "store_hour_receipts"
 STORE_HOURS = "store string, hour_start timestamp_ntz, lines bigint, receipts bigint, revenue decimal(38,5), month date"
-LAST_SALES = "barcode string, store string, last_sale_at timestamp_ntz, last_price decimal(14,2)"
-PURCHASE_MATCHES = "doc_number bigint, our_amount decimal(28,2), ledger_amount decimal(28,2), status string"
+LAST_SALES = "barcode string, store string, last_sale_at timestamp_ntz, last_price decimal(14,2), bucket int"
+MATCHES = "doc_number bigint, our_amount decimal(28,2), ledger_amount decimal(28,2), status string, bucket int"
 
 
 def update_store_hours(sources: Sources, warehouse: Warehouse, files_per_batch: int | None = None) -> DataFrame:
     """Bring lines, distinct receipts and revenue per shop and hour up to date.
 
-    Exact receipt counts need every receipt ever seen. Those are kept in a table partitioned by
-    month, not in stream state that could never be dropped, and only the touched hours are recounted.
+    Each batch adds its figures to the stored hours, less the receipts that an earlier batch counted.
+    Those are remembered in a table with one folder per batch, not in stream state that could never be dropped.
     """
     table = MergedTable(warehouse, "store_hours", STORE_HOURS, partition_by="month")
-    hour = ["month", "store", "hour_start"]
+    receipt = [*HOUR, "transaction_id"]
 
     def merge(lines: DataFrame, batch_id: int) -> None:
-        arrived = lines.groupBy(*hour, "transaction_id").agg(
-            F.count("*").alias("lines"), F.sum(line_revenue()).alias("revenue"), F.lit(batch_id).alias("batch")
-        )
-        warehouse.replace_partitions("hour_receipts", arrived, ["month", "batch"])
-        receipts = warehouse.read("hour_receipts", arrived.schema)
-        touched = receipts.where(F.col("batch") == batch_id).select(*hour).distinct()
-        nearby = receipts.where(F.col("month").isin(distinct_values(touched, "month")))
-        hours = lookup(nearby, touched, hour, "left_semi").groupBy(*hour).agg(
-            *sums("lines", "revenue"), F.count_distinct("transaction_id").alias("receipts")
-        )
-        table.upsert(batch_id, hours, hour)
-
-    sold_at = F.col("transaction_datetime")
-    day = F.to_date(sold_at)
-    times = {"month": F.trunc(day, "month"), "hour_start": day.cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(sold_at))}
-    _drain(at_shops(sources.stream("receipt_lines", files_per_batch), sources).withColumns(times), table, merge)
+        receipts = lines.groupBy(*receipt).agg(F.count("*").alias("lines"), F.sum(line_revenue()).alias("revenue"))
+        arrived = warehouse.replace(f"{SEEN_RECEIPTS}/batch={batch_id}", receipts)
+        touched = table.in_partitions_of(arrived)
+        changes = [arrived.withColumn("receipts", F.lit(1))]
+        if batch_id > 0:
+            earlier = warehouse.read(SEEN_RECEIPTS).where(touched & (F.col("batch") < batch_id)).select(*receipt)
+            counted_before = lookup(earlier, arrived.select(*receipt), receipt, "left_semi").distinct()
+            changes.append(counted_before.withColumn("receipts", F.lit(-1)))
+        figures = sums("lines", "receipts", "revenue")
+        table.apply(batch_id, lambda stored: stacked([stored.where(touched), *changes]).groupBy(*HOUR).agg(*figures))
+
+    day = F.to_date("transaction_datetime")
+    hour_start = day.cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("transaction_datetime"))
+    stream = at_shops(sources.stream("receipt_lines", files_per_batch), sources)
+    _drain(stream.withColumns({"month": F.trunc(day, "month"), "hour_start": hour_start}), table, merge)
     return table.read().drop("month")
 
 
 def update_last_sales(sources: Sources, warehouse: Warehouse, files_per_batch: int | None = None) -> DataFrame:
     """Bring the time and price of each barcode's latest sale at each site up to date."""
-    lines = sources.stream("receipt_lines", files_per_batch).where(F.col("barcode").isNotNull())
+    lines = sources.stream("receipt_lines", files_per_batch).where("barcode IS NOT NULL")
     sale = F.struct(F.col("transaction_datetime").alias("last_sale_at"), F.col("price_retail").alias("last_price"))
     latest = at_all_sites(lines, sources).groupBy("barcode", "store").agg(F.max(sale).alias("sale"))
-    return _upserted(latest.select("barcode", "store", "sale.*"), ["barcode", "store"], warehouse, "last_sales", LAST_SALES)
+    table = MergedTable(warehouse, "last_sales", LAST_SALES, partition_by="bucket")
+    return _upserted(latest.select("barcode", "store", "sale.*"), ["barcode", "store"], table)
 
 
 def update_purchase_matches(sources: Sources, warehouse: Warehouse, files_per_batch: int | None = None) -> DataFrame:
@@ -70,12 +73,12 @@ def update_purchase_matches(sources: Sources, warehouse: Warehouse, files_per_ba
     """
     for name in ("purchase_lines", "control_docs"):
         sources = sources.with_table(name, sources.stream(name, files_per_batch))
-    return _upserted(by_document(sources, "purchase"), ["doc_number"], warehouse, "purchase_matches", PURCHASE_MATCHES)
+    table = MergedTable(warehouse, f"purchase_matches_{sources.year}", MATCHES, partition_by="bucket")
+    return _upserted(by_document(sources, "purchase"), ["doc_number"], table)
 
 
-def _upserted(aggregate: DataFrame, keys: list[str], warehouse: Warehouse, name: str, schema: str) -> DataFrame:
+def _upserted(aggregate: DataFrame, keys: list[str], table: MergedTable) -> DataFrame:
     """Keep a streaming aggregate, whose state is one row per key, in a stored table."""
-    table = MergedTable(warehouse, name, f"{schema}, bucket int", partition_by="bucket")
     bucketed = aggregate.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)))
     _drain(bucketed, table, lambda changed, batch_id: table.upsert(batch_id, changed, keys))
     return table.read().drop("bucket")

@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import percent, ratio, sum_or_zero, sums
-from shelfwise.operators.grouping import by_dimension, labelled, stacked
-from shelfwise.sales.marts import MEASURES, Sales
+from shelfwise.operators.grouping import by_dimension
+from shelfwise.operators.shaping import stacked, stacked_by
+from shelfwise.sales.lines import MEASURES
+from shelfwise.sales.marts import Sales
 from shelfwise.sales.summaries import dimension_totals
 from shelfwise.suppliers.purchases import DIMENSIONS
 
 NO_PURCHASE = "(no purchase in year)"
 PARTIES = ("counterparty", "entity")
+# Sales below a cent are too small to set purchases against.
 LEAST_DIVISOR = 0.01
 
 
@@ -25,16 +28,16 @@ def attributed_sales(sales: Sales, purchases: DataFrame, party: str) -> DataFram
     Two measures say how far the split can be trusted. `exact_revenue` needed no splitting at all;
     `purity_revenue` weighs revenue by the squared share, and so nears it where one source dominates.
     """
-    bought = purchases.where((F.col("amount") > 0) & F.col("barcode").isNotNull())
+    bought = purchases.where("amount > 0 AND barcode IS NOT NULL").groupBy("barcode", party).agg(*sums("amount"))
     same_barcode = Window.partitionBy("barcode")
-    shares = bought.groupBy("barcode", party).agg(*sums("amount")).select(
+    shares = bought.select(
         "barcode",
         party,
         ratio("amount", F.sum("amount").over(same_barcode)).alias("share"),
         F.count("*").over(same_barcode).alias("parties"),
     )
     # Summing first leaves each barcode twelve rows at most, however often it was sold.
-    sold = sales.plain_facts.groupBy("barcode", "mo").agg(*sums(*MEASURES))
+    sold = sales.totals("barcode", "mo")
     split = sold.join(shares, "barcode", "left").fillna({party: NO_PURCHASE, "share": 1.0, "parties": 1})
     share = F.col("share")
     return split.groupBy(party, "mo").agg(
@@ -46,22 +49,22 @@ def attributed_sales(sales: Sales, purchases: DataFrame, party: str) -> DataFram
 
 def supplier_months(sales: Sales, purchases: DataFrame) -> DataFrame:
     """Monthly sales beside purchases under each meaning of "supplier": brand, counterparty and entity."""
-    brands = sales.facts.groupBy("supplier", "mo").agg(*sums("revenue", "profit"))
+    brands = sales.totals("supplier", "mo")
     sold = _as_members({"supplier": brands, **{party: attributed_sales(sales, purchases, party) for party in PARTIES}})
-    return _side_by_side(sold, _bought(purchases, ("supplier", *PARTIES), "mo"), "mo")
+    return _compared(sold, _bought(purchases, ("supplier", *PARTIES), "mo"), "mo")
 
 
 def cover(sales: Sales, purchases: DataFrame) -> DataFrame:
     """The year's purchases as a percentage of sales, and of the cost of those sales."""
     by_party = _as_members({party: attributed_sales(sales, purchases, party) for party in PARTIES})
     sold = stacked([dimension_totals(sales, "category", "supplier"), by_party])
-    return _side_by_side(sold, _bought(purchases, DIMENSIONS)).withColumns(
+    return _compared(sold, _bought(purchases, DIMENSIONS)).withColumns(
         {"cover_pct": _covered(F.col("revenue")), "cost_cover_pct": _covered(F.col("revenue") - F.col("profit"))}
     )
 
 
 def _as_members(reports: dict[str, DataFrame]) -> DataFrame:
-    return labelled({name: rows.withColumnRenamed(name, "member") for name, rows in reports.items()}, "dimension")
+    return stacked_by("dimension", {name: rows.withColumnRenamed(name, "member") for name, rows in reports.items()})
 
 
 def _bought(purchases: DataFrame, dimensions: tuple[str, ...], *per: str) -> DataFrame:
@@ -69,7 +72,7 @@ def _bought(purchases: DataFrame, dimensions: tuple[str, ...], *per: str) -> Dat
     return by_dimension(cells, dimensions, *sums("purchases"), per=per)
 
 
-def _side_by_side(sold: DataFrame, bought: DataFrame, *per: str) -> DataFrame:
+def _compared(sold: DataFrame, bought: DataFrame, *per: str) -> DataFrame:
     totals = (sum_or_zero(measure).alias(measure) for measure in ("purchases", "revenue", "profit"))
     return stacked([sold, bought]).groupBy("dimension", "member", *per).agg(*totals)
 

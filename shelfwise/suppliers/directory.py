@@ -44,13 +44,14 @@ def likely_renames(sources: Sources) -> DataFrame:
     Barcodes with the same counterparties are counted together first, so the pairing runs once per
     distinct set of counterparties, and only those who follow one another in time are paired.
     """
-    lines = sources.table("purchase_lines").withColumn("name", blank_to_null("supplier")).dropna(subset=["barcode", "name"])
-    day = F.to_date("incoming_datetime")
-    supplies = staged(lines.groupBy("name", "barcode").agg(F.min(day).alias("first"), F.max(day).alias("last")))
-    spans = supplies.groupBy("name").agg(
-        F.struct("name", F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("barcodes")).alias("firm")
+    lines = sources.table("purchase_lines").select(
+        blank_to_null("supplier").alias("name"), "barcode", F.to_date("incoming_datetime").alias("day")
     )
-    by_barcode = lookup(supplies, spans, "name").groupBy("barcode").agg(F.sort_array(F.collect_list("firm")).alias("firms"))
+    first_and_last = (F.min("day").alias("first"), F.max("day").alias("last"))
+    supplies = staged(lines.dropna().groupBy("name", "barcode").agg(*first_and_last))
+    firm = F.struct("name", F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("barcodes"))
+    dated = lookup(supplies, supplies.groupBy("name").agg(firm.alias("firm")), "name")
+    by_barcode = dated.groupBy("barcode").agg(F.sort_array(F.collect_list("firm")).alias("firms"))
     circles = by_barcode.groupBy("firms").agg(F.count("*").alias("shared"))
     successions = circles.withColumn("old", F.explode("firms")).withColumn(
         "new", F.explode(F.filter("firms", lambda firm: firm["first"] > F.col("old.last")))

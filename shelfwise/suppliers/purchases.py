@@ -9,7 +9,9 @@ from shelfwise.functions.numbers import percent, sum_or_zero, sums
 from shelfwise.operators.grouping import by_dimension
 from shelfwise.operators.joins import lookup
 from shelfwise.sources.tables import Sources
+from shelfwise.sources.warehouse import Warehouse
 
+PURCHASE_MART = "purchase_line_mart"
 DIMENSIONS = ("supplier", "category", "counterparty", "entity")
 
 
@@ -25,12 +27,24 @@ def purchase_lines(sources: Sources) -> DataFrame:
     return with_trade_labels(at_all_sites(lines, sources), sources).select(
         "doc_number",
         F.month("incoming_datetime").alias("mo"),
-        *("store", "barcode", "product_name", "counterparty", "entity", "supplier", "category", "quantity"),
+        "store",
+        "barcode",
+        "product_name",
+        "counterparty",
+        "entity",
+        "supplier",
+        "category",
+        "quantity",
         F.col("amount_purchase").alias("amount"),
         (F.col("amount_retail") - F.col("amount_purchase")).alias("markup"),
     )
 
 
+def store_purchase_mart(sources: Sources, warehouse: Warehouse) -> DataFrame:
+    """Replace the stored `purchase_lines` and return them."""
+    return warehouse.replace(PURCHASE_MART, purchase_lines(sources))
+
+
 def by_dimensions(purchases: DataFrame, sources: Sources) -> DataFrame:
     """Monthly purchases by each of `DIMENSIONS` from the lines, and by site from the ledger."""
     totals = sums("amount", "markup", "quantity")

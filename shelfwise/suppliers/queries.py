@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators.grouping import as_doubles
+from shelfwise.operators.shaping import as_doubles
 from shelfwise.sales.marts import Sales
+from shelfwise.slicing.filters import EVERYTHING, Slice
 from shelfwise.sources.tables import REPORT_YEAR, Sources
 from shelfwise.sources.warehouse import Warehouse
 from shelfwise.suppliers import attribution, directory, purchases, returns
@@ -14,8 +15,7 @@ def purchase_line_mart(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """Store the year's purchase lines with their site, counterparty, legal entity, brand and category."""
-    lines = purchase_lines(Sources(spark, data_dir, year))
-    return as_doubles(Warehouse(spark, output_dir).replace("purchase_line_mart", lines))
+    return as_doubles(purchases.store_purchase_mart(Sources(spark, data_dir, year), Warehouse(spark, output_dir)))
 
 
 def purchases_by_dimension(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -68,6 +68,13 @@ def returns_cube(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) ->
     return as_doubles(returns.cube(Sources(spark, data_dir, year)))
 
 
+def returns_by_dimension(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING
+) -> DataFrame:
+    """Returns in each scope of sites, in all and by month, site, category and brand, under any filters."""
+    return as_doubles(returns.by_dimensions(selection.of(returns.cube(Sources(spark, data_dir, year)))))
+
+
 def returns_documents(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """How many return documents each site wrote in each month."""
     return returns.documents(Sources(spark, data_dir, year))

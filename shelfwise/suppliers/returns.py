@@ -4,15 +4,16 @@ Most of the money comes back from depots and expired-goods sites, so every figur
 class and the reader chooses the scope.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.conform import with_site_class, with_trade_labels
 from shelfwise.functions.dates import in_year
 from shelfwise.functions.goods import NO_BRAND
 from shelfwise.functions.numbers import percent, sum_or_zero, sums
-from shelfwise.operators.grouping import names_frame, stacked, tagged
+from shelfwise.operators.grouping import by_grain, dimension_grains, with_member
 from shelfwise.operators.joins import lookup
+from shelfwise.operators.shaping import once_per_match, with_empty_groups
 from shelfwise.sources.tables import Sources
 from shelfwise.suppliers.directory import return_terms
 from shelfwise.suppliers.purchases import ledger
@@ -33,7 +34,8 @@ def year_lines(sources: Sources) -> DataFrame:
 
 def cube(sources: Sources) -> DataFrame:
     """The year's returns at `CUBE_KEYS`. `exchange` marks swaps in kind, which refund no money."""
-    cells = with_trade_labels(_at_sites(sources), sources).groupBy(*CUBE_KEYS).agg(
+    lines = with_trade_labels(_at_sites(sources), sources)
+    cells = lines.groupBy(*CUBE_KEYS).agg(
         sum_or_zero("amount_purchase").alias("amount"),
         sum_or_zero("amount_retail").alias("retail_amount"),
         sum_or_zero("quantity").alias("quantity"),
@@ -43,7 +45,7 @@ def cube(sources: Sources) -> DataFrame:
         sources.table("supplier_directory")
         .where("exchange_ok")
         .groupBy(F.col("matrix_supplier").alias("supplier"))
-        .agg(F.bool_or(F.col("exchange_store").isNull()).alias("anywhere"), F.collect_set("exchange_store").alias("sites"))
+        .agg(F.bool_or(F.isnull("exchange_store")).alias("anywhere"), F.collect_set("exchange_store").alias("sites"))
     )
     exchange = F.coalesce(F.col("anywhere") | F.array_contains("sites", F.col("store")), F.lit(False))
     return lookup(cells, swaps, "supplier").select(*CUBE_KEYS, *CUBE_MEASURES, exchange.alias("exchange"))
@@ -51,24 +53,31 @@ def cube(sources: Sources) -> DataFrame:
 
 def documents(sources: Sources) -> DataFrame:
     """Distinct return documents by month and site. One document spans many cells of the cube."""
-    return _at_sites(sources).groupBy("mo", "store").agg(
-        F.count_distinct("doc_number").alias("documents"), F.count("*").alias("lines")
-    )
+    site_months = _at_sites(sources).groupBy("mo", "store")
+    return site_months.agg(F.count_distinct("doc_number").alias("documents"), F.count("*").alias("lines"))
 
 
 def ledger_months(sources: Sources) -> DataFrame:
     """The ledger's monthly return totals, against which the cube is checked."""
-    return ledger(sources, "return").groupBy("mo").agg(
-        F.count_distinct("doc_number").alias("documents"), *sums("amount"), F.sum("amount_retail").alias("retail_amount")
-    )
+    booked = ledger(sources, "return").withColumnRenamed("amount_retail", "retail_amount")
+    return booked.groupBy("mo").agg(F.count_distinct("doc_number").alias("documents"), *sums("amount", "retail_amount"))
+
+
+def by_dimensions(returns: DataFrame) -> DataFrame:
+    """Cube rows totalled in each of `SCOPES`: for the chain, and by month, site, category and brand."""
+    dimensions = {"month": "mo", "store": "store", "category": "category", "supplier": "supplier"}
+    grains = {"network": ("scope",), **dimension_grains(dimensions, "scope")}
+    cells = by_grain(_in_scopes(returns), grains, *sums(*CUBE_MEASURES), _exchange_amount())
+    members = with_member(cells, dimensions).fillna({"member": "all"})
+    return members.select("scope", "dimension", "member", *CUBE_MEASURES, "exchange_amount")
 
 
 def by_supplier(returns: DataFrame, sources: Sources) -> DataFrame:
     """Each brand's returns in each of `SCOPES`, with the counterparties behind them and its terms."""
-    scoped = tagged(returns, {scope: F.col("site_class").isin(*classes) for scope, classes in SCOPES.items()}, "scope")
+    scoped = _in_scopes(returns)
     brands = scoped.groupBy("scope", "supplier").agg(
         *sums("amount"),
-        sum_or_zero("amount", where=F.col("exchange")).alias("exchange_amount"),
+        _exchange_amount(),
         *sums("lines"),
         F.sort_array(F.collect_set("counterparty")).alias("counterparties"),
     )
@@ -79,9 +88,10 @@ def by_supplier(returns: DataFrame, sources: Sources) -> DataFrame:
 def class_totals(returns: DataFrame, sources: Sources) -> DataFrame:
     """Totals by site class, and always a row "all" that is set against the ledger."""
     with_overall = returns.withColumn("site_class", F.explode(F.array("site_class", F.lit("all"))))
-    totals = stacked([with_overall, names_frame(sources.spark, "site_class", ["all"])]).groupBy("site_class").agg(
+    classes = with_empty_groups(with_overall, "site_class", ["all"]).groupBy("site_class")
+    totals = classes.agg(
         *(sum_or_zero(measure).alias(measure) for measure in CUBE_MEASURES),
-        sum_or_zero("amount", where=F.col("exchange")).alias("exchange_amount"),
+        _exchange_amount(),
         sum_or_zero("amount", where=F.col("supplier") == NO_BRAND).alias("unmapped_amount"),
     )
     booked = ledger(sources, "return").agg(sum_or_zero("amount")).scalar()
@@ -89,5 +99,14 @@ def class_totals(returns: DataFrame, sources: Sources) -> DataFrame:
     return checked.withColumn("diff_pct", percent(F.col("amount") - F.col("ledger_amount"), "ledger_amount"))
 
 
+def _in_scopes(returns: DataFrame) -> DataFrame:
+    members = {scope: F.col("site_class").isin(*classes) for scope, classes in SCOPES.items()}
+    return once_per_match(returns, "scope", members)
+
+
+def _exchange_amount() -> Column:
+    return sum_or_zero("amount", where=F.col("exchange")).alias("exchange_amount")
+
+
 def _at_sites(sources: Sources) -> DataFrame:
     return with_site_class(year_lines(sources), sources).withColumn("mo", F.month("doc_date"))
