@@ -2,7 +2,9 @@
 WITH sites AS (
     SELECT
         store, coalesce(positions, 0) AS positions, days IS NOT NULL AS is_shop,
-        trim(regexp_replace(translate(lower(nfc_normalize(store)), 'іїiєґ', 'иииег'), '[^a-zа-я0-9]+', ' ', 'g')) AS folded
+        trim(
+            regexp_replace(translate(lower(nfc_normalize(store)), 'іїiєґ', 'иииег'), '[^a-zа-я0-9]+', ' ', 'g')
+        ) AS folded
     FROM (SELECT store, count(*) AS positions FROM idle_stock GROUP BY store)
     FULL JOIN trading_shops USING (store)
 ), likened AS (

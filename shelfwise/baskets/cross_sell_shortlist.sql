@@ -1,6 +1,7 @@
 -- The leading pairs of each kind among the best-selling items.
 WITH best_sellers AS (
-    SELECT barcode FROM piece_lines WHERE barcode IS NOT NULL GROUP BY barcode ORDER BY sum(quantity) DESC, barcode LIMIT 800
+    SELECT barcode FROM piece_lines WHERE barcode IS NOT NULL
+    GROUP BY barcode ORDER BY sum(quantity) DESC, barcode LIMIT 800
 ), leaders AS (
     SELECT * FROM basket_item_pairs
     WHERE kind <> 'none' AND barcode_a IN (FROM best_sellers) AND barcode_b IN (FROM best_sellers)

@@ -1,44 +1,69 @@
 """The command line: run any query or job by name.
 
     python -m shelfwise daily_build /data/chain --year 2026 --output-dir /data/published
+
+Commands and their options are made from the signatures of the functions in the `queries` modules.
 """
 
 import argparse
-import importlib.util
+import importlib
 import inspect
+import json
 import logging
-import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-import shelfwise
 from shelfwise.session import open_session
+from shelfwise.slicing.filters import Slice
+from shelfwise.thresholds import Thresholds
+
+QUERY_PACKAGES = (
+    "plans",
+    "ingest",
+    "sales",
+    "products",
+    "inventory",
+    "baskets",
+    "suppliers",
+    "audit",
+    "slicing",
+    "streaming",
+    "models",
+)
 
-# How each type of parameter is given on the command line. Others can only be set from Python.
+# How each type of parameter is given on the command line.
 OPTION_TYPES = {
     bool: {"action": "store_true"},
     int: {"type": int},
     str: {},
-    date: {"type": date.fromisoformat},
+    date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    Sequence[str]: {"nargs": "+"},
+    Thresholds: {"type": lambda text: Thresholds(**json.loads(text)), "metavar": "JSON"},
+    Slice: {"type": lambda text: Slice(**json.loads(text)), "metavar": "JSON"},
+    Mapping[str, Slice]: {
+        "type": lambda text: {name: Slice(**filters) for name, filters in json.loads(text).items()},
+        "metavar": "JSON",
+    },
+    Mapping[str, str]: {"type": json.loads, "metavar": "JSON"},
+    Mapping[object, str]: {"type": json.loads, "metavar": "JSON"},
 }
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every `queries` module, by name."""
+    """The functions of every `queries` module, by name."""
     found = {}
-    for package in pkgutil.iter_modules(shelfwise.__path__, "shelfwise."):
-        if not (package.ispkg and importlib.util.find_spec(f"{package.name}.queries")):
-            continue
-        module = importlib.import_module(f"{package.name}.queries")
+    for package in QUERY_PACKAGES:
+        module = importlib.import_module(f"shelfwise.{package}.queries")
         functions = inspect.getmembers(module, inspect.isfunction)
         found |= {name: query for name, query in functions if query.__module__ == module.__name__}
     return found
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the query that the arguments name, and print or save its result."""
     options = vars(_parser().parse_args(arguments))
     query, save_to, shown_rows = options.pop("query"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -55,19 +80,19 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="QUERY", required=True)
     for name, query in all_queries().items():
         description = inspect.getdoc(query)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(query=query)
         command.add_argument("data_dir", help="folder of the source tables")
         command.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print without --save")
         for parameter in list(inspect.signature(query).parameters.values())[2:]:
-            plain_type, *_ = _optional_parts(parameter.annotation)
-            if plain_type in OPTION_TYPES:
-                flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, default=parameter.default, help="default: %(default)s", **OPTION_TYPES[plain_type])
+            _add_option(command, parameter)
     return parser
 
 
-def _optional_parts(annotation: object) -> tuple:
-    """The alternatives of `X | None`, or the annotation alone."""
-    return typing.get_args(annotation) if type(None) in typing.get_args(annotation) else (annotation,)
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    alternatives = typing.get_args(parameter.annotation)
+    plain_type = alternatives[0] if type(None) in alternatives else parameter.annotation
+    flag = "--" + parameter.name.replace("_", "-")
+    command.add_argument(flag, default=parameter.default, help="default: %(default)s", **OPTION_TYPES[plain_type])

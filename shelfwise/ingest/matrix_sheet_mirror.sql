@@ -11,4 +11,6 @@ SELECT
         ELSE 'No data'
     END AS status_group
 FROM matrix_sheet
-WHERE trim(concat(barcode, supplier, product_name, category, decision, cost, profit, coverage, status), (FROM white_space)) <> ''
+WHERE trim(
+    concat(barcode, supplier, product_name, category, decision, cost, profit, coverage, status), (FROM white_space)
+) <> ''

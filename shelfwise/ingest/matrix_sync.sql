@@ -3,7 +3,9 @@ WITH cells AS (
     SELECT
         row_no,
         nullif(trim(COLUMNS('^(barcode|supplier|product_name|category|decision|status)$'), blanks), '') AS '\0',
-        trim(replace(regexp_replace(COLUMNS('^(cost|profit|coverage)$'), '[ \x{a0}%]', '', 'g'), ',', '.'), blanks) AS '\0'
+        trim(
+            replace(regexp_replace(COLUMNS('^(cost|profit|coverage)$'), '[ \x{a0}%]', '', 'g'), ',', '.'), blanks
+        ) AS '\0'
     FROM (SELECT *, (FROM white_space) AS blanks FROM matrix_sheet)
 ), firsts AS (
     FROM cells WHERE barcode IS NOT NULL QUALIFY row_no = min(row_no) OVER (PARTITION BY barcode)

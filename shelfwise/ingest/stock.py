@@ -85,7 +85,8 @@ def typed_rows(reports: DataFrame, file_layouts: DataFrame) -> DataFrame:
         "service": ~contains_any(F.lower("store"), SERVICE_SITES),
     }
     verdict = first_label({check: ~passed.eqNullSafe(True) for check, passed in passes.items()}, "ok")
-    return texts.withColumns({field: parse_number(F.col(field)) for field in NUMBER_FIELDS}).withColumn("verdict", verdict)
+    numbers = {field: parse_number(F.col(field)) for field in NUMBER_FIELDS}
+    return texts.withColumns(numbers).withColumn("verdict", verdict)
 
 
 def parse(sources: Sources, warehouse: Warehouse) -> DataFrame:

@@ -1,6 +1,8 @@
 -- The typed rows of usable stock reports.
 WITH headers AS (
-    SELECT source_file, generate_subscripts(cells, 1) AS place, lower(unnest(cells)) AS title FROM stock_reports WHERE row_no = 3
+    SELECT source_file, generate_subscripts(cells, 1) AS place, lower(unnest(cells)) AS title
+    FROM stock_reports
+    WHERE row_no = 3
 ), layouts AS (
     SELECT
         source_file,
@@ -13,7 +15,9 @@ WITH headers AS (
         min(place) FILTER (contains(title, 'barcode')) AS barcode_at,
         min(place) FILTER (contains(title, 'product')) AS name_at,
         min(place) FILTER (contains(title, 'store')) AS store_at,
-        coalesce(min(place) FILTER (contains(title, 'quantity')), min(place) FILTER (contains(title, 'qty'))) AS quantity_at,
+        coalesce(
+            min(place) FILTER (contains(title, 'quantity')), min(place) FILTER (contains(title, 'qty'))
+        ) AS quantity_at,
         min(place) FILTER (contains(title, 'retail')) AS retail_at,
         min(place) FILTER (contains(title, 'cost')) AS cost_at,
         min(place) FILTER (contains(title, 'article')) AS article_at,
@@ -33,7 +37,8 @@ WITH headers AS (
     SELECT
         source_file, row_no, snapshot_date, barcode, product_name, store,
         try_cast(
-            regexp_extract(COLUMNS('^(quantity|price_retail|cost_price)$'), '^[+-]?[0-9.]+([eE][+-]?[0-9]+)?$') AS DOUBLE
+            regexp_extract(COLUMNS('^(quantity|price_retail|cost_price)$'), '^[+-]?[0-9.]+([eE][+-]?[0-9]+)?$')
+            AS DOUBLE
         ) AS '\0',
         article
     FROM texts

@@ -2,7 +2,9 @@
 -- decimals: quantity, price_retail, cost_price
 WITH loaded AS (
     SELECT
-        concat_ws('_', barcode, regexp_replace(store, '[ ,''"]', '_', 'g'), strftime(snapshot_date, '%Y%m%d')) AS record_id,
+        concat_ws(
+            '_', barcode, regexp_replace(store, '[ ,''"]', '_', 'g'), strftime(snapshot_date, '%Y%m%d')
+        ) AS record_id,
         snapshot_date, store, barcode,
         any_value(product_name ORDER BY source_file, row_no) AS product_name,
         sum(quantity::DECIMAL(28, 9)) AS quantity,

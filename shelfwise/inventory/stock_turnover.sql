@@ -18,5 +18,6 @@ WITH spread AS (
     GROUP BY dimension, member
     HAVING stock_sum > 0
 )
-SELECT *, if(period_turns > 0, (SELECT count(DISTINCT sale_date) FROM sales_line_mart) / period_turns, NULL) AS shelf_days
+SELECT
+    *, if(period_turns > 0, (SELECT count(DISTINCT sale_date) FROM sales_line_mart) / period_turns, NULL) AS shelf_days
 FROM turns

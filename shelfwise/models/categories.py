@@ -16,6 +16,8 @@ from shelfwise.sources.tables import Sources
 # A vote is the word's smoothed share in a category, raised to this power.
 SHARPNESS = 3
 SMOOTHING = 1
+# Votes are whole numbers up to this, so that they add up to the same score in any order.
+FULL_VOTE = 10**9
 # Every name holds this word, so that a name of unseen words falls to the largest category.
 ANY_NAME = ""
 
@@ -33,8 +35,7 @@ def suggestions(sources: Sources) -> DataFrame:
     others_in_category = F.col("count") - F.col("category").eqNullSafe(F.col("known_category")).cast("int")
     others = F.col("uses") - F.col("known_category").isNotNull().cast("int")
     share = others_in_category / (others + SMOOTHING)
-    # Decimal votes add up to the same score in any order.
-    vote = F.when(others_in_category > 0, F.pow(share, SHARPNESS)).cast("decimal(8,7)")
+    vote = F.when(others_in_category > 0, F.pow(share, SHARPNESS) * FULL_VOTE).cast("bigint")
     scores = ballots.groupBy(*barcodes.columns, "category").agg(F.sum(vote).alias("score"))
     standing = F.when(F.col("score").isNotNull(), F.struct(-F.col("score"), "category"))
     return scores.groupBy(*barcodes.columns).agg(F.min_by("category", standing).alias("suggested_category"))

@@ -12,7 +12,9 @@ WITH prices AS (
     FROM prices
     QUALIFY old_price <> new_price
 ), around AS (
-    SELECT c.*, sum(if(day < change_date, quantity, 0)) AS units_before, sum(if(day < change_date, 0, quantity)) AS units_after
+    SELECT
+        c.*, sum(if(day < change_date, quantity, 0)) AS units_before,
+        sum(if(day < change_date, 0, quantity)) AS units_after
     FROM changes c
     JOIN paid_retail_lines l ON l.barcode = c.barcode AND day BETWEEN change_date - 14 AND change_date + 13
     GROUP BY ALL
@@ -21,5 +23,6 @@ SELECT
     *,
     100 * (new_price - old_price) / old_price AS price_pct,
     100 * (units_after - units_before) / nullif(units_before, 0) AS units_pct,
-    change_date BETWEEN (SELECT min(day) + 14 FROM paid_retail_lines) AND (SELECT max(day) - 13 FROM paid_retail_lines) AS complete
+    change_date BETWEEN (SELECT min(day) + 14 FROM paid_retail_lines)
+        AND (SELECT max(day) - 13 FROM paid_retail_lines) AS complete
 FROM around

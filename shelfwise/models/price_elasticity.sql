@@ -1,6 +1,8 @@
 -- A log-log fit of weekly demand on price.
 WITH traffic AS (
-    SELECT date_trunc('week', day) AS week, count(DISTINCT transaction_id) AS receipts FROM paid_retail_lines GROUP BY ALL
+    SELECT date_trunc('week', day) AS week, count(DISTINCT transaction_id) AS receipts
+    FROM paid_retail_lines
+    GROUP BY ALL
 ), weekly AS (
     SELECT barcode, sum(quantity * price_retail) / sum(quantity) AS price, sum(quantity) / receipts AS demand
     FROM paid_retail_lines

@@ -1,8 +1,9 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018).
 
-In each pass every node merges into the neighbour with the least hash. The graph shrinks by a
-constant factor on average whatever its shape, so a chain of n nodes takes about log n passes. No
-node's neighbours are ever gathered in one place, and each pass is written to shared storage.
+In each pass every node merges into the node with the least hash within two links of it. The graph
+shrinks by a constant factor on average whatever its shape, so a chain of n nodes takes about log n
+passes and a star takes one. No node's neighbours are ever gathered in one place, and each pass is
+written to shared storage.
 """
 
 from pyspark.sql import DataFrame
@@ -27,23 +28,23 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     roots = merges.pop()
     while merges:
-        onward = roots.select(F.col("node").alias("root"), F.col("root").alias("final"))
-        followed = lookup(merges.pop(), onward, "root")
+        followed = lookup(merges.pop(), roots.toDF("root", "final"), "root")
         roots = staged(followed.select("node", F.coalesce("final", "root").alias("root")))
     least = roots.groupBy("root").agg(F.min("node").alias("component"))
     return lookup(roots, least, "root").select("node", "component")
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each `node`, the `root` it merges into: itself or a neighbour."""
-    winner = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("id")) for end in "ab"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("winner"))
-    return ends.groupBy("node").agg(F.min("winner")["id"].alias("root"))
+    """For each `node`, the `root` it merges into: itself, a neighbour or a neighbour's neighbour."""
+    steps = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    lots = (F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("id")) for end in steps.columns)
+    one_step = steps.groupBy("neighbour").agg(F.min(F.least(*lots)).alias("winner"))
+    return lookup(steps, one_step, "neighbour").groupBy("node").agg(F.min("winner")["id"].alias("root"))
 
 
 def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
     """The distinct links that remain between different merged nodes."""
     for end in "ab":
         edges = lookup(edges, merges.toDF(end, f"root_{end}"), end)
-    apart = edges.where(F.col("root_a") != F.col("root_b"))
-    return apart.select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b")).distinct()
+    apart = edges.where("root_a != root_b")
+    return apart.selectExpr("least(root_a, root_b) AS a", "greatest(root_a, root_b) AS b").distinct()

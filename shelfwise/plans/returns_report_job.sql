@@ -12,4 +12,6 @@ WITH classes AS (
 ), booked AS (
     SELECT 'all' AS site_class, coalesce(sum(amount), 0) AS ledger_amount FROM ledger_flow_rows WHERE flow = 'return'
 )
-SELECT *, 100 * (amount - ledger_amount) / nullif(ledger_amount, 0) AS diff_pct FROM classes LEFT JOIN booked USING (site_class)
+SELECT *, 100 * (amount - ledger_amount) / nullif(ledger_amount, 0) AS diff_pct
+FROM classes
+LEFT JOIN booked USING (site_class)

@@ -3,7 +3,9 @@
 WITH lines AS (
     SELECT 'sales' AS source, product_name, mo, revenue AS amount, profit AS gain, quantity FROM sales_line_mart
     UNION ALL
-    SELECT 'purchases', product_name, mo, amount, markup, quantity FROM purchase_line_mart WHERE product_name IS NOT NULL
+    SELECT 'purchases', product_name, mo, amount, markup, quantity
+    FROM purchase_line_mart
+    WHERE product_name IS NOT NULL
 ), ranks AS (
     SELECT
         source, product_name,

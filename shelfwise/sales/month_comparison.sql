@@ -1,7 +1,9 @@
 -- The latest complete month's revenue against the month before it.
 -- decimals: revenue, base_revenue
 WITH chosen AS (
-    SELECT max(mo) AS latest FROM sales_line_mart WHERE last_day(sale_date) <= (SELECT max(sale_date) FROM sales_line_mart)
+    SELECT max(mo) AS latest
+    FROM sales_line_mart
+    WHERE last_day(sale_date) <= (SELECT max(sale_date) FROM sales_line_mart)
 ), totals AS (
     SELECT
         dimension, member, latest AS mo, latest - 1 AS base_mo,

@@ -17,7 +17,8 @@ SELECT
     r.quantity::DECIMAL(20, 3) * r.price_retail AS revenue,
     r.quantity::DECIMAL(20, 3) * (r.price_retail - r.price_purchase) AS profit
 FROM (
-    SELECT *, regexp_extract(trim(product_name, (FROM white_space)), '^(Deli|Bakery|Hot-Dog)') AS prefix FROM receipt_lines
+    SELECT *, regexp_extract(trim(product_name, (FROM white_space)), '^(Deli|Bakery|Hot-Dog)') AS prefix
+    FROM receipt_lines
 ) r
 JOIN shop_names s ON s.raw_store = r.store
 LEFT JOIN matrix_labels m ON m.barcode = r.barcode

@@ -10,6 +10,8 @@ SELECT
         WHEN round(margin_pct, 10) >= 5 THEN 'low'
         ELSE 'bad'
     END AS margin_band,
-    CASE WHEN round(share_pct, 10) >= 10 THEN 'high' WHEN round(share_pct, 10) >= 3 THEN 'mid' ELSE 'low' END AS share_band
+    CASE
+        WHEN round(share_pct, 10) >= 10 THEN 'high' WHEN round(share_pct, 10) >= 3 THEN 'mid' ELSE 'low'
+    END AS share_band
 FROM sales_by_dimension
 QUALIFY rank <= CASE dimension WHEN 'category' THEN 12 WHEN 'store' THEN 20 END

@@ -1,21 +1,34 @@
-"""A Spark session with the settings that suit the library's jobs."""
+"""A Spark session with the settings that suit the library's jobs.
+
+The settings only affect speed; every job gives the same rows in any other session.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# These settings only affect speed; every job gives the same rows in any other session.
-DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.app.name": "shelfwise",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # A build plans hundreds of stages, many of them alike, so compiled code is kept and shared.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# These give way to whatever the cluster or spark-submit has set.
+SQL_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # A year of daily partitions is listed sooner than a job to list them is started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+}
 
 
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return the running session, or start one with `DEFAULTS` overridden by `settings`."""
-    return SparkSession.builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    """Return the running session, or start one; `settings` override the library's own."""
+    spark = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark

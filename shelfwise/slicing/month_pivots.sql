@@ -30,5 +30,10 @@ SELECT
     source, dimension, member, coalesce(COLUMNS('^m[0-9]+$'), 0) AS '\0', total,
     100 * total / nullif(sum(total) OVER (PARTITION BY source, dimension), 0) AS share_pct,
     100 * gain / nullif(total, 0) AS margin_pct,
-    CASE WHEN early <= 0 THEN 'flat' WHEN late > 1.05 * early THEN 'up' WHEN late < 0.95 * early THEN 'down' ELSE 'flat' END AS trend
+    CASE
+        WHEN early <= 0 THEN 'flat'
+        WHEN late > 1.05 * early THEN 'up'
+        WHEN late < 0.95 * early THEN 'down'
+        ELSE 'flat'
+    END AS trend
 FROM members

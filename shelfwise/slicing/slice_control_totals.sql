@@ -8,13 +8,15 @@ WITH brand AS (
     ORDER BY sum(revenue) DESC, supplier
     LIMIT 1
 ), main_category AS (
-    SELECT category FROM sales_line_mart WHERE supplier = (FROM brand) GROUP BY category ORDER BY sum(revenue) DESC, category LIMIT 1
+    SELECT category FROM sales_line_mart WHERE supplier = (FROM brand)
+    GROUP BY category ORDER BY sum(revenue) DESC, category LIMIT 1
 ), controls AS (
     SELECT
         unnest([
             'network', 'store', 'supplier', 'category_supplier', 'store_category', 'store_supplier', 'store_month'
         ]) AS control,
-        min(store) AS store, (FROM brand) AS supplier, (FROM main_category) AS category, max(sale_date) - 1 AS period_end
+        min(store) AS store, (FROM brand) AS supplier, (FROM main_category) AS category,
+        max(sale_date) - 1 AS period_end
     FROM sales_line_mart
 )
 SELECT c.*, coalesce(sum(revenue), 0) AS revenue

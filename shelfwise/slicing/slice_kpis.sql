@@ -1,7 +1,8 @@
 -- Headline figures of the example slices.
 -- decimals: revenue, profit, quantity
 SELECT
-    slice, coalesce(sum(revenue), 0) AS revenue, coalesce(sum(profit), 0) AS profit, coalesce(sum(quantity), 0) AS quantity,
+    slice, coalesce(sum(revenue), 0) AS revenue, coalesce(sum(profit), 0) AS profit,
+    coalesce(sum(quantity), 0) AS quantity,
     100 * coalesce(sum(profit), 0) / nullif(sum(revenue), 0) AS margin_pct,
     count(DISTINCT transaction_id) AS receipts, count(DISTINCT barcode) AS skus,
     if(

@@ -6,7 +6,9 @@ WITH shops AS (
     FROM sales_line_mart
     GROUP BY category
 ), brands AS (
-    SELECT category, supplier, row_number() OVER (PARTITION BY category ORDER BY sum(revenue) DESC, supplier) AS supplier_no
+    SELECT
+        category, supplier,
+        row_number() OVER (PARTITION BY category ORDER BY sum(revenue) DESC, supplier) AS supplier_no
     FROM sales_line_mart
     GROUP BY category, supplier
 ), numbered AS (

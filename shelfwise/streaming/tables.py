@@ -23,6 +23,7 @@ from shelfwise.sources.warehouse import Warehouse
 BUCKETS = 16
 
 HOUR = ("month", "store", "hour_start")
+RECEIPT = ("store", "day", "hr", "transaction_id")
 SEEN_RECEIPTS = "store_hour_receipts"
 STORE_HOURS = "store string, hour_start timestamp_ntz, lines bigint, receipts bigint, revenue decimal(38,5), month date"
 LAST_SALES = "barcode string, store string, last_sale_at timestamp_ntz, last_price decimal(14,2), bucket int"
@@ -36,24 +37,18 @@ def update_store_hours(sources: Sources, warehouse: Warehouse, files_per_batch:
     Those are remembered in a table with one folder per batch, not in stream state that could never be dropped.
     """
     table = MergedTable(warehouse, "store_hours", STORE_HOURS, partition_by="month")
-    receipt = [*HOUR, "transaction_id"]
 
     def merge(lines: DataFrame, batch_id: int) -> None:
-        receipts = lines.groupBy(*receipt).agg(F.count("*").alias("lines"), F.sum(line_revenue()).alias("revenue"))
-        arrived = warehouse.replace(f"{SEEN_RECEIPTS}/batch={batch_id}", receipts)
+        arrived = warehouse.replace(f"{SEEN_RECEIPTS}/batch={batch_id}", _receipts(lines))
         touched = table.in_partitions_of(arrived)
         changes = [arrived.withColumn("receipts", F.lit(1))]
         if batch_id > 0:
-            earlier = warehouse.read(SEEN_RECEIPTS).where(touched & (F.col("batch") < batch_id)).select(*receipt)
-            counted_before = lookup(earlier, arrived.select(*receipt), receipt, "left_semi").distinct()
+            earlier = warehouse.read(SEEN_RECEIPTS).where(touched & (F.col("batch") < batch_id)).select(*RECEIPT)
+            counted_before = lookup(earlier, arrived.select(*RECEIPT), RECEIPT, "left_semi").distinct()
             changes.append(counted_before.withColumn("receipts", F.lit(-1)))
-        figures = sums("lines", "receipts", "revenue")
-        table.apply(batch_id, lambda stored: stacked([stored.where(touched), *changes]).groupBy(*HOUR).agg(*figures))
+        table.apply(batch_id, lambda stored: _added_to_hours(stored.where(touched), stacked(changes)))
 
-    day = F.to_date("transaction_datetime")
-    hour_start = day.cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("transaction_datetime"))
-    stream = at_shops(sources.stream("receipt_lines", files_per_batch), sources)
-    _drain(stream.withColumns({"month": F.trunc(day, "month"), "hour_start": hour_start}), table, merge)
+    _drain(at_shops(sources.stream("receipt_lines", files_per_batch), sources), table, merge)
     return table.read().drop("month")
 
 
@@ -77,6 +72,20 @@ def update_purchase_matches(sources: Sources, warehouse: Warehouse, files_per_ba
     return _upserted(by_document(sources, "purchase"), ["doc_number"], table)
 
 
+def _receipts(lines: DataFrame) -> DataFrame:
+    timed = lines.withColumns({"day": F.to_date("transaction_datetime"), "hr": F.hour("transaction_datetime")})
+    receipts = timed.groupBy(*RECEIPT).agg(F.count("*").alias("lines"), F.sum(line_revenue()).alias("revenue"))
+    return receipts.withColumn("month", F.trunc("day", "month"))
+
+
+def _added_to_hours(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    figures = sums("lines", "receipts", "revenue")
+    start = F.col("day").cast("timestamp_ntz") + F.make_dt_interval(hours="hr")
+    hours = changes.groupBy("store", "day", "hr").agg(*figures)
+    dated = hours.withColumns({"month": F.trunc("day", "month"), "hour_start": start})
+    return stacked([stored, dated]).groupBy(*HOUR).agg(*figures)
+
+
 def _upserted(aggregate: DataFrame, keys: list[str], table: MergedTable) -> DataFrame:
     """Keep a streaming aggregate, whose state is one row per key, in a stored table."""
     bucketed = aggregate.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)))

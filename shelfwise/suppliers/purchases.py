@@ -76,7 +76,8 @@ def coverage(purchases: DataFrame, attributed: DataFrame, sources: Sources) -> D
         sum_or_zero("amount", where=F.col("known")).alias("matched_amount"),
     )
     booked = ledger(sources, "purchase").agg(sum_or_zero("amount")).scalar()
-    return totals.withColumns({"matched_pct": percent("matched_amount", "amount"), "ledger_amount": booked}).withColumns(
+    compared = totals.withColumns({"matched_pct": percent("matched_amount", "amount"), "ledger_amount": booked})
+    return compared.withColumns(
         {
             "diff_pct": percent(F.col("amount") - F.col("ledger_amount"), "ledger_amount"),
             "attributed_revenue": attributed.agg(sum_or_zero("revenue")).scalar(),

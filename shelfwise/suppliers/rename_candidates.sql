@@ -11,8 +11,12 @@ WITH lines AS (
 )
 SELECT
     o.name AS old_name, n.name AS new_name, o.ended AS old_last, n.began AS new_first,
-    len(list_intersect(o.barcodes, n.barcodes)) AS shared_barcodes, 100 * shared_barcodes / len(o.barcodes) AS shared_pct,
-    CASE (SELECT bool_or(rename_confirmed) FROM supplier_directory WHERE incoming_supplier = o.name AND renamed_to = n.name)
+    len(list_intersect(o.barcodes, n.barcodes)) AS shared_barcodes,
+    100 * shared_barcodes / len(o.barcodes) AS shared_pct,
+    CASE (
+        SELECT bool_or(rename_confirmed) FROM supplier_directory
+        WHERE incoming_supplier = o.name AND renamed_to = n.name
+    )
         WHEN true THEN 'confirmed' WHEN false THEN 'rejected' ELSE 'new'
     END AS status
 FROM firms o

@@ -3,7 +3,9 @@
 WITH lines AS (
     SELECT
         month(doc_date)::INT AS mo, if(in_keep, canon, r.store) AS store,
-        CASE WHEN kind IN ('expired', 'warehouse') THEN kind WHEN in_keep THEN 'retail' ELSE 'warehouse' END AS site_class,
+        CASE
+            WHEN kind IN ('expired', 'warehouse') THEN kind WHEN in_keep THEN 'retail' ELSE 'warehouse'
+        END AS site_class,
         coalesce(
             nullif(regexp_extract(trim(product_name, (FROM white_space)), '^(Deli|Bakery|Hot-Dog)'), ''),
             m.category,

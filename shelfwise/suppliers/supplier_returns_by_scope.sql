@@ -5,7 +5,8 @@ WITH brands AS (
         scope, supplier, sum(amount) AS amount, sum(if(exchange, amount, 0)) AS exchange_amount,
         sum(lines)::BIGINT AS lines, list_sort(list_distinct(list(counterparty))) AS counterparties
     FROM returns_cube
-    JOIN (VALUES ('retail'), ('retail_expired'), ('all')) AS scopes(scope) ON scope = 'all' OR contains(scope, site_class)
+    JOIN (VALUES ('retail'), ('retail_expired'), ('all')) AS scopes(scope)
+        ON scope = 'all' OR contains(scope, site_class)
     GROUP BY scope, supplier
 ), terms AS (
     SELECT DISTINCT ON (supplier) *

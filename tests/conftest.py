@@ -1,3 +1,5 @@
+"""Sessions and source tables shared by all tests."""
+
 import os
 from pathlib import Path
 
@@ -6,7 +8,12 @@ import pytest
 from shelfwise.session import open_session
 from tests.rows import write_tables
 
-LOCAL_SESSION = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+LOCAL_SESSION = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +25,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def awkward_spark(spark):
-    """A session in which nothing may be broadcast, with other partitioning and a distant time zone."""
+    """A session in which no table counts as small, with other partitioning and a distant time zone."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -27,13 +34,19 @@ def awkward_spark(spark):
     return session
 
 
+@pytest.fixture(params=["spark", "awkward_spark"], ids=["small-table paths", "large-table paths"])
+def either_spark(request):
+    """Run a test once on each side of the operators' size checks."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables at three sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def tables(tmp_path_factory):
     """Write the given rows as source tables, the others empty, and return their folder."""
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)

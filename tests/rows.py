@@ -33,6 +33,12 @@ def sale(name="Tea", price=10, quantity=1, *, at="2026-03-10 12:00", receipt=1,
     return row | dict(quantity=quantity, price_retail=price, price_purchase=cost, loaded_at=at) | others
 
 
+def monthly_sales(name, revenues):
+    """One line per month, from January, skipping the months given as None."""
+    months = enumerate(revenues, 1)
+    return [sale(name, 1, revenue, at=f"2026-{month:02}-10") for month, revenue in months if revenue is not None]
+
+
 def listing(barcode, category="Drinks", supplier="Brand"):
     return dict(barcode=barcode, product_name=barcode, category=category, supplier=supplier)
 
@@ -55,6 +61,24 @@ def booked(flow, amount, *, number=1, on="2026-02-01", store="North", **others):
     return dict(doc_number=number, flow=flow, doc_date=on, store=store, amount=amount, amount_retail=amount) | others
 
 
+def turnover(month, sales_cost, start_cost, end_cost):
+    costs = dict(sales_cost=sales_cost, start_cost=start_cost, end_cost=end_cost)
+    return dict(yr=2026, mo=month, store="North", barcode="Tea") | costs
+
+
+def writeoff(amount, *, book="store", store="North", on="2026-02-01"):
+    return dict(writeoff_date=on, book=book, sender_store=store, barcode="Tea", product_name="Tea", amount_cost=amount)
+
+
+def firm(name, brand=None, **others):
+    return dict(incoming_supplier=name, matrix_supplier=brand) | others
+
+
+def product_sheet(*rows):
+    """The given cells as rows of the product sheet, numbered from 1."""
+    return [dict(row_no=number) | cells for number, cells in enumerate(rows, 1)]
+
+
 def stock_sheet(file_name, header, *body):
     """The rows of one exported stock report: two title rows, the header and the body."""
     rows = [["Stock report"], [], header, *body]
