@@ -16,7 +16,7 @@ ABSOLUTE_TOLERANCE = 0.01
 RELATIVE_TOLERANCE = 1e-9
 
 CHECKED_REPORTS = (
-    "basket_item_pairs",
+    "cross_sell_shortlist",
     "basket_category_pairs",
     "returns_cube",
     "returns_documents",
@@ -44,9 +44,12 @@ def violations(
     agree = gap < size * RELATIVE_TOLERANCE + ABSOLUTE_TOLERANCE
     compared = stacked_by("invariant", sum_rules).groupBy("invariant", "cell").agg(agree.alias("holds"))
 
+    pairs, categories = report("cross_sell_shortlist"), report("product_abc").select("product_name", "category")
+    for end in "ab":
+        pairs = pairs.join(categories.toDF(f"name_{end}", f"category_{end}"), f"name_{end}")
     loose_end = F.arrays_overlap(F.array("category_a", "category_b"), F.lit(list(NON_PIECE_CATEGORIES)))
     row_rules = {
-        "pair_kinds_fit_their_figures": report("basket_item_pairs").select(_kind_fits(thresholds).alias("holds")),
+        "pair_kinds_fit_their_figures": pairs.select(_kind_fits(thresholds).alias("holds")),
         "category_pairs_are_piece_goods": report("basket_category_pairs").select((~loose_end).alias("holds")),
     }
     cells = stacked([compared, stacked_by("invariant", row_rules)])

@@ -20,9 +20,10 @@ PUBLISHED_PAIRS = 40
 
 def category_pairs(sales: Sales, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Shared receipts and lift of categories, over piece goods in the matrix; the leading pairs are marked."""
-    baskets = Baskets.of(sales.lines.where(F.col("in_matrix") & is_piece_goods()), "transaction_id", "category")
+    lines = sales.lines.where(F.col("in_matrix") & is_piece_goods())
+    baskets = Baskets.of_few_items(lines.selectExpr("transaction_id AS basket", "category AS item"))
     ends = ["category_a", "category_b"]
-    pairs = baskets.frequent_pairs(1).toDF(*ends, "receipts")
+    pairs = staged(baskets.frequent_pairs(1).toDF(*ends, "receipts"))
     frequent = pairs.where(F.col("receipts") >= thresholds.category_pair_min_receipts)
     leading = frequent.orderBy(F.desc("receipts"), *ends).limit(PUBLISHED_PAIRS)
 

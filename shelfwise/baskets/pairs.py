@@ -13,7 +13,7 @@ from shelfwise.concurrency import run_together, shared_property
 from shelfwise.functions.goods import NO_CATEGORY, is_piece_goods
 from shelfwise.functions.numbers import percent, ratio
 from shelfwise.functions.text import first_label, leading_words
-from shelfwise.operators.cooccurrence import Baskets
+from shelfwise.operators.cooccurrence import Baskets, Census
 from shelfwise.operators.itemsets import frequent_sets
 from shelfwise.operators.joins import lookup
 from shelfwise.sales.marts import Sales
@@ -60,33 +60,45 @@ def most_frequent_first() -> list[Column | str]:
 
 
 class ItemBaskets:
-    """The year's receipts as baskets of barcodes, prepared once for all item-level reports."""
+    """The year's receipts as baskets of barcodes, prepared once for all item-level reports.
 
-    def __init__(self, sales: Sales, thresholds: Thresholds = DEFAULT_THRESHOLDS):
+    With `best_sellers_only`, all other items are left out before pairing. That is enough for the
+    shortlist, and the pairs then have a fixed bound however large the range is.
+    """
+
+    def __init__(self, sales: Sales, thresholds: Thresholds = DEFAULT_THRESHOLDS, best_sellers_only: bool = False):
         self.sales = sales
         self.thresholds = thresholds
-
-    @shared_property
-    def baskets(self) -> Baskets:
-        """Every receipt's barcodes."""
-        return Baskets.of(self.sales.plain_lines, "transaction_id", "barcode")
+        self._best_sellers_only = best_sellers_only
 
     @shared_property
     def items(self) -> DataFrame:
-        """Each item's least `name`, that name's `category`, its `units` sold as piece goods, and its `receipts`."""
+        """Each item's `barcode`, least `name`, that name's `category`, and its `units` sold as piece goods."""
         variants = self.sales.totals("barcode", "product_name", "category", "supplier")
         barcodes = variants.groupBy("barcode").agg(
             F.min(F.struct(F.col("product_name").alias("name"), "category")).alias("label"),
             F.sum(F.when(is_piece_goods(), F.col("quantity"))).alias("units"),
         )
         piece_goods = barcodes.where("units IS NOT NULL").select("barcode", "label.*", "units")
-        return staged(piece_goods.join(self.baskets.item_counts().toDF("barcode", "receipts"), "barcode"))
+        return staged(self._best_sellers(piece_goods) if self._best_sellers_only else piece_goods)
+
+    @shared_property
+    def baskets(self) -> Baskets:
+        """The items of every receipt. Receipts without any still count towards the total."""
+        lines = self.sales.plain_lines.selectExpr("transaction_id AS basket", "barcode AS item")
+        census, items = run_together(lambda: Census.of(lines), lambda: self.items)
+        return Baskets.of(lookup(lines, items.selectExpr("barcode AS item"), "item", "left_semi"), census)
+
+    @shared_property
+    def counted_items(self) -> DataFrame:
+        """The items with the number of `receipts` that hold each."""
+        return staged(self.baskets.item_counts().toDF("barcode", "receipts").join(self.items, "barcode"))
 
     @shared_property
     def pairs(self) -> DataFrame:
         """Every pair of items that shares enough receipts, with lift, confidences and kind."""
         counts, items = run_together(
-            lambda: self.baskets.frequent_pairs(self.thresholds.pair_min_receipts), lambda: self.items
+            lambda: self.baskets.frequent_pairs(self.thresholds.pair_min_receipts), lambda: self.counted_items
         )
         pairs = counts.toDF("barcode_a", "barcode_b", "receipts")
         for end in "ab":
@@ -111,7 +123,7 @@ class ItemBaskets:
     def shortlist(self) -> DataFrame:
         """The most frequent pairs of each kind among the best-selling items."""
         eligible = self.pairs.where("kind != 'none'")
-        best_sellers = self.items.orderBy(F.desc("units"), "barcode").limit(self.thresholds.shortlist_items)
+        best_sellers = self._best_sellers(self.items)
         for end in ("barcode_a", "barcode_b"):
             eligible = lookup(eligible, best_sellers.select(F.col("barcode").alias(end)), end, "left_semi")
         leading = eligible.orderBy(*most_frequent_first()).limit(self.thresholds.shortlist_pairs)
@@ -138,6 +150,14 @@ class ItemBaskets:
             percent("baskets", F.lit(total)).alias("support_pct"),
         )
 
+    def _best_sellers(self, items: DataFrame) -> DataFrame:
+        return items.orderBy(F.desc("units"), "barcode").limit(self.thresholds.shortlist_items)
+
+
+def best_seller_shortlist(sales: Sales, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """The shortlist, for callers that need no other pairs."""
+    return ItemBaskets(sales, thresholds, best_sellers_only=True).shortlist()
+
 
 def shortlist_counts(shortlist: DataFrame) -> DataFrame:
     """How many pairs of each kind the shortlist found, and how many of them it shows."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.baskets import categories, network
-from shelfwise.baskets.pairs import ItemBaskets
+from shelfwise.baskets.pairs import ItemBaskets, best_seller_shortlist
 from shelfwise.baskets.substitutes import substitutes
 from shelfwise.sales.marts import Sales
 from shelfwise.sources.tables import REPORT_YEAR, Sources
@@ -21,7 +21,7 @@ def cross_sell_shortlist(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """The pairs worth a merchandiser's time: the most frequent of each kind among the best sellers."""
-    return ItemBaskets(Sales(Sources(spark, data_dir, year)), thresholds).shortlist()
+    return best_seller_shortlist(Sales(Sources(spark, data_dir, year)), thresholds)
 
 
 def basket_category_pairs(

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.baskets.pairs import ItemBaskets, lift
-from shelfwise.concurrency import run_together
 from shelfwise.functions.goods import NO_CATEGORY
 from shelfwise.functions.numbers import ratio
 from shelfwise.operators.joins import lookup
@@ -17,7 +16,7 @@ BANDS_PER_DOUBLING = 4
 
 def substitutes(item_baskets: ItemBaskets, max_lift: float = MAX_LIFT) -> DataFrame:
     """Pairs of one category that chance would bring together often, ranked from the lowest lift."""
-    baskets, items = run_together(lambda: item_baskets.baskets, lambda: item_baskets.items)
+    baskets, items = item_baskets.baskets, item_baskets.counted_items
     expectations = staged(_expected_meetings(items, baskets.total, item_baskets.thresholds.pair_min_receipts))
     counts = baskets.count_pairs(expectations).withColumnRenamed("baskets", "receipts")
     measured = expectations.join(counts, ["a", "b"]).select(
@@ -28,7 +27,7 @@ def substitutes(item_baskets: ItemBaskets, max_lift: float = MAX_LIFT) -> DataFr
         "expected",
         lift(baskets.total).alias("lift"),
     )
-    return ranked(staged(measured.where(F.col("lift") < max_lift)), ["lift", "barcode_a", "barcode_b"])
+    return ranked(staged(measured.where(F.col("lift") < max_lift)), F.struct("lift", "barcode_a", "barcode_b"))
 
 
 def _expected_meetings(items: DataFrame, total_receipts: int, min_expected: int) -> DataFrame:

@@ -13,6 +13,7 @@ import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -34,6 +35,13 @@ QUERY_PACKAGES = (
     "models",
 )
 
+OPTION_HELP = {
+    "year": "the report year (default: %(default)s)",
+    "output_dir": "where marts and reports are kept; without it they are discarded at the end of the run",
+    "reuse_marts": "take the marts that an earlier run finished in the output folder",
+    "files_per_batch": "the most input files to take in at a time",
+}
+
 # How each type of parameter is given on the command line.
 OPTION_TYPES = {
     bool: {"action": "store_true"},
@@ -41,14 +49,14 @@ OPTION_TYPES = {
     str: {},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[str]: {"nargs": "+"},
-    Thresholds: {"type": lambda text: Thresholds(**json.loads(text)), "metavar": "JSON"},
-    Slice: {"type": lambda text: Slice(**json.loads(text)), "metavar": "JSON"},
-    Mapping[str, Slice]: {
-        "type": lambda text: {name: Slice(**filters) for name, filters in json.loads(text).items()},
-        "metavar": "JSON",
-    },
-    Mapping[str, str]: {"type": json.loads, "metavar": "JSON"},
-    Mapping[object, str]: {"type": json.loads, "metavar": "JSON"},
+}
+# The types that are given as a JSON object, and how each is made from one.
+JSON_TYPES = {
+    Thresholds: lambda fields: Thresholds(**fields),
+    Slice: lambda filters: Slice(**filters),
+    Mapping[str, Slice]: lambda slices: {name: Slice(**filters) for name, filters in slices.items()},
+    Mapping[str, str]: dict,
+    Mapping[object, str]: dict,
 }
 
 
@@ -94,5 +102,16 @@ def _parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     alternatives = typing.get_args(parameter.annotation)
     plain_type = alternatives[0] if type(None) in alternatives else parameter.annotation
-    flag = "--" + parameter.name.replace("_", "-")
-    command.add_argument(flag, default=parameter.default, help="default: %(default)s", **OPTION_TYPES[plain_type])
+    if plain_type in JSON_TYPES:
+        parsing = {"type": partial(_from_json, JSON_TYPES[plain_type]), "metavar": "JSON"}
+    else:
+        parsing = OPTION_TYPES[plain_type]
+    help_text = OPTION_HELP.get(parameter.name, "default: %(default)s" if parameter.default else None)
+    command.add_argument("--" + parameter.name.replace("_", "-"), default=parameter.default, help=help_text, **parsing)
+
+
+def _from_json(make: Callable[[dict], object], text: str) -> object:
+    try:
+        return make(dict(json.loads(text)))
+    except (TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error

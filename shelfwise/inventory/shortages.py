@@ -78,5 +78,5 @@ def range_gaps(shop_cells: DataFrame, min_stores: int = GAP_MIN_STORES) -> DataF
         {"median_revenue": median, "lacking": F.array_except(all_shops, "sellers")}
     )
     gaps = common.select(F.explode("lacking").alias("store"), *product, "selling_stores", "median_revenue")
-    in_order = ranked(gaps, [F.desc("median_revenue"), "product_name"], within=["store"])
+    in_order = ranked(gaps, F.struct(-F.col("median_revenue"), "product_name"), within=["store"])
     return in_order.withColumn("rank", F.col("rank").cast("int"))

@@ -1,4 +1,4 @@
-"""Exact counts of the items and pairs that baskets hold.
+"""Exact counts of the items and pairs that baskets hold, from lines with a `basket` and an `item`.
 
 Listing every pair of every basket is quadratic in the longest basket, so baskets are treated by size:
 
@@ -14,10 +14,9 @@ No basket is dropped or cut, and every count is exact.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.concurrency import run_together
 from shelfwise.functions.numbers import or_zero, sum_or_zero, sums
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.ranking import top_within
@@ -26,61 +25,76 @@ from shelfwise.sources.folders import staged
 # The most lines of a short basket, and the most long baskets that one item holds back.
 SHORT_BASKET = 64
 HELD_BACK = 29
+# About this many items lie along each side of a tile.
+TILE_ITEMS = 64
+
+
+@dataclass(frozen=True)
+class Census:
+    """How many baskets there are, and the `basket` and `size` of the long ones, if there are any."""
+
+    total: int
+    long: DataFrame | None
+
+    @classmethod
+    def of(cls, lines: DataFrame, short_limit: int = SHORT_BASKET) -> "Census":
+        """Measure the baskets without gathering them."""
+        sizes = lines.groupBy("basket").agg(F.count("*").alias("size"))
+        # All short baskets are counted in a single row without an id.
+        id_if_long = F.when(F.col("size") > short_limit, F.col("basket")).alias("basket")
+        rows = staged(sizes.groupBy(id_if_long).agg(F.max("size").alias("size"), F.count("*").alias("baskets")))
+        total, long_count = rows.agg(sum_or_zero("baskets"), F.count("basket")).first()
+        return cls(total, rows.where("basket IS NOT NULL").select("basket", "size") if long_count else None)
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """Baskets prepared for counting. Counts are returned in the column `baskets`.
+    """Baskets prepared for counting. A basket holds an item once; counts are in the column `baskets`.
 
-    `contents` has one row per distinct short basket, with its sorted `items` and the number of
-    `baskets` like it, and one row per item of each long basket, with the `basket` and its `size`.
+    Attributes:
+        total: The number of baskets.
+        short: The distinct short baskets: their sorted `items`, and the number of `baskets` like each.
+        long: One row per `item` of each long `basket`, with the basket's `size`; None if there is none.
     """
 
     total: int
-    has_long: bool
-    contents: DataFrame
-    short_limit: int
+    short: DataFrame
+    long: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, basket: str, item: str, short_limit: int = SHORT_BASKET) -> "Baskets":
-        """Prepare baskets from lines. A basket holds an item once; null items only count towards `total`.
-
-        Baskets are measured before they are gathered, so a long one is never collected in one place.
-        """
-        lines = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
-        sizes = lines.groupBy("basket").agg(F.count("item").alias("size"))
-        # The census lists each long basket, and counts all short ones in a single row without an id.
-        id_if_long = F.when(F.col("size") > short_limit, F.col("basket")).alias("basket")
-        census = staged(sizes.groupBy(id_if_long).agg(F.max("size").alias("size"), F.count("*").alias("baskets")))
-
-        marked = lookup(lines, census.select("basket", "size"), "basket")
-        item_if_long = F.when(F.col("size").isNotNull(), F.col("item"))
-        arrays = marked.groupBy("basket", "size", item_if_long).agg(F.sort_array(F.collect_set("item")).alias("items"))
-        contents, (total, long_baskets) = run_together(
-            lambda: staged(arrays.groupBy(id_if_long, "size", "items").agg(F.count("*").alias("baskets"))),
-            census.agg(sum_or_zero("baskets"), F.count("basket")).first,
+    def of(cls, lines: DataFrame, census: Census) -> "Baskets":
+        """Gather any of the lines that the census was taken from. No long basket meets in one place."""
+        if census.long is None:
+            return cls(census.total, _distinct_baskets(lines))
+        is_long = F.col("size").isNotNull()
+        marked = lookup(lines, census.long, "basket")
+        arrays = marked.groupBy("basket", "size", F.when(is_long, F.col("item"))).agg(_sorted_items())
+        merged = arrays.groupBy(F.when(is_long, F.col("basket")).alias("basket"), "size", "items")
+        contents = staged(merged.agg(F.count("*").alias("baskets")))
+        return cls(
+            census.total,
+            short=contents.where(~is_long).select("items", "baskets"),
+            long=contents.where(is_long).selectExpr("basket", "size", "get(items, 0) AS item"),
         )
-        return cls(total, long_baskets > 0, contents, short_limit)
-
-    @property
-    def short(self) -> DataFrame:
-        """The distinct short baskets of two or more `items`, with the number of `baskets` like each."""
-        return self.contents.where("size(items) > 1").select("items", "baskets")
 
-    @property
-    def long(self) -> DataFrame:
-        """One row per `item` of each long `basket`, with the basket's `size`."""
-        return self.contents.where("basket IS NOT NULL").selectExpr("basket", "size", "get(items, 0) AS item")
+    @classmethod
+    def of_few_items(cls, lines: DataFrame) -> "Baskets":
+        """Gather lines whose items come from so short a list that no basket can be long."""
+        short = _distinct_baskets(lines)
+        return cls(short.agg(sum_or_zero("baskets")).first()[0], short)
 
     def item_counts(self) -> DataFrame:
         """The number of baskets that hold each `item`."""
-        return self.contents.select(F.explode("items").alias("item"), "baskets").groupBy("item").agg(*sums("baskets"))
+        held = self.short.select(F.explode("items").alias("item"), "baskets")
+        if self.long is not None:
+            held = held.unionByName(self.long.selectExpr("item", "1L AS baskets"))
+        return held.groupBy("item").agg(*sums("baskets"))
 
     def frequent_pairs(self, min_count: int) -> DataFrame:
-        """Every pair of items `a` < `b` that at least `min_count` baskets hold, staged."""
+        """Every pair of items `a` < `b` that at least `min_count` baskets hold."""
         held = self._held_back(min(HELD_BACK, min_count - 1))
         counts = self._add_held(self._expanded_pairs(held), held, min_count)
-        return staged(counts.where(F.col("baskets") >= min_count))
+        return counts.where(F.col("baskets") >= min_count)
 
     def count_pairs(self, pairs: DataFrame) -> DataFrame:
         """The number of baskets, possibly 0, that hold each of the staged, distinct pairs `a` < `b`."""
@@ -91,33 +105,21 @@ class Baskets:
 
     def _held_back(self, count: int) -> DataFrame | None:
         """Each item's `count` longest long baskets, or None if nothing is held back."""
-        if not self.has_long or count < 1:
+        if self.long is None or count < 1:
             return None
         return staged(top_within(self.long, count, [F.desc("size"), "basket"], ["item"]).select("basket", "item"))
 
     def _expanded_pairs(self, held: DataFrame | None, among: DataFrame | None = None) -> DataFrame:
         """Pair counts over all baskets that neither item of the pair holds back."""
-        firsts = self.short.select("items", "baskets", F.posexplode("items").alias("place", "a"))
-        later_items = F.slice("items", F.col("place") + 2, self.short_limit)
-        met = firsts.select("a", F.explode(later_items).alias("b"), "baskets")
-        if self.has_long:
+        firsts = self.short.where("size(items) > 1").selectExpr("items", "baskets", "posexplode(items) AS (place, a)")
+        met = firsts.selectExpr("a", "explode(slice(items, place + 2, size(items))) AS b", "baskets")
+        if self.long is not None:
             rest = self.long if held is None else self.long.join(held, ["basket", "item"], "left_anti")
-            met = met.unionByName(self._tiled_pairs(rest))
+            met = met.unionByName(_tiled_pairs(rest))
         if among is not None:
             met = lookup(met, among, ["a", "b"], "left_semi")
         return met.groupBy("a", "b").agg(*sums("baskets"))
 
-    def _tiled_pairs(self, long_rows: DataFrame) -> DataFrame:
-        """Hash each basket's items into blocks of about `short_limit`, and pair block with block."""
-        counts = long_rows.groupBy("basket").agg(F.ceil(F.count("*") / self.short_limit).alias("blocks"))
-        spread = lookup(long_rows, counts, "basket").selectExpr(
-            "basket", "item", "pmod(xxhash64(item), blocks) AS own_block", "explode(sequence(0, blocks - 1)) AS other"
-        )
-        left = spread.toDF("basket", "a", "block_a", "block_b")
-        right = spread.toDF("basket", "b", "block_b", "block_a")
-        tiles = left.join(right.hint("shuffle_hash"), ["basket", "block_a", "block_b"])
-        return tiles.where("a < b").selectExpr("a", "b", "1L AS baskets")
-
     def _add_held(self, counts: DataFrame, held: DataFrame | None, min_count: int) -> DataFrame:
         """Complete the counts of those pairs that the held-back baskets could bring to `min_count`."""
         if held is None:
@@ -135,3 +137,23 @@ class Baskets:
             probes = lookup(probes, holders, ["basket", end])
         gained = F.count_if(F.col("has_a") & F.col("has_b"))
         return probes.groupBy("a", "b").agg((F.max("baskets") + gained).alias("baskets"))
+
+
+def _sorted_items() -> Column:
+    return F.sort_array(F.collect_set("item")).alias("items")
+
+
+def _distinct_baskets(lines: DataFrame) -> DataFrame:
+    return staged(lines.groupBy("basket").agg(_sorted_items()).groupBy("items").agg(F.count("*").alias("baskets")))
+
+
+def _tiled_pairs(long_rows: DataFrame) -> DataFrame:
+    """Hash each basket's items into blocks of about `TILE_ITEMS`, and pair block with block."""
+    counts = long_rows.groupBy("basket").agg(F.ceil(F.count("*") / TILE_ITEMS).alias("blocks"))
+    spread = lookup(long_rows, counts, "basket").selectExpr(
+        "basket", "item", "pmod(xxhash64(item), blocks) AS own_block", "explode(sequence(0, blocks - 1)) AS other_block"
+    )
+    left = spread.toDF("basket", "a", "block_a", "block_b")
+    right = spread.toDF("basket", "b", "block_b", "block_a")
+    tiles = left.join(right.hint("shuffle_hash"), ["basket", "block_a", "block_b"])
+    return tiles.where("a < b").selectExpr("a", "b", "1L AS baskets")

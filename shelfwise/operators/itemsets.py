@@ -38,8 +38,9 @@ def frequent_sets(baskets: Baskets, steps: DataFrame, min_count: int) -> DataFra
 
 def _single_items(baskets: Baskets, steps: DataFrame, partners: DataFrame) -> DataFrame:
     """The occurrences of one-item sets, with their tails."""
-    in_short = _grown(baskets.short.selectExpr("slice(items, 1, 0) AS itemset", "items AS tail", "baskets"), partners)
-    if not baskets.has_long:
+    several = baskets.short.where("size(items) > 1")
+    in_short = _grown(several.selectExpr("slice(items, 1, 0) AS itemset", "items AS tail", "baskets"), partners)
+    if baskets.long is None:
         return in_short
     holders = baskets.long.select("basket", F.col("item").alias("partner"))
     present = lookup(lookup(baskets.long, steps, "item", "inner"), holders, ["basket", "partner"], "left_semi")

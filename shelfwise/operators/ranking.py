@@ -1,16 +1,18 @@
-"""Ranks and running totals that never sort a large table, or a large group, in one task."""
+"""Ranks and running totals that never sort a whole table, or a whole group, in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import or_zero, sums
-from shelfwise.operators.joins import is_small, lookup
+from shelfwise.operators.joins import lookup
 from shelfwise.sources.folders import staged
 
 Order = Sequence[Column | str]
 
+RANGE = ("_group", "_range")
+
 
 def top(rows: DataFrame, count: int, order: Order) -> DataFrame:
     """The first `count` rows with their `rank`. Each task passes on only its own first rows."""
@@ -23,53 +25,54 @@ def top_within(rows: DataFrame, count: int, order: Order, within: Sequence[str])
     return rows.withColumn("rank", position).where(F.col("rank") <= count)
 
 
-def ranked(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
-    """Number all rows of each group from 1, in the column `rank`. `order` must leave no ties."""
-    numbered = running_totals(rows.withColumn("_row", F.lit(1)), ["_row"], order, within)
-    return numbered.select(*rows.columns, F.col("running__row").alias("rank"))
-
-
-def totals_from_top(rows: DataFrame, amount: str, within: Sequence[str] = ()) -> DataFrame:
-    """`running_totals` of one amount from its largest value down, however many rows share a value.
-
-    In a large table each tie is first collapsed into one row, so the rows are then read twice.
-    """
-    if is_small(rows):
-        return running_totals(rows, [amount], [F.desc(amount)], within)
-    levels = rows.groupBy(*within, F.col(amount).alias("_level")).agg(*sums(amount))
-    totals = running_totals(levels, [amount], [F.desc("_level")], within)
-    return lookup(rows, totals.drop(amount).withColumnRenamed("_level", amount), [*within, amount])
+def ranked(rows: DataFrame, sort_key: Column, within: Sequence[str] = ()) -> DataFrame:
+    """Number all rows of each group from 1, in the column `rank`, by an ascending key without ties."""
+    numbered = running_totals(rows.withColumn("rows", F.lit(1)), ["rows"], sort_key, within)
+    return numbered.select(*rows.columns, F.col("running_rows").alias("rank"))
 
 
-def running_totals(rows: DataFrame, amounts: Sequence[str], order: Order, within: Sequence[str] = ()) -> DataFrame:
-    """For each amount column add `running_<amount>`, through this row, and the group's `total_<amount>`.
+def running_totals(rows: DataFrame, amounts: Sequence[str], sort_key: Column, within: Sequence[str] = ()) -> DataFrame:
+    """For each amount add `running_<amount>`, over the group's rows up to this row's key, and `total_<amount>`.
 
-    Rows that tie in `order` share one running total. The amounts must not be null.
+    Rows with equal keys share one running total. Neither keys nor amounts may be null. The rows are
+    read twice, so costly ones should be staged.
 
-    A table that passes the size check takes a plain window. Any other is cut into ordered ranges of
-    similar size, so that a large group spans many. A row's running total is then its sum within its
-    range plus the sums of the group's earlier ranges, and only those sums meet in one place.
+    The rows are cut into ordered ranges of similar size, so a large group, and even a large tie,
+    spans many. Each range is summed on its own and then corrected for the others; only one summary
+    row per range and group ever meets the rest.
     """
-    if is_small(rows):
-        in_order = Window.partitionBy(*within).orderBy(*order)
-        return rows.select("*", *_window_sums(amounts, in_order))
-
-    group = F.struct(*within) if within else F.lit(0)
-    cut = rows.repartitionByRange(*within, *order)
+    keyed = rows.withColumns({"_group": F.struct(*within) if within else F.lit(0), "_key": sort_key})
+    cut = keyed.repartitionByRange(*within, "_key", F.xxhash64(*rows.columns))
+    in_range = Window.partitionBy(*RANGE).orderBy("_key")
+    local_sums = {f"running_{amount}": F.sum(amount).over(in_range) for amount in amounts}
     # Range bounds are sampled, so the cut is written down before it is read twice.
-    ranges = staged(cut.withColumns({"_group": group, "_range": F.spark_partition_id()}))
-
-    earlier_ranges = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    range_sums = ranges.groupBy("_group", "_range").agg(*sums(*amounts))
-    offsets = range_sums.select("_group", "_range", *_window_sums(amounts, earlier_ranges))
-
-    so_far = Window.partitionBy("_group", "_range").orderBy(*order)
-    running = {f"running_{amount}": F.col(f"running_{amount}") + F.sum(amount).over(so_far) for amount in amounts}
-    return ranges.join(offsets, ["_group", "_range"]).withColumns(running).drop("_group", "_range")
-
-
-def _window_sums(amounts: Sequence[str], frame: WindowSpec) -> list[Column]:
-    whole_group = frame.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    running = [or_zero(F.sum(amount).over(frame)).alias(f"running_{amount}") for amount in amounts]
-    totals = [F.sum(amount).over(whole_group).alias(f"total_{amount}") for amount in amounts]
-    return running + totals
+    ranges = staged(cut.withColumn("_range", F.spark_partition_id()).withColumns(local_sums))
+
+    tie_runs_on = F.col("_key") == F.col("_next_key")
+    totals = []
+    for amount in amounts:
+        later = or_zero(F.when(tie_runs_on, F.col(f"_tied_{amount}")))
+        running = F.col(f"_earlier_{amount}") + F.col(f"running_{amount}") + later
+        totals += [running.alias(f"running_{amount}"), f"total_{amount}"]
+    return lookup(ranges, _corrections(ranges, amounts), RANGE).select(*rows.columns, *totals)
+
+
+def _corrections(ranges: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """For each range: the sums before it and in all, the key that follows it, and that key's sums after it."""
+    openings = (F.min_by(f"running_{amount}", "_key").alias(f"_tied_{amount}") for amount in amounts)
+    summaries = ranges.groupBy(*RANGE).agg(F.min("_key").alias("_next_key"), *sums(*amounts), *openings)
+
+    in_order = Window.partitionBy("_group").orderBy("_range")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    same_opening = Window.partitionBy("_group", "_next_key").orderBy(F.desc("_range"))
+    ties = {f"_tied_{amount}": F.sum(f"_tied_{amount}").over(same_opening) for amount in amounts}
+    return (
+        summaries.repartition("_group")
+        .withColumns(ties)
+        .select(
+            *RANGE,
+            *(or_zero(F.sum(amount).over(earlier)).alias(f"_earlier_{amount}") for amount in amounts),
+            *(F.sum(amount).over(Window.partitionBy("_group")).alias(f"total_{amount}") for amount in amounts),
+            *(F.lead(column).over(in_order).alias(column) for column in ("_next_key", *ties)),
+        )
+    )

@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shelfwise.baskets.pairs import ItemBaskets
 from shelfwise.concurrency import SharedResults, run_together, shared_property
 from shelfwise.ingest.current import with_loaded_tables
 from shelfwise.inventory import moves
@@ -65,11 +64,6 @@ class Build:
         """Sales by product and month."""
         return staged(self.sales.totals("product_name", "mo"))
 
-    @shared_property
-    def baskets(self) -> ItemBaskets:
-        """The year's receipts as baskets."""
-        return ItemBaskets(self.sales, self.thresholds)
-
     @shared_property
     def purchases(self) -> DataFrame:
         """The purchase mart."""

@@ -9,7 +9,7 @@ from typing import TYPE_CHECKING
 from pyspark.sql import DataFrame
 
 from shelfwise.baskets.categories import category_pairs
-from shelfwise.baskets.pairs import shortlist_counts
+from shelfwise.baskets.pairs import best_seller_shortlist, shortlist_counts
 from shelfwise.ingest import matrix
 from shelfwise.inventory import dead, moves, shortages, turnover, writeoffs
 from shelfwise.plans import overview
@@ -44,7 +44,7 @@ SALES_REPORTS: Reports = {
 }
 
 INVENTORY_REPORTS: Reports = {
-    "cross_sell_shortlist": lambda build: build.baskets.shortlist(),
+    "cross_sell_shortlist": lambda build: best_seller_shortlist(build.sales, build.thresholds),
     "basket_category_pairs": lambda build: category_pairs(build.sales, build.thresholds),
     "move_plan": lambda build: moves.plan(build.move_offers, build.thresholds),
     "writeoff_summary": lambda build: writeoffs.summary(build.sources),
@@ -55,7 +55,6 @@ INVENTORY_REPORTS: Reports = {
     "off_matrix_dead_stock": lambda build: dead.outside_matrix(build.stock.dead),
     "piece_shortages": lambda build: build.report("shortage_list").where("piece_goods"),
     "nonpiece_shortages": lambda build: build.report("shortage_list").where("NOT piece_goods"),
-    "basket_item_pairs": lambda build: build.baskets.pairs,
     "cross_sell_counts": lambda build: shortlist_counts(build.report("cross_sell_shortlist")),
     "move_plan_audit": lambda build: moves.audit(build.move_offers, build.report("move_plan")),
     "inventory_totals": lambda build: overview.inventory_totals(build.report, build.stock.as_of),

@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.concurrency import run_together
 from shelfwise.functions.numbers import Ratio, percent, ratio, sums
 from shelfwise.functions.text import first_label
 from shelfwise.operators.grouping import by_dimension, by_grain
-from shelfwise.operators.ranking import running_totals, totals_from_top
-from shelfwise.sales.lines import MEASURES, margin_pct, summed
+from shelfwise.operators.ranking import running_totals
+from shelfwise.sales.lines import MEASURES, margin_pct
 from shelfwise.sources.folders import staged
 
 # Upper bounds of the classes: cumulative share of revenue, and coefficient of variation.
@@ -26,9 +27,9 @@ PARETO_POINTS = 200
 
 
 def with_abc(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add `cum_share` and `abc` to staged rows that have a `revenue`. Equal revenues share a class."""
+    """Add `cum_share` and `abc` to rows that have a `revenue`. Equal revenues share a class."""
     share = Ratio.of("running_revenue", "total_revenue")
-    return totals_from_top(rows, "revenue", within).select(
+    return running_totals(rows, ["revenue"], -F.col("revenue"), within).select(
         *rows.columns,
         ratio(share.part, share.whole).alias("cum_share"),
         first_label({name: share <= bound for name, bound in ABC_BOUNDS.items()}, "C").alias("abc"),
@@ -72,7 +73,7 @@ def class_summary(abc_products: DataFrame, xyz_products: DataFrame) -> DataFrame
 
 
 def pareto_points(products: DataFrame, points: int = PARETO_POINTS) -> DataFrame:
-    """Cumulative revenue of staged product totals at rank 1 and at about `points` evenly spaced ranks.
+    """Cumulative revenue of product totals at rank 1 and at about `points` evenly spaced ranks.
 
     Products of equal revenue form one level, which lists those of the wanted ranks that fall inside it.
     """
@@ -83,7 +84,7 @@ def pareto_points(products: DataFrame, points: int = PARETO_POINTS) -> DataFrame
     first_multiple = ranks_before - ranks_before % step + step
     multiples = F.when(first_multiple <= last_rank, F.sequence(first_multiple, last_rank, step)).otherwise(F.array())
     ranks = F.when(ranks_before == 0, F.array_union(F.array(F.lit(1)), multiples)).otherwise(multiples)
-    return running_totals(levels, ["products", "amount"], [F.desc("revenue")]).select(
+    return running_totals(levels, ["products", "amount"], -F.col("revenue")).select(
         F.explode(ranks).alias("rank"),
         percent("running_amount", "total_amount").alias("cum_pct"),
         F.col("total_products").alias("products"),
@@ -93,6 +94,7 @@ def pareto_points(products: DataFrame, points: int = PARETO_POINTS) -> DataFrame
 def abc_in_slices(shop_cells: DataFrame) -> DataFrame:
     """ABC classes inside each shop and each category, from staged cells, beside the chain-wide class."""
     slices = by_dimension(shop_cells, ["store", "category"], *sums("revenue"), per=["product_name"])
-    local = with_abc(slices, within=["dimension", "member"])
-    network = with_abc(summed(shop_cells, "product_name")).select("product_name", F.col("abc").alias("network_abc"))
+    products = shop_cells.groupBy("product_name").agg(*sums("revenue"))
+    local, overall = run_together(lambda: with_abc(slices, ["dimension", "member"]), lambda: with_abc(products))
+    network = overall.select("product_name", F.col("abc").alias("network_abc"))
     return local.join(network, "product_name").select(*local.columns, "network_abc")

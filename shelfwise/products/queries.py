@@ -28,13 +28,14 @@ def product_xyz(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) ->
 def abc_xyz_summary(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """How many products, and how much revenue and profit, each ABC and XYZ class holds."""
     months = staged(Sales(Sources(spark, data_dir, year)).totals("product_name", "mo"))
-    return as_doubles(classes.class_summary(classes.with_abc(summed(months, "product_name")), classes.xyz(months)))
+    abc, xyz = run_together(lambda: classes.with_abc(summed(months, "product_name")), lambda: classes.xyz(months))
+    return as_doubles(classes.class_summary(abc, xyz))
 
 
 def pareto_curve(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Points for drawing cumulative revenue over products ranked from best to worst."""
     sales = Sales(Sources(spark, data_dir, year))
-    return classes.pareto_points(staged(sales.totals("product_name").select("revenue")))
+    return classes.pareto_points(sales.totals("product_name"))
 
 
 def abc_within_slices(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:

@@ -17,7 +17,7 @@ from shelfwise.sales.labels import LABELS, labelled_sums
 from shelfwise.sales.lines import MONTH_KEYS, conformed_lines, month_cells, summed
 from shelfwise.sales.period import Period
 from shelfwise.sales.receipts import CUBE_GRAINS, count_receipts, receipt_cube, summarise
-from shelfwise.sources.folders import staged
+from shelfwise.sources.folders import Folder, staged
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse
 
@@ -59,8 +59,8 @@ class Sales:
 
     @shared_property
     def products(self) -> DataFrame:
-        """One staged row per name, with its labels and totals."""
-        return staged(self.totals("product_name", *LABELS))
+        """One staged row per name, with its labels and revenue."""
+        return staged(self.totals("product_name", *LABELS).drop("profit", "quantity"))
 
     @shared_property
     def lines(self) -> DataFrame:
@@ -159,22 +159,44 @@ def store_line_mart(sources: Sources, warehouse: Warehouse) -> DataFrame:
 
 
 def month_mart_sales(sources: Sources, warehouse: Warehouse, reuse: bool = False) -> MonthMartSales:
-    """Replace the month mart alone. With `reuse`, take a finished one as it is."""
-    if reuse and warehouse.has(MONTH_MART):
+    """Replace the month mart alone. With `reuse`, take a finished one of the same year as it is."""
+    if reuse and _year_mark(sources, warehouse).exists():
         return MonthMartSales(sources, warehouse.read(MONTH_MART))
-    return MonthMartSales(sources, warehouse.replace(MONTH_MART, Sales(sources).months))
+    return MonthMartSales(sources, _store_month_mart(Sales(sources).months, sources, warehouse))
 
 
 def stored_sales(sources: Sources, warehouse: Warehouse, reuse: bool = False) -> StoredSales:
-    """Replace the three marts. With `reuse`, take a finished set as it is and read no receipt lines."""
-    if reuse and warehouse.has_in_order(LINE_MART, MONTH_MART, CUBE_MART):
+    """Replace the three marts. With `reuse`, take a finished set of the same year and read no receipt lines."""
+    if reuse and _has_all_marts(sources, warehouse):
         lines = warehouse.read(LINE_MART, ", ".join(f"{name} {data_type}" for name, data_type in LINE_COLUMNS.items()))
         months, cube = warehouse.read(MONTH_MART), warehouse.read(CUBE_MART)
     else:
         lines = store_line_mart(sources, warehouse)
         months, cube = run_together(
-            lambda: warehouse.replace(MONTH_MART, month_cells(lines, *LABELS).select(*MONTH_COLUMNS)),
+            lambda: _store_month_mart(month_cells(lines, *LABELS), sources, warehouse),
             lambda: warehouse.replace(CUBE_MART, receipt_cube(lines)),
         )
-    days = frozenset(map(date.fromisoformat, warehouse.partitions(LINE_MART, "sale_date")))
-    return StoredSales(sources, lines, months, cube, Period(days))
+    return StoredSales(sources, lines, months, cube, _stored_period(warehouse))
+
+
+def _store_month_mart(months: DataFrame, sources: Sources, warehouse: Warehouse) -> DataFrame:
+    stored = warehouse.replace(MONTH_MART, months.select(*MONTH_COLUMNS))
+    _year_mark(sources, warehouse).touch()
+    return stored
+
+
+def _year_mark(sources: Sources, warehouse: Warehouse) -> Folder:
+    """The month mart has no year column, so a marker file says which year it holds."""
+    return warehouse.location(MONTH_MART) / f"_YEAR_{sources.year}"
+
+
+def _stored_period(warehouse: Warehouse) -> Period:
+    return Period(frozenset(map(date.fromisoformat, warehouse.partitions(LINE_MART, "sale_date"))))
+
+
+def _has_all_marts(sources: Sources, warehouse: Warehouse) -> bool:
+    return (
+        warehouse.has_in_order(LINE_MART, MONTH_MART, CUBE_MART)
+        and _year_mark(sources, warehouse).exists()
+        and all(day.year == sources.year for day in _stored_period(warehouse).days)
+    )

@@ -32,6 +32,7 @@ def test_a_result_is_saved_but_never_over_an_existing_folder(spark, tables, outp
         main(arguments)
 
 
-def test_an_unknown_filter_is_refused(tables):
+def test_an_unknown_filter_is_refused_by_name(tables, capsys):
     with pytest.raises(SystemExit):
         main(["slice_kpis", tables(), "--slices", '{"mine": {"shops": ["North"]}}'])
+    assert "unexpected keyword argument 'shops'" in capsys.readouterr().err

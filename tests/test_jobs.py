@@ -9,7 +9,7 @@ from shelfwise.ingest import queries as loads
 from shelfwise.ingest import stock as stock_load
 from shelfwise.plans import catalogue, daily, overview, queries
 from shelfwise.plans.build import Build
-from shelfwise.sales.marts import store_line_mart, stored_sales
+from shelfwise.sales.marts import month_mart_sales, store_line_mart, stored_sales
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse
 from tests.results import keyed, published, values
@@ -95,6 +95,14 @@ def test_marts_of_a_rebuild_that_stopped_halfway_are_not_reused(spark, tables, o
     assert values(stored_sales(newer, warehouse, reuse=True).months, "revenue") == [2]
 
 
+@pytest.mark.parametrize("store_sales", [stored_sales, month_mart_sales])
+def test_marts_of_another_year_are_not_reused(spark, tables, output_dir, store_sales):
+    data_dir = tables(receipt_lines=[sale(price=25, at="2025-03-10"), sale(price=26)])
+    for year, revenue in {2026: 26, 2025: 25}.items():
+        sales = store_sales(Sources(spark, data_dir, year), Warehouse(spark, output_dir), reuse=True)
+        assert values(sales.months, "revenue") == [revenue]
+
+
 def test_a_split_of_the_shortages_that_loses_rows_is_an_error(spark, tables):
     build = Build(Sources(spark, tables(receipt_lines=[sale(quantity=30)])), Warehouse(spark))
     build.publish(catalogue.INVENTORY_REPORTS)

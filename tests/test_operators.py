@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators.components import connected_components
-from shelfwise.operators.cooccurrence import Baskets
+from shelfwise.operators.cooccurrence import Baskets, Census
 from shelfwise.operators.grouping import by_grain, count_ids
 from shelfwise.operators.itemsets import frequent_sets
 from shelfwise.operators.joins import is_small, lookup
-from shelfwise.operators.ranking import ranked, totals_from_top
+from shelfwise.operators.ranking import ranked, running_totals
 from shelfwise.operators.shaping import once_per_match, side_by_side
 from shelfwise.sources.folders import staged
 from tests.results import keyed, values
@@ -22,6 +22,15 @@ def table(spark, rows, schema):
     return staged(spark.createDataFrame(rows, schema))
 
 
+def with_fixed_partitions(spark, count):
+    """A session that neither broadcasts nor merges small partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", count)
+    return session
+
+
 def random_baskets(seed):
     """Baskets of 1 to 12 lines over few items, with repeats and nulls."""
     chance = random.Random(seed)
@@ -30,8 +39,8 @@ def random_baskets(seed):
 
 
 def prepared(spark, baskets, short_limit=4):
-    lines = [(basket, item) for basket, items in baskets.items() for item in items]
-    return Baskets.of(table(spark, lines, "receipt int, code string"), "receipt", "code", short_limit)
+    lines = table(spark, [(basket, item) for basket in baskets for item in baskets[basket]], "basket int, item string")
+    return Baskets.of(lines.dropna(), Census.of(lines, short_limit))
 
 
 def subset_counts(baskets, sizes):
@@ -54,17 +63,15 @@ def test_lookup_gives_the_rows_of_a_plain_join(either_spark, how):
 
 
 def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(spark):
-    cluster = spark.newSession()
-    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    cluster.conf.set("spark.sql.adaptive.enabled", "false")
-    cluster.conf.set("spark.sql.shuffle.partitions", "200")
+    cluster = with_fixed_partitions(spark, 200)
     facts = cluster.range(8000, numPartitions=8).selectExpr("least(id, 1L) AS key")
     joined = lookup(facts, cluster.range(5).selectExpr("id AS key", "id AS label"), "key")
     rows_per_task = Counter(values(joined.withColumn("task", F.spark_partition_id()), "task"))
     assert max(rows_per_task.values()) <= 2000
 
 
-def test_totals_from_the_top_count_whole_ties_and_negative_amounts(either_spark):
+@pytest.mark.parametrize("ranges", [1, 3, 20])
+def test_running_totals_count_whole_ties_however_many_ranges_they_span(spark, ranges):
     chance = random.Random(1)
     rows = [(row, chance.choice("aab"), 7 if row % 3 == 0 else chance.randint(-20, 50)) for row in range(300)]
     expected = {
@@ -74,13 +81,14 @@ def test_totals_from_the_top_count_whole_ties_and_negative_amounts(either_spark)
         )
         for row, group, amount in rows
     }
-    totals = totals_from_top(table(either_spark, rows, "row int, shop string, amount int"), "amount", ["shop"])
+    amounts = table(with_fixed_partitions(spark, ranges), rows, "row int, shop string, amount int")
+    totals = running_totals(amounts, ["amount"], -F.col("amount"), ["shop"])
     assert keyed(totals, "row", "running_amount total_amount") == expected
 
 
 def test_ranks_have_no_gaps_and_a_null_is_a_group(either_spark):
     rows = [(None if number % 4 == 0 else "large", number) for number in range(200)]
-    numbered = ranked(table(either_spark, rows, "shop string, number int"), [F.desc("number")], ["shop"])
+    numbered = ranked(table(either_spark, rows, "shop string, number int"), -F.col("number"), ["shop"])
     expected = {number: sum(other >= number for its, other in rows if its == shop) for shop, number in rows}
     assert keyed(numbered, "number", "rank") == expected
 
@@ -126,6 +134,13 @@ def test_frequent_pairs_are_exact_across_short_and_long_baskets(either_spark, mi
     assert keyed(prepared(either_spark, baskets).frequent_pairs(min_count), "a b", "baskets") == expected
 
 
+def test_baskets_that_span_several_tiles_count_each_pair_once(spark):
+    chance = random.Random(5)
+    baskets = {basket: [f"{item:03}" for item in chance.sample(range(200), 150)] for basket in range(5)}
+    expected = {pair: count for pair, count in subset_counts(baskets, [2]).items() if count >= 2}
+    assert keyed(prepared(spark, baskets).frequent_pairs(2), "a b", "baskets") == expected
+
+
 def test_given_pairs_are_counted_even_if_they_never_meet(spark):
     baskets = random_baskets(3) | {200: ["z"]}
     wanted = [("a", "b"), ("a", "l"), ("k", "l"), ("a", "z")]
@@ -135,9 +150,10 @@ def test_given_pairs_are_counted_even_if_they_never_meet(spark):
 
 def test_a_huge_basket_counts_without_being_expanded(spark):
     """Its 200,000 items would make twenty billion pairs."""
-    huge = spark.range(200_000).selectExpr("-1L AS receipt", "id AS code")
-    small = spark.range(29).selectExpr("id AS receipt", "explode(array(5L, 6L)) AS code")
-    baskets = Baskets.of(huge.union(small), "receipt", "code")
+    huge = spark.range(200_000).selectExpr("-1L AS basket", "id AS item")
+    small = spark.range(29).selectExpr("id AS basket", "explode(array(5L, 6L)) AS item")
+    lines = huge.union(small)
+    baskets = Baskets.of(lines, Census.of(lines))
     assert baskets.total == 30
     assert keyed(baskets.frequent_pairs(30), "a b", "baskets") == {(5, 6): 30}
 
