@@ -12,6 +12,7 @@ from shelfwise.functions.numbers import parse_number, sum_or_zero, sums
 from shelfwise.functions.text import contains_any, first_label, trimmed
 from shelfwise.inventory.marts import stock_value
 from shelfwise.operators.joins import lookup
+from shelfwise.operators.sizes import on_all_cores
 from shelfwise.sources.folders import staged
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse, fitted
@@ -70,7 +71,7 @@ def unusable_files(reports: DataFrame, file_layouts: DataFrame) -> DataFrame:
 
 def typed_rows(reports: DataFrame, file_layouts: DataFrame) -> DataFrame:
     """The rows below the header of each usable file, typed, with the first check they fail or "ok"."""
-    body = reports.where(F.col("row_no") > HEADER_ROW)
+    body = on_all_cores(reports.where(F.col("row_no") > HEADER_ROW), "source_file", "row_no")
     cells = {field: F.get("cells", F.col(f"{field}_at")) for field in HEADER_FRAGMENTS}
     # Spreadsheets store barcodes as numbers and export them with a decimal point.
     cells["barcode"] = F.regexp_replace(cells["barcode"], r"\.0\z", "")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.shaping import stacked
+from shelfwise.operators.sizes import on_all_cores
 from shelfwise.sources.folders import staged
 from shelfwise.sources.tables import Sources
 
@@ -25,7 +26,7 @@ ANY_NAME = ""
 def suggestions(sources: Sources) -> DataFrame:
     """Every named barcode with its `known_category`, if any, and its `suggested_category`."""
     barcodes = staged(_named_barcodes(sources))
-    words = barcodes.select("*", F.explode(_words("product_name")).alias("word"))
+    words = on_all_cores(barcodes, "barcode").select("*", F.explode(_words("product_name")).alias("word"))
     usage = words.where("known_category IS NOT NULL").groupBy("word", F.col("known_category").alias("category")).count()
     model = usage.groupBy("word").agg(
         F.sum("count").alias("uses"), F.collect_list(F.struct("category", "count")).alias("by_category")

@@ -5,17 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 8
-
-
-def is_small(table: DataFrame) -> bool:
-    """True if Spark's size for the table is within the session's broadcast limit.
+from shelfwise.operators.sizes import is_small
 
-    The size comes from the files behind the table. Spark multiplies sizes across a join, so a
-    derived table passes only once it has been staged.
-    """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+SALTS = 8
 
 
 def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:

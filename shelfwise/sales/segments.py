@@ -19,7 +19,7 @@ from shelfwise.sources.folders import staged
 FOCUS_GROUPS = {
     "kitchen": "kitchen",
     "coffee": "category = 'Machine drinks' AND NOT wholesale",
-    "hot_dog": "lower(product_name) LIKE '%hot%dog%' AND NOT wholesale",
+    "hot_dog": "product_name RLIKE '(?is)hot.*dog' AND NOT wholesale",
     "wholesale": "wholesale",
 }
 FOCUS_PRODUCTS = 60

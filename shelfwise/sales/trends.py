@@ -1,11 +1,13 @@
 """How sales change from month to month and from year to year."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.concurrency import run_together
 from shelfwise.conform import at_shops
-from shelfwise.functions.dates import in_year
+from shelfwise.functions.dates import in_year, local_time
 from shelfwise.functions.numbers import Ratio, sum_or_zero
 from shelfwise.functions.text import first_label
 from shelfwise.operators.grouping import by_grain, dimension_grains, with_member
@@ -74,9 +76,10 @@ def against_prior_year(sources: Sources) -> DataFrame:
     sold_at, year = "transaction_datetime", sources.year
     lines = at_shops(in_year(sources.table("receipt_lines"), sold_at, year, since=year - 1), sources)
     latest = in_year(lines, sold_at, year).agg(F.max(sold_at)).first()[0]
-    month_and_day = F.month(sold_at) * 100 + F.dayofmonth(sold_at)
-    counted = lines.where(month_and_day <= (latest.month * 100 + latest.day if latest else 0)).withColumns(
-        {"mo": F.month(sold_at), "current": F.year(sold_at) == year, "revenue": line_revenue()}
+    prior_cut = F.date_add(F.add_months(local_time(latest), -12), 1).cast("timestamp_ntz")
+    this_year = F.col(sold_at) >= local_time(date(year, 1, 1))
+    counted = lines.where(this_year | (F.col(sold_at) < prior_cut)).withColumns(
+        {"mo": F.month(sold_at), "current": this_year, "revenue": line_revenue()}
     )
 
     years = count_receipts(counted, {"shop": ("store", "mo", "current"), "chain": ("mo", "current")})

@@ -28,7 +28,8 @@ class MergedTable:
         self._applied = warehouse.root / "merges" / name / "applied"
 
     def applied_changes(self) -> list[str]:
-        """The ids of the changes that the table holds, in text order."""
+        """The ids of the changes that the table holds, once any that stopped halfway has been finished."""
+        self._finish_pending()
         return self._applied.names()
 
     def read(self) -> DataFrame:
@@ -41,37 +42,31 @@ class MergedTable:
         """A filter for the partitions that the rows fall into."""
         return F.col(self.partition_by).isin(rows.agg(F.collect_set(self.partition_by)).first()[0])
 
-    def apply(self, change_id: str | int, rewrite: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that `rewrite` makes from the stored rows, unless the id was applied before."""
-        self.finish_pending()
+    def merge(self, change_id: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
+        """Merge the rows and return True, unless a change with this id was applied before.
+
+        `combine` makes the touched partitions anew from their stored rows and the new ones.
+        """
         applied = self.applied_changes()
-        if str(change_id) in applied:
-            return
-        rows = fitted(rewrite(self.read()), self.schema)
+        if change_id in applied:
+            return False
         if applied:
-            rows.write.mode("overwrite").parquet(self._pending.path)
+            changed = staged(fitted(rows, self.schema))
+            merged = combine(self.read().where(self.in_partitions_of(changed)), changed)
+            fitted(merged, self.schema).write.mode("overwrite").parquet(self._pending.path)
             (self._pending / f"{PENDING_MARK}{change_id}").touch()
-            self.finish_pending()
+            self._finish_pending()
         else:
             # The first change is the largest, and there are no stored rows that a stop could spoil.
-            self.warehouse.write(self.name, rows, [self.partition_by])
-            (self._applied / str(change_id)).touch()
-
-    def upsert(self, change_id: str | int, rows: DataFrame, keys: list[str]) -> None:
-        """Insert the rows, in place of any stored rows with their keys. A key must not change partition."""
-        if not self.applied_changes():
-            self.apply(change_id, lambda stored: rows)
-            return
-        # Staged even for a repeated id, because a stream saves its state only when its batch is read.
-        changed = staged(rows)
-
-        def merge(stored: DataFrame) -> DataFrame:
-            return stored.where(self.in_partitions_of(changed)).join(changed, keys, "left_anti").unionByName(changed)
+            self.warehouse.write(self.name, fitted(rows, self.schema), [self.partition_by])
+            (self._applied / change_id).touch()
+        return True
 
-        self.apply(change_id, merge)
+    def upsert(self, change_id: str, rows: DataFrame, keys: list[str]) -> bool:
+        """`merge` the rows in place of any stored rows with their keys. A key must not change partition."""
+        return self.merge(change_id, rows, lambda stored, new: stored.join(new, keys, "left_anti").unionByName(new))
 
-    def finish_pending(self) -> None:
-        """Copy in a change that was written aside but not yet applied, if there is one."""
+    def _finish_pending(self) -> None:
         marks = [name for name in self._pending.names() if name.startswith(PENDING_MARK)]
         for done in (self._applied / mark.removeprefix(PENDING_MARK) for mark in marks):
             if not done.exists():

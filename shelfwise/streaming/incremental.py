@@ -6,60 +6,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import local_time
-from shelfwise.operators.joins import lookup
 from shelfwise.sales.labels import LABELS, labelled_sums
 from shelfwise.sales.lines import conformed_lines, month_cells
-from shelfwise.sales.marts import with_labels
-from shelfwise.sources.folders import staged
+from shelfwise.sales.marts import MONTH_COLUMNS, with_labels
 from shelfwise.sources.merged import MergedTable
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse
 
-MONTH_SCHEMA = """
-    mo int, store string, barcode string, product_name string, category string, supplier string,
-    in_matrix boolean, kitchen boolean, quantity decimal(28,3), revenue decimal(38,5), profit decimal(38,5)"""
+SUMS_SCHEMA = """
+    mo int, store string, barcode string, product_name string, kitchen boolean,
+    quantity decimal(28,3), revenue decimal(38,5), profit decimal(38,5)"""
 
 
 class RunningMonthMart:
-    """A stored month mart of one year that takes in receipt lines load by load."""
+    """A stored month mart of one year that takes in receipt lines load by load.
+
+    Sums and labels are two tables. A load rewrites only the months that it adds to, and if it
+    changes a name's labels, they change for all months without those being rewritten.
+    """
 
     def __init__(self, sources: Sources, warehouse: Warehouse):
         self.sources = sources
-        self._table = MergedTable(warehouse, f"running_month_mart_{sources.year}", MONTH_SCHEMA, partition_by="mo")
+        self._warehouse = warehouse
+        self._sums = MergedTable(warehouse, f"running_month_sums_{sources.year}", SUMS_SCHEMA, partition_by="mo")
+        self._labels = f"running_month_labels_{sources.year}"
 
     def read(self) -> DataFrame:
         """The mart as it stands, equal to one built at once from all lines merged so far."""
-        return self._table.read()
+        self._update_labels()
+        return with_labels(self._sums.read(), self._warehouse.read(self._labels)).select(*MONTH_COLUMNS)
 
     def merge(self, new_lines: DataFrame, loaded_through: date) -> None:
-        """Merge the load that ends on the given day of arrival. Merging it again changes nothing.
-
-        Earlier receipts are never read: the mart's own sums are enough to choose each name's labels
-        again. A month is rewritten if the load adds to it, or if it holds a name whose labels changed.
-        """
-        load = self.sources.with_table("receipt_lines", new_lines)
-
-        def rewrite(stored: DataFrame) -> DataFrame:
-            arrived = staged(month_cells(conformed_lines(load)))
-            cells = stored.drop(*LABELS).unionByName(arrived)
-            labels = staged(labelled_sums(cells, load).select("product_name", *LABELS))
-            outdated = lookup(stored, labels, labels.columns, "left_anti")
-            touched = self._table.in_partitions_of(arrived.select("mo").union(outdated.select("mo")))
-            return with_labels(month_cells(cells.where(touched)), labels)
-
-        self._table.apply(loaded_through.isoformat(), rewrite)
+        """Merge the load that ends on the given day of arrival. Merging it again changes nothing."""
+        cells = month_cells(conformed_lines(self.sources.with_table("receipt_lines", new_lines)))
+        self._sums.merge(loaded_through.isoformat(), cells, lambda stored, new: month_cells(stored.unionByName(new)))
+        self._update_labels()
 
     def catch_up(self, through: date | None = None) -> None:
         """Merge the lines that arrived after the last merged day, through the given day or the latest one.
 
         A day counts as merged for good, so its lines must all be there.
         """
-        self._table.finish_pending()
         lines = self.sources.table("receipt_lines")
-        merged = max(map(date.fromisoformat, self._table.applied_changes()), default=None)
-        through = through or latest_load_day(lines)
-        if through and (merged is None or merged < through):
-            self.merge(arrivals(lines, merged, through), through)
+        merged = max(map(date.fromisoformat, self._sums.applied_changes()), default=None)
+        waiting = arrivals(lines, merged, through)
+        if last_day := latest_load_day(waiting):
+            self.merge(waiting, last_day)
+
+    def _update_labels(self) -> None:
+        """Choose each name's labels from the stored sums, unless that was done since the last load."""
+        up_to_date = self._warehouse.location(self._labels) / f"_LOADS_{len(self._sums.applied_changes())}"
+        if not up_to_date.exists():
+            labels = labelled_sums(self._sums.read(), self.sources).select("product_name", *LABELS)
+            self._warehouse.write(self._labels, labels)
+            up_to_date.touch()
 
 
 def latest_load_day(lines: DataFrame) -> date | None:
@@ -67,8 +67,10 @@ def latest_load_day(lines: DataFrame) -> date | None:
     return lines.agg(F.to_date(F.max("loaded_at"))).first()[0]
 
 
-def arrivals(lines: DataFrame, after: date | None, through: date) -> DataFrame:
-    """The lines that arrived after one day, if given, and no later than on another."""
-    loaded_at, day = F.col("loaded_at"), timedelta(days=1)
-    arrived = lines.where(loaded_at < local_time(through + day))
-    return arrived.where(loaded_at >= local_time(after + day)) if after else arrived
+def arrivals(lines: DataFrame, after: date | None, through: date | None) -> DataFrame:
+    """The lines that arrived after one day and no later than on another; None leaves that end open."""
+    if after:
+        lines = lines.where(F.col("loaded_at") >= local_time(after + timedelta(days=1)))
+    if through:
+        lines = lines.where(F.col("loaded_at") < local_time(through + timedelta(days=1)))
+    return lines

@@ -22,7 +22,7 @@ from shelfwise.sources.warehouse import Warehouse
 # Tables without a natural partition are split by key into this many; it must not change once they exist.
 BUCKETS = 16
 
-HOUR = ("month", "store", "hour_start")
+HOUR_FIGURES = ("lines", "receipts", "revenue")
 RECEIPT = ("store", "day", "hr", "transaction_id")
 SEEN_RECEIPTS = "store_hour_receipts"
 STORE_HOURS = "store string, hour_start timestamp_ntz, lines bigint, receipts bigint, revenue decimal(38,5), month date"
@@ -40,13 +40,12 @@ def update_store_hours(sources: Sources, warehouse: Warehouse, files_per_batch:
 
     def merge(lines: DataFrame, batch_id: int) -> None:
         arrived = warehouse.replace(f"{SEEN_RECEIPTS}/batch={batch_id}", _receipts(lines))
-        touched = table.in_partitions_of(arrived)
         changes = [arrived.withColumn("receipts", F.lit(1))]
         if batch_id > 0:
-            earlier = warehouse.read(SEEN_RECEIPTS).where(touched & (F.col("batch") < batch_id)).select(*RECEIPT)
-            counted_before = lookup(earlier, arrived.select(*RECEIPT), RECEIPT, "left_semi").distinct()
+            earlier = warehouse.read(SEEN_RECEIPTS).where(table.in_partitions_of(arrived) & (F.col("batch") < batch_id))
+            counted_before = lookup(earlier.select(*RECEIPT), arrived.select(*RECEIPT), RECEIPT, "left_semi").distinct()
             changes.append(counted_before.withColumn("receipts", F.lit(-1)))
-        table.apply(batch_id, lambda stored: _added_to_hours(stored.where(touched), stacked(changes)))
+        table.merge(str(batch_id), _by_hour(stacked(changes)), _added)
 
     _drain(at_shops(sources.stream("receipt_lines", files_per_batch), sources), table, merge)
     return table.read().drop("month")
@@ -78,18 +77,25 @@ def _receipts(lines: DataFrame) -> DataFrame:
     return receipts.withColumn("month", F.trunc("day", "month"))
 
 
-def _added_to_hours(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    figures = sums("lines", "receipts", "revenue")
+def _by_hour(receipts: DataFrame) -> DataFrame:
     start = F.col("day").cast("timestamp_ntz") + F.make_dt_interval(hours="hr")
-    hours = changes.groupBy("store", "day", "hr").agg(*figures)
-    dated = hours.withColumns({"month": F.trunc("day", "month"), "hour_start": start})
-    return stacked([stored, dated]).groupBy(*HOUR).agg(*figures)
+    hours = receipts.groupBy("store", "day", "hr").agg(*sums(*HOUR_FIGURES))
+    return hours.withColumns({"month": F.trunc("day", "month"), "hour_start": start})
+
+
+def _added(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return stored.unionByName(new).groupBy("month", "store", "hour_start").agg(*sums(*HOUR_FIGURES))
 
 
 def _upserted(aggregate: DataFrame, keys: list[str], table: MergedTable) -> DataFrame:
     """Keep a streaming aggregate, whose state is one row per key, in a stored table."""
-    bucketed = aggregate.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)))
-    _drain(bucketed, table, lambda changed, batch_id: table.upsert(batch_id, changed, keys))
+
+    def merge(changed: DataFrame, batch_id: int) -> None:
+        if not table.upsert(str(batch_id), changed, keys):
+            # A repeated batch must still be read, because only then does the stream save its state.
+            changed.write.format("noop").mode("append").save()
+
+    _drain(aggregate.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))), table, merge)
     return table.read().drop("bucket")
 
 

@@ -11,9 +11,10 @@ from shelfwise.operators.components import connected_components
 from shelfwise.operators.cooccurrence import Baskets, Census
 from shelfwise.operators.grouping import by_grain, count_ids
 from shelfwise.operators.itemsets import frequent_sets
-from shelfwise.operators.joins import is_small, lookup
+from shelfwise.operators.joins import lookup
 from shelfwise.operators.ranking import ranked, running_totals
 from shelfwise.operators.shaping import once_per_match, side_by_side
+from shelfwise.operators.sizes import is_small
 from shelfwise.sources.folders import staged
 from tests.results import keyed, values
 

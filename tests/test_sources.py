@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.sources.columns import MissingColumn, find_column
 from shelfwise.sources.folders import CHECKPOINT_SETTING, Folder, staged
@@ -22,12 +23,19 @@ def warehouse(spark, output_dir):
 @pytest.fixture
 def counters(spark, warehouse):
     table = MergedTable(warehouse, "counters", "name string, amount int, part int", partition_by="part")
-    table.apply("first", lambda stored: spark.sql("VALUES ('a', 1, 0), ('b', 1, 1)").toDF(*stored.columns))
+    table.upsert("first", counter_rows(spark, "('a', 1, 0), ('b', 1, 1)"), ["name"])
     return table
 
 
-def add_ten_to_part_zero(stored):
-    return stored.where("part = 0").selectExpr("name", "amount + 10 AS amount", "part")
+def counter_rows(spark, rows):
+    return spark.sql(f"VALUES {rows}").toDF("name", "amount", "part")
+
+
+def add_ten_to_a(table):
+    def added(stored, new):
+        return stored.union(new).groupBy("name", "part").agg(F.sum("amount").alias("amount"))
+
+    return table.merge("second", counter_rows(table.warehouse.spark, "('a', 10, 0)"), added)
 
 
 def test_an_exact_column_name_beats_a_partial_one():
@@ -100,8 +108,7 @@ def test_a_published_report_keeps_nulls_and_exact_amounts(spark, warehouse, outp
 def test_a_change_is_applied_once_and_only_to_its_partitions(counters, output_dir):
     untouched = Path(output_dir, "tables/counters/part=1")
     files = set(untouched.iterdir())
-    for _ in range(2):
-        counters.apply("second", add_ten_to_part_zero)
+    assert [add_ten_to_a(counters), add_ten_to_a(counters)] == [True, False]
     assert keyed(counters.read(), "name", "amount") == {"a": 11, "b": 1}
     assert set(untouched.iterdir()) == files
 
@@ -116,11 +123,11 @@ def test_a_change_that_stopped_is_finished_without_being_merged_twice(counters,
         raise InterruptedError
 
     with mock.patch.object(counters.warehouse, "replace_partitions", stop), pytest.raises(InterruptedError):
-        counters.apply("second", add_ten_to_part_zero)
-    counters.apply("second", add_ten_to_part_zero)
+        add_ten_to_a(counters)
+    add_ten_to_a(counters)
     assert keyed(counters.read(), "name", "amount") == {"a": 11, "b": 1}
 
 
 def test_an_upsert_replaces_its_keys_and_keeps_their_neighbours(spark, counters):
-    counters.upsert("second", spark.sql("VALUES ('c', 5, 0), ('b', 7, 1)").toDF("name", "amount", "part"), ["name"])
+    counters.upsert("second", counter_rows(spark, "('c', 5, 0), ('b', 7, 1)"), ["name"])
     assert keyed(counters.read(), "name", "amount") == {"a": 1, "b": 7, "c": 5}
