@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numbers import or_zero, ratio, sum_or_zero
+from shelfwise.functions.numbers import or_zero, ratio, sum_or_zero, without_noise
 from shelfwise.inventory import shortages, turnover
 from shelfwise.operators.shaping import stacked, stacked_by
 from shelfwise.products.rankings import store_cube
@@ -27,8 +27,6 @@ ALLOWED_RATIOS = {
 }
 LEAST_GMROI = 0.3
 GREATEST_GMROI = 15
-# Ratios of doubles are compared at this many digits, so that one which lies on a bound stays on it.
-RATIO_DIGITS = 12
 
 
 def plausibility(sales: MonthMartSales, period: Period, purchases: DataFrame, positions: DataFrame) -> DataFrame:
@@ -59,7 +57,7 @@ def plausibility(sales: MonthMartSales, period: Period, purchases: DataFrame, po
 
     passed = F.expr("actual = 0 AND expected = 0")
     for name, bounds in ALLOWED_RATIOS.items():
-        passed |= (F.col("check_name") == name) & F.round("ratio", RATIO_DIGITS).between(*bounds)
+        passed |= (F.col("check_name") == name) & without_noise("ratio").between(*bounds)
     return totals.withColumn("ratio", ratio("actual", "expected")).withColumn("passed", passed.eqNullSafe(True))
 
 

@@ -34,23 +34,37 @@ def ledger_reconciliation(
 
 
 def reconcile_documents(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """How many purchase and return documents the ledger confirms, and what is missing on either side."""
+    """How many purchase and return documents the ledger confirms, and what is missing on either side.
+
+    Documents are matched by number alone. `matched_delta` is the lines' amount less the ledger's over the
+    matched ones.
+    """
     return as_doubles(reconciliation.document_totals(Sources(spark, data_dir, year)))
 
 
 def reconcile_store_months(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Where to look first when tills and ledger disagree: the forty worst months of single sites."""
+    """Where to look first when tills and ledger disagree: the forty worst months of single sites.
+
+    Site names are compared as written, so a site that the two sides name differently shows up twice, one-sided.
+    """
     return as_doubles(reconciliation.worst_store_months(Sources(spark, data_dir, year)))
 
 
 def store_name_audit(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Site names that differ between stock and sales, which would make a shop's stock look unsold."""
+    """Site names that differ between stock and sales, which would make a shop's stock look unsold.
+
+    A name is "ok", "missing" from the stale list, a "service" site, "misspelt" (with the `suggested` shop) or
+    "unknown".
+    """
     sources = Sources(spark, data_dir, year)
     return spellings.store_spellings(idle_stock(sources), Sales(sources))
 
 
 def report_checks(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Eight checks that report totals agree with their marts and lie in plausible ranges."""
+    """Eight checks that report totals agree with their marts and lie in plausible ranges.
+
+    A failed check is a row with `passed` false, not an error.
+    """
     sources = Sources(spark, data_dir, year)
     sales = Sales(sources)
     months, period, purchases, positions = run_together(

@@ -13,28 +13,42 @@ from shelfwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
 def basket_item_pairs(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Every pair of products that shares enough receipts, with its lift and the kind of link it shows."""
+    """Every pair of products that shares enough receipts, with its lift and the kind of link it shows.
+
+    Lift is how many times more often two products meet than by chance. `confidence_ab` is the percentage of the
+    first one's receipts that also hold the second. Bags, cups and other loose goods are left out.
+    """
     return ItemBaskets(Sales(Sources(spark, data_dir, year)), thresholds).pairs
 
 
 def cross_sell_shortlist(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """The pairs worth a merchandiser's time: the most frequent of each kind among the best sellers."""
+    """The pairs worth a merchandiser's time: the most frequent of each kind among the best sellers.
+
+    Each kind has a fixed number of places, so that flavours of one product cannot crowd out the rest; `found`
+    counts a kind's pairs before that cut.
+    """
     return best_seller_shortlist(Sales(Sources(spark, data_dir, year)), thresholds)
 
 
 def basket_category_pairs(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """How often each two categories share a receipt, compared with chance."""
+    """How often each two categories share a receipt, compared with chance.
+
+    A lift near 1 means that both are merely popular. `published` marks the forty most frequent pairs.
+    """
     return categories.category_pairs(Sales(Sources(spark, data_dir, year)), thresholds)
 
 
 def basket_anchor_products(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """How many purchase links each product has; running out of a well-linked one costs other sales too."""
+    """How many purchase links each product has; running out of a well-linked one costs other sales too.
+
+    `hub_strength` sums the shared receipts of the product's pairs among the shortlist's twenty most frequent.
+    """
     baskets = ItemBaskets(Sales(Sources(spark, data_dir, year)), thresholds)
     return network.anchors(baskets.links, baskets.shortlist())
 
@@ -42,24 +56,38 @@ def basket_anchor_products(
 def substitute_pairs(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Products of one category that shoppers choose between, clearest cases first."""
+    """Products of one category that shoppers choose between, clearest cases first.
+
+    A pair is listed if chance alone would often put it on one receipt (`expected`) and yet its lift is below
+    0.8. Pairs that never meet are included.
+    """
     return substitutes(ItemBaskets(Sales(Sources(spark, data_dir, year)), thresholds))
 
 
 def basket_structure(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """The share of one-product receipts, and the average receipt, by shop and by category."""
+    """The share of one-product receipts, and the average receipt, by shop and by category.
+
+    A retail receipt counts, with its whole value, for every category in it; `uplift_pct` compares that value
+    with the chain's average.
+    """
     return categories.receipt_structure(Sales(Sources(spark, data_dir, year)))
 
 
 def frequent_baskets(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Sets of products, of any size, that are often bought at once."""
+    """Sets of products, of any size, that are often bought at once.
+
+    A set must be on 30 receipts and on one in 5000 of all. `items` joins its barcodes with "|".
+    """
     return ItemBaskets(Sales(Sources(spark, data_dir, year)), thresholds).frequent_sets()
 
 
 def basket_clusters(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Groups of products held together by purchase links, which could stand near each other."""
+    """Groups of products held together by purchase links, which could stand near each other.
+
+    Each linked barcode has a row; a cluster is named after its least barcode.
+    """
     return network.clusters(ItemBaskets(Sales(Sources(spark, data_dir, year)), thresholds).links)

@@ -20,10 +20,15 @@ def at_shops(rows: DataFrame, sources: Sources, keep_others: bool = False) -> Da
 
 
 def at_all_sites(rows: DataFrame, sources: Sources) -> DataFrame:
-    """Trim `store` and rename it if it is listed; unknown sites keep their trimmed name."""
-    names = sources.table("store_names").selectExpr("raw_store AS store", "canon")
-    matched = lookup(rows.withColumn("store", trimmed("store")), names, "store")
-    return matched.withColumn("store", F.coalesce("canon", "store")).drop("canon")
+    """Trim `store` and rename it if it is listed; unknown sites keep their trimmed name.
+
+    Trimming costs more than scanning, so it is kept for the few rows that do not match as written.
+    """
+    names = sources.table("store_names").where(F.col("raw_store") == trimmed("raw_store")).select("raw_store", "canon")
+    as_written = lookup(rows, names.toDF("store", "exact"), "store")
+    retried = as_written.withColumn("store", F.when(F.isnull("exact"), trimmed("store")))
+    matched = lookup(retried, names.toDF("store", "canon"), "store")
+    return matched.withColumn("store", F.coalesce("exact", "canon", "store")).drop("exact", "canon")
 
 
 def with_site_class(rows: DataFrame, sources: Sources) -> DataFrame:

@@ -45,6 +45,11 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return ratio(as_column(part) * 100, whole)
 
 
+def without_noise(value: Column | str) -> Column:
+    """Round a double of ordinary size just enough that a value which lies on a bound stays on it."""
+    return F.round(value, 12)
+
+
 @dataclass(frozen=True, eq=False)
 class Ratio:
     """A quotient of two decimal columns that is compared with bounds by cross-multiplying.

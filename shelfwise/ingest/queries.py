@@ -12,13 +12,20 @@ from shelfwise.sources.warehouse import Warehouse
 def matrix_sync(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_barcodes: int = matrix.MIN_BARCODES
 ) -> DataFrame:
-    """Make the cleaned product sheet the stored matrix if it is long enough; return its rows either way."""
+    """Make the cleaned product sheet the stored matrix if it is long enough; return its rows either way.
+
+    Each barcode keeps its first row, with texts trimmed and displayed numbers parsed. `accepted` says whether
+    the sheet had `min_barcodes`; a shorter one was probably cut on export and must not wipe the range.
+    """
     outcome = matrix.sync(Sources(spark, data_dir), Warehouse(spark, output_dir), min_barcodes)
     return outcome.rows.withColumn("accepted", F.lit(outcome.accepted))
 
 
 def matrix_sheet_mirror(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the product sheet as buyers see it, with its rows grouped and counted by status."""
+    """Publish the product sheet as buyers see it, with its rows grouped and counted by status.
+
+    Cells stay as they were typed, and only blank rows are dropped. Subtotal rows have no `status_group`.
+    """
     reports = Warehouse(spark, output_dir).report_set()
     mirrored = reports.publish("matrix_sheet_mirror", matrix.mirror(Sources(spark, data_dir).as_found("matrix_sheet")))
     reports.publish("matrix_status_counts", matrix.status_counts(mirrored))
@@ -26,10 +33,18 @@ def matrix_sheet_mirror(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def stock_report_parse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """A dry run of the stock load: every row of the waiting reports, typed, and whether it would be kept."""
+    """A dry run of the stock load: every row of the waiting reports, typed, and whether it would be kept.
+
+    `verdict` is "ok" or the first check that the row fails. Files without a date or a needed column are
+    reported in the set `loads` and have no rows here.
+    """
     return stock.parse(Sources(spark, data_dir), Warehouse(spark, output_dir))
 
 
 def stock_snapshot_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the waiting stock reports into the stored snapshots, and return the table as it then is."""
+    """Load the waiting stock reports into the stored snapshots, and return the table as it then is.
+
+    Accepted rows are merged by barcode, site and date. Each date that they cover is replaced whole, so a load
+    can be repeated or corrected safely.
+    """
     return as_doubles(stock.load(Sources(spark, data_dir), Warehouse(spark, output_dir)).drop("loaded_at"))

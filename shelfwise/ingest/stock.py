@@ -131,7 +131,7 @@ def load(sources: Sources, warehouse: Warehouse) -> DataFrame:
     rows, _ = run_together(lambda: parse(sources, warehouse), lambda: _create_table(sources, warehouse))
     loaded = staged(snapshot_rows(rows))
     summary, _ = run_together(
-        lambda: _load_summary(rows, loaded), lambda: warehouse.replace_partitions(SNAPSHOTS, loaded, ["snapshot_date"])
+        lambda: _load_summary(rows, loaded), lambda: warehouse.replace_partitions(SNAPSHOTS, loaded, "snapshot_date")
     )
     warehouse.report_set("loads").publish_figures("stock_load", summary)
     return warehouse.read(SNAPSHOTS, SNAPSHOT_SCHEMA).select(*loaded.columns)
@@ -139,7 +139,7 @@ def load(sources: Sources, warehouse: Warehouse) -> DataFrame:
 
 def _create_table(sources: Sources, warehouse: Warehouse) -> None:
     if not warehouse.has(SNAPSHOTS):
-        warehouse.write(SNAPSHOTS, fitted(sources.table(SNAPSHOTS), SNAPSHOT_SCHEMA), ["snapshot_date"])
+        warehouse.write(SNAPSHOTS, fitted(sources.table(SNAPSHOTS), SNAPSHOT_SCHEMA), "snapshot_date")
 
 
 def _load_summary(rows: DataFrame, loaded: DataFrame) -> DataFrame:

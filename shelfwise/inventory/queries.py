@@ -14,7 +14,11 @@ from shelfwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 
 def stock_position_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store, for each barcode and shop, the latest stock and the units sold in the last 90 days."""
+    """Store, for each barcode and shop, the latest stock and the units sold in the last 90 days.
+
+    `stock` sums all snapshot rows, negative ones included; `stock_positive`, `unit_cost` and `stock_name` come
+    only from rows with real stock.
+    """
     return as_doubles(Stock(Sources(spark, data_dir), Warehouse(spark, output_dir)).positions)
 
 
@@ -34,17 +38,29 @@ def off_matrix_dead_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_stock_delivery_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dead stock with the date of its first delivery, so that new goods are not mistaken for it."""
+    """Dead stock with the date of its first delivery, so that new goods are not mistaken for it.
+
+    `basis` says whether that delivery went to the shop itself or to any site of the chain. Goods that first
+    came under 90 days ago are `fresh`.
+    """
     return as_doubles(dead.with_delivery_age(Stock(Sources(spark, data_dir))))
 
 
 def move_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every possible move from a shop where a barcode lies unsold to one that is running out of it."""
+    """Every possible move from a shop where a barcode lies unsold to one that is running out of it.
+
+    A move fills the receiver up to a month of its sales, as far as the donor's stock allows. The same stock is
+    offered to every receiver; `move_plan` settles who gets it. Wholesale takes no part.
+    """
     return moves.candidates(Stock(Sources(spark, data_dir)).positions)
 
 
 def move_plan(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """The moves to carry out: no donor gives more than it has, no receiver gets more than it needs."""
+    """The moves to carry out: no donor gives more than it has, no receiver gets more than it needs.
+
+    Receivers that sell most are served first. A move that the remaining budgets cut below the minimum value is
+    skipped, and leaves them for the next.
+    """
     return moves.plan(staged(move_candidates(spark, data_dir)), thresholds)
 
 
@@ -55,14 +71,22 @@ def move_plan_audit(spark: SparkSession, data_dir: str, thresholds: Thresholds =
 
 
 def shortage_list(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Goods that a shop sells well and has run out of, and whether another shop could supply them."""
+    """Goods that a shop sells well and has run out of, and whether another shop could supply them.
+
+    Only `piece_goods` are true shortages, since poured or cooked goods never have stock under their own
+    barcode. `daily_zero_ok` marks goods that are meant to sell out.
+    """
     return as_doubles(shortages.out_of_stock(Stock(Sources(spark, data_dir)).positions, thresholds))
 
 
 def lost_sales(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """The revenue and profit that each shortage costs in a month."""
+    """The revenue and profit that each shortage costs in a month.
+
+    A month's need is valued at the product's average price and margin. Where the year has no such average,
+    `priced` is false and the losses are 0.
+    """
     sources = Sources(spark, data_dir, year)
     missing = shortages.out_of_stock(Stock(sources).positions, thresholds)
     return shortages.priced(missing, Sales(sources).totals("product_name"))
@@ -71,36 +95,57 @@ def lost_sales(
 def assortment_gaps(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, min_stores: int = shortages.GAP_MIN_STORES
 ) -> DataFrame:
-    """Products that most of the chain sells and a shop does not, most promising first."""
+    """Products that most of the chain sells and a shop does not, most promising first.
+
+    A product counts once `min_stores` shops sell it, and its promise is the median of their revenues.
+    """
     cells = Sales(Sources(spark, data_dir, year)).by_product_and_shop()
     return as_doubles(shortages.range_gaps(staged(cells.drop("profit", "quantity")), min_stores))
 
 
 def technical_goods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each site's stale stock is packaging, consumables or ingredients rather than goods."""
+    """How much of each site's stale stock is packaging, consumables or ingredients rather than goods.
+
+    There is one row per site and the `rule` that marked the stock; real goods are under "none".
+    """
     return as_doubles(stale.by_technical_rule(stale.idle_stock(Sources(spark, data_dir))))
 
 
 def stock_turnover(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """How often stock turns over, and how many days it lies on the shelf."""
+    """How often stock turns over, and how many days it lies on the shelf.
+
+    There is a row for each category, shop and supplier that holds stock. Turns refer to the months with sales
+    so far, not to a full year.
+    """
     sources = Sources(spark, data_dir, year)
     return as_doubles(turnover.stock_turns(sources, Sales(sources).period))
 
 
 def gmroi(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Gross margin return on inventory of each shop and category."""
+    """Gross margin return on inventory of each shop and category.
+
+    This is the period's gross profit per unit of money held in stock on average; it is null where no stock is
+    known.
+    """
     sales = Sales(Sources(spark, data_dir, year))
     turns = turnover.stock_turns(sales.sources, sales.period)
     return as_doubles(turnover.return_on_stock(dimension_totals(sales, "store", "category"), turns, sales.period))
 
 
 def stock_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The money held in stock at each site from snapshot to snapshot."""
+    """The money held in stock at each site from snapshot to snapshot.
+
+    Every site has a row on every date, so one that a load missed shows as a fall to 0. Rows with a null `store`
+    sum all sites.
+    """
     return as_doubles(turnover.value_history(Sources(spark, data_dir)))
 
 
 def writeoff_summary(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Write-offs of the shops by shop, category and supplier, and of the kitchen by reason."""
+    """Write-offs of the shops by shop, category and supplier, and of the kitchen by reason.
+
+    The shops' sections cover the report year, and the kitchen's all years.
+    """
     return as_doubles(writeoffs.summary(Sources(spark, data_dir, year)))
 
 

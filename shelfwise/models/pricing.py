@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.conform import at_shops
-from shelfwise.functions.numbers import or_zero, percent, ratio, sums
+from shelfwise.functions.numbers import or_zero, percent, ratio, sums, without_noise
 from shelfwise.operators.grouping import count_ids
 from shelfwise.sales.lines import line_revenue
 from shelfwise.sources.tables import Sources
 
 RESPONSE_DAYS = 14
+# A fit needs this many weeks, and a highest weekly price of this many times the lowest.
 MIN_WEEKS = 12
 MIN_PRICE_SPREAD = 1.01
-# Ratios of doubles are compared at this many digits, so that equal ratios count as equal.
-RATIO_DIGITS = 12
 
 
 def retail_lines(sources: Sources) -> DataFrame:
@@ -61,7 +60,7 @@ def elasticities(sources: Sources, min_weeks: int = MIN_WEEKS) -> DataFrame:
 
     price, demand = ratio("revenue", "quantity"), ratio("quantity", "receipts")
     y, x = F.log(demand), F.log(price)
-    price_spread, demand_spread = (F.round(F.max(value) / F.min(value), RATIO_DIGITS) for value in (price, demand))
+    price_spread, demand_spread = (without_noise(F.max(value) / F.min(value)) for value in (price, demand))
     # There is one row of traffic per calendar week, however many lines there are.
     weeks = weekly.join(F.broadcast(traffic), "week")
     fits = weeks.groupBy("barcode").agg(

@@ -8,17 +8,29 @@ from shelfwise.sources.tables import Sources
 
 
 def price_change_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every price change, with the units sold in the two weeks before it and the two weeks after."""
+    """Every price change, with the units sold in the two weeks before it and the two weeks after.
+
+    A barcode's price on a day is the one at which retail shops sold most of it. `complete` is false where the
+    data does not cover all four weeks.
+    """
     return as_doubles(pricing.price_changes(Sources(spark, data_dir)))
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By how many percent each product's demand moves when its price moves by one."""
+    """By how many percent each product's demand moves when its price moves by one.
+
+    This is the slope of a log-log line through the weeks, for barcodes with twelve weeks or more in which the
+    price has varied.
+    """
     return pricing.elasticities(Sources(spark, data_dir))
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A forecast of the last 30 days per shop and barcode, beside the rule of thumb and what happened."""
+    """A forecast of the last 30 days per shop and barcode, beside the rule of thumb and what happened.
+
+    The model sees only the lines before those days. `baseline` is the rule that the move plan uses: a third of
+    90 days' sales.
+    """
     return forecast.backtest(Sources(spark, data_dir))
 
 
@@ -28,5 +40,9 @@ def next_month_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A category for every barcode, guessed from its name, to fill the gaps in the matrix."""
+    """A category for every barcode, guessed from its name, to fill the gaps in the matrix.
+
+    A barcode's own label never votes, so the rows that have a `known_category` show how often the guess is
+    right.
+    """
     return categories.suggestions(Sources(spark, data_dir))

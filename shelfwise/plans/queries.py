@@ -29,7 +29,11 @@ def daily_build(
     reuse_marts: bool = False,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """Sync the matrix, rebuild the marts and publish every report; return the sizes of the main ones."""
+    """Sync the matrix, rebuild the marts and publish every report; return the sizes of the main ones.
+
+    A product sheet that cannot be synced is passed over, but any failing report stops the build. The result has
+    a row count and a control total for twelve reports, read back from their published files.
+    """
     sources, warehouse = Sources(spark, data_dir, year), Warehouse(spark, output_dir)
     return daily.build_everything(sources, warehouse, reuse_marts, thresholds)
 
@@ -41,7 +45,10 @@ def full_update(
     output_dir: str | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """Load the waiting stock reports and, if that succeeds, run the daily build on the new stock."""
+    """Load the waiting stock reports and, if that succeeds, run the daily build on the new stock.
+
+    The result is the daily build's manifest, with the date of the stock that the reports now describe.
+    """
     sources, warehouse = Sources(spark, data_dir, year), Warehouse(spark, output_dir)
     restocked = sources.with_table(stock.SNAPSHOTS, stock.load(sources, warehouse))
     manifest = daily.build_everything(restocked, warehouse, thresholds=thresholds)
@@ -55,7 +62,11 @@ def sales_report_job(
     output_dir: str | None = None,
     reuse_marts: bool = False,
 ) -> DataFrame:
-    """Store the three sales marts and publish the sales reports; return the year's headline figures."""
+    """Store the three sales marts and publish the sales reports; return the year's headline figures.
+
+    The single row gives the period, its totals and margin, distinct counts, and the revenue of products that
+    the matrix does not know.
+    """
     build = Build(Sources(spark, data_dir, year), Warehouse(spark, output_dir), stored_sales, reuse_marts)
     build.publish(catalogue.SALES_REPORTS)
     return as_doubles(build.report("sales_headline"))
@@ -69,7 +80,10 @@ def inventory_report_job(
     reuse_marts: bool = False,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """Store the stock marts and publish the stock, basket and write-off reports; return their totals."""
+    """Store the stock marts and publish the stock, basket and write-off reports; return their totals.
+
+    The job fails rather than publish a move plan that breaks a budget, or shortage lists that lose a row.
+    """
     sources, warehouse = Sources(spark, data_dir, year), Warehouse(spark, output_dir)
     build = Build(sources, warehouse, reuse_marts=reuse_marts, thresholds=thresholds)
     build.publish(catalogue.INVENTORY_REPORTS)
@@ -83,7 +97,11 @@ def purchase_report_job(
     output_dir: str | None = None,
     reuse_marts: bool = False,
 ) -> DataFrame:
-    """Store the purchase mart and publish purchases and attributed sales; return how well they are covered."""
+    """Store the purchase mart and publish purchases and attributed sales; return how well they are covered.
+
+    The single row shows what share of purchases has a brand in the matrix, how far their total is from the
+    ledger's, and how much revenue could be attributed without splitting.
+    """
     build = Build(Sources(spark, data_dir, year), Warehouse(spark, output_dir), month_mart_sales, reuse_marts)
     build.publish(catalogue.PURCHASE_REPORTS)
     return as_doubles(build.report("purchase_coverage"))
@@ -92,7 +110,10 @@ def purchase_report_job(
 def returns_report_job(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the returns reports; return their totals by site class beside the ledger's."""
+    """Publish the returns reports; return their totals by site class beside the ledger's.
+
+    `unmapped_amount` is the part whose brand is unknown. Only the row "all" is compared with the ledger.
+    """
     build = Build(Sources(spark, data_dir, year), Warehouse(spark, output_dir))
     build.publish(catalogue.RETURN_REPORTS)
     return as_doubles(build.report("returns_totals"))
@@ -117,7 +138,10 @@ def stale_stock_report(
 def overview_alerts(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the reports that the alerts watch, and return what needs the owner's attention today."""
+    """Publish the reports that the alerts watch, and return what needs the owner's attention today.
+
+    Each raised alert is one row, with its severity, number of cases, money at stake, worst case and advice.
+    """
     build = Build(Sources(spark, data_dir, year), Warehouse(spark, output_dir), month_mart_sales)
     build.publish({alert.report for alert in overview.ALERTS.values()})
     return as_doubles(build.report("overview_alerts"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.concurrency import run_together
-from shelfwise.functions.numbers import Ratio, percent, ratio, sums
+from shelfwise.functions.numbers import Ratio, percent, ratio, sums, without_noise
 from shelfwise.functions.text import first_label
 from shelfwise.operators.grouping import by_dimension, by_grain
 from shelfwise.operators.ranking import running_totals
@@ -21,8 +21,6 @@ ABC_BOUNDS = {"A": 0.8, "B": 0.95}
 XYZ_BOUNDS = {"X": 0.4, "Y": 0.8}
 # A product sold in a smaller share of the complete months is class Z however steady it is.
 MIN_MONTH_SHARE = 0.6
-# Variation is irrational in general; at this many digits a value that lies on a bound stays on it.
-VARIATION_DIGITS = 12
 PARETO_POINTS = 200
 
 
@@ -56,7 +54,7 @@ def xyz(month_cells: DataFrame) -> DataFrame:
     rules = {
         "-": F.col("months") == 0,
         "Z": Ratio.of("months", F.lit(max(1, last_month - 1))) < MIN_MONTH_SHARE,
-        **{name: F.round(variation, VARIATION_DIGITS) <= bound for name, bound in XYZ_BOUNDS.items()},
+        **{name: without_noise(variation) <= bound for name, bound in XYZ_BOUNDS.items()},
     }
     return products.select(
         "product_name", "months", "mean_revenue", variation.alias("variation"), first_label(rules, "Z").alias("xyz")

@@ -14,26 +14,41 @@ from shelfwise.suppliers.purchases import purchase_lines
 
 
 def product_abc(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Class A for the products that make the first 80% of revenue, B up to 95%, C for the rest."""
+    """Class A for the products that make the first 80% of revenue, B up to 95%, C for the rest.
+
+    `cum_share` is the share of revenue made by this product and all that sell as well or better, so equal
+    products share a class.
+    """
     sales = Sales(Sources(spark, data_dir, year))
     return as_doubles(classes.abc(sales.by_product_and_shop()))
 
 
 def product_xyz(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Class X for products with steady monthly revenue, Y for varying and Z for erratic."""
+    """Class X for products with steady monthly revenue, Y for varying and Z for erratic.
+
+    `variation` is the standard deviation over the mean, taken over the product's months with sales before the
+    last month. Products that are often absent are Z, and those without any such month get "-".
+    """
     sales = Sales(Sources(spark, data_dir, year))
     return classes.xyz(staged(sales.totals("product_name", "mo").drop("profit", "quantity")))
 
 
 def abc_xyz_summary(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """How many products, and how much revenue and profit, each ABC and XYZ class holds."""
+    """How many products, and how much revenue and profit, each ABC and XYZ class holds.
+
+    The rows whose `xyz` is "all" total an ABC class.
+    """
     months = staged(Sales(Sources(spark, data_dir, year)).totals("product_name", "mo"))
     abc, xyz = run_together(lambda: classes.with_abc(summed(months, "product_name")), lambda: classes.xyz(months))
     return as_doubles(classes.class_summary(abc, xyz))
 
 
 def pareto_curve(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Points for drawing cumulative revenue over products ranked from best to worst."""
+    """Points for drawing cumulative revenue over products ranked from best to worst.
+
+    About 200 evenly spaced ranks are given. The curve can rise above 100% if some products have negative
+    revenue.
+    """
     sales = Sales(Sources(spark, data_dir, year))
     return classes.pareto_points(sales.totals("product_name"))
 
@@ -45,7 +60,10 @@ def abc_within_slices(spark: SparkSession, data_dir: str, year: int = REPORT_YEA
 
 
 def top_product_months(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Monthly series for the 3500 leading products in sales, and for those in purchases."""
+    """Monthly series for the 3500 leading products in sales, and for those in purchases.
+
+    `amount` and `gain` are revenue and profit for the source "sales", and cost and markup for "purchases".
+    """
     sources = Sources(spark, data_dir, year)
     series = {
         "sales": rankings.leader_series(staged(Sales(sources).totals("product_name", "mo")), "revenue", "profit"),
@@ -55,7 +73,10 @@ def top_product_months(spark: SparkSession, data_dir: str, year: int = REPORT_YE
 
 
 def product_store_cube(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Each product's sales in each shop, with the share of revenue that the leading 4500 cover."""
+    """Each product's sales in each shop, with the share of revenue that the leading 4500 cover.
+
+    No product is dropped; `published` marks the leading ones.
+    """
     cells = staged(Sales(Sources(spark, data_dir, year)).totals("product_name", "store"))
     return as_doubles(rankings.store_cube(cells))
 
@@ -81,7 +102,11 @@ def loss_making_products(spark: SparkSession, data_dir: str, year: int = REPORT_
 
 
 def product_cards(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """What a buyer wants to see of one product: classes, last change, best shops and dead stock."""
+    """What a buyer wants to see of one product: classes, last change, best shops and dead stock.
+
+    `change_pct` compares the product's last two months with sales, and `top_stores` lists up to eight shops,
+    best first.
+    """
     sources = Sources(spark, data_dir, year)
     sales = Sales(sources)
     months, dead = run_together(lambda: staged(sales.totals("product_name", "mo")), lambda: Stock(sources).dead)
@@ -89,10 +114,17 @@ def product_cards(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -
 
 
 def attribution_conflicts(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Names that the matrix labels in more than one way, as a list for correcting it."""
+    """Names that the matrix labels in more than one way, as a list for correcting it.
+
+    `moved_revenue` is reported under other labels than its own barcodes would give it.
+    """
     return as_doubles(identity.label_conflicts(Sales(Sources(spark, data_dir, year))))
 
 
 def product_code_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Barcodes that stand for one product, followed through any number of recodings and renamings."""
+    """Barcodes that stand for one product, followed through any number of recodings and renamings.
+
+    Two barcodes belong together if they were ever sold under one name. Each row gives a barcode, the least
+    barcode of its group, and the group's size and revenue.
+    """
     return as_doubles(identity.code_groups(Sources(spark, data_dir)))

@@ -154,8 +154,8 @@ def with_labels(rows: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def store_line_mart(sources: Sources, warehouse: Warehouse) -> DataFrame:
-    """Replace the line mart: one partition per day, sorted so that shop and category filters skip pages."""
-    return warehouse.replace(LINE_MART, Sales(sources).lines, ["sale_date"], sort_by=["store", "category"])
+    """Replace the line mart, with one partition per day. It is not sorted, so a receipt's lines stay together."""
+    return warehouse.replace(LINE_MART, Sales(sources).lines, partition_by="sale_date")
 
 
 def month_mart_sales(sources: Sources, warehouse: Warehouse, reuse: bool = False) -> MonthMartSales:

@@ -15,7 +15,11 @@ from shelfwise.sources.warehouse import Warehouse
 def sales_line_mart(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the year's receipt lines with canonical shops, revenue, profit and product labels."""
+    """Store the year's receipt lines with canonical shops, revenue, profit and product labels.
+
+    Lines without a product name, and lines of sites that are not shops, are left out. Repeats and refunds stay;
+    `profit` is null where the cost is unknown.
+    """
     return as_doubles(store_line_mart(Sources(spark, data_dir, year), Warehouse(spark, output_dir)))
 
 
@@ -29,18 +33,28 @@ def sales_month_mart(
 def receipt_count_cube(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, output_dir: str | None = None
 ) -> DataFrame:
-    """Store exact receipt counts at thirteen grains, since they cannot be summed across goods."""
+    """Store exact receipt counts at thirteen grains, since they cannot be summed across goods.
+
+    `grain` names the columns that a row is grouped by; the others are null.
+    """
     cube = receipt_cube(Sales(Sources(spark, data_dir, year)).lines)
     return as_doubles(Warehouse(spark, output_dir).replace(CUBE_MART, cube))
 
 
 def sales_by_dimension(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Revenue, margin, share and distinct counts for each month, category, shop and supplier."""
+    """Revenue, margin, share and distinct counts for each month, category, shop and supplier.
+
+    There is one row per `dimension` and `member`. Each dimension's revenue adds up to the chain's.
+    """
     return as_doubles(summaries.by_dimensions(Sales(Sources(spark, data_dir, year))))
 
 
 def dimension_month_trends(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Month-by-month sales of the chain and of each category, shop and supplier, with their direction."""
+    """Month-by-month sales of the chain and of each category, shop and supplier, with their direction.
+
+    A change of up to 2% either way is flat. `partial` marks a last month that is still running, whose fall
+    means nothing yet.
+    """
     return as_doubles(trends.month_trends(Sales(Sources(spark, data_dir, year))))
 
 
@@ -52,14 +66,22 @@ def month_comparison(
 
 
 def store_trend_cubes(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """What each shop sells of each category and supplier, by month and over the year."""
+    """What each shop sells of each category and supplier, by month and over the year.
+
+    The year's rows have a null `mo`. They count receipts and barcodes afresh, since those do not add up over
+    months.
+    """
     return as_doubles(summaries.store_cubes(Sales(Sources(spark, data_dir, year))))
 
 
 def weekday_hour_heatmap(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, stores: Sequence[str] = ()
 ) -> DataFrame:
-    """When the shops are busy: revenue and receipts by weekday and hour, for each and for all together."""
+    """When the shops are busy: revenue and receipts by weekday and hour, for each and for all together.
+
+    `dow` runs from 1 for Sunday. The rows with a null `store` sum the shops, all of them unless `stores`
+    selects some, and `peak` marks each one's best hour.
+    """
     return as_doubles(summaries.heatmap(Sales(Sources(spark, data_dir, year)), stores))
 
 
@@ -74,12 +96,20 @@ def trading_shops(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -
 
 
 def year_over_year(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Each shop's months beside the same calendar days a year earlier."""
+    """Each shop's months beside the same calendar days a year earlier.
+
+    The earlier year stops at the day of the latest sale, so a running month is compared like for like. The
+    chain's rows have a null `store`.
+    """
     return as_doubles(trends.against_prior_year(Sources(spark, data_dir, year)))
 
 
 def kitchen_report(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Retail sales of own-made deli and bakery goods by group, month, shop and product."""
+    """Retail sales of own-made deli and bakery goods by group, month, shop and product.
+
+    `section` says how a row is grouped. Products are classed A, B or C against the kitchen's revenue, not the
+    chain's.
+    """
     return as_doubles(segments.kitchen(Sales(Sources(spark, data_dir, year))))
 
 
@@ -101,11 +131,18 @@ def focus_group_report(
 def approx_receipt_counts(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, output_dir: str | None = None
 ) -> DataFrame:
-    """Store receipt sketches, and estimate from them the receipts of any one or two categories."""
+    """Store receipt sketches, and estimate from them the receipts of any one or two categories.
+
+    There is a row for each selection and month, and one with a null `mo` for the year. The error is typically
+    below 1%.
+    """
     sketches = estimates.receipt_sketches(Sales(Sources(spark, data_dir, year)))
     return estimates.category_pair_receipts(Warehouse(spark, output_dir).replace("receipt_sketches", sketches))
 
 
 def approx_receipt_quantiles(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """The typical and the large receipt of each shop and month, as estimated quantiles."""
+    """The typical and the large receipt of each shop and month, as estimated quantiles.
+
+    Unlike an average, the median is not moved by a few bulk purchases. Rows with a null `mo` cover the year.
+    """
     return estimates.receipt_quantiles(Sales(Sources(spark, data_dir, year)))

@@ -20,7 +20,11 @@ OWN_PRODUCTION_COLUMNS = {category: category.lower().replace("-", "_") for categ
 def slice_kpis(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, slices: Mapping[str, Slice] | None = None
 ) -> DataFrame:
-    """The headline figures of each named slice, by default of nine presets."""
+    """The headline figures of each named slice, by default of nine presets.
+
+    Receipts are counted exactly under any filters. The average receipt leaves wholesale out unless the slice
+    has nothing else; `basis` says which applies.
+    """
     sales = Sales(Sources(spark, data_dir, year))
     return as_doubles(views.headlines(sales, slices or default_slices(sales)))
 
@@ -40,7 +44,10 @@ def slice_control_totals(
     output_dir: str | None = None,
     period_end: date | None = None,
 ) -> DataFrame:
-    """Publish revenues summed straight from the lines, against which filtered reports can be checked."""
+    """Publish revenues summed straight from the lines, against which filtered reports can be checked.
+
+    Give the `period_end` of the reports under test; by default it is the day before the latest sale.
+    """
     totals = controls.control_totals(Sales(Sources(spark, data_dir, year)), period_end)
     return as_doubles(Warehouse(spark, output_dir).report_set("controls").publish("slice_control_totals", totals))
 
@@ -51,7 +58,10 @@ def filter_options(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR)
 
 
 def month_pivot(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Revenue of every product, category, shop and supplier, with one column per month."""
+    """Revenue of every product, category, shop and supplier, with one column per month.
+
+    `trend` compares the last two complete months with the first two; within 5% it is flat.
+    """
     return as_doubles(pivots.sales_by_months(Sales(Sources(spark, data_dir, year))))
 
 

@@ -58,7 +58,7 @@ class MergedTable:
             self._finish_pending()
         else:
             # The first change is the largest, and there are no stored rows that a stop could spoil.
-            self.warehouse.write(self.name, fitted(rows, self.schema), [self.partition_by])
+            self.warehouse.write(self.name, fitted(rows, self.schema), self.partition_by)
             (self._applied / change_id).touch()
         return True
 
@@ -71,5 +71,5 @@ class MergedTable:
         for done in (self._applied / mark.removeprefix(PENDING_MARK) for mark in marks):
             if not done.exists():
                 rows = self.warehouse.spark.read.schema(self.schema).parquet(self._pending.path)
-                self.warehouse.replace_partitions(self.name, rows, [self.partition_by])
+                self.warehouse.replace_partitions(self.name, rows, self.partition_by)
                 done.touch()

@@ -1,7 +1,6 @@
 """Where jobs keep their marts and publish their reports."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,31 +85,24 @@ class Warehouse:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.location(table).path)
 
-    def replace(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Replace a table whole and return its stored rows."""
-        self.write(table, rows, partition_by, sort_by)
+    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """`write` a table and return its stored rows."""
+        self.write(table, rows, partition_by)
         return self.read(table, rows.schema).select(*rows.columns)
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+    def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Write a table in place of all its stored rows."""
+        self._overwrite(table, rows, partition_by, "static")
+        log.info("stored %s", table)
+
+    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions that occur in `rows` and leave all others as they are."""
-        self.write(table, rows, partition_by, overwrite="dynamic")
-
-    def write(
-        self,
-        table: str,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
-        overwrite: str = "static",
-    ) -> None:
-        """Write a table in the given `partitionOverwriteMode`, by default in place of all its rows."""
+        self._overwrite(table, rows, partition_by, "dynamic")
+        log.info("updated %s", table)
+
+    def _overwrite(self, table: str, rows: DataFrame, partition_by: str | None, mode: str) -> None:
         if partition_by:
             # Rebalancing gives few files per partition and still splits an oversized one.
-            rows = rows.hint("rebalance", *partition_by)
-        if sort_by:
-            rows = rows.sortWithinPartitions(*partition_by, *sort_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        writer.parquet(self.location(table).path, partitionBy=list(partition_by) or None)
-        log.info("stored %s", table)
+            rows = rows.hint("rebalance", partition_by)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+        writer.parquet(self.location(table).path, partitionBy=partition_by)

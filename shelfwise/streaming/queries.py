@@ -33,7 +33,10 @@ def sales_mart_catch_up(
 def stream_store_hours(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Take in new till lines and return each shop's lines, receipts and revenue by hour."""
+    """Take in new till lines and return each shop's lines, receipts and revenue by hour.
+
+    Lines count however late they come, and a receipt counts once even if its lines arrive apart.
+    """
     sources, warehouse = Sources(spark, data_dir), Warehouse(spark, output_dir)
     return as_doubles(tables.update_store_hours(sources, warehouse, files_per_batch))
 
@@ -53,6 +56,10 @@ def stream_purchase_matching(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Take in new purchase lines and ledger documents, and return how far each document agrees."""
+    """Take in new purchase lines and ledger documents, and return how far each document agrees.
+
+    Either side may come first. Once both are there, a gap below 0.5% is "ok", below 2% "warn", and otherwise
+    "bad".
+    """
     sources, warehouse = Sources(spark, data_dir, year), Warehouse(spark, output_dir)
     return as_doubles(tables.update_purchase_matches(sources, warehouse, files_per_batch))

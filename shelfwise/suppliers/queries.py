@@ -14,18 +14,29 @@ from shelfwise.suppliers.purchases import purchase_lines
 def purchase_line_mart(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the year's purchase lines with their site, counterparty, legal entity, brand and category."""
+    """Store the year's purchase lines with their site, counterparty, legal entity, brand and category.
+
+    All sites count, since much is delivered to the depot. The brand is the barcode's, or else the one that the
+    counterparty is known for.
+    """
     return as_doubles(purchases.store_purchase_mart(Sources(spark, data_dir, year), Warehouse(spark, output_dir)))
 
 
 def purchases_by_dimension(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """What was bought each month, by brand, category, counterparty, legal entity and site."""
+    """What was bought each month, by brand, category, counterparty, legal entity and site.
+
+    The sites' figures come from the ledger, which has no quantities; all others come from the lines.
+    """
     sources = Sources(spark, data_dir, year)
     return as_doubles(purchases.by_dimensions(purchase_lines(sources), sources))
 
 
 def sales_by_counterparty(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Monthly sales shared out among the counterparties that delivered the goods."""
+    """Monthly sales shared out among the counterparties that delivered the goods.
+
+    Each barcode's sales are split in proportion to the year's purchases of it. `exact_revenue` is the part that
+    needed no splitting; `purity_revenue` weighs each part by its share once more.
+    """
     sources = Sources(spark, data_dir, year)
     return as_doubles(attribution.attributed_sales(Sales(sources), purchase_lines(sources), "counterparty"))
 
@@ -48,13 +59,21 @@ def supplier_bridge(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR)
 
 
 def purchase_cover(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Whether the chain buys more or less than it sells, by category and by each kind of supplier."""
+    """Whether the chain buys more or less than it sells, by category and by each kind of supplier.
+
+    `cover_pct` sets purchases against revenue, and `cost_cover_pct` against the cost of the goods sold; above
+    100 the latter means that stock is building up.
+    """
     sources = Sources(spark, data_dir, year)
     return as_doubles(attribution.cover(Sales(sources), purchase_lines(sources)))
 
 
 def rename_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counterparties that look like one firm under two names, and what the directory says of each."""
+    """Counterparties that look like one firm under two names, and what the directory says of each.
+
+    The old name's last delivery came before the new name's first, and they share barcodes. How the names are
+    spelt plays no part.
+    """
     return directory.likely_renames(Sources(spark, data_dir))
 
 
@@ -64,7 +83,11 @@ def supplier_terms_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def returns_cube(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Returns to suppliers by month, site, category, brand and counterparty."""
+    """Returns to suppliers by month, site, category, brand and counterparty.
+
+    `site_class` tells shops from expired-goods sites and warehouses, and `exchange` marks brands that swap
+    goods instead of refunding them.
+    """
     return as_doubles(returns.cube(Sources(spark, data_dir, year)))
 
 
@@ -76,7 +99,10 @@ def returns_by_dimension(
 
 
 def returns_documents(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """How many return documents each site wrote in each month."""
+    """How many return documents each site wrote in each month.
+
+    One document spans many cells of `returns_cube`, so the count cannot be taken from there.
+    """
     return returns.documents(Sources(spark, data_dir, year))
 
 

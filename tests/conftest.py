@@ -8,11 +8,19 @@ import pytest
 from shelfwise.session import open_session
 from tests.rows import write_tables
 
+# The suite plans thousands of tiny stages; these options give their generated code room.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+)
 LOCAL_SESSION = {
     "spark.master": "local[*]",
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
 }
 
 

@@ -8,6 +8,7 @@ from shelfwise.plans.build import Build
 from shelfwise.sales.marts import month_mart_sales
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse
+from tests.damage import roughened
 from tests.results import keyed, published, values
 from tests.rows import booked, purchase, sale, sent_back, stock
 
@@ -66,13 +67,14 @@ def test_implausible_totals_are_returned_as_failed_checks(spark, tables):
 
 
 @pytest.fixture(scope="module")
-def build(spark, sample_data):
-    run = Build(Sources(spark, str(sample_data / "sf0.01")), Warehouse(spark), month_mart_sales)
+def build(spark, sample_data, tmp_path_factory):
+    data_dir = roughened(sample_data / "sf0.01", tmp_path_factory.mktemp("roughened"))
+    run = Build(Sources(spark, data_dir), Warehouse(spark), month_mart_sales)
     run.publish(invariants.CHECKED_REPORTS)
     return run
 
 
-def test_published_reports_keep_every_invariant(build):
+def test_published_reports_keep_every_invariant_even_on_damaged_input(build):
     outcomes = values(invariants.violations(build.report, build.sales.plain_lines), "checked violations")
     assert len(outcomes) == 12
     assert all(checked > 0 and violations == 0 for checked, violations in outcomes)

@@ -1,5 +1,6 @@
 """Price effects on planted data, and the learnt models on held-out data."""
 
+import random
 from datetime import date, timedelta
 
 import pytest
@@ -31,9 +32,22 @@ def test_a_planted_elasticity_is_found(spark, tables):
     assert fits == {"Elastic": pytest.approx((12, -2, 1)), "Needed": (12, pytest.approx(0), None)}
 
 
-@pytest.fixture(scope="module")
-def sample(spark, sample_data):
-    return Sources(spark, str(sample_data / "sf0.01"))
+def steady_demand():
+    """Fourteen months of chance sales at steady rates, with refunds, repeated lines and lines without a barcode."""
+    chance = random.Random(3)
+    names = chance.choices([None, *map(str, range(60))], weights=range(1, 62), k=3000)
+    lines = []
+    for name in names:
+        day = date(2025, 6, 1) + timedelta(days=chance.randrange(420))
+        shop, units = chance.choice(["North", "South", "East", "West"]), chance.choice([1, 1, 1, 2, 2, 0.35, 0, -1])
+        lines.append(sale(name, quantity=units, store=shop, at=day))
+    return lines + lines[:100]
+
+
+@pytest.fixture(scope="module", params=["built", "sample"])
+def sample(request, spark, sample_data, tables):
+    built = request.param == "built"
+    return Sources(spark, tables(receipt_lines=steady_demand()) if built else str(sample_data / "sf0.01"))
 
 
 @pytest.fixture(scope="module")

@@ -83,10 +83,10 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
 
 
 def test_a_table_is_replaced_whole_or_by_partition(spark, warehouse):
-    warehouse.replace("days", spark.sql("VALUES (1, 'old'), (2, 'old')").toDF("day", "state"), ["day"])
-    warehouse.replace_partitions("days", spark.sql("SELECT 2 AS day, 'new' AS state"), ["day"])
+    warehouse.replace("days", spark.sql("VALUES (1, 'old'), (2, 'old')").toDF("day", "state"), "day")
+    warehouse.replace_partitions("days", spark.sql("SELECT 2 AS day, 'new' AS state"), "day")
     assert keyed(warehouse.read("days"), "day", "state") == {1: "old", 2: "new"}
-    warehouse.replace("days", spark.sql("SELECT 3 AS day, 'only' AS state"), ["day"])
+    warehouse.replace("days", spark.sql("SELECT 3 AS day, 'only' AS state"), "day")
     assert warehouse.partitions("days", "day") == ["3"]
 
 
