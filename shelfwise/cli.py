@@ -12,6 +12,7 @@ import json
 import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields
 from datetime import date
 from functools import partial
 
@@ -39,6 +40,7 @@ OPTION_HELP = {
     "year": "the report year (default: %(default)s)",
     "output_dir": "where marts and reports are kept; without it they are discarded at the end of the run",
     "reuse_marts": "take the marts that an earlier run finished in the output folder",
+    "selection": f"filters that must all hold, out of: {', '.join(field.name for field in fields(Slice))}",
     "files_per_batch": "the most input files to take in at a time",
 }
 
@@ -48,11 +50,10 @@ OPTION_TYPES = {
     int: {"type": int},
     str: {},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
-    Sequence[str]: {"nargs": "+"},
 }
 # The types that are given as a JSON object, and how each is made from one.
 JSON_TYPES = {
-    Thresholds: lambda fields: Thresholds(**fields),
+    Thresholds: lambda values: Thresholds(**values),
     Slice: lambda filters: Slice(**filters),
     Mapping[str, Slice]: lambda slices: {name: Slice(**filters) for name, filters in slices.items()},
     Mapping[str, str]: dict,

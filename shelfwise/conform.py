@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.goods import NO_BRAND, NO_CATEGORY, own_production_group
 from shelfwise.functions.text import trimmed
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import list_lookup, lookup
 from shelfwise.sources.tables import Sources
 
 
@@ -15,7 +15,7 @@ def at_shops(rows: DataFrame, sources: Sources, keep_others: bool = False) -> Da
     With `keep_others`, the rows of other sites stay, with null in both columns.
     """
     shops = sources.table("store_names").where("in_keep").selectExpr("raw_store AS store", "canon", "wholesale")
-    matched = lookup(rows, shops, "store", "left" if keep_others else "inner")
+    matched = list_lookup(rows, shops, "store", "left" if keep_others else "inner")
     return matched.withColumn("store", F.col("canon")).drop("canon")
 
 
@@ -25,9 +25,9 @@ def at_all_sites(rows: DataFrame, sources: Sources) -> DataFrame:
     Trimming costs more than scanning, so it is kept for the few rows that do not match as written.
     """
     names = sources.table("store_names").where(F.col("raw_store") == trimmed("raw_store")).select("raw_store", "canon")
-    as_written = lookup(rows, names.toDF("store", "exact"), "store")
+    as_written = list_lookup(rows, names.toDF("store", "exact"), "store")
     retried = as_written.withColumn("store", F.when(F.isnull("exact"), trimmed("store")))
-    matched = lookup(retried, names.toDF("store", "canon"), "store")
+    matched = list_lookup(retried, names.toDF("store", "canon"), "store")
     return matched.withColumn("store", F.coalesce("exact", "canon", "store")).drop("exact", "canon")
 
 
@@ -40,7 +40,7 @@ def with_site_class(rows: DataFrame, sources: Sources) -> DataFrame:
         "store": F.when(is_shop, F.col("canon")).otherwise(F.col("store")),
         "site_class": site_class.otherwise("warehouse"),
     }
-    return lookup(rows, names, "store").withColumns(conformed).drop("canon", "kind", "in_keep")
+    return list_lookup(rows, names, "store").withColumns(conformed).drop("canon", "kind", "in_keep")
 
 
 def with_matrix_entry(rows: DataFrame, sources: Sources) -> DataFrame:
@@ -80,7 +80,7 @@ def with_trade_labels(lines: DataFrame, sources: Sources) -> DataFrame:
             F.min("matrix_supplier").alias("usual_brand"),
         )
     )
-    known = lookup(lines.withColumnRenamed("supplier", "counterparty"), directory, "counterparty")
+    known = list_lookup(lines.withColumnRenamed("supplier", "counterparty"), directory, "counterparty")
     labels = {
         "entity": F.coalesce("entity", "counterparty"),
         "supplier": F.coalesce("supplier", "usual_brand", F.lit(NO_BRAND)),

@@ -14,7 +14,7 @@ from shelfwise.concurrency import run_together, shared_property
 from shelfwise.conform import at_shops, with_barcode_labels
 from shelfwise.functions.dates import local_time
 from shelfwise.functions.numbers import or_zero, sum_or_zero
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import list_lookup
 from shelfwise.operators.shaping import stacked
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse
@@ -93,7 +93,7 @@ def stock_positions(sold: DataFrame, held: DataFrame, sources: Sources) -> DataF
     positions = both_sides.groupBy("barcode", "store").agg(*(figure.alias(name) for name, figure in figures.items()))
     names = sources.table("store_names")
     shop_kinds = names.groupBy(F.col("canon").alias("store")).agg(F.bool_or("wholesale").alias("wholesale"))
-    labelled = with_barcode_labels(lookup(positions, shop_kinds, "store"), sources)
+    labelled = with_barcode_labels(list_lookup(positions, shop_kinds, "store"), sources)
     return labelled.select("barcode", "store", "wholesale", *figures, "category", "supplier")
 
 

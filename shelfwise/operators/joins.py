@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.sizes import is_small
+from shelfwise.operators.sizes import is_small, size_in_bytes
 
 SALTS = 8
+LIST_BYTES = 2**20
 
 
 def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -26,3 +27,10 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def list_lookup(facts: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
+    """`lookup` in a hand-kept list. Up to `LIST_BYTES` it is broadcast even if the session's limit is lower."""
+    if size_in_bytes(table) <= LIST_BYTES:
+        return facts.join(F.broadcast(table), on, how)
+    return lookup(facts, table, on, how)

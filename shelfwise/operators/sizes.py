@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame
 
 
-def is_small(table: DataFrame) -> bool:
-    """True if Spark's size for the table is within the session's broadcast limit.
+def size_in_bytes(table: DataFrame) -> int:
+    """Spark's size for the table, which takes no job to find.
 
-    The size comes from the files behind the table. Spark multiplies sizes across a join, so a
-    derived table passes only once it has been staged.
+    It comes from the files behind the table. Spark multiplies sizes across a join, so a derived
+    table looks small only once it has been staged.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(table: DataFrame) -> bool:
+    """True if the table is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    return size_in_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:

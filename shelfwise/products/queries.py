@@ -8,18 +8,22 @@ from shelfwise.operators.shaping import as_doubles, stacked_by
 from shelfwise.products import classes, identity, rankings
 from shelfwise.sales.lines import summed
 from shelfwise.sales.marts import Sales
+from shelfwise.slicing.filters import EVERYTHING, Slice
+from shelfwise.slicing.sliced import sales_in
 from shelfwise.sources.folders import staged
 from shelfwise.sources.tables import REPORT_YEAR, Sources
 from shelfwise.suppliers.purchases import purchase_lines
 
 
-def product_abc(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def product_abc(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING
+) -> DataFrame:
     """Class A for the products that make the first 80% of revenue, B up to 95%, C for the rest.
 
     `cum_share` is the share of revenue made by this product and all that sell as well or better, so equal
     products share a class.
     """
-    sales = Sales(Sources(spark, data_dir, year))
+    sales = sales_in(Sources(spark, data_dir, year), selection)
     return as_doubles(classes.abc(sales.by_product_and_shop()))
 
 
@@ -43,13 +47,15 @@ def abc_xyz_summary(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR)
     return as_doubles(classes.class_summary(abc, xyz))
 
 
-def pareto_curve(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def pareto_curve(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING
+) -> DataFrame:
     """Points for drawing cumulative revenue over products ranked from best to worst.
 
     About 200 evenly spaced ranks are given. The curve can rise above 100% if some products have negative
     revenue.
     """
-    sales = Sales(Sources(spark, data_dir, year))
+    sales = sales_in(Sources(spark, data_dir, year), selection)
     return classes.pareto_points(sales.totals("product_name"))
 
 
@@ -89,15 +95,19 @@ def product_cube_coverage(
     return as_doubles(rankings.cube_coverage(rankings.store_cube(cells, published)))
 
 
-def store_top_products(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def store_top_products(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING
+) -> DataFrame:
     """Each shop's thirty products with most revenue."""
-    sales = Sales(Sources(spark, data_dir, year))
+    sales = sales_in(Sources(spark, data_dir, year), selection)
     return as_doubles(rankings.store_leaders(sales.by_product_and_shop()))
 
 
-def loss_making_products(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def loss_making_products(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING
+) -> DataFrame:
     """Products sold below cost over the year, and whether that is so in few shops or in many."""
-    sales = Sales(Sources(spark, data_dir, year))
+    sales = sales_in(Sources(spark, data_dir, year), selection)
     return as_doubles(rankings.loss_makers(sales.by_product_and_shop()))
 
 

@@ -1,6 +1,6 @@
 """Sales marts and summaries, each callable with a session and the folder of source tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +8,8 @@ from shelfwise.operators.shaping import as_doubles
 from shelfwise.sales import estimates, segments, summaries, trends
 from shelfwise.sales.marts import CUBE_MART, Sales, month_mart_sales, store_line_mart
 from shelfwise.sales.receipts import receipt_cube
+from shelfwise.slicing.filters import EVERYTHING, Slice
+from shelfwise.slicing.sliced import sales_in
 from shelfwise.sources.tables import REPORT_YEAR, Sources
 from shelfwise.sources.warehouse import Warehouse
 
@@ -41,53 +43,65 @@ def receipt_count_cube(
     return as_doubles(Warehouse(spark, output_dir).replace(CUBE_MART, cube))
 
 
-def sales_by_dimension(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def sales_by_dimension(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING
+) -> DataFrame:
     """Revenue, margin, share and distinct counts for each month, category, shop and supplier.
 
     There is one row per `dimension` and `member`. Each dimension's revenue adds up to the chain's.
     """
-    return as_doubles(summaries.by_dimensions(Sales(Sources(spark, data_dir, year))))
+    return as_doubles(summaries.by_dimensions(sales_in(Sources(spark, data_dir, year), selection)))
 
 
-def dimension_month_trends(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def dimension_month_trends(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING
+) -> DataFrame:
     """Month-by-month sales of the chain and of each category, shop and supplier, with their direction.
 
     A change of up to 2% either way is flat. `partial` marks a last month that is still running, whose fall
     means nothing yet.
     """
-    return as_doubles(trends.month_trends(Sales(Sources(spark, data_dir, year))))
+    return as_doubles(trends.month_trends(sales_in(Sources(spark, data_dir, year), selection)))
 
 
 def month_comparison(
-    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, month: int | None = None, base_month: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    year: int = REPORT_YEAR,
+    month: int | None = None,
+    base_month: int | None = None,
+    selection: Slice = EVERYTHING,
 ) -> DataFrame:
     """Revenue of one month against another; by default the latest complete month against the one before."""
-    return as_doubles(trends.compare_months(Sales(Sources(spark, data_dir, year)), month, base_month))
+    return as_doubles(trends.compare_months(sales_in(Sources(spark, data_dir, year), selection), month, base_month))
 
 
-def store_trend_cubes(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def store_trend_cubes(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING
+) -> DataFrame:
     """What each shop sells of each category and supplier, by month and over the year.
 
     The year's rows have a null `mo`. They count receipts and barcodes afresh, since those do not add up over
     months.
     """
-    return as_doubles(summaries.store_cubes(Sales(Sources(spark, data_dir, year))))
+    return as_doubles(summaries.store_cubes(sales_in(Sources(spark, data_dir, year), selection)))
 
 
 def weekday_hour_heatmap(
-    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, stores: Sequence[str] = ()
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING
 ) -> DataFrame:
     """When the shops are busy: revenue and receipts by weekday and hour, for each and for all together.
 
-    `dow` runs from 1 for Sunday. The rows with a null `store` sum the shops, all of them unless `stores`
-    selects some, and `peak` marks each one's best hour.
+    `dow` runs from 1 for Sunday. The rows with a null `store` sum the shops, and `peak` marks each one's best hour.
     """
-    return as_doubles(summaries.heatmap(Sales(Sources(spark, data_dir, year)), stores))
+    return as_doubles(summaries.heatmap(sales_in(Sources(spark, data_dir, year), selection)))
 
 
-def revenue_leaderboards(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def revenue_leaderboards(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING
+) -> DataFrame:
     """The twelve categories and twenty shops with most revenue, banded by margin and share."""
-    return as_doubles(summaries.leaderboards(Sales(Sources(spark, data_dir, year))))
+    return as_doubles(summaries.leaderboards(sales_in(Sources(spark, data_dir, year), selection)))
 
 
 def trading_shops(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -104,13 +118,15 @@ def year_over_year(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR)
     return as_doubles(trends.against_prior_year(Sources(spark, data_dir, year)))
 
 
-def kitchen_report(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def kitchen_report(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING
+) -> DataFrame:
     """Retail sales of own-made deli and bakery goods by group, month, shop and product.
 
     `section` says how a row is grouped. Products are classed A, B or C against the kitchen's revenue, not the
     chain's.
     """
-    return as_doubles(segments.kitchen(Sales(Sources(spark, data_dir, year))))
+    return as_doubles(segments.kitchen(sales_in(Sources(spark, data_dir, year), selection)))
 
 
 def focus_group_report(

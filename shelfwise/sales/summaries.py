@@ -4,8 +4,6 @@ The windows here run over rows that are already aggregated to shops, categories,
 calendar cells, so their size does not grow with the number of receipts.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,16 +85,10 @@ def store_cubes(sales: Sales) -> DataFrame:
     return cubes.select("dimension", "member", "store", "mo", *MEASURES, "receipts", "skus")
 
 
-def heatmap(sales: Sales, stores: Sequence[str] = ()) -> DataFrame:
-    """Revenue and receipts by weekday and hour for each shop and, with null `store`, for all together.
-
-    `stores` narrows the report to a selection of shops.
-    """
+def heatmap(sales: Sales) -> DataFrame:
+    """Revenue and receipts by weekday and hour for each shop and, with null `store`, for all together."""
     shop_grain = {"shop": ("store", "dow", "hr")}
-    hours = sales.receipts(shop_grain)
-    if stores:
-        hours = hours.where(F.col("store").isin(*stores))
-    cells = by_grain(hours, {**shop_grain, "chain": ("dow", "hr")}, *sums("revenue", "receipts"))
+    cells = by_grain(sales.receipts(shop_grain), {**shop_grain, "chain": ("dow", "hr")}, *sums("revenue", "receipts"))
     busiest_first = Window.partitionBy("store").orderBy(F.desc("revenue"), "dow", "hr")
     peak = F.row_number().over(busiest_first) == 1
     return cells.select("store", "dow", "hr", "revenue", "receipts", peak.alias("peak"))

@@ -12,6 +12,7 @@ from shelfwise.operators.grouping import by_dimension
 from shelfwise.sales.marts import Sales
 from shelfwise.sales.period import Period
 from shelfwise.sales.trends import direction
+from shelfwise.slicing.filters import EVERYTHING, Slice
 from shelfwise.sources.folders import staged
 from shelfwise.sources.tables import Sources
 from shelfwise.suppliers.purchases import purchase_lines
@@ -31,9 +32,9 @@ def sales_by_months(sales: Sales) -> DataFrame:
     return table.withColumn("trend", _trend(period))
 
 
-def purchases_by_months(sources: Sources) -> DataFrame:
+def purchases_by_months(sources: Sources, selection: Slice = EVERYTHING) -> DataFrame:
     """The same table for the amount purchased, with the markup in place of the margin."""
-    monthly = _monthly(purchase_lines(sources), GOODS | SITES, "amount", "markup")
+    monthly = _monthly(selection.of(purchase_lines(sources)), GOODS | SITES, "amount", "markup")
     delivered = in_year(sources.table("purchase_lines"), "incoming_datetime", sources.year)
     table, period = run_together(
         lambda: _month_table(monthly, "markup_pct"), lambda: Period.of(delivered, F.to_date("incoming_datetime"))

@@ -9,8 +9,9 @@ from shelfwise.functions.goods import OWN_PRODUCTION
 from shelfwise.operators.shaping import as_doubles
 from shelfwise.sales.marts import Sales
 from shelfwise.slicing import controls, pivots, views
-from shelfwise.slicing.filters import Slice
+from shelfwise.slicing.filters import EVERYTHING, Slice
 from shelfwise.slicing.presets import default_slices
+from shelfwise.slicing.sliced import sales_in
 from shelfwise.sources.tables import REPORT_YEAR, Sources
 from shelfwise.sources.warehouse import Warehouse
 
@@ -57,17 +58,21 @@ def filter_options(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR)
     return views.remaining_options(Sales(Sources(spark, data_dir, year)))
 
 
-def month_pivot(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def month_pivot(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING
+) -> DataFrame:
     """Revenue of every product, category, shop and supplier, with one column per month.
 
     `trend` compares the last two complete months with the first two; within 5% it is flat.
     """
-    return as_doubles(pivots.sales_by_months(Sales(Sources(spark, data_dir, year))))
+    return as_doubles(pivots.sales_by_months(sales_in(Sources(spark, data_dir, year), selection)))
 
 
-def purchase_month_pivot(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def purchase_month_pivot(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING
+) -> DataFrame:
     """Purchases of every product, category, site and brand, with one column per month."""
-    return as_doubles(pivots.purchases_by_months(Sources(spark, data_dir, year)))
+    return as_doubles(pivots.purchases_by_months(Sources(spark, data_dir, year), selection))
 
 
 def cross_pivot(
@@ -77,10 +82,13 @@ def cross_pivot(
     row_dimension: str = "store",
     column_dimension: str = "category",
     columns: Mapping[object, str] = OWN_PRODUCTION_COLUMNS,
+    measure: str = "revenue",
+    selection: Slice = EVERYTHING,
 ) -> DataFrame:
-    """Revenue by any two dimensions; by default shops down and own-production categories across.
+    """Sales by any two dimensions; by default shops down and own-production categories across.
 
     `columns` maps each value of the column dimension that is to be shown to its column name.
+    `measure` is "revenue", "profit" or "quantity".
     """
-    cells = Sales(Sources(spark, data_dir, year)).totals(row_dimension, column_dimension)
-    return as_doubles(pivots.crossed(cells, row_dimension, column_dimension, columns))
+    cells = sales_in(Sources(spark, data_dir, year), selection).totals(row_dimension, column_dimension)
+    return as_doubles(pivots.crossed(cells, row_dimension, column_dimension, columns, measure))

@@ -10,6 +10,12 @@ from shelfwise.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
+OWNER_MARK = "_SHELFWISE"
+
+
+class ForeignFolder(ValueError):
+    """The output folder holds files that the library did not write."""
+
 
 def fitted(rows: DataFrame, schema: str) -> DataFrame:
     """Give rows a table's columns and types. A column that they lack is added as null."""
@@ -47,12 +53,18 @@ class ReportSet:
 class Warehouse:
     """An output folder with Parquet tables in `tables/` and one folder of JSON per report set.
 
+    Jobs replace their earlier output, so the folder must be new, empty or a warehouse already.
     Without `output_dir` it lies in scratch space, which suits a one-off run.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
         self.root = Folder(spark, output_dir) if output_dir else Folder.scratch(spark, "warehouse")
+        contents = self.root.names()
+        if not contents:
+            (self.root / OWNER_MARK).touch()
+        elif OWNER_MARK not in contents:
+            raise ForeignFolder(f"{output_dir} is in use for something else; give a new or empty output folder.")
 
     def report_set(self, name: str = "reports") -> ReportSet:
         """The named folder of reports."""

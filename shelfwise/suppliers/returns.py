@@ -12,7 +12,7 @@ from shelfwise.functions.dates import in_year
 from shelfwise.functions.goods import NO_BRAND
 from shelfwise.functions.numbers import percent, sum_or_zero, sums
 from shelfwise.operators.grouping import by_grain, dimension_grains, with_member
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import list_lookup
 from shelfwise.operators.shaping import once_per_match, with_empty_groups
 from shelfwise.sources.tables import Sources
 from shelfwise.suppliers.directory import return_terms
@@ -48,7 +48,7 @@ def cube(sources: Sources) -> DataFrame:
         .agg(F.bool_or(F.isnull("exchange_store")).alias("anywhere"), F.collect_set("exchange_store").alias("sites"))
     )
     exchange = F.coalesce(F.col("anywhere") | F.array_contains("sites", F.col("store")), F.lit(False))
-    return lookup(cells, swaps, "supplier").select(*CUBE_KEYS, *CUBE_MEASURES, exchange.alias("exchange"))
+    return list_lookup(cells, swaps, "supplier").select(*CUBE_KEYS, *CUBE_MEASURES, exchange.alias("exchange"))
 
 
 def documents(sources: Sources) -> DataFrame:
@@ -82,7 +82,7 @@ def by_supplier(returns: DataFrame, sources: Sources) -> DataFrame:
         F.sort_array(F.collect_set("counterparty")).alias("counterparties"),
     )
     terms = return_terms(sources)
-    return lookup(brands, terms, "supplier").select(*brands.columns, *terms.drop("supplier").columns)
+    return list_lookup(brands, terms, "supplier").select(*brands.columns, *terms.drop("supplier").columns)
 
 
 def class_totals(returns: DataFrame, sources: Sources) -> DataFrame:

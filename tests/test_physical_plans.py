@@ -14,6 +14,8 @@ from shelfwise.suppliers import returns
 from shelfwise.suppliers.attribution import attributed_sales
 from shelfwise.suppliers.purchases import purchase_lines
 
+SITE_COLUMNS = {"store", "exact", "canon", "wholesale", "kind", "in_keep"}
+DIRECTORY_COLUMNS = {"counterparty", "entity", "usual_brand", "supplier", "anywhere", "sites"}
 REPORTS = {
     "sales lines": lambda sources: Sales(sources).lines,
     "abc classes": lambda sources: classes.abc(Sales(sources).by_product_and_shop()),
@@ -68,6 +70,8 @@ def test_each_shops_leaders_are_cut_before_the_shuffle(sales, plan_of):
 
 
 @pytest.mark.parametrize("report", REPORTS)
-def test_nothing_is_broadcast_or_gathered_once_no_table_is_small(awkward_spark, sample_data, plan_of, report):
+def test_only_hand_kept_lists_are_broadcast_once_no_table_is_small(awkward_spark, sample_data, plan_of, report):
     plan = plan_of(REPORTS[report](Sources(awkward_spark, str(sample_data / "sf0.001"))))
-    assert not re.search("Broadcast|CartesianProduct|SinglePartition|EvalPython", plan)
+    assert not re.search("BroadcastNestedLoop|CartesianProduct|SinglePartition|EvalPython", plan)
+    broadcast_inputs = " ".join(re.findall(r"BroadcastExchange\nInput \[\d+\]: (.*)", plan))
+    assert set(re.findall(r"(\w+)#", broadcast_inputs)) <= SITE_COLUMNS | DIRECTORY_COLUMNS

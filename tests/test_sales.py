@@ -8,6 +8,7 @@ from shelfwise.functions.goods import NO_BRAND, NO_CATEGORY
 from shelfwise.sales import queries
 from shelfwise.sales.marts import Sales, month_mart_sales, stored_sales
 from shelfwise.sales.period import Period
+from shelfwise.slicing.filters import Slice
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse
 from tests.results import keyed, values
@@ -112,7 +113,7 @@ def test_any_two_months_can_be_compared(spark, tables):
 def test_the_heatmap_has_one_peak_per_shop_and_sums_a_selection(spark, tables):
     lines = [sale(at="2026-03-09 09:00"), sale(at="2026-03-08 18:00"), sale(at="2026-03-09 09:59", store="South")]
     lines += [sale(price=99, store="East")]
-    cells = queries.weekday_hour_heatmap(spark, tables(receipt_lines=lines), stores=["North", "South"])
+    cells = queries.weekday_hour_heatmap(spark, tables(receipt_lines=lines), selection=Slice(stores=["North", "South"]))
     peaks = keyed(cells.where("peak"), "store", "dow hr receipts")
     assert peaks == {"North": (1, 18, 1), "South": (2, 9, 1), None: (2, 9, 2)}
 

@@ -4,10 +4,15 @@ from datetime import date
 
 import pytest
 
+from shelfwise.sales.marts import Sales, stored_sales
+from shelfwise.sales.summaries import by_dimensions
 from shelfwise.slicing import queries
 from shelfwise.slicing.filters import Slice
+from shelfwise.slicing.sliced import SlicedSales
+from shelfwise.sources.tables import Sources
+from shelfwise.sources.warehouse import Warehouse
 from tests.results import keyed, values
-from tests.rows import listing, monthly_sales, sale
+from tests.rows import listing, monthly_sales, purchase, sale
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +56,24 @@ def test_every_table_of_a_slice_adds_up_to_it(spark, data_dir):
     assert values(totals, "revenue share") == [(60, pytest.approx(100))] * 4
 
 
+def test_sliced_sales_keep_the_labels_that_the_whole_chain_gives(spark, tables):
+    lines = [sale(barcode="minor", price=1), sale(barcode="major", price=9, store="South"), sale("Nut")]
+    matrix = [listing("minor", "Minor"), listing("major", "Major")]
+    sources = Sources(spark, tables(receipt_lines=lines, assortment_matrix=matrix))
+    for whole in (Sales(sources), stored_sales(sources, Warehouse(spark))):
+        north = SlicedSales(whole, Slice(stores=["North"], categories=["Major"]))
+        categories = by_dimensions(north).where("dimension = 'category'")
+        assert values(categories, "member revenue share_pct receipts") == [("Major", 1, 100, 1)]
+
+
+def test_pivots_of_sales_and_of_purchases_follow_the_filters(spark, data_dir, tables):
+    sold = queries.month_pivot(spark, data_dir, selection=Slice(abc_classes=["C"], search="nut"))
+    assert keyed(sold.where("dimension = 'store'"), "member", "m03 m04") == {"North": (30, 0), "South": (0, 20)}
+    deliveries = tables(purchase_lines=[purchase(amount_retail=130), purchase(store="Depot")])
+    bought = queries.purchase_month_pivot(spark, deliveries, selection=Slice(stores=["North"]))
+    assert set(values(bought, "m02 share_pct markup_pct")) == {(100, 100, 30)}
+
+
 def test_control_totals_stop_at_the_period_end(spark, data_dir):
     yesterday = queries.slice_control_totals(spark, data_dir)
     choices = set(values(yesterday, "store supplier category period_end"))

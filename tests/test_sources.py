@@ -11,7 +11,7 @@ from shelfwise.sources.columns import MissingColumn, find_column
 from shelfwise.sources.folders import CHECKPOINT_SETTING, Folder, staged
 from shelfwise.sources.merged import MergedTable
 from shelfwise.sources.sheets import read_raw_sheets, read_sheet
-from shelfwise.sources.warehouse import Warehouse
+from shelfwise.sources.warehouse import ForeignFolder, Warehouse
 from tests.results import keyed, published, values
 
 
@@ -82,6 +82,13 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
         Folder.scratch(cluster, "stage")
 
 
+def test_a_folder_with_other_files_is_not_taken_as_a_warehouse(spark, tmp_path):
+    (tmp_path / "reports").mkdir()
+    with pytest.raises(ForeignFolder):
+        Warehouse(spark, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["reports"]
+
+
 def test_a_table_is_replaced_whole_or_by_partition(spark, warehouse):
     warehouse.replace("days", spark.sql("VALUES (1, 'old'), (2, 'old')").toDF("day", "state"), "day")
     warehouse.replace_partitions("days", spark.sql("SELECT 2 AS day, 'new' AS state"), "day")
