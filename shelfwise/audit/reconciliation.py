@@ -34,24 +34,14 @@ FLOWS = {
 def both_sides(sources: Sources, flow: str) -> DataFrame:
     """The year's lines and ledger rows of one flow in one shape; `ours` is true for the lines."""
     table, day, number = FLOWS[flow]
-    is_sale = flow == "sale"
-    lines = in_year(sources.table(table), day, sources.year).select(
-        F.lit(True).alias("ours"),
-        F.col(number).alias("doc_number"),
-        F.month(day).alias("mo"),
-        "store",
-        (line_revenue() if is_sale else F.col("amount_purchase")).alias("amount"),
-    )
-    booked = ledger(sources, flow).select(
-        F.lit(False).alias("ours"),
-        "doc_number",
-        "mo",
-        "store",
-        F.col("amount_retail" if is_sale else "amount").alias("amount"),
-        F.when(F.lit(is_sale), F.col("amount")).alias("paid"),
-        F.when(F.lit(is_sale), F.col("discount")).alias("discount"),
-    )
-    rows = stacked([lines, booked])
+    if flow == "sale":
+        our_amount, ledger_amounts = line_revenue(), ["amount_retail AS amount", "amount AS paid", "discount"]
+    else:
+        our_amount, ledger_amounts = F.col("amount_purchase"), ["amount"]
+    lines = in_year(sources.table(table), day, sources.year).withColumns({"mo": F.month(day), "amount": our_amount})
+    ours = lines.selectExpr("true AS ours", f"{number} AS doc_number", "mo", "store", "amount")
+    booked = ledger(sources, flow).selectExpr("false AS ours", "doc_number", "mo", "store", *ledger_amounts)
+    rows = stacked([ours, booked])
     return at_shops(rows, sources) if flow == "purchase" else rows
 
 
@@ -132,5 +122,7 @@ def worst_store_months(sources: Sources, count: int = WORST_STORE_MONTHS) -> Dat
 
 def _per_side(measure: str) -> list[Column]:
     """The sums `our_<measure>` and `ledger_<measure>`; an absent side gives null."""
-    sides = {"our": F.col("ours"), "ledger": ~F.col("ours")}
-    return [F.sum(F.when(is_side, F.col(measure))).alias(f"{side}_{measure}") for side, is_side in sides.items()]
+    return [
+        F.expr(f"sum(if(ours, {measure}, NULL)) AS our_{measure}"),
+        F.expr(f"sum(if(ours, NULL, {measure})) AS ledger_{measure}"),
+    ]

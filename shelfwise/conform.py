@@ -16,7 +16,7 @@ def at_shops(rows: DataFrame, sources: Sources, keep_others: bool = False) -> Da
     """
     shops = sources.table("store_names").where("in_keep").selectExpr("raw_store AS store", "canon", "wholesale")
     matched = list_lookup(rows, shops, "store", "left" if keep_others else "inner")
-    return matched.withColumn("store", F.col("canon")).drop("canon")
+    return matched.drop("store").withColumnRenamed("canon", "store")
 
 
 def at_all_sites(rows: DataFrame, sources: Sources) -> DataFrame:
@@ -51,9 +51,9 @@ def with_matrix_entry(rows: DataFrame, sources: Sources) -> DataFrame:
     entries = (
         sources.table("assortment_matrix")
         .groupBy("barcode")
-        .agg(F.min("category").alias("category"), F.min("supplier").alias("supplier"), F.lit(True).alias("in_matrix"))
+        .agg(F.expr("min(category) AS category"), F.expr("min(supplier) AS supplier"), F.expr("true AS in_matrix"))
     )
-    return lookup(rows, entries, "barcode").withColumn("in_matrix", F.col("in_matrix").isNotNull())
+    return lookup(rows, entries, "barcode").withColumn("in_matrix", F.isnotnull("in_matrix"))
 
 
 def with_barcode_labels(rows: DataFrame, sources: Sources) -> DataFrame:
@@ -74,10 +74,11 @@ def with_trade_labels(lines: DataFrame, sources: Sources) -> DataFrame:
     """
     directory = (
         sources.table("supplier_directory")
-        .groupBy(F.col("incoming_supplier").alias("counterparty"))
+        .withColumnRenamed("incoming_supplier", "counterparty")
+        .groupBy("counterparty")
         .agg(
-            F.min(F.when(F.col("rename_confirmed"), F.col("renamed_to"))).alias("entity"),
-            F.min("matrix_supplier").alias("usual_brand"),
+            F.expr("min(renamed_to) FILTER (WHERE rename_confirmed) AS entity"),
+            F.expr("min(matrix_supplier) AS usual_brand"),
         )
     )
     known = list_lookup(lines.withColumnRenamed("supplier", "counterparty"), directory, "counterparty")

@@ -16,10 +16,10 @@ def between(rows: DataFrame, column: str, start: Column, end: Column) -> DataFra
 
     The bounds take the column's type, never the reverse, so that the filter reaches the scan.
     """
-    data_type = rows.schema[column].dataType
-    return rows.where((F.col(column) >= start.cast(data_type)) & (F.col(column) < end.cast(data_type)))
+    moment, data_type = F.col(column), rows.schema[column].dataType
+    return rows.where((moment >= start.cast(data_type)) & (moment < end.cast(data_type)))
 
 
 def in_year(rows: DataFrame, column: str, year: int, since: int | None = None) -> DataFrame:
     """Keep rows dated in `year`, or in the years from `since` through `year`."""
-    return between(rows, column, F.lit(date(since or year, 1, 1)), F.lit(date(year + 1, 1, 1)))
+    return between(rows, column, F.lit(f"{since or year}-01-01"), F.lit(f"{year + 1}-01-01"))

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import WHITE_SPACE, contains_all, contains_any, first_label
+from shelfwise.functions.text import contains_all, contains_any, first_label, prefix_pattern
 
 # Labels for goods about which the assortment matrix says nothing.
 NO_CATEGORY = "Other (not in matrix)"
@@ -35,15 +35,14 @@ HOT_DOG_PACK = "1kg"
 NOT_TECHNICAL = "none"
 
 
-def own_production_group(product_name: Column | str = "product_name") -> Column:
-    """The own-production category with which the name starts, or null."""
-    name = F.ltrim(product_name, F.lit(WHITE_SPACE))
-    return first_label({group: name.startswith(group) for group in OWN_PRODUCTION})
+def own_production_group() -> Column:
+    """The own-production category with which the row's `product_name` starts, or null."""
+    return F.nullif(F.regexp_extract("product_name", prefix_pattern(OWN_PRODUCTION), 1), F.lit(""))
 
 
-def is_kitchen_product(product_name: Column | str = "product_name") -> Column:
-    """True for the names of deli and bakery goods, otherwise false."""
-    return F.coalesce(own_production_group(product_name).isin(*KITCHEN_GROUPS), F.lit(False))
+def is_kitchen_product() -> Column:
+    """True if the row's `product_name` is that of deli or bakery goods."""
+    return F.rlike("product_name", F.lit(prefix_pattern(KITCHEN_GROUPS)))
 
 
 def is_piece_goods() -> Column:

@@ -27,7 +27,7 @@ def or_zero(value: Column | str) -> Column:
 
 def sums(*columns: str) -> list[Column]:
     """One sum per column, under the column's own name; null if there is nothing to sum."""
-    return [F.sum(column).alias(column) for column in columns]
+    return [F.expr(f"sum(`{column}`) AS `{column}`") for column in columns]
 
 
 def sum_or_zero(value: Column | str, where: Column | None = None) -> Column:
@@ -37,7 +37,7 @@ def sum_or_zero(value: Column | str, where: Column | None = None) -> Column:
 
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """`part / whole` as a double; null if the divisor is null or 0."""
-    return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
+    return F.try_divide(F.call_function("double", part), F.call_function("double", whole))
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

@@ -41,6 +41,11 @@ def contains_any(text: Column, fragments: Iterable[str]) -> Column:
     return text.rlike(pattern) if pattern else F.lit(False)
 
 
+def prefix_pattern(prefixes: Iterable[str]) -> str:
+    """A regular expression whose first group is the literal prefix with which a text starts once trimmed."""
+    return r"(?U)\A\s*(" + "|".join(map(re.escape, prefixes)) + ")"
+
+
 def contains_all(text: Column, fragments: Iterable[str]) -> Column:
     """True if each of the literal fragments occurs somewhere in the text."""
     return reduce(operator.and_, map(text.contains, fragments))

@@ -119,7 +119,7 @@ class Stock:
     def __init__(self, sources: Sources, warehouse: Warehouse | None = None, reuse: bool = False):
         self.sources = sources
         self._warehouse = warehouse
-        self._reuse = reuse and warehouse.has_in_order(POSITION_MART, DEAD_MART)
+        self._reuse = reuse and warehouse is not None and warehouse.has_in_order(POSITION_MART, DEAD_MART)
 
     @shared_property
     def as_of(self) -> date | None:

@@ -29,7 +29,7 @@ def by_grain(rows: DataFrame, grains: Grains, *measures: Column, label: str = "g
     for name, grain in grains.items():
         grouping_id = sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in grain)
         ids_and_names += [F.lit(grouping_id), F.lit(name)]
-    grain_name = F.create_map(*ids_and_names)[F.grouping_id().cast("int")]
+    grain_name = F.element_at(F.create_map(*ids_and_names), F.grouping_id())
     grouped = rows.groupingSets([list(grain) for grain in grains.values()], *keys)
     return grouped.agg(grain_name.alias(label), *measures)
 
@@ -53,9 +53,9 @@ def dimension_grains(dimensions: Mapping[str, str], *per: str) -> Grains:
 
 def with_member(cells: DataFrame, dimensions: Mapping[str, str]) -> DataFrame:
     """Call each row's grain its `dimension`, and fold the dimensions' columns into the text `member`."""
-    member = F.coalesce(*(F.col(column).cast("string") for column in dimensions.values()))
+    member = F.coalesce(*(F.expr(f"string(`{column}`)") for column in dimensions.values()))
     others = [column for column in cells.columns if column not in ("grain", *dimensions.values())]
-    return cells.select(F.col("grain").alias("dimension"), member.alias("member"), *others)
+    return cells.withColumn("member", member).select(F.expr("grain AS dimension"), "member", *others)
 
 
 def by_dimension(

@@ -58,21 +58,22 @@ def running_totals(rows: DataFrame, amounts: Sequence[str], sort_key: Column, wi
 
 
 def _corrections(ranges: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """For each range: the sums before it and in all, the key that follows it, and that key's sums after it."""
-    openings = (F.min_by(f"running_{amount}", "_key").alias(f"_tied_{amount}") for amount in amounts)
-    summaries = ranges.groupBy(*RANGE).agg(F.min("_key").alias("_next_key"), *sums(*amounts), *openings)
+    """What each range needs to know of the others.
 
-    in_order = Window.partitionBy("_group").orderBy("_range")
+    `_earlier_<amount>` sums the ranges before it. `_next_key` is the key with which the next range
+    opens, and `_tied_<amount>` sums that key's rows in all later ranges.
+    """
+    opening_sums = (F.min_by(f"running_{amount}", "_key").alias(f"_opening_{amount}") for amount in amounts)
+    summaries = ranges.groupBy(*RANGE).agg(F.min("_key").alias("_first_key"), *sums(*amounts), *opening_sums)
+
+    group = Window.partitionBy("_group")
+    in_order = group.orderBy("_range")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    same_opening = Window.partitionBy("_group", "_next_key").orderBy(F.desc("_range"))
-    ties = {f"_tied_{amount}": F.sum(f"_tied_{amount}").over(same_opening) for amount in amounts}
-    return (
-        summaries.repartition("_group")
-        .withColumns(ties)
-        .select(
-            *RANGE,
-            *(or_zero(F.sum(amount).over(earlier)).alias(f"_earlier_{amount}") for amount in amounts),
-            *(F.sum(amount).over(Window.partitionBy("_group")).alias(f"total_{amount}") for amount in amounts),
-            *(F.lead(column).over(in_order).alias(column) for column in ("_next_key", *ties)),
-        )
-    )
+    from_end_of_tie = Window.partitionBy("_group", "_first_key").orderBy(F.desc("_range"))
+    corrections = {"_next_key": F.lead("_first_key").over(in_order)}
+    for amount in amounts:
+        corrections[f"total_{amount}"] = F.sum(amount).over(group)
+        corrections[f"_earlier_{amount}"] = or_zero(F.sum(amount).over(earlier))
+        corrections[f"_tied_{amount}"] = F.lead(f"_tie_{amount}").over(in_order)
+    ties = {f"_tie_{amount}": F.sum(f"_opening_{amount}").over(from_end_of_tie) for amount in amounts}
+    return summaries.repartition("_group").withColumns(ties).withColumns(corrections).select(*RANGE, *corrections)

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, DoubleType, StructType
 
 
 def one_row(spark: SparkSession) -> DataFrame:
@@ -27,7 +27,8 @@ def stacked_by(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
 def side_by_side(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Merge tables that each have one row per key and columns of their own; null keys match."""
     rows = stacked(parts)
-    return rows.groupBy(*keys).agg(*(F.max(column).alias(column) for column in rows.columns if column not in keys))
+    values = (F.expr(f"max(`{column}`) AS `{column}`") for column in rows.columns if column not in keys)
+    return rows.groupBy(*keys).agg(*values)
 
 
 def with_empty_groups(rows: DataFrame, label: str, names: Iterable[str]) -> DataFrame:
@@ -44,5 +45,7 @@ def once_per_match(rows: DataFrame, label: str, conditions: Mapping[str, Column]
 
 def as_doubles(rows: DataFrame) -> DataFrame:
     """Turn exact decimals into the doubles that charts and notebooks expect."""
-    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
+    schema = StructType()
+    for field in rows.schema:
+        schema.add(field.name, DoubleType() if isinstance(field.dataType, DecimalType) else field.dataType)
+    return rows.to(schema)

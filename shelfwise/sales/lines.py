@@ -26,21 +26,17 @@ def margin_pct() -> Column:
 def conformed_lines(sources: Sources) -> DataFrame:
     """The year's named receipt lines at shops, with their time parts, revenue and profit."""
     lines = in_year(sources.table("receipt_lines"), "transaction_datetime", sources.year)
-    return at_shops(lines.where("product_name IS NOT NULL"), sources).select(
-        "transaction_id",
-        F.to_date("transaction_datetime").alias("sale_date"),
-        F.month("transaction_datetime").alias("mo"),
-        F.dayofweek("transaction_datetime").alias("dow"),
-        F.hour("transaction_datetime").alias("hr"),
-        "store",
-        "wholesale",
-        "barcode",
-        "product_name",
-        (is_kitchen_product() & ~F.col("wholesale")).alias("kitchen"),
-        "quantity",
-        line_revenue().alias("revenue"),
-        F.expr("quantity * (price_retail - price_purchase)").alias("profit"),
-    )
+    derived = {
+        "sale_date": F.to_date("transaction_datetime"),
+        "mo": F.month("transaction_datetime"),
+        "dow": F.dayofweek("transaction_datetime"),
+        "hr": F.hour("transaction_datetime"),
+        "kitchen": is_kitchen_product() & F.expr("NOT wholesale"),
+        "revenue": line_revenue(),
+        "profit": F.expr("quantity * (price_retail - price_purchase)"),
+    }
+    conformed = at_shops(lines.where("product_name IS NOT NULL"), sources).withColumns(derived)
+    return conformed.selectExpr("transaction_id", "store", "wholesale", "barcode", "product_name", "quantity", *derived)
 
 
 def summed(sales_rows: DataFrame, *keys: str) -> DataFrame:
