@@ -39,19 +39,10 @@ def violations(
 
     `report` gives a published report by name, and `lines` are the sales lines behind the reports.
     """
-    sum_rules = _sums_that_agree(report, lines)
+    sum_rules, row_rules = _sums_that_agree(report, lines), _rules_for_pairs(report, thresholds)
     gap, size = F.abs(sum_or_zero("left") - sum_or_zero("right")), F.abs(sum_or_zero("right"))
     agree = gap < size * RELATIVE_TOLERANCE + ABSOLUTE_TOLERANCE
     compared = stacked_by("invariant", sum_rules).groupBy("invariant", "cell").agg(agree.alias("holds"))
-
-    pairs, categories = report("cross_sell_shortlist"), report("product_abc").select("product_name", "category")
-    for end in "ab":
-        pairs = pairs.join(categories.toDF(f"name_{end}", f"category_{end}"), f"name_{end}")
-    loose_end = F.arrays_overlap(F.array("category_a", "category_b"), F.lit(list(NON_PIECE_CATEGORIES)))
-    row_rules = {
-        "pair_kinds_fit_their_figures": pairs.select(_kind_fits(thresholds).alias("holds")),
-        "category_pairs_are_piece_goods": report("basket_category_pairs").select((~loose_end).alias("holds")),
-    }
     cells = stacked([compared, stacked_by("invariant", row_rules)])
     rules = with_empty_groups(cells, "invariant", sum_rules | row_rules).groupBy("invariant")
     return rules.agg(F.count("holds").alias("checked"), F.count_if(~F.col("holds")).alias("violations"))
@@ -84,6 +75,17 @@ def _both(left: DataFrame, right: DataFrame, keys: Sequence[str], measure: str =
     return stacked([left.select(cell, amount.alias("left")), right.select(cell, amount.alias("right"))])
 
 
+def _rules_for_pairs(report: Callable[[str], DataFrame], thresholds: Thresholds) -> dict[str, DataFrame]:
+    pairs, categories = report("cross_sell_shortlist"), report("product_abc").select("product_name", "category")
+    for end in "ab":
+        pairs = pairs.join(categories.toDF(f"name_{end}", f"category_{end}"), f"name_{end}")
+    loose_end = F.arrays_overlap(F.array("category_a", "category_b"), F.lit(list(NON_PIECE_CATEGORIES)))
+    return {
+        "pair_kinds_fit_their_figures": pairs.select(_kind_fits(thresholds).alias("holds")),
+        "category_pairs_are_piece_goods": report("basket_category_pairs").select((~loose_end).alias("holds")),
+    }
+
+
 def _kind_fits(thresholds: Thresholds) -> Column:
     kind, lift = F.col("kind"), F.round("lift", 2)
     linked = lift >= thresholds.link_min_lift
