@@ -7,26 +7,24 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.sizes import is_small, size_in_bytes
 
-SALTS = 8
 LIST_BYTES = 2**20
 
 
 def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `table` onto `facts` without sending all facts of one key to one task.
 
-    A table that passes the size check is broadcast. Otherwise each key's facts are dealt over
-    `SALTS` copies of the table. The salt also makes both sides shuffle afresh, which is the plan
-    shape in which adaptive execution can split a partition that is still too large. Salting by
-    input partition separates identical rows as well, and gives the same salts when a task is retried.
+    A table that passes the size check is broadcast. Otherwise each side is shuffled once, and
+    adaptive execution cuts a hot key's facts into as many tasks as their size calls for, copying
+    only that key's share of the table. It can do so only where the join has shuffles of its own,
+    which no aggregate before or after it relies on; the extra join column sees to that.
 
     `how` is any join type that keeps no unmatched rows of `table`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return facts.join(F.broadcast(table), keys, how)
-    salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    lane = F.hash(F.col(keys[0]).try_cast(table.schema[keys[0]].dataType.simpleString())) % 2
+    return facts.withColumn("_lane", lane).join(table.withColumn("_lane", lane), [*keys, "_lane"], how).drop("_lane")
 
 
 def list_lookup(facts: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:

@@ -26,9 +26,16 @@ def top_within(rows: DataFrame, count: int, order: Order, within: Sequence[str])
 
 
 def ranked(rows: DataFrame, sort_key: Column, within: Sequence[str] = ()) -> DataFrame:
-    """Number all rows of each group from 1, in the column `rank`, by an ascending key without ties."""
-    numbered = running_totals(rows.withColumn("rows", F.lit(1)), ["rows"], sort_key, within)
-    return numbered.select(*rows.columns, F.col("running_rows").alias("rank"))
+    """Number all rows of each group from 1, in the column `rank`, by an ascending key without ties.
+
+    The rows are sorted into ranges and counted off within each, which takes one shuffle.
+    """
+    places = {"_group": _group(within), "_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ranges = staged(rows.orderBy(*within, sort_key).withColumns(places))
+    summaries = ranges.groupBy(*RANGE).agg(F.count("*").alias("_rows"), F.min("_row").alias("_first_row"))
+    earlier = F.sum("_rows").over(Window.partitionBy("_group").orderBy("_range")) - F.col("_rows")
+    shifts = staged(summaries.select(*RANGE, (earlier - F.col("_first_row") + 1).alias("_shift")))
+    return lookup(ranges, shifts, RANGE).select(*rows.columns, (F.col("_row") + F.col("_shift")).alias("rank"))
 
 
 def running_totals(rows: DataFrame, amounts: Sequence[str], sort_key: Column, within: Sequence[str] = ()) -> DataFrame:
@@ -41,7 +48,7 @@ def running_totals(rows: DataFrame, amounts: Sequence[str], sort_key: Column, wi
     spans many. Each range is summed on its own and then corrected for the others; only one summary
     row per range and group ever meets the rest.
     """
-    keyed = rows.withColumns({"_group": F.struct(*within) if within else F.lit(0), "_key": sort_key})
+    keyed = rows.withColumns({"_group": _group(within), "_key": sort_key})
     cut = keyed.repartitionByRange(*within, "_key", F.xxhash64(*rows.columns))
     in_range = Window.partitionBy(*RANGE).orderBy("_key")
     local_sums = {f"running_{amount}": F.sum(amount).over(in_range) for amount in amounts}
@@ -57,6 +64,11 @@ def running_totals(rows: DataFrame, amounts: Sequence[str], sort_key: Column, wi
     return lookup(ranges, _corrections(ranges, amounts), RANGE).select(*rows.columns, *totals)
 
 
+def _group(within: Sequence[str]) -> Column:
+    """One join key for the group, under which nulls match."""
+    return F.struct(*within) if within else F.lit(0)
+
+
 def _corrections(ranges: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """What each range needs to know of the others.
 

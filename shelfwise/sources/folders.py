@@ -45,6 +45,12 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
+    def mounted_path(self) -> str | None:
+        """The path for ordinary file access; None in a store that only Spark's readers reach."""
+        file_system, location = self._resolve()
+        address = file_system.makeQualified(location).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def touch(self) -> None:
         """Create an empty marker file at this path."""
         file_system, location = self._resolve()
@@ -77,11 +83,11 @@ def staged(rows: DataFrame) -> DataFrame:
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only Spark on a single machine can do without one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
