@@ -62,3 +62,8 @@ def least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
         while not np.array_equal(further := roots[roots], roots):
             roots = further
     return roots
+
+
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """The logistic function, without overflow."""
+    return (1 + np.tanh(logits / 2)) / 2

@@ -55,3 +55,13 @@ def spread(rows: DataFrame) -> DataFrame:
 def drawn(rows: DataFrame, count: int, *by: str | Column) -> DataFrame:
     """A sample of at most `count` rows: those whose `by` columns hash lowest, however the rows are partitioned."""
     return rows.orderBy(F.xxhash64(F.lit("draw"), *by)).limit(count)
+
+
+def drawn_documents(docs: DataFrame, labels: DataFrame, count: int) -> DataFrame:
+    """A sample of at most `count` distinct rows of `labels`, each with the `utf8` text of its `doc_id`.
+
+    Ids are drawn first, so only their texts are moved. Of several texts under one id, the least is taken.
+    """
+    chosen = F.broadcast(drawn(labels.distinct(), count, *labels.columns).withColumnRenamed("doc_id", "chosen_id"))
+    texts = docs.select("doc_id", text_bytes().alias("utf8")).join(chosen, F.expr("doc_id <=> chosen_id"))
+    return texts.groupBy(*labels.columns).agg(F.min("utf8").alias("utf8"))

@@ -3,16 +3,28 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.corpus import read_table
+from shelfwise.llm.embedding_dedup import embedding_groups
 from shelfwise.llm.line_dedup import drop_repeated_lines
 from shelfwise.llm.mixing import Mix, mix_sources
 from shelfwise.llm.pieces import PieceModel, encode_pieces, load_model
+from shelfwise.llm.quality import QualityModel, fit_quality, score_quality
 from shelfwise.llm.simhash import simhash_groups
+from shelfwise.llm.substring_dedup import drop_repeated_substrings
+from shelfwise.llm.toxicity import fit_toxicity, score_toxicity
+from shelfwise.llm.voronoi_search import nearest_by_inner_product
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
+TOXIC_FROM = 0.3
+GOOD_FROM = 0.7
+
+
+def held_out() -> Column:
+    """True for the quarter of the documents whose labels no classifier learns from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
 def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
@@ -20,20 +32,51 @@ def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
     return load_model(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The classifier that trusts the documents labelled good and takes the whole corpus as unlabelled."""
+    trusted = read_table(spark, data_dir, "labels").where(~held_out() & (F.col("quality") == 1))
+    return fit_quality(read_table(spark, data_dir, "documents"), trusted)
+
+
 def standard_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus, from sources that weigh 3, 1, 2 in turn, none taken more than twice."""
     return mix_sources(docs, weights=(3, 1, 2), budget=1.5, max_epochs=2)
 
 
 def line_deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of lines that occur earlier, and which lines went."""
-    return drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Each document's text without the runs of lines that occur earlier, and how many lines and runs went."""
+    deduplicated = drop_repeated_lines(_texts(spark, data_dir))
+    runs = F.size("removed_runs").alias("n_removed_runs")
+    return deduplicated.select("doc_id", "text", "n_lines", "n_removed_lines", runs)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out."""
+    docs = _texts(spark, data_dir)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    return _verdicts(score_toxicity(docs, model), TOXIC_FROM)
+
+
+def substring_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document lie in 100-byte strings that occur earlier, and a digest of the rest."""
+    removed = F.col("n_bytes") - F.length("kept")
+    return drop_repeated_substrings(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near copies under its label, its group, and whether it is the one that stays."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"))
 
 
 def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of pieces, digests of their ids and decoded text, and the source bytes they span."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return encode_pieces(docs, piece_model(tokenizer_dir), round_trip=True).select(
+    return encode_pieces(_texts(spark, data_dir), piece_model(tokenizer_dir), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -44,12 +87,31 @@ def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, its group of near copies, and whether it is the one that stays."""
-    groups = simhash_groups(read_table(spark, data_dir, "documents"))
     fingerprint = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
-    return groups.select("doc_id", fingerprint, "component_id", "kept")
+    return simhash_groups(_texts(spark, data_dir)).select("doc_id", fingerprint, "component_id", "kept")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vec_id, the ten other vectors with the highest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_by_inner_product(vectors.where("vec_id % 100 = 0"), vectors)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the standard mix takes, beside its source's size and target."""
     mix = standard_mix(read_table(spark, data_dir, "documents"))
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was held out."""
+    return _verdicts(score_quality(_texts(spark, data_dir), quality_model(spark, data_dir)), GOOD_FROM)
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
