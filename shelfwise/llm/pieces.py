@@ -34,6 +34,16 @@ class PieceModel:
     normaliser: Normaliser
     widths: np.ndarray
 
+    def pieces(self, source: bytes, segmenter: SentencePieceProcessor) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of one text and their offsets in it, given the loaded `segmenter`."""
+        text, origins = self.normaliser(source)
+        ids = segmenter.encode_as_numpy(text)
+        widths = self.widths[ids]
+        if segmenter.unk_id() in ids:
+            # The unknown piece stands for any run of characters, which the library gives as its surface.
+            widths = [len(surface.encode()) for surface in segmenter.encode_as_pieces(text.decode())]
+        return ids, origins[offsets_of(widths)]
+
 
 def load_model(path: str | Path) -> PieceModel:
     """Read a `.model` file. Only the machine that submits the job needs to have it."""
@@ -88,20 +98,10 @@ def _encode(model: PieceModel, round_trip: bool, batches: Iterator[pa.RecordBatc
     segmenter = SentencePieceProcessor(model_proto=model.segmenter)
     decoder = SentencePieceProcessor(model_proto=model.whole) if round_trip else None
     for batch in in_portions(batches, "utf8", PORTION_BYTES):
-        ids, offsets = zip(*(_pieces(model, segmenter, source) for source in batch["utf8"].to_pylist()))
+        ids, offsets = zip(*(model.pieces(source, segmenter) for source in batch["utf8"].to_pylist()))
         columns = {"doc": batch["doc"], "ids": list_array(ids, np.int32), "offsets": list_array(offsets, np.int32)}
         yield pa.record_batch(columns | ({"decoded": _decoded(decoder, ids)} if round_trip else {}))
 
 
-def _pieces(model: PieceModel, segmenter: SentencePieceProcessor, source: bytes) -> tuple[np.ndarray, np.ndarray]:
-    text, origins = model.normaliser(source)
-    ids = segmenter.encode_as_numpy(text)
-    widths = model.widths[ids]
-    if segmenter.unk_id() in ids:
-        # The unknown piece stands for any run of characters, which the library gives as its surface.
-        widths = [len(surface.encode()) for surface in segmenter.encode_as_pieces(text.decode())]
-    return ids, origins[offsets_of(widths)]
-
-
 def _decoded(decoder: SentencePieceProcessor, rows) -> pa.Array:
     return pa.array([decoder.decode(ids) if len(ids) else "" for ids in rows], pa.string())

@@ -160,7 +160,7 @@ def _find_repeats(length: int, space: Workspace, batches: Iterator[pa.RecordBatc
     """Suffix-sort each shard and give the spans of the windows that are not the first of their kind."""
     for _, pieces in _shards(batches):
         text, is_window, spans, offsets = _lay_out(pieces, length, space)
-        is_later = _later_windows(sort_suffixes(text, length, space), is_window, length, space)
+        is_later = later_windows(sort_suffixes(text, length, space), is_window, length, space)
         for block in space.blocks(len(text)):
             edges = block.start + np.flatnonzero(np.diff(is_later[block], prepend=False, append=False))
             segment = np.searchsorted(offsets, edges[::2], "right") - 1
@@ -185,7 +185,7 @@ def _lay_out(pieces: Iterable[pa.RecordBatch], length: int, space: Workspace) ->
     return [spool.items for spool in spools]
 
 
-def _later_windows(order: SortedSuffixes, is_window: np.ndarray, length: int, space: Workspace) -> np.ndarray:
+def later_windows(order: SortedSuffixes, is_window: np.ndarray, length: int, space: Workspace) -> np.ndarray:
     """Mark all windows of each interval but the first. An interval may run on over many blocks."""
     is_later = space.zeros(len(is_window), bool)
     first_so_far = np.empty(0, np.int64)

@@ -4,23 +4,21 @@ Abuse often names the people it is aimed at, so a plain classifier learns to fla
 Here each labelled sentence that names a group is also rewritten to name others, and the squared change
 of the score's logit joins the loss. The insults keep their weight, and the names lose theirs.
 
-The model is logistic in the presence of words, word beginnings and word pairs. Presence, unlike a
+The model is logistic in the log counts of words, word beginnings and word pairs. A count, unlike a
 rate, does not fade in a long text, and an L1 penalty keeps harmless words from adding up in one.
 """
 
 import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.arrays import changes, list_array, sigmoid
+from shelfwise.llm.arrays import in_portions, list_array, sigmoid
 from shelfwise.llm.corpus import drawn_documents, spread, text_bytes
 from shelfwise.llm.words import Words, decoded_portions, paired
 from shelfwise.sources.folders import staged
@@ -42,9 +40,11 @@ IDENTITY_TERMS = (
     ("elderly", "young", "old", "teenage"),
 )
 SENTENCE = re.compile(r"[^.!?\n]+")
+BETWEEN_WORDS = re.compile(r"(\W+)")
 PREFIX_LENGTHS = (3, 4, 5, 6)
 # A feature is the top bits of its hash; the rest of a long is left for the number of a text.
 FEATURE_BITS = 44
+TALLY_BYTES = 4 * 2**20
 SWEEPS = 60
 
 
@@ -58,8 +58,8 @@ class ToxicityModel:
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """How likely each text is to be toxic."""
-        rows, columns = _present(texts, self.vocabulary)
-        return sigmoid(self.bias + np.bincount(rows, self.weights[columns], len(texts)))
+        rows, columns, values = _log_counts(texts, self.vocabulary)
+        return sigmoid(self.bias + np.bincount(rows, values * self.weights[columns], len(texts)))
 
 
 def fit_toxicity(
@@ -67,7 +67,7 @@ def fit_toxicity(
     labels: DataFrame,
     identity_terms: Groups = IDENTITY_TERMS,
     pairing: float = 1.0,
-    sparsity: float = 1.0,
+    sparsity: float = 0.5,
     max_examples: int = 10_000,
     max_features: int = 1024,
 ) -> ToxicityModel:
@@ -87,12 +87,12 @@ def fit_toxicity(
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
 
     vocabulary = _telling_features(sample, count, toxic, max_features)
-    present = sample.mapInArrow(partial(_list_features, vocabulary), "doc_id long, toxic int, features array<int>")
-    changed = sample.mapInArrow(partial(_pair_sentences, vocabulary, identity_terms), "a int, b int, value double")
+    changed = sample.mapInArrow(partial(_pair_sentences, vocabulary, identity_terms), "a long, b long, value double")
     coupling = np.zeros((len(vocabulary), len(vocabulary)))
-    for a, b, value in changed.groupBy("a", "b").agg(F.sum("value")).collect():
-        coupling[a, b] = pairing * value
-    weights, bias = _descend(present.toArrow().sort_by("doc_id"), coupling, sparsity)
+    a, b, value = (column.to_numpy() for column in changed.groupBy("a", "b").agg(F.sum("value")).toArrow())
+    coupling[a, b] = pairing * value
+    rows = sample.mapInArrow(partial(_example_rows, vocabulary), "doc_id long, toxic int, counts array<float>")
+    weights, bias = _descend(rows.toArrow().sort_by("doc_id"), coupling, sparsity)
     return ToxicityModel(vocabulary[weights != 0], weights[weights != 0], bias)
 
 
@@ -109,12 +109,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return spread(docs).withColumn("score", score(text_bytes()))
 
 
-def counterfactuals(text: str, identity_terms: Groups = IDENTITY_TERMS) -> Iterator[tuple[str, list[str]]]:
+def counterfactuals(texts: Iterable[str], identity_terms: Groups = IDENTITY_TERMS) -> Iterator[tuple[str, list[str]]]:
     """For each identity term of each sentence: the sentence, and its rewrites with the term's stand-ins."""
     stand_ins = {term: [other for other in group if other != term] for group in identity_terms for term in group}
-    for sentence in SENTENCE.findall(text.lower()):
-        pieces = re.split(r"(\w+)", sentence)
-        for term in sorted(stand_ins.keys() & pieces):
+    for sentence in (sentence for text in texts for sentence in SENTENCE.findall(text.lower())):
+        pieces = BETWEEN_WORDS.split(sentence)
+        for term in filter(stand_ins.get, dict.fromkeys(pieces)):
             rewrites = ("".join(other if piece == term else piece for piece in pieces) for other in stand_ins[term])
             yield sentence, list(rewrites)
 
@@ -131,90 +131,97 @@ def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return rows, (hashes >> 64 - FEATURE_BITS).view(np.int64)
 
 
-def _once_per_text(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    both = np.sort(rows << FEATURE_BITS | values)
-    return np.divmod(both[changes(both)], 1 << FEATURE_BITS)
+def _counted(rows: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and a feature, and how often each occurs."""
+    pairs, counts = np.unique(rows << FEATURE_BITS | features, return_counts=True)
+    return *np.divmod(pairs, 1 << FEATURE_BITS), counts
 
 
-def _present(texts: list[str], vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a text and a feature of the vocabulary that it has, by their numbers."""
+def _log_counts(texts: list[str], vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The model's input as a sparse matrix, with a row per text and a column per feature of the vocabulary."""
     rows, features = _features(texts)
     # A table of the vocabulary's last bits rules out nearly all features ahead of the search.
     possible = np.zeros(2**16, bool)
     possible[vocabulary & 0xFFFF] = True
     likely = np.flatnonzero(possible[features & 0xFFFF])
     known = likely[np.isin(features[likely], vocabulary)]
-    return _once_per_text(rows[known], np.searchsorted(vocabulary, features[known]))
+    rows, columns, counts = _counted(rows[known], np.searchsorted(vocabulary, features[known]))
+    return rows, columns, np.log2(1 + counts)
 
 
-def _per_text(texts: list[str], vocabulary: np.ndarray) -> list[np.ndarray]:
-    rows, columns = _present(texts, vocabulary)
-    return np.split(columns, np.searchsorted(rows, np.arange(1, len(texts))))
+def _dense_log_counts(texts: list[str], vocabulary: np.ndarray) -> np.ndarray:
+    rows, columns, values = _log_counts(texts, vocabulary)
+    matrix = np.zeros((len(texts), len(vocabulary)), np.float32)
+    matrix[rows, columns] = values
+    return matrix
 
 
 def _telling_features(sample: DataFrame, count: int, toxic: int, limit: int) -> np.ndarray:
     """The features whose texts are toxic more often than chance would have it, by the G-test."""
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            labels = batch["toxic"].to_numpy()
-            for texts in decoded_portions(batch["utf8"]):
-                rows, features = _once_per_text(*_features(texts))
-                distinct, inverse, counts = np.unique(features, return_inverse=True, return_counts=True)
-                yield pa.record_batch({"feature": distinct, "texts": counts, "hits": np.bincount(inverse, labels[rows])})
-                labels = labels[len(texts) :]
-
     def evidence(hits: Column, texts: Column) -> Column:
         """How much better some texts' labels fit their own toxic share than the overall one."""
-        sides = ((hits, toxic / count), (texts - hits, 1 - toxic / count))
-        return sum(F.when(seen > 0, seen * F.log(F.try_divide(seen, texts * share))).otherwise(0) for seen, share in sides)
+        sides = ((hits, texts * toxic / count), (texts - hits, texts * (count - toxic) / count))
+        return sum(F.coalesce(seen * F.log(F.try_divide(seen, expected)), F.lit(0)) for seen, expected in sides)
 
-    tallies = sample.mapInArrow(tally, "feature long, texts long, hits double").groupBy("feature")
+    tallies = sample.mapInArrow(_tally_features, "feature long, texts long, hits long").groupBy("feature")
     texts, hits = F.col("texts"), F.col("hits")
     leaning = tallies.agg(F.sum(texts).alias("texts"), F.sum(hits).alias("hits")).where(hits * count > texts * toxic)
     telling = evidence(hits, texts) + evidence(toxic - hits, count - texts)
     return np.sort(leaning.orderBy(F.desc(telling), "feature").limit(limit).toArrow()["feature"].to_numpy())
 
 
-def _list_features(vocabulary: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many `texts` each feature occurs, and how many of those are toxic."""
+    for batch in in_portions(batches, "utf8", TALLY_BYTES):
+        labels, tagged = batch["toxic"].to_numpy(), []
+        for texts in decoded_portions(batch["utf8"]):
+            rows, features, _ = _counted(*_features(texts))
+            tagged.append(2 * features + labels[rows])
+            labels = labels[len(texts) :]
+        tags, counts = np.unique(np.concatenate(tagged), return_counts=True)
+        yield pa.record_batch({"feature": tags // 2, "texts": counts, "hits": counts * (tags % 2)})
+
+
+def _example_rows(vocabulary: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lists = [columns for texts in decoded_portions(batch["utf8"]) for columns in _per_text(texts, vocabulary)]
-        yield batch.select(["doc_id", "toxic"]).append_column("features", list_array(lists, np.int32))
+        rows = [row for texts in decoded_portions(batch["utf8"]) for row in _dense_log_counts(texts, vocabulary)]
+        yield batch.select(["doc_id", "toxic"]).append_column("counts", list_array(rows, np.float32))
 
 
 def _pair_sentences(
     vocabulary: np.ndarray, identity_terms: Groups, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The entries of the matrix C for which w'Cw sums, over the sentences, the mean squared change of the logit."""
-    entries = Counter()
+    coupling = np.zeros((len(vocabulary), len(vocabulary)))
     texts = (text for batch in batches for portion in decoded_portions(batch["utf8"]) for text in portion)
-    for sentence, rewrites in (pair for text in texts for pair in counterfactuals(text, identity_terms)):
-        before, *afters = (set(columns.tolist()) for columns in _per_text([sentence, *rewrites], vocabulary))
-        for after in afters:
-            for a, b in product(before ^ after, repeat=2):
-                entries[a, b] += (1 if (a in after) == (b in after) else -1) / len(afters)
-    rows = [{"a": a, "b": b, "value": value} for (a, b), value in entries.items()]
-    yield pa.RecordBatch.from_pylist(rows, pa.schema({"a": pa.int32(), "b": pa.int32(), "value": pa.float64()}))
+    for sentence, rewrites in counterfactuals(texts, identity_terms):
+        inputs = _dense_log_counts([sentence, *rewrites], vocabulary)
+        moved = np.flatnonzero((inputs != inputs[0]).any(axis=0))
+        shifts = inputs[1:, moved] - inputs[0, moved]
+        coupling[np.ix_(moved, moved)] += shifts.T @ shifts / len(rewrites)
+    a, b = np.nonzero(coupling)
+    yield pa.record_batch({"a": a, "b": b, "value": coupling[a, b]})
 
 
 def _descend(examples: pa.Table, coupling: np.ndarray, sparsity: float) -> tuple[np.ndarray, float]:
     """Minimise logistic loss + w'Cw + sparsity * sum(w) over w >= 0, by damped Newton steps on one weight at a time."""
-    labels, lists = examples["toxic"].to_numpy(), examples["features"].combine_chunks()
-    rows, columns = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-    borders = np.cumsum(np.bincount(columns, minlength=len(coupling)))
-    having = np.split(rows[np.argsort(columns, kind="stable")], borders)[:-1]
+    labels = examples["toxic"].to_numpy()
+    inputs = examples["counts"].combine_chunks().flatten().to_numpy().reshape(len(labels), -1)
+    columns = [(np.flatnonzero(column), column[column > 0]) for column in inputs.T]
     weights, bias, logits = np.zeros(len(coupling)), 0.0, np.zeros(len(labels))
 
-    def newton_step(among: np.ndarray | slice, slope: float, curvature: float) -> float:
-        chances = sigmoid(logits[among] + bias)
-        slope, curvature = slope + (chances - labels[among]).sum(), curvature + chances @ (1 - chances)
+    def newton_step(rows: np.ndarray, values: np.ndarray, slope: float, curvature: float) -> float:
+        chances = sigmoid(logits[rows] + bias)
+        slope += (chances - labels[rows]) @ values
+        curvature += (chances * (1 - chances)) @ values**2
         return min(max(-slope / (curvature + 1e-9), -1.0), 1.0)
 
     for _ in range(SWEEPS):
-        bias += newton_step(slice(None), 0.0, 0.0)
-        for feature, among in enumerate(having):
+        bias += newton_step(np.arange(len(labels)), np.ones(len(labels)), 0.0, 0.0)
+        for feature, (rows, values) in enumerate(columns):
             pull = 2 * coupling[feature] @ weights
-            step = max(newton_step(among, sparsity + pull, 2 * coupling[feature, feature]), -weights[feature])
+            step = max(newton_step(rows, values, sparsity + pull, 2 * coupling[feature, feature]), -weights[feature])
             weights[feature] += step
-            logits[among] += step
+            logits[rows] += step * values
     return weights, bias
