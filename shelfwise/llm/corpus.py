@@ -48,8 +48,10 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows over all cores ahead of costly work, if their files are too small to be split that far."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if size_in_bytes(rows) < cores * LEAST_SPLIT_BYTES else rows
+    spark = rows.sparkSession
+    file_bytes = size_in_bytes(rows) / float(spark.conf.get("spark.sql.sources.fileCompressionFactor"))
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if file_bytes < cores * LEAST_SPLIT_BYTES else rows
 
 
 def drawn(rows: DataFrame, count: int, *by: str | Column) -> DataFrame:

@@ -61,13 +61,15 @@ class Normaliser:
 
         All bytes that one rule or character gave have the offset at which its source began.
         """
-        text, origins = _rewritten(source, self._rewrites(source))
+        rewrites, first = self._rewrites(source), 0
+        text, origins = _rewritten(source, rewrites)
         if self.squeeze_spaces:
             text, origins = _squeezed(text, origins)
-        if not source or self.squeeze_spaces and not text:
+            first = _after_leading_spaces(source, rewrites)
+        if first == len(source):
             return b"", origins[-1:]
         if self.space_before:
-            text, origins = b" " + text, np.concatenate([origins[:1], origins])
+            text, origins = b" " + text, np.insert(origins, 0, first)
         space = SPACE_MARK if self.escape_spaces else b" "
         widths = np.where(np.frombuffer(text + b"\0", np.uint8) == SPACE, len(space), 1)
         text, origins = text.replace(b" ", space), np.repeat(origins, widths)
@@ -115,3 +117,11 @@ def _squeezed(text: bytes, origins: np.ndarray) -> tuple[bytes, np.ndarray]:
     symbols = np.frombuffer(b" " + text, np.uint8)
     stays = (symbols[1:] != SPACE) | (symbols[:-1] != SPACE)
     return symbols[1:][stays].tobytes(), origins[np.append(stays, True)]
+
+
+def _after_leading_spaces(source: bytes, rewrites: Rewrites) -> int:
+    """The offset of the first thing that does not normalise to a space."""
+    offset = 0
+    while (step := rewrites.get(offset, (1, source[offset : offset + 1])))[1] == b" ":
+        offset += step[0]
+    return offset

@@ -25,7 +25,7 @@ PORTION_BYTES = 2**20
 Piece = ModelProto.SentencePiece
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, repr=False)
 class PieceModel:
     """A SentencePiece model, in the parts that tasks need. `widths` holds each piece's normalised bytes."""
 

@@ -91,8 +91,11 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
 
 def token_mask(offsets: Column, mask: Column) -> Column:
     """For the pieces with these byte offsets, as `encode_pieces` gives them: 1 if a piece starts within the mask."""
-    starts = F.slice(offsets, 1, F.size(offsets) - 1)
-    return F.transform(starts, lambda at: F.exists(mask, lambda span: (span.start <= at) & (at < span.stop)).cast("int"))
+
+    def counts(start: Column) -> Column:
+        return F.exists(mask, lambda span: (span.start <= start) & (start < span.stop)).cast("int")
+
+    return F.transform(F.slice(offsets, 1, F.size(offsets) - 1), counts)
 
 
 def _complete(side: str) -> Column:

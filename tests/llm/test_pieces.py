@@ -67,7 +67,7 @@ def test_pieces_point_into_the_source_and_not_the_normalised_text(tmp_path):
 
 
 def test_rows_are_encoded_whole_and_decode_as_in_the_library(spark, model, library):
-    rows = [(1, None), (2, ""), (3, " "), (4, "".join(AWKWARD)), (None, "twice"), (None, "twice"), (5, "lång " * 60_000)]
+    rows = [(1, None), (2, ""), (3, " "), (4, "".join(AWKWARD)), *[(None, "twice")] * 2, (5, "lång " * 60_000)]
     encoded = encode_pieces(table(spark, rows), model, round_trip=True)
     results = encoded.withColumn("again", decode_pieces("ids", model)).collect()
     assert len(results) == len(rows) and "text" not in encoded.columns

@@ -12,7 +12,7 @@ from shelfwise.llm.queries import piece_model
 from tests.llm.corpora import prose, table
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
-CLEAN, JUNK, COPY, QUOTING, RECASED, NULL, EMPTY, REPEATED, LONG = range(80), *range(80, 88)
+CLEAN, JUNK, COPY, QUOTING, RECASED, NULL, EMPTY, REPEATED, LONG = range(80), range(80, 90), *range(90, 97)
 
 
 @pytest.fixture(scope="module")
@@ -23,8 +23,8 @@ def documents():
         return "\n".join(prose(dice, dice.randint(20, 60)).capitalize() for _ in range(4))
 
     texts = {doc_id: article() for doc_id in [*CLEAN, REPEATED, None]}
+    texts |= {doc_id: article().replace(" ", " ### ") for doc_id in JUNK}
     texts |= {
-        JUNK: texts[0].replace(" ", " ### "),
         COPY: texts[1],
         QUOTING: f"{article()}\n{texts[2]}",
         RECASED: texts[3].lower(),
@@ -39,7 +39,8 @@ def documents():
 
 def data_folder(spark, folder, documents):
     table(spark, documents, SCHEMA).write.parquet(f"{folder}/documents.parquet")
-    table(spark, [(doc_id, 1) for doc_id in CLEAN], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    labels = table(spark, [(doc_id, 1) for doc_id in CLEAN], "doc_id long, quality int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -61,7 +62,7 @@ def test_all_stages_but_the_last_return_documents(after):
 
 
 def test_junk_and_texts_without_words_go_first(documents, after):
-    assert ids(documents) - ids(after["quality"]) == {JUNK: 1, NULL: 1, EMPTY: 1}
+    assert ids(documents) - ids(after["quality"]) == Counter([*JUNK, NULL, EMPTY])
 
 
 def test_copied_lines_go_and_sizes_follow(documents, after):

@@ -70,7 +70,8 @@ def test_long_conversations_are_whole_and_other_columns_pass_through(rows):
 def test_masks_carry_over_to_pieces(spark):
     pair = format_preferences(table(spark, [("pair", *PAIRS["meets again"])], SCHEMA))
     encoded = encode_pieces(pair.withColumn("text", F.col("chosen")), piece_model())
-    text, offsets, mask = encoded.select("chosen", "offsets", token_mask(F.col("offsets"), F.col("chosen_mask"))).first()
+    by_piece = token_mask(F.col("offsets"), F.col("chosen_mask"))
+    text, offsets, mask = encoded.select("chosen", "offsets", by_piece).first()
     trained = b"".join(text.encode()[start:stop] for start, stop, counts in zip(offsets, offsets[1:], mask) if counts)
     assert trained.decode() == "Sí<|im_end|>No<|im_end|>"
 
