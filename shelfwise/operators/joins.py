@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.sizes import is_small, size_in_bytes
+from shelfwise.sources.folders import staged
 
+ADAPTIVE_SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 LIST_BYTES = 2**20
 
 
@@ -16,15 +18,20 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     A table that passes the size check is broadcast. Otherwise each side is shuffled once, and
     adaptive execution cuts a hot key's facts into as many tasks as their size calls for, copying
     only that key's share of the table. It can do so only where the join has shuffles of its own,
-    which no aggregate before or after it relies on; the extra join column sees to that.
+    which no aggregate before or after it relies on; the extra join column sees to that. In a session
+    without adaptive skew joins, the hot keys are counted first and salted.
 
     `how` is any join type that keeps no unmatched rows of `table`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return facts.join(F.broadcast(table), keys, how)
-    lane = F.hash(F.col(keys[0]).try_cast(table.schema[keys[0]].dataType.simpleString())) % 2
-    return facts.withColumn("_lane", lane).join(table.withColumn("_lane", lane), [*keys, "_lane"], how).drop("_lane")
+    if all(facts.sparkSession.conf.get(setting) == "true" for setting in ADAPTIVE_SKEW_SETTINGS):
+        lane = F.hash(F.col(keys[0]).try_cast(table.schema[keys[0]].dataType.simpleString())) % 2
+        facts, table = facts.withColumn("_lane", lane), table.withColumn("_lane", lane)
+    else:
+        facts, table = _salted(facts, table, keys)
+    return facts.join(table, [*keys, "_lane"], how).drop("_lane")
 
 
 def list_lookup(facts: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
@@ -32,3 +39,20 @@ def list_lookup(facts: DataFrame, table: DataFrame, on: str, how: str = "left")
     if size_in_bytes(table) <= LIST_BYTES:
         return facts.join(F.broadcast(table), on, how)
     return lookup(facts, table, on, how)
+
+
+def _salted(facts: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Give a key one `_lane` for each task's share of the facts that it holds, and copy its table rows to each.
+
+    Salting by input partition separates identical rows as well, and gives the same lanes when a task is retried.
+    """
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = staged(facts.groupBy(*keys).agg(F.count("*").alias("_rows")))
+    lanes = F.ceil(F.col("_rows") * tasks / counts.agg(F.sum("_rows")).scalar()).cast("int")
+    # Fewer keys than there are tasks can hold more than a task's share.
+    hot = F.broadcast(counts.select(*keys, lanes.alias("_lanes")).where("_lanes > 1"))
+    facts, table = (side.join(hot, keys, "left").fillna(1, "_lanes") for side in (facts, table))
+    return (
+        facts.withColumn("_lane", F.spark_partition_id() % F.col("_lanes")).drop("_lanes"),
+        table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))).drop("_lanes"),
+    )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 def size_in_bytes(table: DataFrame) -> int:
     """Spark's size for the table, which takes no job to find.
 
-    It comes from the files behind the table. Spark multiplies sizes across a join, so a derived
-    table looks small only once it has been staged.
+    It is that of the files behind the table, times `spark.sql.sources.fileCompressionFactor`. Spark
+    multiplies sizes across a join, so a derived table looks small only once it has been staged.
     """
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

@@ -21,6 +21,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Rows take several times the room of their Parquet files, and size checks must allow for that.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # A year of daily partitions is listed sooner than a job to list them is started.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
 }

@@ -71,6 +71,19 @@ def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(spark):
     assert max(rows_per_task.values()) <= 2000
 
 
+def test_lookup_lets_adaptive_execution_split_a_hot_key_even_between_aggregates(spark):
+    cluster = with_fixed_partitions(spark, 8)
+    cluster.conf.set("spark.sql.adaptive.enabled", "true")
+    cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    facts = cluster.range(8000, numPartitions=8).selectExpr("int(least(id, 1)) AS key", "id")
+    labels = cluster.range(5).groupBy(F.col("id").alias("key")).agg(F.max("id").alias("label"))
+    totals = lookup(facts, labels, "key").groupBy("key").agg(F.max("id"), F.sum("label"))
+    assert sorted(totals.collect()) == [(0, 0, 0), (1, 7999, 7999)]
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan and "Generate" not in plan
+
+
 @pytest.mark.parametrize("ranges", [1, 3, 20])
 def test_running_totals_count_whole_ties_however_many_ranges_they_span(spark, ranges):
     chance = random.Random(1)
