@@ -79,7 +79,7 @@ class ItemBaskets:
             F.min(F.struct(F.col("product_name").alias("name"), "category")).alias("label"),
             F.sum(F.when(is_piece_goods(), F.col("quantity"))).alias("units"),
         )
-        piece_goods = barcodes.where("units IS NOT NULL").select("barcode", "label.*", "units")
+        piece_goods = barcodes.dropna(subset=["barcode", "units"]).select("barcode", "label.*", "units")
         return staged(self._best_sellers(piece_goods) if self._best_sellers_only else piece_goods)
 
     @shared_property
@@ -97,8 +97,9 @@ class ItemBaskets:
     @shared_property
     def pairs(self) -> DataFrame:
         """Every pair of items that shares enough receipts, with lift, confidences and kind."""
+        least = self.thresholds.pair_min_receipts
         counts, items = run_together(
-            lambda: self.baskets.frequent_pairs(self.thresholds.pair_min_receipts), lambda: self.counted_items
+            lambda: self._of_frequent_items(least).frequent_pairs(least), lambda: self.counted_items
         )
         pairs = counts.toDF("barcode_a", "barcode_b", "receipts")
         for end in "ab":
@@ -137,19 +138,27 @@ class ItemBaskets:
 
     def frequent_sets(self) -> DataFrame:
         """Every set of two or more items that enough receipts hold in full."""
-        pairs, total = self.pairs, self.baskets.total
-        min_receipts = max(self.thresholds.pair_min_receipts, math.ceil(total / SET_ONE_IN))
-        # Of two items, the rarer one is the more sure to come with the other.
-        a_is_rarer = F.col("confidence_ab") >= F.col("confidence_ba")
-        ends = F.when(a_is_rarer, F.array("barcode_a", "barcode_b")).otherwise(F.array("barcode_b", "barcode_a"))
-        steps = pairs.where(F.col("receipts") >= min_receipts).select(ends[0].alias("item"), ends[1].alias("partner"))
-        return frequent_sets(self.baskets, steps, min_receipts).select(
+        total = self.baskets.total
+        least = max(self.thresholds.pair_min_receipts, math.ceil(total / SET_ONE_IN))
+        baskets = self._of_frequent_items(least)
+        pairs = baskets.frequent_pairs(least)
+        for end in "ab":
+            pairs = lookup(pairs, self.counted_items.select("barcode", "receipts").toDF(end, f"receipts_{end}"), end)
+        rarer_first = pairs.selectExpr("IF(receipts_a <= receipts_b, array(a, b), array(b, a)) AS ends")
+        steps = staged(rarer_first.selectExpr("ends[0] AS item", "ends[1] AS partner"))
+        return frequent_sets(baskets, steps, least).select(
             F.array_join("itemset", "|").alias("items"),
             F.size("itemset").alias("size"),
             F.col("baskets").alias("receipts"),
             percent("baskets", F.lit(total)).alias("support_pct"),
         )
 
+    def _of_frequent_items(self, least: int) -> Baskets:
+        """No pair is on more receipts than either of its items, so rarer ones need never be paired."""
+        if self._best_sellers_only:
+            return self.baskets
+        return self.baskets.only(self.counted_items.where(F.col("receipts") >= least).selectExpr("barcode AS item"))
+
     def _best_sellers(self, items: DataFrame) -> DataFrame:
         return items.orderBy(F.desc("units"), "barcode").limit(self.thresholds.shortlist_items)
 

@@ -90,6 +90,17 @@ class Baskets:
             held = held.unionByName(self.long.selectExpr("item", "1L AS baskets"))
         return held.groupBy("item").agg(*sums("baskets"))
 
+    def only(self, items: DataFrame) -> "Baskets":
+        """The same baskets, holding only the given distinct items. Those that can form no pair are left out.
+
+        Pairing is quadratic in a basket's items, so items that cannot matter should be taken out first.
+        """
+        numbered = self.short.where("size(items) > 1").withColumn("number", F.monotonically_increasing_id())
+        wanted = lookup(numbered.selectExpr("number", "baskets", "explode(items) AS item"), items, "item", "left_semi")
+        narrowed = wanted.groupBy("number", "baskets").agg(_sorted_items()).where("size(items) > 1")
+        long = None if self.long is None else staged(lookup(self.long, items, "item", "left_semi"))
+        return Baskets(self.total, staged(narrowed.select("items", "baskets")), long)
+
     def frequent_pairs(self, min_count: int) -> DataFrame:
         """Every pair of items `a` < `b` that at least `min_count` baskets hold."""
         held = self._held_back(min(HELD_BACK, min_count - 1))
@@ -98,10 +109,10 @@ class Baskets:
 
     def count_pairs(self, pairs: DataFrame) -> DataFrame:
         """The number of baskets, possibly 0, that hold each of the staged, distinct pairs `a` < `b`."""
-        held = self._held_back(HELD_BACK)
-        wanted = pairs.select("a", "b")
-        counts = wanted.join(self._expanded_pairs(held, among=wanted), ["a", "b"], "left")
-        return self._add_held(counts.withColumn("baskets", or_zero("baskets")), held, 0)
+        baskets = self.only(staged(pairs.selectExpr("explode(array(a, b)) AS item").distinct()))
+        held = baskets._held_back(HELD_BACK)
+        counts = pairs.select("a", "b").join(baskets._expanded_pairs(held), ["a", "b"], "left")
+        return baskets._add_held(counts.withColumn("baskets", or_zero("baskets")), held, 0)
 
     def _held_back(self, count: int) -> DataFrame | None:
         """Each item's `count` longest long baskets, or None if nothing is held back."""
@@ -109,15 +120,13 @@ class Baskets:
             return None
         return staged(top_within(self.long, count, [F.desc("size"), "basket"], ["item"]).select("basket", "item"))
 
-    def _expanded_pairs(self, held: DataFrame | None, among: DataFrame | None = None) -> DataFrame:
+    def _expanded_pairs(self, held: DataFrame | None) -> DataFrame:
         """Pair counts over all baskets that neither item of the pair holds back."""
         firsts = self.short.where("size(items) > 1").selectExpr("items", "baskets", "posexplode(items) AS (place, a)")
         met = firsts.selectExpr("a", "explode(slice(items, place + 2, size(items))) AS b", "baskets")
         if self.long is not None:
             rest = self.long if held is None else self.long.join(held, ["basket", "item"], "left_anti")
             met = met.unionByName(_tiled_pairs(rest))
-        if among is not None:
-            met = lookup(met, among, ["a", "b"], "left_semi")
         return met.groupBy("a", "b").agg(*sums("baskets"))
 
     def _add_held(self, counts: DataFrame, held: DataFrame | None, min_count: int) -> DataFrame:

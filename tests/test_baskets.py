@@ -1,11 +1,14 @@
 """Basket reports, on a thousand receipts with one planted link of each kind."""
 
+from unittest import mock
+
 import pytest
 
 from shelfwise.baskets import queries
 from shelfwise.baskets.network import anchors, clusters
 from shelfwise.baskets.pairs import ItemBaskets
 from shelfwise.baskets.substitutes import substitutes
+from shelfwise.operators.cooccurrence import Baskets
 from shelfwise.sales.marts import Sales
 from shelfwise.sources.tables import Sources
 from shelfwise.thresholds import Thresholds
@@ -111,3 +114,27 @@ def test_a_receipts_size_is_its_distinct_names(spark, tables):
     structure = queries.basket_structure(spark, tables(receipt_lines=lines, assortment_matrix=matrix))
     figures = keyed(structure, "member", "receipts single_pct average_size average_total uplift_pct")
     assert (figures["all"], figures["Snacks"]) == ((2, 50, 1.5, 20, 0), (1, 0, 2, 30, 50))
+
+
+def test_lines_without_a_barcode_take_none_of_the_best_sellers_places(spark, tables):
+    fillers = [sale(f"filler {number}", quantity=99, receipt=number) for number in range(798)]
+    last_in, first_out = [("A", 2), ("B", 1)], ("C", 1)
+    linked = [sale(name, 1, units, receipt=-number) for number in range(1, 31) for name, units in [*last_in, first_out]]
+    data_dir = tables(receipt_lines=[*fillers, *linked, sale(quantity=1000, barcode=None)])
+    assert values(queries.cross_sell_shortlist(spark, data_dir), "barcode_a barcode_b") == [("A", "B")]
+    hubs = keyed(queries.basket_anchor_products(spark, data_dir), "barcode", "hub_strength")
+    assert hubs == {"A": 30, "B": 30, "C": 0}
+
+
+def test_a_long_tail_of_rare_items_is_never_paired(spark, tables):
+    tails = {receipt: range(100 if receipt == 0 else 5) for receipt in range(40)}
+    lines = [sale(f"rare {receipt} {number}", receipt=receipt) for receipt in tails for number in tails[receipt]]
+    lines += [sale(name, receipt=receipt) for receipt in tails for name in "AB"]
+    data_dir = tables(receipt_lines=lines, assortment_matrix=[listing("A"), listing("B")])
+    prepared = ItemBaskets(Sales(Sources(spark, data_dir)))
+    with mock.patch.object(Baskets, "_expanded_pairs", autospec=True, side_effect=Baskets._expanded_pairs) as expand:
+        assert values(prepared.pairs, "receipts") == values(prepared.frequent_sets(), "receipts") == [40]
+        assert substitutes(prepared).isEmpty()
+    assert expand.call_count == 3
+    for (paired, _), _ in expand.call_args_list:
+        assert {*sum(values(paired.short, "items"), []), *values(paired.long, "item")} == {"A", "B"}
