@@ -3,13 +3,13 @@
 Most barcodes sell a few units a month in one shop, so the shop's own last quarter is a noisy
 guide. A linear model blends it with steadier evidence: the shop's past year, and the shop's share
 of what the whole chain sells of the barcode. The blend is fitted on the month before the cutoff,
-from features as they stood a month earlier, and is then applied to the features at the cutoff.
+from features as they stood a month earlier, and is then applied to the features at the cutoff. It is
+a ridge regression of the baseline's error, so the less history there is, the nearer it stays to that.
 """
 
 from datetime import date, timedelta
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,12 +22,11 @@ from shelfwise.sources.tables import Sources
 
 # The spans that features look back over, in months.
 SPANS = {"month": 1, "quarter": 3, "year": 12}
-FEATURES = ("baseline", "own_year", "chain_month", "chain_quarter", "chain_year")
+EVIDENCE = ("own_year", "chain_month", "chain_quarter", "chain_year")
 # Quantities are summed as whole thousandths, which is exact and much cheaper than ten decimal sums.
 PER_UNIT = 1000
-# With fewer examples than this no blend is fitted, and the baseline stands.
-MIN_EXAMPLES = 100
-RIDGE = 0.01
+# The pull of every weight towards zero, which counts about as much as ten ordinary examples.
+RIDGE = 5.0
 # Fitted weights are rounded so that the order of summation cannot change a forecast.
 WEIGHT_DIGITS = 6
 
@@ -79,7 +78,7 @@ def _view(months_back: int) -> Column:
 
 
 def _examples(view: DataFrame) -> DataFrame:
-    """`FEATURES` and `actual`, all in units per month, from one view of the history."""
+    """`baseline`, `EVIDENCE` and `actual`, all in units per month, from one view of the history."""
     shops = view.groupBy("store").agg(*sums("recent_lines"))
     shares = shops.select("store", ratio("recent_lines", view.agg(F.sum("recent_lines")).scalar()).alias("share"))
     return lookup(view, staged(shares), "store").select(
@@ -98,15 +97,12 @@ def _monthly(units: str, span: str) -> Column:
 
 def _fitted_blend(examples: DataFrame) -> Column:
     """Weighted least squares; the weights keep best sellers, whose noise is largest, from ruling the fit."""
-    count, lowest, highest = examples.agg(F.count("*"), F.min("actual"), F.max("actual")).first()
-    if count < MIN_EXAMPLES or lowest == highest:
-        return F.col("baseline")
-    training = examples.select(
-        array_to_vector(F.array(*FEATURES)).alias("features"),
-        F.col("actual").alias("label"),
-        (1 / (1 + F.abs("baseline"))).alias("weight"),
+    terms = ["1", "baseline", *(f"({name} - baseline)" for name in EVIDENCE)]
+    products = (
+        f"coalesce(sum({row} * {column} / (1 + abs(baseline))), 0)"
+        for row in terms
+        for column in (*terms, "(actual - baseline)")
     )
-    model = LinearRegression(weightCol="weight", regParam=RIDGE, solver="normal").fit(training)
-    weights = model.coefficients.toArray().round(WEIGHT_DIGITS).tolist()
-    terms = (F.col(feature) * weight for feature, weight in zip(FEATURES, weights, strict=True))
-    return sum(terms, F.lit(round(model.intercept, WEIGHT_DIGITS)))
+    moments = np.reshape(examples.selectExpr(*products).first(), (len(terms), -1))
+    weights = np.linalg.solve(moments[:, :-1] + RIDGE * np.eye(len(terms)), moments[:, -1]).round(WEIGHT_DIGITS)
+    return sum((F.expr(term) * weight for term, weight in zip(terms, weights.tolist())), F.col("baseline"))

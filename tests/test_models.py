@@ -72,12 +72,23 @@ def test_the_forecast_does_not_see_the_held_out_month(sample, backtest):
     assert forecasts == {position: predicted for position, (*_, predicted) in backtest.items()}
 
 
-def test_with_little_history_the_outlook_is_the_baseline_but_never_negative(spark, tables):
-    lines = [sale("Tea", quantity=6), sale("Nut", quantity=-3), sale(barcode=None), sale("Old", at="2025-12-10")]
+def test_without_history_the_outlook_is_the_baseline_but_never_negative(spark, tables):
+    lines = [sale("Tea", quantity=6), sale("Nut", quantity=-3), sale(barcode=None), sale("Old", at="2025-10-10")]
     outlook = queries.next_month_demand(spark, tables(receipt_lines=lines))
     assert keyed(outlook, "barcode", "baseline forecast") == {"Tea": (2, 2), "Nut": (-1, 0)}
 
 
+def test_the_forecast_leaves_the_baseline_gradually_as_examples_grow(spark, tables):
+    def outlook(barcodes):
+        """Each barcode sold three units in each of the last two months, so its baseline has been too low."""
+        days = ("2026-02-01", "2026-03-10")
+        lines = [sale(str(number), quantity=3, at=day) for number in range(barcodes) for day in days]
+        return values(queries.next_month_demand(spark, tables(receipt_lines=lines)), "forecast")[0]
+
+    one, ninety_nine, hundred = map(outlook, (1, 99, 100))
+    assert 2 < one < ninety_nine < hundred < ninety_nine + 0.001
+
+
 def test_categories_are_suggested_from_other_barcodes_names(spark, tables):
     labels = {"Green tea": "Drinks", "Black tea": "Drinks", "Salted nuts": "Snacks", "Mint tea": "Mislabelled"}
     matrix = [listing(name, category) for name, category in labels.items()]
