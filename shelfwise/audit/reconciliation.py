@@ -80,8 +80,17 @@ def scope(sources: Sources) -> DataFrame:
 
 
 def by_document(sources: Sources, flow: str) -> DataFrame:
-    """Both amounts and a status for each document number of a flow. The sources may be streams."""
-    documents = both_sides(sources, flow).fillna({"amount": 0}).groupBy("doc_number").agg(*_per_side("amount"))
+    """Both amounts and a status for each document number of a flow."""
+    return with_status(document_amounts(both_sides(sources, flow)))
+
+
+def document_amounts(rows: DataFrame) -> DataFrame:
+    """Rows of `both_sides` summed by document, as `our_amount` and `ledger_amount`."""
+    return rows.fillna({"amount": 0}).groupBy("doc_number").agg(*_per_side("amount"))
+
+
+def with_status(documents: DataFrame) -> DataFrame:
+    """Add to `document_amounts` how far the two agree."""
     ours, booked = F.col("our_amount"), F.col("ledger_amount")
     grade = F.coalesce(graded(Ratio(ours - booked, booked)), F.lit("bad"))
     status = first_label({"only_ours": booked.isNull(), "only_ledger": ours.isNull(), "ok": ours == booked}, grade)

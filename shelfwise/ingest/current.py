@@ -1,17 +1,27 @@
 """The source tables as the spreadsheet loads have left them."""
 
+from pyspark.sql import SparkSession
+
+from shelfwise.ingest import stock
 from shelfwise.ingest.matrix import MATRIX
-from shelfwise.ingest.stock import SNAPSHOT_SCHEMA, SNAPSHOTS
 from shelfwise.sources.schemas import SCHEMAS
-from shelfwise.sources.tables import Sources
+from shelfwise.sources.tables import REPORT_YEAR, Sources
 from shelfwise.sources.warehouse import Warehouse
 
-LOADED_TABLES = {MATRIX: SCHEMAS[MATRIX], SNAPSHOTS: SNAPSHOT_SCHEMA}
+
+def opened(
+    spark: SparkSession, data_dir: str, output_dir: str | None, year: int = REPORT_YEAR
+) -> tuple[Sources, Warehouse]:
+    """What a job reads and where it writes. All jobs on one output folder see the same matrix and stock."""
+    warehouse = Warehouse(spark, output_dir)
+    return with_loaded_tables(Sources(spark, data_dir, year), warehouse), warehouse
 
 
 def with_loaded_tables(sources: Sources, warehouse: Warehouse) -> Sources:
     """Let the warehouse's synced matrix and loaded stock, where it has them, stand in for the source's."""
-    for table, schema in LOADED_TABLES.items():
-        if warehouse.has(table):
-            sources = sources.with_table(table, warehouse.read(table, schema))
+    if synced := warehouse.current_copy(MATRIX):
+        sources = sources.with_table(MATRIX, warehouse.read(synced, SCHEMAS[MATRIX]))
+    if warehouse.has(stock.SNAPSHOTS):
+        loaded = warehouse.read(stock.SNAPSHOTS, stock.SNAPSHOT_SCHEMA)
+        sources = sources.with_table(stock.SNAPSHOTS, stock.for_reports(loaded))
     return sources

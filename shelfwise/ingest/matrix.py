@@ -63,7 +63,7 @@ def sync(sources: Sources, warehouse: Warehouse, min_barcodes: int = MIN_BARCODE
     )
     figures = warehouse.report_set("loads").publish_figures("matrix_sync", summary)
     if figures["accepted"]:
-        warehouse.write(MATRIX, rows)
+        warehouse.switch_to(MATRIX, rows)
     else:
         log.warning("The product sheet has only %d barcodes; the stored matrix stays.", figures["barcodes"])
     return MatrixSync(rows, figures["accepted"])

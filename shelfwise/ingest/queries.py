@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.ingest import matrix, stock
-from shelfwise.operators.shaping import as_doubles
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse
 
@@ -47,4 +46,4 @@ def stock_snapshot_load(spark: SparkSession, data_dir: str, output_dir: str | No
     Accepted rows are merged by barcode, site and date. Each date that they cover is replaced whole, so a load
     can be repeated or corrected safely.
     """
-    return as_doubles(stock.load(Sources(spark, data_dir), Warehouse(spark, output_dir)).drop("loaded_at"))
+    return stock.load(Sources(spark, data_dir), Warehouse(spark, output_dir)).drop("loaded_at")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.concurrency import run_together
-from shelfwise.functions.numbers import parse_number, sum_or_zero, sums
+from shelfwise.functions.numbers import parse_number, sum_or_zero
 from shelfwise.functions.text import contains_any, first_label, trimmed
 from shelfwise.inventory.marts import stock_value
 from shelfwise.operators.joins import lookup
@@ -40,12 +40,14 @@ VALID_BARCODE = r"\A[0-9]{6,14}\z"
 SERVICE_SITES = ("expired", "reserve", "in transit", "production")
 
 SNAPSHOTS = "stock_snapshots"
-# Wider than the source table's types, so that no cell of a sheet is rounded or cut on loading.
-SHEET_NUMBER = "decimal(28,9)"
-SNAPSHOT_SCHEMA = f"""
+# Numbers are stored as the parser reads them, so that no cell is rounded or refused on loading.
+SNAPSHOT_SCHEMA = """
     record_id string, snapshot_date date, store string, barcode string, product_name string,
-    quantity {SHEET_NUMBER}, price_retail {SHEET_NUMBER}, cost_price {SHEET_NUMBER}, article string,
+    quantity double, price_retail double, cost_price double, article string,
     source_file string, loaded_at timestamp_ntz"""
+# Reports sum exact decimals. A number beyond the limit is a typing error, and would overflow them.
+EXACT_NUMBER = "decimal(28,9)"
+NUMBER_LIMIT = 1e11
 
 
 def date_in_name(file_name: Column | str) -> Column:
@@ -110,9 +112,10 @@ def snapshot_rows(rows: DataFrame) -> DataFrame:
     def first(field: str) -> Column:
         return F.min_by(field, F.when(F.col(field).isNotNull(), F.struct("source_file", "row_no"))).alias(field)
 
-    accepted = rows.where(F.col("verdict") == "ok").withColumn("quantity", F.col("quantity").cast(SHEET_NUMBER))
+    accepted = rows.where(F.col("verdict") == "ok")
+    quantity = sum_or_zero(_exact("quantity")) + sum_or_zero("quantity", where=_is_oversized("quantity"))
     merged = accepted.groupBy("barcode", "store", "snapshot_date").agg(
-        *sums("quantity"),
+        quantity.alias("quantity"),
         *(F.max(price).alias(price) for price in ("price_retail", "cost_price")),
         *(first(field) for field in ("product_name", "article", "source_file")),
     )
@@ -122,6 +125,11 @@ def snapshot_rows(rows: DataFrame) -> DataFrame:
     return fitted(merged.withColumns(stamps), SNAPSHOT_SCHEMA)
 
 
+def for_reports(snapshots: DataFrame) -> DataFrame:
+    """Stored snapshots with exact numbers. One beyond `NUMBER_LIMIT` counts as unknown; each load lists those."""
+    return snapshots.withColumns({field: _exact(field) for field in NUMBER_FIELDS})
+
+
 def load(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """Replace the stored snapshots of the dates that the reports cover, and return the whole table.
 
@@ -130,10 +138,13 @@ def load(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """
     rows, _ = run_together(lambda: parse(sources, warehouse), lambda: _create_table(sources, warehouse))
     loaded = staged(snapshot_rows(rows))
-    summary, _ = run_together(
-        lambda: _load_summary(rows, loaded), lambda: warehouse.replace_partitions(SNAPSHOTS, loaded, "snapshot_date")
+    notes = warehouse.report_set("loads")
+    summary, *_ = run_together(
+        lambda: _load_summary(rows, loaded),
+        lambda: warehouse.replace_partitions(SNAPSHOTS, loaded, "snapshot_date"),
+        lambda: notes.publish("oversized_stock_rows", loaded.where(_is_oversized(*NUMBER_FIELDS))),
     )
-    warehouse.report_set("loads").publish_figures("stock_load", summary)
+    notes.publish_figures("stock_load", summary)
     return warehouse.read(SNAPSHOTS, SNAPSHOT_SCHEMA).select(*loaded.columns)
 
 
@@ -144,10 +155,11 @@ def _create_table(sources: Sources, warehouse: Warehouse) -> None:
 
 def _load_summary(rows: DataFrame, loaded: DataFrame) -> DataFrame:
     rows_read, rows_kept = rows.agg(F.count("*"), F.count_if(F.col("verdict") == "ok")).first()
-    return loaded.agg(
+    return for_reports(loaded.withColumn("oversized", _is_oversized(*NUMBER_FIELDS))).agg(
         F.lit(rows_read).alias("rows_read"),
         F.lit(rows_kept).alias("rows_kept"),
         F.count("*").alias("rows_stored"),
+        F.count_if("oversized").alias("rows_oversized"),
         F.count_distinct("barcode").alias("barcodes"),
         F.count_distinct("store").alias("stores"),
         sum_or_zero("quantity").alias("units"),
@@ -155,6 +167,14 @@ def _load_summary(rows: DataFrame, loaded: DataFrame) -> DataFrame:
     )
 
 
+def _is_oversized(*fields: str) -> Column:
+    return F.exists(F.array(*fields), lambda number: F.abs(number) >= NUMBER_LIMIT)
+
+
+def _exact(field: str) -> Column:
+    return F.when(F.abs(field) < NUMBER_LIMIT, F.col(field).try_cast(EXACT_NUMBER))
+
+
 def _column_number(fragments: tuple[str, ...]) -> Column:
     def leftmost(fragment: str) -> Column:
         return F.array_min(F.transform("cells", lambda header, at: F.when(F.lower(header).contains(fragment), at)))

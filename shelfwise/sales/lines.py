@@ -1,5 +1,7 @@
 """Receipt lines in the form that every sales report starts from."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +20,21 @@ def line_revenue() -> Column:
     return F.expr("quantity * price_retail")
 
 
+def is_kitchen_sale() -> Column:
+    """True for deli and bakery goods that were sold by retail."""
+    return is_kitchen_product() & F.expr("NOT wholesale")
+
+
 def margin_pct() -> Column:
     """A row's `profit` as a percentage of its `revenue`."""
     return percent("profit", "revenue").alias("margin_pct")
 
 
+def latest_arrival(receipt_lines: DataFrame) -> datetime | None:
+    """When lines last arrived, or None if there are none."""
+    return receipt_lines.agg(F.max("loaded_at")).first()[0]
+
+
 def conformed_lines(sources: Sources) -> DataFrame:
     """The year's named receipt lines at shops, with their time parts, revenue and profit."""
     lines = in_year(sources.table("receipt_lines"), "transaction_datetime", sources.year)
@@ -31,7 +43,7 @@ def conformed_lines(sources: Sources) -> DataFrame:
         "mo": F.month("transaction_datetime"),
         "dow": F.dayofweek("transaction_datetime"),
         "hr": F.hour("transaction_datetime"),
-        "kitchen": is_kitchen_product() & F.expr("NOT wholesale"),
+        "kitchen": is_kitchen_sale(),
         "revenue": line_revenue(),
         "profit": F.expr("quantity * (price_retail - price_purchase)"),
     }

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
+    def size(self) -> int:
+        """The bytes of all files at or beneath this path."""
+        file_system, location = self._resolve()
+        return file_system.getContentSummary(location).getLength()
+
     def mounted_path(self) -> str | None:
         """The path for ordinary file access; None in a store that only Spark's readers reach."""
         file_system, location = self._resolve()
@@ -53,8 +59,21 @@ class Folder:
 
     def touch(self) -> None:
         """Create an empty marker file at this path."""
+        self.write_text("")
+
+    def write_text(self, text: str) -> None:
+        """Create a small file at this path."""
         file_system, location = self._resolve()
-        file_system.create(location).close()
+        with closing(file_system.create(location)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def read_text(self) -> str | None:
+        """The text of a small file, or None if there is none."""
+        file_system, location = self._resolve()
+        if not file_system.exists(location):
+            return None
+        with closing(file_system.open(location)) as stream:
+            return stream.readAllBytes().decode()
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Folder":

@@ -1,75 +1,102 @@
-"""Merging changes into a partitioned Parquet table, each exactly once."""
+"""A stored table that takes in changes, each exactly once and at a cost that follows its own size."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from shelfwise.sources.folders import staged
+from shelfwise.operators.shaping import stacked
+from shelfwise.sources.folders import Folder
 from shelfwise.sources.warehouse import Warehouse, fitted
 
-PENDING_MARK = "_change-"
+# Below so many segments, a read is cheap enough without compacting them.
+COMPACT_FROM = 8
 
 
 class MergedTable:
-    """A warehouse table that is changed by rewriting only the partitions which a change touches.
+    """A warehouse table made of Parquet segments, whose rows `resolve` merges by key when it is read.
 
-    Parquet cannot swap partitions atomically. So new partitions are first written aside and then
-    copied into the table; after a stop at any point the copy is repeated, never the merge.
-    There must be one writer at a time, and `partition_by` must have few values.
+    A change is written as a new segment, and takes effect with the empty file that then names the
+    table's segments. After a stop at any point, the table is as it was before the change or after it.
+    Now and then the newest segments are merged into one, but only with older ones no larger than they
+    are together, so a row is rewritten a logarithmic number of times. There must be one writer at a time.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: str, partition_by: str):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: str,
+        resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partition_by: str | None = None,
+    ):
         self.warehouse = warehouse
         self.name = name
-        self.schema = schema
-        self.partition_by = partition_by
-        self._pending = warehouse.root / "merges" / name / "pending"
-        self._applied = warehouse.root / "merges" / name / "applied"
-
-    def applied_changes(self) -> list[str]:
-        """The ids of the changes that the table holds, once any that stopped halfway has been finished."""
-        self._finish_pending()
-        return self._applied.names()
-
-    def read(self) -> DataFrame:
-        """The stored rows; none before the first change."""
-        if not self.applied_changes():
-            return fitted(self.warehouse.spark.range(0).limit(0), self.schema)
-        return fitted(self.warehouse.read(self.name, self.schema), self.schema)
-
-    def in_partitions_of(self, rows: DataFrame) -> Column:
-        """A filter for the partitions that the rows fall into."""
-        return F.col(self.partition_by).isin(rows.agg(F.collect_set(self.partition_by)).first()[0])
-
-    def merge(self, change_id: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
-        """Merge the rows and return True, unless a change with this id was applied before.
-
-        `combine` makes the touched partitions anew from their stored rows and the new ones.
-        """
-        applied = self.applied_changes()
-        if change_id in applied:
+        self._schema = schema
+        self._resolve = resolve
+        self._partition_by = partition_by
+        self._commits = warehouse.location(name) / "_commits"
+
+    def last_change(self) -> str | None:
+        """The id of the newest change, or None before the first."""
+        return self._state()[1]
+
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The merged rows. Given `partitions`, no file of any other partition is listed or opened."""
+        return self._merged(self._state()[2], partitions)
+
+    def merge(self, change_id: str, rows: DataFrame) -> bool:
+        """Add the rows and return True, unless a change with this id was applied before."""
+        if any(change_id == self._parsed(name)[1] for name in self._commits.names()):
             return False
-        if applied:
-            changed = staged(fitted(rows, self.schema))
-            merged = combine(self.read().where(self.in_partitions_of(changed)), changed)
-            fitted(merged, self.schema).write.mode("overwrite").parquet(self._pending.path)
-            (self._pending / f"{PENDING_MARK}{change_id}").touch()
-            self._finish_pending()
-        else:
-            # The first change is the largest, and there are no stored rows that a stop could spoil.
-            self.warehouse.write(self.name, fitted(rows, self.schema), self.partition_by)
-            (self._applied / change_id).touch()
+        self._compact()
+        self._commit(change_id, self._state()[2], rows)
         return True
 
-    def upsert(self, change_id: str, rows: DataFrame, keys: list[str]) -> bool:
-        """`merge` the rows in place of any stored rows with their keys. A key must not change partition."""
-        return self.merge(change_id, rows, lambda stored, new: stored.join(new, keys, "left_anti").unionByName(new))
-
-    def _finish_pending(self) -> None:
-        marks = [name for name in self._pending.names() if name.startswith(PENDING_MARK)]
-        for done in (self._applied / mark.removeprefix(PENDING_MARK) for mark in marks):
-            if not done.exists():
-                rows = self.warehouse.spark.read.schema(self.schema).parquet(self._pending.path)
-                self.warehouse.replace_partitions(self.name, rows, self.partition_by)
-                done.touch()
+    def redo_last(self, rows: DataFrame) -> None:
+        """Put these rows in the place of those that the newest change added."""
+        _, change_id, segments = self._state()
+        self._commit(change_id, segments[:-1], rows)
+
+    def _compact(self) -> None:
+        """The newest change keeps a segment of its own, so that it can be redone."""
+        _, change_id, segments = self._state()
+        if len(segments) < COMPACT_FROM:
+            return
+        sizes = [self._segment(number).size() for number in segments[:-1]]
+        first = next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), None)
+        if first is not None:
+            in_few_files = self._merged(segments[first:-1]).hint("rebalance")
+            self._commit(change_id, segments[:first], in_few_files, segments[-1:])
+
+    def _commit(self, change_id: str, before: list[int], rows: DataFrame, after: Iterable[int] = ()) -> None:
+        """Write a segment and make it part of the table. Readers of the last few versions keep their files."""
+        in_use = {number for name in self._commits.names()[-3:] for number in self._parsed(name)[2]}
+        free = next(number for number in count() if number not in in_use)
+        self.warehouse.write(f"{self.name}/segment-{free}", fitted(rows, self._schema), self._partition_by)
+        segments = ",".join(map(str, [*before, free, *after]))
+        (self._commits / f"{self._state()[0] + 1:012}_{segments}_{change_id}").touch()
+
+    def _state(self) -> tuple[int, str | None, list[int]]:
+        names = self._commits.names()
+        return self._parsed(names[-1]) if names else (0, None, [])
+
+    @staticmethod
+    def _parsed(commit: str) -> tuple[int, str, list[int]]:
+        """A commit's version, the id of its newest change, and its segments from old to new."""
+        version, segments, change_id = commit.split("_", 2)
+        return int(version), change_id, [int(number) for number in segments.split(",")]
+
+    def _segment(self, number: int) -> Folder:
+        return self.warehouse.location(self.name) / f"segment-{number}"
+
+    def _merged(self, segments: list[int], partitions: Iterable[object] | None = None) -> DataFrame:
+        spark = self.warehouse.spark
+        wanted = None if partitions is None else {f"{self._partition_by}={value}" for value in partitions}
+        parts = [fitted(spark.range(0).limit(0), self._schema)]
+        for segment in map(self._segment, segments):
+            folders = [segment] if wanted is None else [segment / name for name in segment.names() if name in wanted]
+            if folders:
+                reader = spark.read.schema(self._schema).option("basePath", segment.path)
+                parts.append(reader.parquet(*(folder.path for folder in folders)))
+        return self._resolve(stacked(parts))

@@ -8,7 +8,6 @@ from shelfwise.sources.folders import staged
 
 # Cells may hold line breaks and doubled quotes. This also makes Spark read each file in one piece.
 CSV_OPTIONS = {"multiLine": True, "escape": '"'}
-MAX_COLUMNS = 64
 
 
 def read_sheet(spark: SparkSession, path: str, **options) -> DataFrame:
@@ -17,18 +16,23 @@ def read_sheet(spark: SparkSession, path: str, **options) -> DataFrame:
     return _numbered(cells, first_row=2).drop("source_file")
 
 
-def read_raw_sheets(spark: SparkSession, path: str, max_columns: int = MAX_COLUMNS, **options) -> DataFrame:
+def read_raw_sheets(spark: SparkSession, path: str, sep: str = ",", **options) -> DataFrame:
     """Sheets of any layout, as `source_file`, `row_no` and `cells`; the form of `stock_reports`.
 
-    Short rows are padded with nulls, and a row that goes on beyond `max_columns` is an error.
-    A line without any separator or text is not counted as a row.
+    All rows are padded with nulls to the widest. A line without any separator or text is not counted as a row.
     """
-    *columns, overflow = (f"c{number}" for number in range(max_columns + 1))
-    reader = spark.read.schema(", ".join(f"{column} string" for column in (*columns, overflow)))
-    rows = _numbered(reader.options(**{**CSV_OPTIONS, **options}).csv(path), first_row=1)
-    too_wide = F.raise_error(F.concat("source_file", F.lit(f" has more than {max_columns} columns.")))
-    cells = F.when(F.col(overflow).isNull(), F.array(*columns)).otherwise(too_wide)
-    return rows.select("source_file", "row_no", cells.alias("cells"))
+    columns = [f"c{number}" for number in range(_width(spark, path, sep))]
+    reader = spark.read.schema(", ".join(f"{column} string" for column in columns))
+    cells = reader.options(**{**CSV_OPTIONS, **options}).csv(path, sep=sep, maxColumns=len(columns) + 1)
+    return _numbered(cells, first_row=1).select("source_file", "row_no", F.array(*columns).alias("cells"))
+
+
+def _width(spark: SparkSession, path: str, sep: str) -> int:
+    """The most cells in any row of the files. Separators and line breaks within a quoted cell do not count."""
+    quoted_cell = rf'(?<=^|\Q{sep}\E|[\r\n\uFEFF])"(?:[^"]++|"")*+"'
+    rows = F.split(F.regexp_replace("value", quoted_cell, ""), r"[\r\n]")
+    widths = F.transform(rows, lambda row: F.regexp_count(row, F.lit(rf"\Q{sep}\E")) + 1)
+    return spark.read.text(path, wholetext=True).agg(F.max(F.array_max(widths))).first()[0] or 1
 
 
 def _numbered(cells: DataFrame, first_row: int) -> DataFrame:

@@ -1,16 +1,23 @@
 """Where jobs keep their marts and publish their reports."""
 
+import json
 import logging
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwise.operators.shaping import one_row
 from shelfwise.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
 OWNER_MARK = "_SHELFWISE"
+# JSON has no exact decimals or dates, so each report has its column types beside it.
+SCHEMA_FILE = "_SCHEMA"
+# The one-row report that says when and from what its set was built.
+RECORD = "build"
 
 
 class ForeignFolder(ValueError):
@@ -37,15 +44,42 @@ class ReportSet:
         """Write one report and return its rows as a reader of the files gets them."""
         path = (self.folder / name).path
         rows.write.mode("overwrite").json(path, ignoreNullFields=False)
+        (self.folder / name / SCHEMA_FILE).write_text(rows.schema.json())
         log.info("published %s", name)
         return self.folder.spark.read.json(path, rows.schema, mode="FAILFAST")
 
+    def read(self, name: str) -> DataFrame:
+        """The rows of a published report. Types are inferred only if the report does not state them."""
+        stated = (self.folder / name / SCHEMA_FILE).read_text()
+        schema = StructType.fromJson(json.loads(stated)) if stated else None
+        return self.folder.spark.read.json((self.folder / name).path, schema, mode="FAILFAST")
+
+    def copy_from(self, other: "ReportSet", name: str) -> None:
+        """Publish another set's report here. Every row is parsed on the way, so a broken file is an error."""
+        self.publish(name, other.read(name))
+
+    def names(self) -> list[str]:
+        """The reports that were written to their end."""
+        return [name for name in self.folder.names() if name in self]
+
     def publish_figures(self, name: str, one_row: DataFrame) -> dict:
         """Write and log a one-row summary, and return its figures."""
         figures = self.publish(name, one_row).first().asDict()
         log.info("%s: %s", name, ", ".join(f"{figure}={value}" for figure, value in figures.items()))
         return figures
 
+    def stamp(self, built_at: datetime | None, **facts: Column) -> None:
+        """Publish the set's `RECORD`. While `built_at` is null, readers know that the set is being rewritten."""
+        record = one_row(self.folder.spark).select(F.lit(built_at).cast("timestamp").alias("built_at"))
+        self.publish(RECORD, record.withColumns(facts))
+
+    def record(self) -> Row | None:
+        """What `stamp` published, with the UTC day of the build in `build_day`; None unless the set is finished."""
+        if RECORD not in self:
+            return None
+        day = F.date_from_unix_date((F.unix_seconds(F.col("built_at").cast("timestamp")) / 86400).cast("int"))
+        return self.read(RECORD).where("built_at IS NOT NULL").withColumn("build_day", day).first()
+
     def __contains__(self, name: str) -> bool:
         return (self.folder / name).is_complete()
 
@@ -87,6 +121,25 @@ class Warehouse:
             return False
         return all(self.location(table).completed_at() >= self.location(base).completed_at() for table in derived)
 
+    def note(self, table: str, fact: str, value: object) -> None:
+        """Keep a fact about a table's rows with them, as text. Replacing the table drops it."""
+        (self.location(table) / f"_{fact.upper()}").write_text("" if value is None else str(value))
+
+    def noted(self, table: str, fact: str) -> str | None:
+        """What `note` kept: the empty text for a value of None, and None if nothing was noted."""
+        return (self.location(table) / f"_{fact.upper()}").read_text()
+
+    def switch_to(self, table: str, rows: DataFrame) -> None:
+        """Replace a table that cannot be made again if a write fails. Two copies take turns."""
+        (_, older), (version, _) = self._copies(table)
+        self.write(older, rows)
+        self.note(older, "version", version + 1)
+
+    def current_copy(self, table: str) -> str | None:
+        """The name under which `switch_to` last finished writing a table, if it ever has."""
+        version, newer = self._copies(table)[-1]
+        return newer if version else None
+
     def partitions(self, table: str, column: str) -> list[str]:
         """The values of a table's partition column, as its folder names give them."""
         prefix = f"{column}="
@@ -112,6 +165,9 @@ class Warehouse:
         self._overwrite(table, rows, partition_by, "dynamic")
         log.info("updated %s", table)
 
+    def _copies(self, table: str) -> list[tuple[int, str]]:
+        return sorted((int(self.noted(name, "version") or 0), name) for name in (table, f"{table}_alternate"))
+
     def _overwrite(self, table: str, rows: DataFrame, partition_by: str | None, mode: str) -> None:
         if partition_by:
             # Rebalancing gives few files per partition and still splits an oversized one.

@@ -1,13 +1,13 @@
 """The month mart, kept current by merging each load of receipt lines into it."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import local_time
 from shelfwise.sales.labels import LABELS, labelled_sums
-from shelfwise.sales.lines import conformed_lines, month_cells
+from shelfwise.sales.lines import conformed_lines, latest_arrival, month_cells
 from shelfwise.sales.marts import MONTH_COLUMNS, with_labels
 from shelfwise.sources.merged import MergedTable
 from shelfwise.sources.tables import Sources
@@ -16,55 +16,59 @@ from shelfwise.sources.warehouse import Warehouse
 SUMS_SCHEMA = """
     mo int, store string, barcode string, product_name string, kitchen boolean,
     quantity decimal(28,3), revenue decimal(38,5), profit decimal(38,5)"""
+# A load is named after a moment of arrival. It holds the lines that came before it, or those that came at it.
+BEFORE, AT = "before", "at"
 
 
 class RunningMonthMart:
     """A stored month mart of one year that takes in receipt lines load by load.
 
-    Sums and labels are two tables. A load rewrites only the months that it adds to, and if it
-    changes a name's labels, they change for all months without those being rewritten.
+    Sums and labels are two tables. A load only adds its own sums, and if it or the matrix changes a
+    name's labels, they change for all months without those being rewritten.
     """
 
     def __init__(self, sources: Sources, warehouse: Warehouse):
         self.sources = sources
         self._warehouse = warehouse
-        self._sums = MergedTable(warehouse, f"running_month_sums_{sources.year}", SUMS_SCHEMA, partition_by="mo")
-        self._labels = f"running_month_labels_{sources.year}"
+        self._sums = MergedTable(warehouse, f"running_month_sums_{sources.year}", SUMS_SCHEMA, month_cells)
 
-    def read(self) -> DataFrame:
-        """The mart as it stands, equal to one built at once from all lines merged so far."""
-        self._update_labels()
-        return with_labels(self._sums.read(), self._warehouse.read(self._labels)).select(*MONTH_COLUMNS)
+    def labelled(self) -> DataFrame:
+        """Store the labels that today's matrix gives, and return the mart: as if built at once from all loads."""
+        sums = self._sums.read()
+        labels = labelled_sums(sums, self.sources).select("product_name", *LABELS)
+        stored = self._warehouse.replace(f"running_month_labels_{self.sources.year}", labels)
+        return with_labels(sums, stored).select(*MONTH_COLUMNS)
 
     def merge(self, new_lines: DataFrame, loaded_through: date) -> None:
-        """Merge the load that ends on the given day of arrival. Merging it again changes nothing."""
-        cells = month_cells(conformed_lines(self.sources.with_table("receipt_lines", new_lines)))
-        self._sums.merge(loaded_through.isoformat(), cells, lambda stored, new: month_cells(stored.unionByName(new)))
-        self._update_labels()
+        """Merge a load that runs to the end of the given day of arrival. Merging it again changes nothing."""
+        midnight = datetime.combine(loaded_through + timedelta(days=1), time())
+        self._sums.merge(_load_name(BEFORE, midnight), self._cells(new_lines))
 
     def catch_up(self, through: date | None = None) -> None:
-        """Merge the lines that arrived after the last merged day, through the given day or the latest one.
+        """Merge the lines that arrived since the last run, through the given day or up to the latest one.
 
-        A day counts as merged for good, so its lines must all be there.
+        More lines may yet come with the newest `loaded_at`, so those of that moment are a load of their
+        own, which the next run takes afresh if the source still has them.
         """
-        lines = self.sources.table("receipt_lines")
-        merged = max(map(date.fromisoformat, self._sums.applied_changes()), default=None)
-        waiting = arrivals(lines, merged, through)
-        if last_day := latest_load_day(waiting):
-            self.merge(waiting, last_day)
+        lines, arrival = arrivals(self.sources.table("receipt_lines"), None, through), F.col("loaded_at")
+        if last_load := self._sums.last_change():
+            kind, moment = last_load.split("-")
+            reached = local_time(datetime.fromisoformat(moment))
+            if kind == AT and not (again := lines.where(arrival == reached)).isEmpty():
+                self._sums.redo_last(self._cells(again))
+            lines = lines.where(arrival > reached if kind == AT else arrival >= reached)
+        if newest := latest_arrival(lines):
+            self._sums.merge(_load_name(BEFORE, newest), self._cells(lines.where(arrival < local_time(newest))))
+            self._sums.merge(_load_name(AT, newest), self._cells(lines.where(arrival == local_time(newest))))
 
-    def _update_labels(self) -> None:
-        """Choose each name's labels from the stored sums, unless that was done since the last load."""
-        up_to_date = self._warehouse.location(self._labels) / f"_LOADS_{len(self._sums.applied_changes())}"
-        if not up_to_date.exists():
-            labels = labelled_sums(self._sums.read(), self.sources).select("product_name", *LABELS)
-            self._warehouse.write(self._labels, labels)
-            up_to_date.touch()
+    def _cells(self, lines: DataFrame) -> DataFrame:
+        return month_cells(conformed_lines(self.sources.with_table("receipt_lines", lines)))
 
 
 def latest_load_day(lines: DataFrame) -> date | None:
     """The day on which lines last arrived, or None if there are none."""
-    return lines.agg(F.to_date(F.max("loaded_at"))).first()[0]
+    moment = latest_arrival(lines)
+    return moment and moment.date()
 
 
 def arrivals(lines: DataFrame, after: date | None, through: date | None) -> DataFrame:
@@ -74,3 +78,7 @@ def arrivals(lines: DataFrame, after: date | None, through: date | None) -> Data
     if through:
         lines = lines.where(F.col("loaded_at") < local_time(through + timedelta(days=1)))
     return lines
+
+
+def _load_name(kind: str, moment: datetime) -> str:
+    return f"{kind}-{moment:%Y%m%dT%H%M%S.%f}"

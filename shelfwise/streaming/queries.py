@@ -7,9 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.ingest.current import opened
 from shelfwise.operators.shaping import as_doubles
-from shelfwise.sources.tables import REPORT_YEAR, Sources
-from shelfwise.sources.warehouse import Warehouse
+from shelfwise.sources.tables import REPORT_YEAR
 from shelfwise.streaming import tables
 from shelfwise.streaming.incremental import RunningMonthMart
 
@@ -23,11 +23,12 @@ def sales_mart_catch_up(
 ) -> DataFrame:
     """Merge the receipt lines that arrived since the last run into the stored month mart, and return it.
 
-    `through` is the last day of arrival to take in, by default the latest.
+    `through` is the last day of arrival to take in, by default the latest. A day may be taken in while
+    its lines still arrive. All months are labelled by the matrix as it is now.
     """
-    mart = RunningMonthMart(Sources(spark, data_dir, year), Warehouse(spark, output_dir))
+    mart = RunningMonthMart(*opened(spark, data_dir, output_dir, year))
     mart.catch_up(through)
-    return as_doubles(mart.read())
+    return as_doubles(mart.labelled())
 
 
 def stream_store_hours(
@@ -37,7 +38,7 @@ def stream_store_hours(
 
     Lines count however late they come, and a receipt counts once even if its lines arrive apart.
     """
-    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, output_dir)
+    sources, warehouse = opened(spark, data_dir, output_dir)
     return as_doubles(tables.update_store_hours(sources, warehouse, files_per_batch))
 
 
@@ -45,7 +46,7 @@ def stream_last_sale(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Take in new till lines and return when, and at what price, each barcode last sold at each site."""
-    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, output_dir)
+    sources, warehouse = opened(spark, data_dir, output_dir)
     return as_doubles(tables.update_last_sales(sources, warehouse, files_per_batch))
 
 
@@ -61,5 +62,5 @@ def stream_purchase_matching(
     Either side may come first. Once both are there, a gap below 0.5% is "ok", below 2% "warn", and otherwise
     "bad".
     """
-    sources, warehouse = Sources(spark, data_dir, year), Warehouse(spark, output_dir)
+    sources, warehouse = opened(spark, data_dir, output_dir, year)
     return as_doubles(tables.update_purchase_matches(sources, warehouse, files_per_batch))

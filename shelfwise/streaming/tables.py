@@ -1,7 +1,8 @@
 """Tables that Structured Streaming keeps current from arriving files.
 
 Each job takes in whatever has arrived and stops; run again on the same warehouse, it goes on from
-its checkpoint. Documents come weeks late and must all count, so there are no watermarks.
+its checkpoint. Documents come weeks late and must all count, so no watermark could ever drop stream
+state. The streams therefore keep none: each batch is aggregated by itself and merged into its table.
 """
 
 from collections.abc import Callable
@@ -9,55 +10,50 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.audit.reconciliation import by_document
+from shelfwise.audit.reconciliation import both_sides, document_amounts, with_status
 from shelfwise.conform import at_all_sites, at_shops
 from shelfwise.functions.numbers import sums
-from shelfwise.operators.joins import lookup
-from shelfwise.operators.shaping import stacked
 from shelfwise.sales.lines import line_revenue
+from shelfwise.sources.folders import staged
 from shelfwise.sources.merged import MergedTable
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse
 
-# Tables without a natural partition are split by key into this many; it must not change once they exist.
-BUCKETS = 16
-
-HOUR_FIGURES = ("lines", "receipts", "revenue")
 RECEIPT = ("store", "day", "hr", "transaction_id")
-SEEN_RECEIPTS = "store_hour_receipts"
-STORE_HOURS = "store string, hour_start timestamp_ntz, lines bigint, receipts bigint, revenue decimal(38,5), month date"
-LAST_SALES = "barcode string, store string, last_sale_at timestamp_ntz, last_price decimal(14,2), bucket int"
-MATCHES = "doc_number bigint, our_amount decimal(28,2), ledger_amount decimal(28,2), status string, bucket int"
+COUNTED_RECEIPTS = "store string, hr int, transaction_id bigint, day date"
+STORE_HOURS = "store string, hour_start timestamp_ntz, lines bigint, receipts bigint, revenue decimal(38,5)"
+LAST_SALES = "barcode string, store string, last_sale_at timestamp_ntz, last_price decimal(14,2)"
+MATCHES = "doc_number bigint, our_amount decimal(24,2), ledger_amount decimal(24,2)"
 
 
 def update_store_hours(sources: Sources, warehouse: Warehouse, files_per_batch: int | None = None) -> DataFrame:
     """Bring lines, distinct receipts and revenue per shop and hour up to date.
 
-    Each batch adds its figures to the stored hours, less the receipts that an earlier batch counted.
-    Those are remembered in a table with one folder per batch, not in stream state that could never be dropped.
+    A batch counts only the receipts that no earlier one did. Those are kept by day of sale, and a
+    batch opens only its own days.
     """
-    table = MergedTable(warehouse, "store_hours", STORE_HOURS, partition_by="month")
+    hours = MergedTable(warehouse, "store_hours", STORE_HOURS, _added_hours)
+    counted = MergedTable(warehouse, "store_hour_receipts", COUNTED_RECEIPTS, partition_by="day")
 
     def merge(lines: DataFrame, batch_id: int) -> None:
-        arrived = warehouse.replace(f"{SEEN_RECEIPTS}/batch={batch_id}", _receipts(lines))
-        changes = [arrived.withColumn("receipts", F.lit(1))]
-        if batch_id > 0:
-            earlier = warehouse.read(SEEN_RECEIPTS).where(table.in_partitions_of(arrived) & (F.col("batch") < batch_id))
-            counted_before = lookup(earlier.select(*RECEIPT), arrived.select(*RECEIPT), RECEIPT, "left_semi").distinct()
-            changes.append(counted_before.withColumn("receipts", F.lit(-1)))
-        table.merge(str(batch_id), _by_hour(stacked(changes)), _added)
+        arrived = staged(_receipts(lines))
+        earlier = counted.read(partitions=arrived.agg(F.collect_set("day")).first()[0])
+        marked = arrived.join(earlier.withColumn("receipts", F.lit(0)), list(RECEIPT), "left").fillna(1, "receipts")
+        # In this order, a batch that is repeated after a stop never finds its own receipts counted.
+        hours.merge(str(batch_id), _by_hour(marked))
+        counted.merge(str(batch_id), marked.where("receipts = 1"))
 
-    _drain(at_shops(sources.stream("receipt_lines", files_per_batch), sources), table, merge)
-    return table.read().drop("month")
+    _drain(at_shops(sources.stream("receipt_lines", files_per_batch), sources), hours, merge)
+    return hours.read()
 
 
 def update_last_sales(sources: Sources, warehouse: Warehouse, files_per_batch: int | None = None) -> DataFrame:
     """Bring the time and price of each barcode's latest sale at each site up to date."""
-    lines = sources.stream("receipt_lines", files_per_batch).where("barcode IS NOT NULL")
-    sale = F.struct(F.col("transaction_datetime").alias("last_sale_at"), F.col("price_retail").alias("last_price"))
-    latest = at_all_sites(lines, sources).groupBy("barcode", "store").agg(F.max(sale).alias("sale"))
-    table = MergedTable(warehouse, "last_sales", LAST_SALES, partition_by="bucket")
-    return _upserted(latest.select("barcode", "store", "sale.*"), ["barcode", "store"], table)
+    lines = at_all_sites(sources.stream("receipt_lines", files_per_batch).where("barcode IS NOT NULL"), sources)
+    sales = lines.selectExpr("barcode", "store", "transaction_datetime AS last_sale_at", "price_retail AS last_price")
+    table = MergedTable(warehouse, "last_sales", LAST_SALES, _latest_sales)
+    _drain(sales, table, lambda batch, batch_id: table.merge(str(batch_id), _latest_sales(batch)))
+    return table.read()
 
 
 def update_purchase_matches(sources: Sources, warehouse: Warehouse, files_per_batch: int | None = None) -> DataFrame:
@@ -67,39 +63,36 @@ def update_purchase_matches(sources: Sources, warehouse: Warehouse, files_per_ba
     """
     for name in ("purchase_lines", "control_docs"):
         sources = sources.with_table(name, sources.stream(name, files_per_batch))
-    table = MergedTable(warehouse, f"purchase_matches_{sources.year}", MATCHES, partition_by="bucket")
-    return _upserted(by_document(sources, "purchase"), ["doc_number"], table)
+    table = MergedTable(warehouse, f"purchase_matches_{sources.year}", MATCHES, _matched_documents)
+    rows = both_sides(sources, "purchase")
+    _drain(rows, table, lambda batch, batch_id: table.merge(str(batch_id), document_amounts(batch)))
+    return table.read()
 
 
 def _receipts(lines: DataFrame) -> DataFrame:
     timed = lines.withColumns({"day": F.to_date("transaction_datetime"), "hr": F.hour("transaction_datetime")})
-    receipts = timed.groupBy(*RECEIPT).agg(F.count("*").alias("lines"), F.sum(line_revenue()).alias("revenue"))
-    return receipts.withColumn("month", F.trunc("day", "month"))
+    return timed.groupBy(*RECEIPT).agg(F.count("*").alias("lines"), F.sum(line_revenue()).alias("revenue"))
 
 
 def _by_hour(receipts: DataFrame) -> DataFrame:
     start = F.col("day").cast("timestamp_ntz") + F.make_dt_interval(hours="hr")
-    hours = receipts.groupBy("store", "day", "hr").agg(*sums(*HOUR_FIGURES))
-    return hours.withColumns({"month": F.trunc("day", "month"), "hour_start": start})
+    return _added_hours(receipts.withColumn("hour_start", start))
 
 
-def _added(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return stored.unionByName(new).groupBy("month", "store", "hour_start").agg(*sums(*HOUR_FIGURES))
+def _added_hours(hours: DataFrame) -> DataFrame:
+    return hours.groupBy("store", "hour_start").agg(*sums("lines", "receipts", "revenue"))
 
 
-def _upserted(aggregate: DataFrame, keys: list[str], table: MergedTable) -> DataFrame:
-    """Keep a streaming aggregate, whose state is one row per key, in a stored table."""
+def _latest_sales(sales: DataFrame) -> DataFrame:
+    latest = sales.groupBy("barcode", "store").agg(F.max(F.struct("last_sale_at", "last_price")).alias("sale"))
+    return latest.select("barcode", "store", "sale.*")
 
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        if not table.upsert(str(batch_id), changed, keys):
-            # A repeated batch must still be read, because only then does the stream save its state.
-            changed.write.format("noop").mode("append").save()
 
-    _drain(aggregate.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))), table, merge)
-    return table.read().drop("bucket")
+def _matched_documents(amounts: DataFrame) -> DataFrame:
+    return with_status(amounts.groupBy("doc_number").agg(*sums("our_amount", "ledger_amount")))
 
 
-def _drain(stream: DataFrame, table: MergedTable, merge: Callable[[DataFrame, int], None]) -> None:
+def _drain(stream: DataFrame, table: MergedTable, merge: Callable[[DataFrame, int], object]) -> None:
     checkpoint = table.warehouse.root / "checkpoints" / table.name
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint.path)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint.path)
     writer.foreachBatch(merge).trigger(availableNow=True).start().awaitTermination()

@@ -2,10 +2,14 @@
 
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.ingest import matrix, queries
+from shelfwise.ingest.current import opened
+from shelfwise.plans.queries import stale_stock_report
 from shelfwise.sources.columns import MissingColumn
 from shelfwise.sources.warehouse import Warehouse
 from tests.results import keyed, published, values
@@ -111,3 +115,38 @@ def test_stock_reports_can_be_a_folder_of_csv_files(spark, tables):
     (folder / "stock 01.03.2026.csv").write_text("Stock,,\n,,\nStore,Barcode,Qty\nNorth,123456,2\n")
     loaded = queries.stock_snapshot_load(spark, data_dir)
     assert values(loaded, "source_file barcode quantity") == [("stock 01.03.2026.csv", "123456", 2)]
+
+
+def test_a_cost_column_beyond_many_empty_ones_is_read(spark, tables):
+    data_dir, gap = tables(), "," * 63
+    Path(data_dir, "stock_reports.csv").mkdir()
+    sheet = f"Stock\n,\nStore,Barcode,Qty{gap}Cost\nNorth,123456,2{gap}7\n"
+    Path(data_dir, "stock_reports.csv", "01.03.2026.csv").write_text(sheet)
+    assert values(queries.stock_report_parse(spark, data_dir), "cost_price") == [7]
+
+
+def test_an_oversized_number_is_stored_and_listed_and_reports_go_on(spark, tables, output_dir):
+    body = [["111111", "North", "2", "1" + "0" * 19], ["222222", "North", "1e40", "3"]]
+    body += [["333333", "North", quantity, "10"] for quantity in ("0.1", "0.2")]
+    data_dir = tables(stock_reports=stock_sheet("1.3.2026", HEADER, *body))
+    stored = queries.stock_snapshot_load(spark, data_dir, output_dir)
+    assert values(stored, "quantity cost_price") == [(0.3, 10), (2, 1e19), (1e40, 3)]
+    assert {row["barcode"] for row in published(output_dir, "loads/oversized_stock_rows")} == {"111111", "222222"}
+    assert keyed(stale_stock_report(spark, data_dir, output_dir), "barcode", "value") == {"111111": 0, "333333": 3}
+
+
+def test_a_matrix_write_that_fails_leaves_the_matrix_before_it(spark, tables, output_dir):
+    def synced(barcode):
+        queries.matrix_sync(spark, tables(matrix_sheet=product_sheet(dict(barcode=barcode))), output_dir, 1)
+
+    def stored():
+        return values(opened(spark, "nowhere", output_dir)[0].table(matrix.MATRIX), "barcode")
+
+    def fail_halfway(warehouse, table, rows, write=Warehouse.write):
+        write(warehouse, table, rows.where(F.raise_error("disk full").isNull()))
+
+    for barcode in "ab":
+        synced(barcode)
+        with mock.patch.object(Warehouse, "write", fail_halfway), pytest.raises(Exception, match="disk full"):
+            synced("lost")
+        assert stored() == [barcode]

@@ -1,6 +1,5 @@
 """Reading sheets, finding columns, and keeping tables."""
 
-from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
 
@@ -22,8 +21,11 @@ def warehouse(spark, output_dir):
 
 @pytest.fixture
 def counters(spark, warehouse):
-    table = MergedTable(warehouse, "counters", "name string, amount int, part int", partition_by="part")
-    table.upsert("first", counter_rows(spark, "('a', 1, 0), ('b', 1, 1)"), ["name"])
+    def added(rows):
+        return rows.groupBy("name", "part").agg(F.sum("amount").alias("amount"))
+
+    table = MergedTable(warehouse, "counters", "name string, amount int, part int", added, partition_by="part")
+    table.merge("first", counter_rows(spark, "('a', 1, 0), ('b', 1, 1)"))
     return table
 
 
@@ -31,11 +33,8 @@ def counter_rows(spark, rows):
     return spark.sql(f"VALUES {rows}").toDF("name", "amount", "part")
 
 
-def add_ten_to_a(table):
-    def added(stored, new):
-        return stored.union(new).groupBy("name", "part").agg(F.sum("amount").alias("amount"))
-
-    return table.merge("second", counter_rows(table.warehouse.spark, "('a', 10, 0)"), added)
+def add_ten_to_a(table, change="second"):
+    return table.merge(change, counter_rows(table.warehouse.spark, "('a', 10, 0)"))
 
 
 def test_an_exact_column_name_beats_a_partial_one():
@@ -55,7 +54,7 @@ def test_a_sheet_keeps_its_row_order_and_multi_line_cells(spark, tmp_path):
 def test_raw_sheets_are_numbered_file_by_file(spark, tmp_path):
     (tmp_path / "stock 1+1.csv").write_text("title\na,b\n")
     (tmp_path / "other.csv").write_text("x,y\n")
-    rows = values(read_raw_sheets(spark, str(tmp_path), max_columns=2), "source_file row_no cells")
+    rows = values(read_raw_sheets(spark, str(tmp_path)), "source_file row_no cells")
     assert rows == [
         ("other.csv", 1, ["x", "y"]),
         ("stock 1+1.csv", 1, ["title", None]),
@@ -63,15 +62,16 @@ def test_raw_sheets_are_numbered_file_by_file(spark, tmp_path):
     ]
 
 
-def test_a_sheet_that_is_too_wide_is_refused_rather_than_cut(spark, tmp_path):
-    (tmp_path / "wide.csv").write_text("a,b,c\n")
-    with pytest.raises(Exception, match="more than 2 columns"):
-        read_raw_sheets(spark, str(tmp_path), max_columns=2).collect()
+def test_a_sheet_is_read_to_its_last_cell_however_wide_it_is(spark, tmp_path):
+    (tmp_path / "wide.csv").write_text('title\n5" pipe,"two,\n""lines"""' + "," * 200 + '6" pipe\n')
+    _, widest = values(read_raw_sheets(spark, str(tmp_path)), "row_no cells")
+    assert widest == (2, ['5" pipe', 'two,\n"lines"', *[None] * 199, '6" pipe'])
 
 
-def test_staged_rows_lie_in_the_checkpoint_folder(spark):
-    rows = staged(spark.range(3))
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+def test_staged_rows_lie_in_the_checkpoint_folder(spark, tmp_path):
+    with mock.patch.object(spark.sparkContext, "getCheckpointDir", return_value=str(tmp_path)):
+        rows = staged(spark.range(3))
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or str(tmp_path)
     assert all(root.removeprefix("file:") in path for path in rows.inputFiles())
     assert values(rows, "id") == [0, 1, 2]
 
@@ -112,29 +112,33 @@ def test_a_published_report_keeps_nulls_and_exact_amounts(spark, warehouse, outp
     assert published(output_dir, "reports/report")[0]["name"] is None
 
 
-def test_a_change_is_applied_once_and_only_to_its_partitions(counters, output_dir):
-    untouched = Path(output_dir, "tables/counters/part=1")
-    files = set(untouched.iterdir())
+def test_a_change_is_applied_once_and_rewrites_nothing(counters):
+    files = set(counters.read().inputFiles())
     assert [add_ten_to_a(counters), add_ten_to_a(counters)] == [True, False]
     assert keyed(counters.read(), "name", "amount") == {"a": 11, "b": 1}
-    assert set(untouched.iterdir()) == files
+    assert len(set(counters.read().inputFiles()) ^ files) == 1
 
 
-@pytest.mark.parametrize("copied", [False, True], ids=["before the copy", "after the copy"])
-def test_a_change_that_stopped_is_finished_without_being_merged_twice(counters, copied):
-    copy = counters.warehouse.replace_partitions
+def test_a_read_of_some_partitions_opens_no_others(counters):
+    rows = counters.read(partitions=[1, 7])
+    assert values(rows, "name") == ["b"] and all("part=1" in path for path in rows.inputFiles())
 
-    def stop(*arguments):
-        if copied:
-            copy(*arguments)
-        raise InterruptedError
 
-    with mock.patch.object(counters.warehouse, "replace_partitions", stop), pytest.raises(InterruptedError):
+@pytest.mark.parametrize("step", [(Warehouse, "write"), (Folder, "touch")], ids=["while writing", "before committing"])
+def test_a_change_that_stopped_is_unseen_and_then_merged_once(counters, step):
+    with mock.patch.object(*step, side_effect=InterruptedError), pytest.raises(InterruptedError):
         add_ten_to_a(counters)
+    assert keyed(counters.read(), "name", "amount") == {"a": 1, "b": 1}
     add_ten_to_a(counters)
     assert keyed(counters.read(), "name", "amount") == {"a": 11, "b": 1}
 
 
-def test_an_upsert_replaces_its_keys_and_keeps_their_neighbours(spark, counters):
-    counters.upsert("second", counter_rows(spark, "('c', 5, 0), ('b', 7, 1)"), ["name"])
-    assert keyed(counters.read(), "name", "amount") == {"a": 1, "b": 7, "c": 5}
+def test_small_changes_are_compacted_among_themselves_and_the_last_can_be_redone(spark, warehouse):
+    table = MergedTable(warehouse, "log", "id bigint")
+    table.merge("history", spark.range(0, 50_000, numPartitions=1))
+    [history] = table.read().inputFiles()
+    for change in range(16):
+        table.merge(str(change), spark.range(0, 1, numPartitions=1))
+    table.redo_last(spark.range(0, 5, numPartitions=1))
+    assert table.read().count() == 50_020
+    assert history in table.read().inputFiles() and len(table.read().inputFiles()) <= 8

@@ -1,29 +1,59 @@
 """Incremental jobs, fed file by file with late, repeated and interrupted arrivals."""
 
 from datetime import date, datetime
+from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfwise.sources.warehouse import Warehouse
+from shelfwise.sources.merged import MergedTable
 from shelfwise.streaming import queries
 from tests.results import keyed, values
 from tests.rows import add_file, booked, listing, purchase, sale
 
+STREAMS = (queries.stream_store_hours, queries.stream_last_sale, queries.stream_purchase_matching)
+
 
 def stop_after_writing(job, *arguments):
-    """Run a streaming job that dies between changing its table and noting that it has."""
-    replace_partitions = Warehouse.replace_partitions
+    """Run a streaming job that dies between changing its first table and noting that it has."""
+    merge = MergedTable.merge
 
-    def write_and_stop(*written):
-        replace_partitions(*written)
+    def write_and_stop(*change):
+        merge(*change)
         raise InterruptedError
 
-    with mock.patch.object(Warehouse, "replace_partitions", write_and_stop), pytest.raises(StreamingQueryException):
+    with mock.patch.object(MergedTable, "merge", write_and_stop), pytest.raises(StreamingQueryException):
         job(*arguments)
 
 
+def stored_rows(output_dir):
+    return {path: pq.read_metadata(path).num_rows for path in Path(output_dir, "tables").rglob("part-*.parquet")}
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_small_batch_writes_only_its_own_rows_and_leaves_no_stream_state(spark, tables, output_dir, job):
+    data_dir = tables(
+        receipt_lines=[sale(str(number), receipt=number, at=f"2026-01-01 {number:02}:00") for number in range(20)],
+        purchase_lines=[purchase(number=number) for number in range(20)],
+    )
+    job(spark, data_dir, output_dir=output_dir)
+    history = {path: path.read_bytes() for path in stored_rows(output_dir)}
+    add_file(data_dir, "receipt_lines", [sale()])
+    add_file(data_dir, "purchase_lines", [purchase(number=99)])
+
+    # While the batch runs, the stored files are deliberately unreadable.
+    for path, content in history.items():
+        path.write_bytes(bytes(len(content)))
+    result = job(spark, data_dir, output_dir=output_dir)
+    for path, content in history.items():
+        path.write_bytes(content)
+    assert result.count() == 21
+    assert max(rows for path, rows in stored_rows(output_dir).items() if path not in history) == 1
+    assert not list(Path(output_dir, "checkpoints").glob("*/state"))
+
+
 def test_a_receipt_that_arrives_in_parts_counts_once_even_across_a_stop(spark, tables, output_dir):
     data_dir = tables(receipt_lines=[sale(), sale(), sale(at="2026-01-05 09:59", receipt=2)])
     add_file(data_dir, "receipt_lines", [sale(store="Old North")])
@@ -83,3 +113,15 @@ def test_the_running_mart_takes_in_late_lines_and_relabels_earlier_months(spark,
         mart = queries.sales_mart_catch_up(spark, data_dir, output_dir=output_dir)
         assert keyed(mart, "mo", "revenue") == {1: 10, 2: 20, 3: 50}
         assert values(mart.where("product_name = 'Tea'"), "category") == ["New", "New"]
+
+
+def test_a_day_that_was_merged_while_it_still_arrived_loses_nothing(spark, tables, output_dir):
+    data_dir = tables(receipt_lines=[sale(price=10)])
+    queries.sales_mart_catch_up(spark, data_dir, output_dir=output_dir)
+    later = [sale(price=1), sale(price=100, at="2026-03-10 18:00"), sale(price=1000, at="2026-03-11")]
+    add_file(data_dir, "receipt_lines", later)
+    assert values(queries.sales_mart_catch_up(spark, data_dir, output_dir=output_dir), "revenue") == [1111]
+
+    add_file(data_dir, "assortment_matrix", [listing("Tea", "Listed at last")])
+    mart = queries.sales_mart_catch_up(spark, data_dir, output_dir=output_dir)
+    assert values(mart, "revenue category") == [(1111, "Listed at last")]
