@@ -7,8 +7,7 @@ from shelfwise.functions.numbers import or_zero, ratio, sum_or_zero, without_noi
 from shelfwise.inventory import shortages, turnover
 from shelfwise.operators.shaping import stacked, stacked_by
 from shelfwise.products.rankings import store_cube
-from shelfwise.sales.marts import MonthMartSales
-from shelfwise.sales.period import Period
+from shelfwise.sales.marts import Sales
 from shelfwise.sales.summaries import dimension_totals
 from shelfwise.suppliers import returns
 from shelfwise.suppliers.attribution import attributed_sales
@@ -29,13 +28,13 @@ LEAST_GMROI = 0.3
 GREATEST_GMROI = 15
 
 
-def plausibility(sales: MonthMartSales, period: Period, purchases: DataFrame, positions: DataFrame) -> DataFrame:
+def plausibility(sales: Sales, purchases: DataFrame, positions: DataFrame) -> DataFrame:
     """One row for each of `ALLOWED_RATIOS`: a total of one report against what it should be."""
-    sources = sales.sources
+    sources, period = sales.sources, sales.period
     losses = shortages.priced(shortages.out_of_stock(positions), sales.totals("product_name"))
     yields = turnover.return_on_stock(dimension_totals(sales, "store"), turnover.stock_turns(sources, period), period)
     plausible = (F.col("gmroi") > LEAST_GMROI) & (F.col("gmroi") < GREATEST_GMROI)
-    revenue = _sum(sales.months, expected="revenue")
+    revenue = _sum(sales.plain_facts, expected="revenue")
     sides = {
         "product_cube": [_sum(store_cube(sales.totals("product_name", "store")), actual="revenue"), revenue],
         "counterparty_sales": [_sum(attributed_sales(sales, purchases, "counterparty"), actual="revenue"), revenue],
@@ -47,7 +46,7 @@ def plausibility(sales: MonthMartSales, period: Period, purchases: DataFrame, po
         ],
         "purchases_to_cost": [
             _sum(purchases, actual="amount"),
-            _sum(sales.months, expected=F.col("revenue") - or_zero("profit")),
+            _sum(sales.plain_facts, expected=F.col("revenue") - or_zero("profit")),
         ],
         "shortages_priced": [_sum(losses, actual=(F.col("lost_revenue") > 0).cast("int"), expected=F.lit(1))],
         "store_gmroi": [_sum(yields, actual=plausible.cast("int"), expected=F.lit(1))],

@@ -1,6 +1,8 @@
 """Rules that the published reports keep, cell by cell, whatever the data. A broken one means a bad build."""
 
+import json
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,38 +10,35 @@ from pyspark.sql import functions as F
 from shelfwise.functions.goods import NO_CATEGORY, NON_PIECE_CATEGORIES
 from shelfwise.functions.numbers import sum_or_zero
 from shelfwise.operators.grouping import members_of
-from shelfwise.operators.shaping import stacked, stacked_by, with_empty_groups
-from shelfwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
+from shelfwise.operators.shaping import one_row, stacked, stacked_by, with_empty_groups
+from shelfwise.plans.daily import MissingReport, require_reports
+from shelfwise.plans.release import Edition
+from shelfwise.sales.lines import conformed_lines
+from shelfwise.sources.tables import Sources
+from shelfwise.thresholds import Thresholds
 
 # Two sums agree if they differ by less than a cent plus this share of their size.
 ABSOLUTE_TOLERANCE = 0.01
 RELATIVE_TOLERANCE = 1e-9
 
-CHECKED_REPORTS = (
-    "cross_sell_shortlist",
-    "basket_category_pairs",
-    "returns_cube",
-    "returns_documents",
-    "supplier_returns_by_scope",
-    "store_trend_cubes",
-    "sales_by_dimension",
-    "dimension_month_trends",
-    "product_store_cube",
-    "product_abc",
-    "abc_xyz_summary",
-    "sales_by_counterparty",
-    "sales_by_legal_entity",
-)
-
-
-def violations(
-    report: Callable[[str], DataFrame], lines: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
-) -> DataFrame:
-    """For each invariant, the cells checked and those that break it.
-
-    `report` gives a published report by name, and `lines` are the sales lines behind the reports.
+
+def violations(edition: Edition, sources: Sources) -> DataFrame:
+    """For each invariant, the cells of a finished edition that were checked and those that break it.
+
+    The edition's own record says which year, receipt lines and thresholds it is held against, so lines
+    that came after the build break nothing.
     """
-    sum_rules, row_rules = _sums_that_agree(report, lines), _rules_for_pairs(report, thresholds)
+    record, report = edition.reports.record(), edition.read
+    if record is None:
+        raise MissingReport(f"{edition.reports.folder.path} holds no finished set; run the daily build there.")
+    require_reports(edition.reports, record.reports)
+    last_arrival = F.lit(record.loaded_through).cast("timestamp_ntz")
+    arrived = sources.table("receipt_lines").where(F.col("loaded_at") <= last_arrival)
+    lines = conformed_lines(replace(sources, year=record.year).with_table("receipt_lines", arrived))
+
+    sum_rules = _sums_that_agree(report, lines.where(F.col("sale_date") <= record.period_end))
+    row_rules = _rules_for_pairs(report, Thresholds(**json.loads(record.thresholds))) | _rules_for_totals(report)
+    row_rules["stale_list_is_fresh"] = one_row(sources.spark).select(F.lit(edition.is_fresh()).alias("holds"))
     gap, size = F.abs(sum_or_zero("left") - sum_or_zero("right")), F.abs(sum_or_zero("right"))
     agree = gap < size * RELATIVE_TOLERANCE + ABSOLUTE_TOLERANCE
     compared = stacked_by("invariant", sum_rules).groupBy("invariant", "cell").agg(agree.alias("holds"))
@@ -54,6 +53,8 @@ def _sums_that_agree(report: Callable[[str], DataFrame], lines: DataFrame) -> di
     shop_months = members_of(trends, "store")
     category_cells = members_of(report("store_trend_cubes"), "category").where("mo IS NOT NULL")
     all_sites = report("supplier_returns_by_scope").where("scope = 'all'")
+    return_categories = members_of(report("returns_by_dimension").where("scope = 'all'"), "category")
+    return_classes = report("returns_totals").where("site_class != 'all'")
     return {
         "shop_months_match_lines": _both(shop_months, lines, ["store", "mo"]),
         "shops_add_up_to_chain": _both(shop_months, members_of(trends, "network"), ["mo"]),
@@ -65,7 +66,24 @@ def _sums_that_agree(report: Callable[[str], DataFrame], lines: DataFrame) -> di
         "entities_lose_nothing": _both(report("sales_by_legal_entity"), months, ["mo"]),
         "returns_cube_holds_every_line": _both(returns, report("returns_documents"), ["mo", "store"], "lines"),
         "return_scopes_match_cube": _both(all_sites, returns, ["supplier"], "amount"),
+        "return_categories_match_cube": _both(return_categories, returns, ["category"], "amount"),
+        "return_classes_match_cube": _both(return_classes, returns, ["site_class"], "amount"),
+    }
+
+
+def _rules_for_totals(report: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    """Merging a firm's names can only make them fewer and their sales more exact."""
+    firms, entities = report("sales_by_counterparty"), report("sales_by_legal_entity")
+    names = firms.agg(F.count_distinct("counterparty")).scalar()
+    exact = firms.agg(sum_or_zero("exact_revenue")).scalar()
+    usual_month = report("sales_months").agg(F.avg("revenue")).scalar()
+    lost = sum_or_zero("lost_revenue")
+    rules = {
+        "entities_are_no_more_numerous": (entities, F.count_distinct("entity") <= names),
+        "entities_are_no_less_exact": (entities, sum_or_zero("exact_revenue") >= exact - ABSOLUTE_TOLERANCE),
+        "lost_revenue_is_below_a_month": (report("lost_sales"), (lost == 0) | (lost < usual_month).eqNullSafe(True)),
     }
+    return {name: rows.agg(holds.alias("holds")) for name, (rows, holds) in rules.items()}
 
 
 def _both(left: DataFrame, right: DataFrame, keys: Sequence[str], measure: str = "revenue") -> DataFrame:

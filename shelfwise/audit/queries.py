@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.audit import checks, invariants, reconciliation, spellings
+from shelfwise.audit import checks, frozen, invariants, reconciliation, spellings
 from shelfwise.concurrency import run_together
+from shelfwise.ingest.current import opened
 from shelfwise.inventory.marts import Stock
 from shelfwise.inventory.stale import idle_stock
 from shelfwise.operators.shaping import as_doubles
-from shelfwise.plans.build import Build
-from shelfwise.sales.marts import MonthMartSales, Sales, month_mart_sales
+from shelfwise.plans.daily import build_everything
+from shelfwise.plans.release import Edition
+from shelfwise.sales.marts import Sales, SummedSales
 from shelfwise.sources.folders import staged
 from shelfwise.sources.tables import REPORT_YEAR, Sources
-from shelfwise.sources.warehouse import Warehouse
 from shelfwise.suppliers.purchases import purchase_lines
 
 
@@ -22,8 +23,8 @@ def ledger_reconciliation(
 
     This runs on request rather than daily, because the ledger is exported by hand.
     """
-    sources = Sources(spark, data_dir, year)
-    reports = Warehouse(spark, output_dir).report_set("reconciliation")
+    sources, warehouse = opened(spark, data_dir, output_dir, year)
+    reports = warehouse.report_set("reconciliation")
     months, *_ = run_together(
         lambda: reports.publish("ledger_reconciliation", reconciliation.by_month(sources)),
         lambda: reports.publish("reconcile_documents", reconciliation.document_totals(sources)),
@@ -50,6 +51,17 @@ def reconcile_store_months(spark: SparkSession, data_dir: str, year: int = REPOR
     return as_doubles(reconciliation.worst_store_months(Sources(spark, data_dir, year)))
 
 
+def frozen_capital_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap between dead stock and stock that is stale for 90 days, by site and cause.
+
+    A position in both lists has the cause "agree" or "valuation". Otherwise it is "dead_only", at an
+    "other_site" than a shop, "sold" since the snapshot, or "stale_only". Rows with a null `store` sum all sites.
+    """
+    sources = Sources(spark, data_dir)
+    positions, idle = run_together(lambda: staged(Stock(sources).positions), lambda: idle_stock(sources))
+    return as_doubles(frozen.gaps_by_cause(positions, idle, sources))
+
+
 def store_name_audit(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Site names that differ between stock and sales, which would make a shop's stock look unsold.
 
@@ -66,20 +78,23 @@ def report_checks(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -
     A failed check is a row with `passed` false, not an error.
     """
     sources = Sources(spark, data_dir, year)
-    sales = Sales(sources)
-    months, period, purchases, positions = run_together(
-        lambda: staged(sales.months),
-        lambda: sales.period,
-        lambda: staged(purchase_lines(sources)),
-        lambda: staged(Stock(sources).positions),
+    sales = SummedSales(sources)
+    _, purchases, positions = run_together(
+        lambda: sales.products, lambda: staged(purchase_lines(sources)), lambda: staged(Stock(sources).positions)
     )
-    return checks.plausibility(MonthMartSales(sources, months), period, purchases, positions)
+    return checks.plausibility(sales, purchases, positions)
 
 
 def report_invariants(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the main reports, and count the cells in which they contradict each other or the lines."""
-    build = Build(Sources(spark, data_dir, year), Warehouse(spark, output_dir), month_mart_sales)
-    build.publish(invariants.CHECKED_REPORTS)
-    return invariants.violations(build.report, build.sales.plain_lines)
+    """Count the cells in which the published reports contradict each other or the lines.
+
+    The set in `output_dir` is read from its files and left as it is. Only a folder without any reports
+    gets a daily build of `year` first.
+    """
+    sources, warehouse = opened(spark, data_dir, output_dir, year)
+    edition = Edition.at(warehouse.root)
+    if not edition.reports.folder.exists():
+        build_everything(sources, warehouse)
+    return invariants.violations(edition, sources)

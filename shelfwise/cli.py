@@ -18,7 +18,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from shelfwise.inventory.worklist import StaleSlice
 from shelfwise.session import open_session
+from shelfwise.slicing.builder import Request
 from shelfwise.slicing.filters import Slice
 from shelfwise.thresholds import Thresholds
 
@@ -40,6 +42,7 @@ OPTION_HELP = {
     "year": "the report year (default: %(default)s)",
     "output_dir": "where marts and reports are kept; without it they are discarded at the end of the run",
     "reuse_marts": "take the marts that an earlier run finished in the output folder",
+    "live_dir": "where readers find the reports; the new set goes there only if it passes its checks",
     "selection": f"filters that must all hold, out of: {', '.join(field.name for field in fields(Slice))}",
     "files_per_batch": "the most input files to take in at a time",
 }
@@ -56,6 +59,10 @@ JSON_TYPES = {
     Thresholds: lambda values: Thresholds(**values),
     Slice: lambda filters: Slice(**filters),
     Mapping[str, Slice]: lambda slices: {name: Slice(**filters) for name, filters in slices.items()},
+    Mapping[str, StaleSlice]: lambda lists: {name: StaleSlice(**filters) for name, filters in lists.items()},
+    Mapping[str, Request]: lambda requests: {
+        name: Request(**wish | {"selection": Slice(**wish.get("selection", {}))}) for name, wish in requests.items()
+    },
     Mapping[str, str]: dict,
     Mapping[object, str]: dict,
 }

@@ -31,6 +31,16 @@ def at_all_sites(rows: DataFrame, sources: Sources) -> DataFrame:
     return matched.withColumn("store", F.coalesce("exact", "canon", "store")).drop("exact", "canon")
 
 
+def with_wholesale(rows: DataFrame, sources: Sources) -> DataFrame:
+    """Add `wholesale` to rows whose `store` is already renamed."""
+    return _with_site_flag(rows, sources, "wholesale", "wholesale")
+
+
+def with_shop_flag(rows: DataFrame, sources: Sources) -> DataFrame:
+    """Add `shop` to rows whose `store` is already renamed: true if the site's sales count."""
+    return _with_site_flag(rows, sources, "in_keep", "shop")
+
+
 def with_site_class(rows: DataFrame, sources: Sources) -> DataFrame:
     """Add `site_class` (retail, expired or warehouse) and rename shops; other sites stay as written."""
     names = sources.table("store_names").selectExpr("raw_store AS store", "canon", "kind", "in_keep")
@@ -88,3 +98,8 @@ def with_trade_labels(lines: DataFrame, sources: Sources) -> DataFrame:
         "category": F.coalesce(own_production_group(), "category", F.lit(NO_CATEGORY)),
     }
     return with_matrix_entry(known, sources).withColumns(labels).drop("usual_brand", "in_matrix")
+
+
+def _with_site_flag(rows: DataFrame, sources: Sources, listed: str, flag: str) -> DataFrame:
+    sites = sources.table("store_names").groupBy(F.col("canon").alias("store")).agg(F.bool_or(listed).alias(flag))
+    return list_lookup(rows, sites, "store").fillna({flag: False})

@@ -10,6 +10,7 @@ from shelfwise.functions.text import first_label
 from shelfwise.inventory.marts import RECENT_DAYS, Stock
 from shelfwise.operators.grouping import by_grain, dimension_grains, with_member
 from shelfwise.operators.shaping import with_empty_groups
+from shelfwise.slicing.filters import EVERYTHING, Slice
 
 
 def summary(dead: DataFrame) -> DataFrame:
@@ -36,12 +37,12 @@ def outside_matrix(dead: DataFrame) -> DataFrame:
     )
 
 
-def with_delivery_age(stock: Stock) -> DataFrame:
+def with_delivery_age(stock: Stock, selection: Slice = EVERYTHING) -> DataFrame:
     """Date each dead position by its first delivery, and mark those too new to have had their chance.
 
     Goods that reach a shop through the depot have no delivery there, so the chain's first one is used.
     """
-    dead = stock.dead
+    dead = stock.dead_in(selection)
     as_of = F.lit(stock.as_of).cast("date")
     lines = stock.sources.table("purchase_lines").withColumn("day", F.to_date("incoming_datetime"))
     deliveries = at_all_sites(lines.where((F.col("quantity") > 0) & (F.col("day") <= as_of)), stock.sources)

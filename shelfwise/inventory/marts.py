@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.concurrency import run_together, shared_property
-from shelfwise.conform import at_shops, with_barcode_labels
+from shelfwise.conform import at_shops, with_barcode_labels, with_wholesale
 from shelfwise.functions.dates import local_time
 from shelfwise.functions.numbers import or_zero, sum_or_zero
-from shelfwise.operators.joins import list_lookup
 from shelfwise.operators.shaping import stacked
+from shelfwise.slicing.filters import Slice
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse
 
@@ -91,9 +91,7 @@ def stock_positions(sold: DataFrame, held: DataFrame, sources: Sources) -> DataF
     }
     both_sides = at_shops(stacked([sold, held]), sources)
     positions = both_sides.groupBy("barcode", "store").agg(*(figure.alias(name) for name, figure in figures.items()))
-    names = sources.table("store_names")
-    shop_kinds = names.groupBy(F.col("canon").alias("store")).agg(F.bool_or("wholesale").alias("wholesale"))
-    labelled = with_barcode_labels(list_lookup(positions, shop_kinds, "store"), sources)
+    labelled = with_barcode_labels(with_wholesale(positions, sources), sources)
     return labelled.select("barcode", "store", "wholesale", *figures, "category", "supplier")
 
 
@@ -119,11 +117,14 @@ class Stock:
     def __init__(self, sources: Sources, warehouse: Warehouse | None = None, reuse: bool = False):
         self.sources = sources
         self._warehouse = warehouse
-        self._reuse = reuse and warehouse is not None and warehouse.has_in_order(POSITION_MART, DEAD_MART)
+        self._reuse = reuse and warehouse is not None and _has_dated_marts(warehouse)
 
     @shared_property
     def as_of(self) -> date | None:
-        """The date of the current stock."""
+        """The date of the stock that the marts hold."""
+        if self._reuse:
+            noted = self._warehouse.noted(POSITION_MART, "as_of")
+            return date.fromisoformat(noted) if noted else None
         return latest_snapshot_date(self.sources)
 
     @shared_property
@@ -141,5 +142,16 @@ class Stock:
             return self._warehouse.read(DEAD_MART)
         return self._stored(DEAD_MART, dead_stock(self.positions))
 
+    def dead_in(self, selection: Slice) -> DataFrame:
+        """The dead positions under filters."""
+        return selection.of(self.dead, self.sources)
+
     def _stored(self, table: str, rows: DataFrame) -> DataFrame:
-        return self._warehouse.replace(table, rows) if self._warehouse else rows
+        if self._warehouse:
+            rows = self._warehouse.replace(table, rows)
+            self._warehouse.note(table, "as_of", self.as_of)
+        return rows
+
+
+def _has_dated_marts(warehouse: Warehouse) -> bool:
+    return warehouse.has_in_order(POSITION_MART, DEAD_MART) and warehouse.noted(POSITION_MART, "as_of") is not None

@@ -1,15 +1,24 @@
-"""Stock reports, each callable with a session and the folder of source tables."""
+"""Stock reports, each callable with a session and the folder of source tables.
+
+A `selection` chooses among positions and lines before they are totalled. It never changes which are dead or short.
+"""
+
+from collections.abc import Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwise.inventory import dead, moves, scorecard, shortages, stale, turnover, writeoffs
-from shelfwise.inventory.marts import Stock
+from shelfwise.ingest.current import opened
+from shelfwise.inventory import dead, moves, scorecard, shortages, stale, turnover, worklist, writeoffs
+from shelfwise.inventory.marts import Stock, latest_snapshot_date
 from shelfwise.operators.shaping import as_doubles
-from shelfwise.sales.marts import Sales
+from shelfwise.sales.marts import Sales, SummedSales
 from shelfwise.sales.summaries import dimension_totals
+from shelfwise.slicing.filters import EVERYTHING, Slice
+from shelfwise.slicing.sliced import sales_in
 from shelfwise.sources.folders import staged
 from shelfwise.sources.tables import REPORT_YEAR, Sources
-from shelfwise.sources.warehouse import Warehouse
 from shelfwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 
@@ -19,31 +28,31 @@ def stock_position_mart(spark: SparkSession, data_dir: str, output_dir: str | No
     `stock` sums all snapshot rows, negative ones included; `stock_positive`, `unit_cost` and `stock_name` come
     only from rows with real stock.
     """
-    return as_doubles(Stock(Sources(spark, data_dir), Warehouse(spark, output_dir)).positions)
+    return as_doubles(Stock(*opened(spark, data_dir, output_dir)).positions)
 
 
-def dead_stock_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_stock_items(spark: SparkSession, data_dir: str, selection: Slice = EVERYTHING) -> DataFrame:
     """Every position that is in stock and has not sold for 90 days, valued at cost."""
-    return as_doubles(Stock(Sources(spark, data_dir)).dead)
+    return as_doubles(Stock(Sources(spark, data_dir)).dead_in(selection))
 
 
-def dead_stock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_stock_summary(spark: SparkSession, data_dir: str, selection: Slice = EVERYTHING) -> DataFrame:
     """Which shops, categories and suppliers the dead stock belongs to."""
-    return as_doubles(dead.summary(Stock(Sources(spark, data_dir)).dead))
+    return as_doubles(dead.summary(Stock(Sources(spark, data_dir)).dead_in(selection)))
 
 
-def off_matrix_dead_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def off_matrix_dead_stock(spark: SparkSession, data_dir: str, selection: Slice = EVERYTHING) -> DataFrame:
     """Dead barcodes without a category in the matrix, for buyers to list or clear out."""
-    return as_doubles(dead.outside_matrix(Stock(Sources(spark, data_dir)).dead))
+    return as_doubles(dead.outside_matrix(Stock(Sources(spark, data_dir)).dead_in(selection)))
 
 
-def dead_stock_delivery_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_stock_delivery_age(spark: SparkSession, data_dir: str, selection: Slice = EVERYTHING) -> DataFrame:
     """Dead stock with the date of its first delivery, so that new goods are not mistaken for it.
 
     `basis` says whether that delivery went to the shop itself or to any site of the chain. Goods that first
     came under 90 days ago are `fresh`.
     """
-    return as_doubles(dead.with_delivery_age(Stock(Sources(spark, data_dir))))
+    return as_doubles(dead.with_delivery_age(Stock(Sources(spark, data_dir)), selection))
 
 
 def move_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,17 +79,24 @@ def move_plan_audit(spark: SparkSession, data_dir: str, thresholds: Thresholds =
     return moves.audit(offers, moves.plan(offers, thresholds))
 
 
-def shortage_list(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def shortage_list(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS, selection: Slice = EVERYTHING
+) -> DataFrame:
     """Goods that a shop sells well and has run out of, and whether another shop could supply them.
 
     Only `piece_goods` are true shortages, since poured or cooked goods never have stock under their own
     barcode. `daily_zero_ok` marks goods that are meant to sell out.
     """
-    return as_doubles(shortages.out_of_stock(Stock(Sources(spark, data_dir)).positions, thresholds))
+    sources = Sources(spark, data_dir)
+    return as_doubles(selection.of(shortages.out_of_stock(Stock(sources).positions, thresholds), sources))
 
 
 def lost_sales(
-    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession,
+    data_dir: str,
+    year: int = REPORT_YEAR,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    selection: Slice = EVERYTHING,
 ) -> DataFrame:
     """The revenue and profit that each shortage costs in a month.
 
@@ -88,7 +104,7 @@ def lost_sales(
     `priced` is false and the losses are 0.
     """
     sources = Sources(spark, data_dir, year)
-    missing = shortages.out_of_stock(Stock(sources).positions, thresholds)
+    missing = selection.of(shortages.out_of_stock(Stock(sources).positions, thresholds), sources)
     return shortages.priced(missing, Sales(sources).totals("product_name"))
 
 
@@ -111,25 +127,51 @@ def technical_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(stale.by_technical_rule(stale.idle_stock(Sources(spark, data_dir))))
 
 
-def stock_turnover(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def stale_stock_worklist(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lists: Mapping[str, worklist.StaleSlice] | None = None,
+) -> DataFrame:
+    """Publish the buyers' lists of unsold stock with its categories, most valuable first; by default six presets.
+
+    A list holds the shops' stock that has not sold for 90 days, unless its filters say otherwise.
+    """
+    sources, warehouse = opened(spark, data_dir, output_dir)
+    as_of, reports = latest_snapshot_date(sources), warehouse.report_set("worklist")
+    idle = staged(worklist.with_categories(stale.idle_stock(sources, as_of, min_days=0), sources))
+    lists = lists or worklist.default_lists(idle)
+    rows = worklist.work_lists(idle, lists, sources)
+
+    reports.stamp(None)
+    reports.publish("stale_stock_worklist", rows)
+    reports.publish("worklist_totals", worklist.list_totals(rows, lists))
+    reports.stamp(datetime.now(UTC), as_of=F.lit(as_of).cast("date"))
+    return as_doubles(rows)
+
+
+def stock_turnover(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING
+) -> DataFrame:
     """How often stock turns over, and how many days it lies on the shelf.
 
     There is a row for each category, shop and supplier that holds stock. Turns refer to the months with sales
     so far, not to a full year.
     """
     sources = Sources(spark, data_dir, year)
-    return as_doubles(turnover.stock_turns(sources, Sales(sources).period))
+    return as_doubles(turnover.stock_turns(sources, Sales(sources).period.within(selection.months), selection))
 
 
-def gmroi(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def gmroi(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING) -> DataFrame:
     """Gross margin return on inventory of each shop and category.
 
     This is the period's gross profit per unit of money held in stock on average; it is null where no stock is
     known.
     """
-    sales = Sales(Sources(spark, data_dir, year))
-    turns = turnover.stock_turns(sales.sources, sales.period)
-    return as_doubles(turnover.return_on_stock(dimension_totals(sales, "store", "category"), turns, sales.period))
+    sales = sales_in(Sources(spark, data_dir, year), selection, SummedSales)
+    period = sales.period.within(selection.months)
+    turns = turnover.stock_turns(sales.sources, period, selection)
+    return as_doubles(turnover.return_on_stock(dimension_totals(sales, "store", "category"), turns, period))
 
 
 def stock_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,26 +183,35 @@ def stock_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(turnover.value_history(Sources(spark, data_dir)))
 
 
-def writeoff_summary(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def writeoff_summary(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING
+) -> DataFrame:
     """Write-offs of the shops by shop, category and supplier, and of the kitchen by reason.
 
     The shops' sections cover the report year, and the kitchen's all years.
     """
-    return as_doubles(writeoffs.summary(Sources(spark, data_dir, year)))
+    return as_doubles(writeoffs.summary(Sources(spark, data_dir, year), selection))
 
 
-def writeoff_top_products(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def writeoff_top_products(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING
+) -> DataFrame:
     """The twenty-five products on which most money was written off."""
-    return as_doubles(writeoffs.largest(Sources(spark, data_dir, year)))
+    return as_doubles(writeoffs.largest(Sources(spark, data_dir, year), selection))
 
 
-def category_net_profit(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def category_net_profit(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING
+) -> DataFrame:
     """What each category earns once its write-offs are taken off its gross profit."""
     sources = Sources(spark, data_dir, year)
-    return as_doubles(writeoffs.net_profit(dimension_totals(Sales(sources), "category"), writeoffs.summary(sources)))
+    written_off = writeoffs.summary(sources, selection)
+    return as_doubles(writeoffs.net_profit(dimension_totals(sales_in(sources, selection), "category"), written_off))
 
 
-def store_scorecard(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def store_scorecard(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING
+) -> DataFrame:
     """The shops side by side: sales, average receipt, stock efficiency and money lost."""
     sources = Sources(spark, data_dir, year)
-    return as_doubles(scorecard.shop_scores(Sales(sources), Stock(sources)))
+    return as_doubles(scorecard.shop_scores(SummedSales(sources), Stock(sources), selection))

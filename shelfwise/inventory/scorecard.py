@@ -11,26 +11,30 @@ from shelfwise.operators.grouping import members_of
 from shelfwise.operators.shaping import side_by_side
 from shelfwise.sales.lines import margin_pct
 from shelfwise.sales.marts import Sales
+from shelfwise.slicing.filters import EVERYTHING, Slice
+from shelfwise.slicing.sliced import narrowed
 from shelfwise.sources.folders import staged
 
 MONEY_LOST = ("dead_value", "lost_revenue", "writeoffs")
 
 
-def shop_scores(sales: Sales, stock: Stock) -> DataFrame:
+def shop_scores(sales: Sales, stock: Stock, selection: Slice = EVERYTHING) -> DataFrame:
     """Each trading shop's sales beside its stock turns, dead stock, lost sales and write-offs."""
     positions, products, period = run_together(
         lambda: staged(stock.positions), lambda: staged(sales.totals("product_name")), lambda: sales.period
     )
+    sources = sales.sources
+    dead, missing = (selection.of(report(positions), sources) for report in (dead_stock, shortages.out_of_stock))
     parts = [
-        sales.plain_lines.groupBy("store").agg(
+        narrowed(sales, selection).plain_lines.groupBy("store").agg(
             F.bool_or("wholesale").alias("wholesale"),
             *sums("revenue", "profit"),
             F.count_distinct("transaction_id").alias("receipts"),
         ),
-        members_of(turnover.stock_turns(sales.sources, period), "store").select("store", "shelf_days", "stock_sum"),
-        dead_stock(positions).groupBy("store").agg(F.sum("value").alias("dead_value")),
-        shortages.priced(shortages.out_of_stock(positions), products).groupBy("store").agg(*sums("lost_revenue")),
-        writeoffs.section_amounts(writeoffs.summary(sales.sources), "store"),
+        members_of(turnover.stock_turns(sources, period, selection), "store"),
+        dead.groupBy("store").agg(F.sum("value").alias("dead_value")),
+        shortages.priced(missing, products).groupBy("store").agg(*sums("lost_revenue")),
+        writeoffs.section_amounts(writeoffs.summary(sources, selection), "store"),
     ]
     shops = side_by_side(parts, ["store"]).where("receipts IS NOT NULL").fillna(0, MONEY_LOST)
     return shops.select(

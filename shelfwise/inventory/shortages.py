@@ -39,7 +39,7 @@ def out_of_stock(positions: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOL
     )
 
 
-def priced(shortages: DataFrame, products: DataFrame) -> DataFrame:
+def priced(shortages: DataFrame, products: DataFrame, *labels: str) -> DataFrame:
     """A month of each piece-goods shortage, at the average price and margin of the product's yearly totals."""
     sold = products.where("quantity > 0").select("product_name", *MEASURES)
     unit_price = ratio("revenue", "quantity")
@@ -47,6 +47,7 @@ def priced(shortages: DataFrame, products: DataFrame) -> DataFrame:
         "barcode",
         "store",
         "product_name",
+        *labels,
         "month_need",
         F.col("quantity").isNotNull().alias("priced"),
         unit_price.alias("unit_price"),

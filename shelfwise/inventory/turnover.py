@@ -8,28 +8,36 @@ from shelfwise.functions.numbers import percent, ratio, sum_or_zero, sums
 from shelfwise.inventory.marts import is_in_stock, stock_value
 from shelfwise.operators.grouping import by_dimension, by_grain
 from shelfwise.sales.period import Period
+from shelfwise.slicing.filters import EVERYTHING, Slice
 from shelfwise.sources.tables import Sources
 
 
-def stock_turns(sources: Sources, period: Period) -> DataFrame:
+def shop_months(sources: Sources) -> DataFrame:
+    """The shops' goods movement in the year, by month and barcode, with the barcode's labels."""
+    months = sources.table("turnover_months").where(F.col("yr") == sources.year)
+    return with_barcode_labels(at_shops(months, sources), sources)
+
+
+def stock_turns(sources: Sources, period: Period, selection: Slice = EVERYTHING) -> DataFrame:
     """Turns and shelf days over the sales period, by category, shop and supplier.
 
     `stock_sum` adds up monthly average stocks, so cost of sales divided by it is a monthly rate,
     which has to be multiplied by the number of months to give the turns of the period.
     """
     dimensions = ["category", "store", "supplier"]
-    months = at_shops(sources.table("turnover_months").where(F.col("yr") == sources.year), sources)
     cells = (
-        with_barcode_labels(months, sources)
+        selection.of(shop_months(sources))
         .groupBy(*dimensions)
         .agg(*sums("sales_cost"), F.sum(F.col("start_cost") + F.col("end_cost")).alias("both_ends"))
     )
     members = by_dimension(cells, dimensions, *sums("sales_cost"), (F.sum("both_ends") / 2).alias("stock_sum"))
-    rate = ratio("sales_cost", "stock_sum")
-    turns = rate * len(period.months)
-    return members.where("stock_sum > 0").withColumns(
-        {"monthly_rate": rate, "period_turns": turns, "shelf_days": F.when(turns > 0, len(period.days) / turns)}
-    )
+    return members.where("stock_sum > 0").withColumns({"monthly_rate": _monthly_rate(), **pace(period)})
+
+
+def pace(period: Period) -> dict[str, Column]:
+    """`period_turns` and `shelf_days`, from a row's `sales_cost` and `stock_sum`."""
+    turns = _monthly_rate() * len(period.months)
+    return {"period_turns": turns, "shelf_days": F.when(turns > 0, len(period.days) / turns)}
 
 
 def average_stock(period: Period) -> Column:
@@ -67,3 +75,7 @@ def value_history(sources: Sources) -> DataFrame:
 
     previous = F.lag("value").over(Window.partitionBy("store").orderBy("snapshot_date"))
     return history.withColumn("change_pct", percent(F.col("value") - previous, previous))
+
+
+def _monthly_rate() -> Column:
+    return F.when(F.col("stock_sum") > 0, ratio("sales_cost", "stock_sum"))

@@ -8,21 +8,26 @@ from shelfwise.functions.dates import in_year
 from shelfwise.functions.numbers import percent, sums
 from shelfwise.operators.grouping import by_dimension, members_of
 from shelfwise.operators.ranking import top
+from shelfwise.slicing.filters import EVERYTHING, Slice
 from shelfwise.sources.tables import Sources
 
 TOP_PRODUCTS = 25
 
 
-def summary(sources: Sources) -> DataFrame:
+def store_book(sources: Sources) -> DataFrame:
+    """The year's lines of the shops' book with their labels; `store` is null unless the sender is a shop."""
+    return in_year(_book(sources, "store"), "writeoff_date", sources.year)
+
+
+def summary(sources: Sources, selection: Slice = EVERYTHING) -> DataFrame:
     """The year's shop write-offs by shop, category and supplier; the kitchen's of all time by reason."""
     totals = (F.sum("amount_cost").alias("amount"), F.count("*").alias("lines"))
     dimensions = ["store", "category", "supplier"]
-    lines = at_shops(_store_book(sources).withColumnRenamed("sender_store", "store"), sources, keep_others=True)
+    lines = selection.of(store_book(sources))
     sections = by_dimension(lines.groupBy(*dimensions).agg(*totals), dimensions, *sums("amount", "lines"))
     shop_sections = sections.where(F.col("member").isNotNull()).withColumnRenamed("dimension", "section")
 
-    kitchen_book = sources.table("writeoff_lines").where(F.col("book") == "kitchen")
-    reasons = kitchen_book.groupBy(F.col("reason").alias("member")).agg(*totals)
+    reasons = selection.of(_book(sources, "kitchen")).groupBy(F.col("reason").alias("member")).agg(*totals)
     return shop_sections.unionByName(reasons.withColumn("section", F.lit("kitchen_reason")))
 
 
@@ -31,11 +36,10 @@ def section_amounts(writeoffs: DataFrame, section: str) -> DataFrame:
     return writeoffs.where(F.col("section") == section).select("member", "amount").toDF(section, "writeoffs")
 
 
-def largest(sources: Sources, count: int = TOP_PRODUCTS) -> DataFrame:
+def largest(sources: Sources, selection: Slice = EVERYTHING, count: int = TOP_PRODUCTS) -> DataFrame:
     """The products on which the shops wrote off most in the year."""
-    products = _store_book(sources).groupBy("product_name", "supplier").agg(
-        F.sum("amount_cost").alias("amount"), *sums("quantity")
-    )
+    lines = selection.of(store_book(sources))
+    products = lines.groupBy("product_name", "supplier").agg(F.sum("amount_cost").alias("amount"), *sums("quantity"))
     order = [F.desc_nulls_last("amount"), F.asc_nulls_last("product_name"), "supplier"]
     return top(products, count, order).select("rank", *products.columns)
 
@@ -48,6 +52,7 @@ def net_profit(profits: DataFrame, writeoffs: DataFrame) -> DataFrame:
     return gross.withColumns({"net_profit": net, "net_margin_pct": percent(net, "revenue")})
 
 
-def _store_book(sources: Sources) -> DataFrame:
-    lines = sources.table("writeoff_lines").where(F.col("book") == "store")
-    return with_barcode_labels(in_year(lines, "writeoff_date", sources.year), sources)
+def _book(sources: Sources, book: str) -> DataFrame:
+    lines = sources.table("writeoff_lines").where(F.col("book") == book).withColumnRenamed("sender_store", "store")
+    dated = lines.withColumn("mo", F.month("writeoff_date"))
+    return with_barcode_labels(at_shops(dated, sources, keep_others=True), sources)

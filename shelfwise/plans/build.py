@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from shelfwise.concurrency import SharedResults, run_together, shared_property
-from shelfwise.ingest.current import with_loaded_tables
 from shelfwise.inventory import moves
 from shelfwise.inventory.marts import Stock
 from shelfwise.plans.catalogue import REPORTS
@@ -23,7 +22,7 @@ class Build:
 
     Args:
         sources: The source tables and the report year.
-        warehouse: Where marts and reports go. A matrix or stock loaded into it stands in for the source's.
+        warehouse: Where marts and reports go.
         store_sales: Stores the sales marts that the run needs, as `stored_sales` and `month_mart_sales` do.
             Without it, sales are read from the source tables.
         reuse_marts: Take the sales and stock marts that an earlier run finished, instead of replacing them.
@@ -38,13 +37,14 @@ class Build:
         reuse_marts: bool = False,
         thresholds: Thresholds = DEFAULT_THRESHOLDS,
     ):
-        self.sources = with_loaded_tables(sources, warehouse)
+        self.sources = sources
         self.warehouse = warehouse
         self.thresholds = thresholds
         self.report_set = warehouse.report_set()
         self.stock = Stock(self.sources, warehouse, reuse_marts)
         self._store_sales = store_sales
         self._reuse_marts = reuse_marts
+        self._planned = SharedResults()
         self._published = SharedResults()
 
     @shared_property
@@ -74,9 +74,13 @@ class Build:
         """The candidates for moves between shops."""
         return staged(moves.candidates(self.stock.positions))
 
+    def rows(self, name: str) -> DataFrame:
+        """A report's rows, for another one to be made from without parsing its JSON."""
+        return self._planned.get(name, lambda: REPORTS[name](self))
+
     def report(self, name: str) -> DataFrame:
         """Publish a report unless this run already has, and return its rows from the published files."""
-        return self._published.get(name, lambda: self.report_set.publish(name, REPORTS[name](self)))
+        return self._published.get(name, lambda: self.report_set.publish(name, self.rows(name)))
 
     def publish(self, names: Iterable[str]) -> None:
         """Publish reports side by side; raise if one of them fails."""

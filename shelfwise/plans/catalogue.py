@@ -1,6 +1,7 @@
 """Every published report, by the job that owns it. Publishing a new report takes one entry here.
 
-Within a job the slowest reports come first, since they are started in this order.
+Within a job the slowest reports come first, since they are started in this order. A costly report
+that others are made from is staged as Parquet.
 """
 
 from collections.abc import Callable
@@ -15,6 +16,7 @@ from shelfwise.inventory import dead, moves, shortages, turnover, writeoffs
 from shelfwise.plans import overview
 from shelfwise.products import classes, rankings
 from shelfwise.sales import segments, summaries, trends
+from shelfwise.sources.folders import staged
 from shelfwise.suppliers import directory, purchases, returns
 from shelfwise.suppliers.attribution import attributed_sales
 
@@ -26,7 +28,7 @@ Reports = dict[str, Callable[["Build"], DataFrame]]
 SALES_REPORTS: Reports = {
     "kitchen_report": lambda build: segments.kitchen(build.sales),
     "store_trend_cubes": lambda build: summaries.store_cubes(build.sales),
-    "product_abc": lambda build: classes.abc(build.shop_cells),
+    "product_abc": lambda build: staged(classes.abc(build.shop_cells)),
     "product_xyz": lambda build: classes.xyz(build.month_cells),
     "sales_headline": lambda build: summaries.headline(build.sales),
     "sales_by_dimension": lambda build: summaries.by_dimensions(build.sales),
@@ -38,59 +40,60 @@ SALES_REPORTS: Reports = {
     "weekday_hour_heatmap": lambda build: summaries.heatmap(build.sales),
     "top_sold_product_months": lambda build: rankings.leader_series(build.month_cells, "revenue", "profit"),
     "store_top_products": lambda build: rankings.store_leaders(build.shop_cells),
-    "pareto_curve": lambda build: classes.pareto_points(build.report("product_abc")),
-    "abc_xyz_summary": lambda build: classes.class_summary(build.report("product_abc"), build.report("product_xyz")),
-    "product_cube_coverage": lambda build: rankings.cube_coverage(build.report("product_store_cube")),
+    "pareto_curve": lambda build: classes.pareto_points(build.rows("product_abc")),
+    "abc_xyz_summary": lambda build: classes.class_summary(build.rows("product_abc"), build.rows("product_xyz")),
+    "product_cube_coverage": lambda build: rankings.cube_coverage(build.rows("product_store_cube")),
 }
 
 INVENTORY_REPORTS: Reports = {
-    "cross_sell_shortlist": lambda build: best_seller_shortlist(build.sales, build.thresholds),
+    "cross_sell_shortlist": lambda build: staged(best_seller_shortlist(build.sales, build.thresholds)),
     "basket_category_pairs": lambda build: category_pairs(build.sales, build.thresholds),
-    "move_plan": lambda build: moves.plan(build.move_offers, build.thresholds),
-    "writeoff_summary": lambda build: writeoffs.summary(build.sources),
+    "move_plan": lambda build: staged(moves.plan(build.move_offers, build.thresholds)),
+    "writeoff_summary": lambda build: staged(writeoffs.summary(build.sources)),
     "writeoff_top_products": lambda build: writeoffs.largest(build.sources),
-    "shortage_list": lambda build: shortages.out_of_stock(build.stock.positions, build.thresholds),
+    "shortage_list": lambda build: staged(shortages.out_of_stock(build.stock.positions, build.thresholds)),
     "dead_stock_items": lambda build: build.stock.dead,
     "dead_stock_summary": lambda build: dead.summary(build.stock.dead),
     "off_matrix_dead_stock": lambda build: dead.outside_matrix(build.stock.dead),
-    "piece_shortages": lambda build: build.report("shortage_list").where("piece_goods"),
-    "nonpiece_shortages": lambda build: build.report("shortage_list").where("NOT piece_goods"),
-    "cross_sell_counts": lambda build: shortlist_counts(build.report("cross_sell_shortlist")),
-    "move_plan_audit": lambda build: moves.audit(build.move_offers, build.report("move_plan")),
-    "inventory_totals": lambda build: overview.inventory_totals(build.report, build.stock.as_of),
+    "piece_shortages": lambda build: build.rows("shortage_list").where("piece_goods"),
+    "nonpiece_shortages": lambda build: build.rows("shortage_list").where("NOT piece_goods"),
+    "cross_sell_counts": lambda build: shortlist_counts(build.rows("cross_sell_shortlist")),
+    "move_plan_audit": lambda build: staged(moves.audit(build.move_offers, build.rows("move_plan"))),
+    "inventory_totals": lambda build: overview.inventory_totals(build.rows, build.stock.as_of),
 }
 
 MATRIX_REPORTS: Reports = {
     "matrix_sheet_mirror": lambda build: matrix.mirror(build.sources.as_found("matrix_sheet")),
-    "matrix_status_counts": lambda build: matrix.status_counts(build.report("matrix_sheet_mirror")),
+    "matrix_status_counts": lambda build: matrix.status_counts(build.rows("matrix_sheet_mirror")),
 }
 
 PURCHASE_REPORTS: Reports = {
-    "sales_by_counterparty": lambda build: attributed_sales(build.sales, build.purchases, "counterparty"),
+    "sales_by_counterparty": lambda build: staged(attributed_sales(build.sales, build.purchases, "counterparty")),
     "sales_by_legal_entity": lambda build: attributed_sales(build.sales, build.purchases, "entity"),
     "purchases_by_dimension": lambda build: purchases.by_dimensions(build.purchases, build.sources),
     "top_purchased_product_months": lambda build: rankings.leader_series(build.purchases, "amount", "markup"),
     "supplier_bridge": lambda build: purchases.bridge(build.purchases),
     "purchase_coverage": lambda build: purchases.coverage(
-        build.purchases, build.report("sales_by_counterparty"), build.sources
+        build.purchases, build.rows("sales_by_counterparty"), build.sources
     ),
 }
 
 RETURN_REPORTS: Reports = {
-    "returns_cube": lambda build: returns.cube(build.sources),
+    "returns_cube": lambda build: staged(returns.cube(build.sources)),
     "returns_documents": lambda build: returns.documents(build.sources),
     "returns_ledger_months": lambda build: returns.ledger_months(build.sources),
     "return_terms": lambda build: directory.return_terms(build.sources),
-    "supplier_returns_by_scope": lambda build: returns.by_supplier(build.report("returns_cube"), build.sources),
-    "returns_totals": lambda build: returns.class_totals(build.report("returns_cube"), build.sources),
+    "supplier_returns_by_scope": lambda build: returns.by_supplier(build.rows("returns_cube"), build.sources),
+    "returns_by_dimension": lambda build: returns.by_dimensions(build.rows("returns_cube")),
+    "returns_totals": lambda build: returns.class_totals(build.rows("returns_cube"), build.sources),
 }
 
 OVERVIEW_REPORTS: Reports = {
     "month_comparison": lambda build: trends.compare_months(build.sales),
     "loss_making_products": lambda build: rankings.loss_makers(build.shop_cells),
-    "lost_sales": lambda build: shortages.priced(build.report("shortage_list"), build.sales.totals("product_name")),
+    "lost_sales": lambda build: shortages.priced(build.rows("shortage_list"), build.sales.totals("product_name")),
     "category_net_profit": lambda build: writeoffs.net_profit(
-        summaries.dimension_totals(build.sales, "category"), build.report("writeoff_summary")
+        summaries.dimension_totals(build.sales, "category"), build.rows("writeoff_summary")
     ),
     "overview_alerts": lambda build: overview.alerts(build.report),
 }

@@ -1,7 +1,9 @@
 """The daily build: matrix first, then marts and reports, and last the record that completes the set."""
 
+import json
 import logging
 from collections.abc import Iterable, Mapping
+from dataclasses import asdict
 from datetime import UTC, date, datetime
 from functools import partial
 
@@ -9,14 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.concurrency import run_together
+from shelfwise.functions.dates import local_time
 from shelfwise.functions.numbers import sum_or_zero
 from shelfwise.ingest import matrix
 from shelfwise.ingest.current import with_loaded_tables
 from shelfwise.inventory import stale
-from shelfwise.operators.shaping import one_row, stacked_by, with_empty_groups
+from shelfwise.inventory.marts import latest_snapshot_date
+from shelfwise.operators.shaping import stacked_by, with_empty_groups
 from shelfwise.plans.build import Build
 from shelfwise.plans.catalogue import JOBS, REPORTS
-from shelfwise.sales.marts import stored_sales
+from shelfwise.sales.marts import loaded_through, stored_sales
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import ReportSet, Warehouse
 from shelfwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
@@ -24,6 +28,8 @@ from shelfwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
 log = logging.getLogger(__name__)
 
 STALE_REPORT = "stale_stock_report"
+# Raised whenever a published report loses a column or changes the meaning of one.
+SCHEMA_VERSION = 1
 # The reports whose size is recorded with every build, each with the column that is totalled.
 MANIFEST = {
     "sales_by_dimension": "revenue",
@@ -46,24 +52,33 @@ class MissingReport(RuntimeError):
 
 
 def build_everything(
-    sources: Sources, warehouse: Warehouse, reuse_marts: bool = False, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    sources: Sources,
+    warehouse: Warehouse,
+    reuse_marts: bool = False,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    built_at: datetime | None = None,
 ) -> DataFrame:
-    """Sync the matrix, rebuild the marts, publish all reports, and return the manifest."""
+    """Sync the matrix, rebuild the marts, publish all reports, and return the manifest.
+
+    The set and its stale list are stamped with `built_at`, by default the time at which the build starts.
+    """
+    built_at = built_at or datetime.now(UTC)
     try:
         matrix.sync(sources, warehouse)
     except Exception:
         # Whatever is wrong with a hand-kept sheet, it must not cost the day's reports.
         log.exception("The matrix sync failed; going on with the stored matrix.")
+    sources = with_loaded_tables(sources, warehouse)
     build = Build(sources, warehouse, stored_sales, reuse_marts, thresholds)
-    _record_build(build, reports=[], built_at=None)
+    build.report_set.stamp(None)
     stale_rows, *_ = run_together(
-        partial(publish_stale, sources, warehouse), *(partial(build.publish, job) for job in JOBS)
+        partial(publish_stale, sources, warehouse, built_at=built_at), *(partial(build.publish, job) for job in JOBS)
     )
     require_reports(build.report_set, REPORTS)
 
     published = {name: stale_rows if name == STALE_REPORT else build.report(name) for name in MANIFEST}
     manifest = build.report_set.publish("manifest", _manifest(published))
-    _record_build(build, reports=sorted(REPORTS), built_at=datetime.now(UTC))
+    _record_build(build, built_at)
     return manifest
 
 
@@ -73,12 +88,14 @@ def publish_stale(
     as_of: date | None = None,
     window_months: int = stale.WINDOW_MONTHS,
     min_days: int = stale.MIN_IDLE_DAYS,
+    built_at: datetime | None = None,
 ) -> DataFrame:
     """Publish the stale list apart from the report set, since it is larger than all the rest."""
     reports = warehouse.report_set("stale")
-    idle = stale.idle_stock(with_loaded_tables(sources, warehouse), as_of, window_months, min_days)
-    rows = reports.publish(STALE_REPORT, idle)
+    as_of, _ = run_together(lambda: as_of or latest_snapshot_date(sources), lambda: reports.stamp(None))
+    rows = reports.publish(STALE_REPORT, stale.idle_stock(sources, as_of, window_months, min_days))
     reports.publish_figures("stale_totals", stale.totals(rows))
+    reports.stamp(built_at or datetime.now(UTC), as_of=F.lit(as_of).cast("date"))
     return rows
 
 
@@ -97,11 +114,14 @@ def _manifest(published: Mapping[str, DataFrame]) -> DataFrame:
     return reports.agg(F.count("row").alias("row_count"), sum_or_zero("amount").cast("double").alias("total"))
 
 
-def _record_build(build: Build, reports: list[str], built_at: datetime | None) -> None:
-    """Tell readers what the set holds. While `built_at` is null the set is being rewritten."""
-    record = one_row(build.sources.spark).select(
-        F.lit(build.sources.year).alias("year"),
-        F.lit(built_at).cast("timestamp").alias("built_at"),
-        F.lit(reports).cast("array<string>").alias("reports"),
+def _record_build(build: Build, built_at: datetime) -> None:
+    """Tell readers what the set holds, and an audit which lines and thresholds it came from."""
+    build.report_set.stamp(
+        built_at,
+        year=F.lit(build.sources.year),
+        schema_version=F.lit(SCHEMA_VERSION),
+        reports=F.lit(sorted(REPORTS)),
+        period_end=F.lit(build.sales.period.end).cast("date"),
+        loaded_through=local_time(loaded_through(build.warehouse)).cast("string"),
+        thresholds=F.lit(json.dumps(asdict(build.thresholds))),
     )
-    build.report_set.publish("build", record)

@@ -1,4 +1,4 @@
-"""The first page: totals and alerts, read from published reports so that they match what readers see."""
+"""The first page: totals, and alerts that are read from published reports so that they match what readers see."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.goods import NO_CATEGORY
 from shelfwise.functions.numbers import sum_or_zero
+from shelfwise.inventory import shortages, writeoffs
+from shelfwise.inventory.marts import Stock, dead_stock
 from shelfwise.operators.shaping import stacked, stacked_by
+from shelfwise.products import rankings
+from shelfwise.sales.marts import Sales
+from shelfwise.sales.summaries import dimension_totals
+from shelfwise.sales.trends import compare_months
+from shelfwise.slicing.filters import Slice
+from shelfwise.slicing.sliced import narrowed
+from shelfwise.sources.folders import staged
 
 Published = Callable[[str], DataFrame]
 
@@ -122,10 +131,24 @@ def alerts(published: Published) -> DataFrame:
     return raised.select("alert", "severity", "cases", "amount", "worst_case", "report", "advice")
 
 
-def inventory_totals(published: Published, stock_as_of: date | None) -> DataFrame:
+def watched_reports(sales: Sales, stock: Stock, selection: Slice) -> dict[str, DataFrame]:
+    """The reports behind the alerts as they are under filters. These are not published."""
+    sources, chosen, positions = sales.sources, narrowed(sales, selection), staged(stock.positions)
+    dead, missing = (selection.of(report(positions), sources) for report in (dead_stock, shortages.out_of_stock))
+    written_off = writeoffs.summary(sources, selection)
+    return {
+        "loss_making_products": rankings.loss_makers(chosen.by_product_and_shop()),
+        "lost_sales": shortages.priced(missing, sales.totals("product_name")),
+        "category_net_profit": staged(writeoffs.net_profit(dimension_totals(chosen, "category"), written_off)),
+        "dead_stock_items": dead,
+        "month_comparison": staged(compare_months(chosen)),
+    }
+
+
+def inventory_totals(report_rows: Published, stock_as_of: date | None) -> DataFrame:
     """One row of `INVENTORY_TOTALS`. It fails if the two shortage lists together lack a row."""
     rows = stacked(
-        published(report).selectExpr(*(f"{amount} AS {total}" for total, amount in amounts.items()))
+        report_rows(report).selectExpr(*(f"{amount} AS {total}" for total, amount in amounts.items()))
         for report, amounts in INVENTORY_TOTALS.items()
     )
     as_of = F.lit(stock_as_of).cast("date").alias("stock_as_of")

@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.ingest import stock
+from shelfwise.ingest.current import opened, with_loaded_tables
 from shelfwise.inventory import stale
-from shelfwise.inventory.marts import latest_snapshot_date
+from shelfwise.inventory.marts import Stock, latest_snapshot_date
 from shelfwise.operators.shaping import as_doubles
 from shelfwise.plans import catalogue, daily, overview
 from shelfwise.plans.build import Build
-from shelfwise.sales.marts import month_mart_sales, stored_sales
+from shelfwise.plans.release import go_live
+from shelfwise.sales.marts import SummedSales, month_mart_sales, stored_sales
+from shelfwise.slicing.filters import EVERYTHING, Slice
 from shelfwise.sources.tables import REPORT_YEAR, Sources
 from shelfwise.sources.warehouse import Warehouse
 from shelfwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
@@ -28,14 +31,19 @@ def daily_build(
     output_dir: str | None = None,
     reuse_marts: bool = False,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    live_dir: str | None = None,
 ) -> DataFrame:
     """Sync the matrix, rebuild the marts and publish every report; return the sizes of the main ones.
 
     A product sheet that cannot be synced is passed over, but any failing report stops the build. The result has
-    a row count and a control total for twelve reports, read back from their published files.
+    a row count and a control total for twelve reports, read back from their published files. With
+    `live_dir`, the finished set replaces the live one there if it is complete, fresh and adds up.
     """
-    sources, warehouse = Sources(spark, data_dir, year), Warehouse(spark, output_dir)
-    return daily.build_everything(sources, warehouse, reuse_marts, thresholds)
+    sources, warehouse = opened(spark, data_dir, output_dir, year)
+    manifest = daily.build_everything(sources, warehouse, reuse_marts, thresholds)
+    if live_dir:
+        go_live(warehouse.root, live_dir)
+    return manifest
 
 
 def full_update(
@@ -44,15 +52,17 @@ def full_update(
     year: int = REPORT_YEAR,
     output_dir: str | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    live_dir: str | None = None,
 ) -> DataFrame:
     """Load the waiting stock reports and, if that succeeds, run the daily build on the new stock.
 
     The result is the daily build's manifest, with the date of the stock that the reports now describe.
     """
     sources, warehouse = Sources(spark, data_dir, year), Warehouse(spark, output_dir)
-    restocked = sources.with_table(stock.SNAPSHOTS, stock.load(sources, warehouse))
-    manifest = daily.build_everything(restocked, warehouse, thresholds=thresholds)
-    return manifest.withColumn("stock_as_of", F.lit(latest_snapshot_date(restocked)).cast("date"))
+    stock.load(sources, warehouse)
+    manifest = daily_build(spark, data_dir, year, warehouse.root.path, thresholds=thresholds, live_dir=live_dir)
+    as_of = latest_snapshot_date(with_loaded_tables(sources, warehouse))
+    return manifest.withColumn("stock_as_of", F.lit(as_of).cast("date"))
 
 
 def sales_report_job(
@@ -67,7 +77,7 @@ def sales_report_job(
     The single row gives the period, its totals and margin, distinct counts, and the revenue of products that
     the matrix does not know.
     """
-    build = Build(Sources(spark, data_dir, year), Warehouse(spark, output_dir), stored_sales, reuse_marts)
+    build = Build(*opened(spark, data_dir, output_dir, year), stored_sales, reuse_marts)
     build.publish(catalogue.SALES_REPORTS)
     return as_doubles(build.report("sales_headline"))
 
@@ -84,8 +94,7 @@ def inventory_report_job(
 
     The job fails rather than publish a move plan that breaks a budget, or shortage lists that lose a row.
     """
-    sources, warehouse = Sources(spark, data_dir, year), Warehouse(spark, output_dir)
-    build = Build(sources, warehouse, reuse_marts=reuse_marts, thresholds=thresholds)
+    build = Build(*opened(spark, data_dir, output_dir, year), reuse_marts=reuse_marts, thresholds=thresholds)
     build.publish(catalogue.INVENTORY_REPORTS)
     return as_doubles(build.report("inventory_totals"))
 
@@ -102,7 +111,7 @@ def purchase_report_job(
     The single row shows what share of purchases has a brand in the matrix, how far their total is from the
     ledger's, and how much revenue could be attributed without splitting.
     """
-    build = Build(Sources(spark, data_dir, year), Warehouse(spark, output_dir), month_mart_sales, reuse_marts)
+    build = Build(*opened(spark, data_dir, output_dir, year), month_mart_sales, reuse_marts)
     build.publish(catalogue.PURCHASE_REPORTS)
     return as_doubles(build.report("purchase_coverage"))
 
@@ -114,7 +123,7 @@ def returns_report_job(
 
     `unmapped_amount` is the part whose brand is unknown. Only the row "all" is compared with the ledger.
     """
-    build = Build(Sources(spark, data_dir, year), Warehouse(spark, output_dir))
+    build = Build(*opened(spark, data_dir, output_dir, year))
     build.publish(catalogue.RETURN_REPORTS)
     return as_doubles(build.report("returns_totals"))
 
@@ -131,17 +140,25 @@ def stale_stock_report(
 
     `as_of` is the snapshot's date, by default the latest; sales are looked for in the `window_months` before it.
     """
-    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, output_dir)
-    return as_doubles(daily.publish_stale(sources, warehouse, as_of, window_months, min_days))
+    return as_doubles(daily.publish_stale(*opened(spark, data_dir, output_dir), as_of, window_months, min_days))
 
 
 def overview_alerts(
-    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    year: int = REPORT_YEAR,
+    output_dir: str | None = None,
+    selection: Slice = EVERYTHING,
 ) -> DataFrame:
     """Publish the reports that the alerts watch, and return what needs the owner's attention today.
 
     Each raised alert is one row, with its severity, number of cases, money at stake, worst case and advice.
+    With a `selection`, the alerts are those of that part of the chain, and nothing is published.
     """
-    build = Build(Sources(spark, data_dir, year), Warehouse(spark, output_dir), month_mart_sales)
+    sources, warehouse = opened(spark, data_dir, output_dir, year)
+    if selection.in_use():
+        reports = overview.watched_reports(SummedSales(sources), Stock(sources), selection)
+        return as_doubles(overview.alerts(reports.get))
+    build = Build(sources, warehouse, month_mart_sales)
     build.publish({alert.report for alert in overview.ALERTS.values()})
     return as_doubles(build.report("overview_alerts"))

@@ -4,18 +4,27 @@ Reports ask a `Sales` object for lines, sums or receipt counts, and do not care
 from. A single report computes them from the source tables; a job stores the marts once and reads those.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.concurrency import run_together, shared_property
+from shelfwise.functions.numbers import sums
 from shelfwise.operators.grouping import Grains, grain_keys
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.shaping import stacked
 from shelfwise.sales.labels import LABELS, labelled_sums
-from shelfwise.sales.lines import MONTH_KEYS, conformed_lines, month_cells, summed
-from shelfwise.sales.period import Period
+from shelfwise.sales.lines import (
+    MEASURES,
+    MONTH_KEYS,
+    conformed_lines,
+    is_kitchen_sale,
+    latest_arrival,
+    month_cells,
+    summed,
+)
+from shelfwise.sales.period import Period, day_mask
 from shelfwise.sales.receipts import CUBE_GRAINS, count_receipts, receipt_cube, summarise
 from shelfwise.sources.folders import Folder, staged
 from shelfwise.sources.tables import Sources
@@ -57,6 +66,11 @@ class Sales:
         """Conformed lines, for reports that need no category or supplier."""
         return conformed_lines(self.sources)
 
+    @property
+    def plain_facts(self) -> DataFrame:
+        """The cheapest rows at hand that add up to `plain_lines` by month, shop, kind of trade and product."""
+        return self.plain_lines
+
     @shared_property
     def products(self) -> DataFrame:
         """One staged row per name, with its labels and revenue."""
@@ -70,7 +84,7 @@ class Sales:
     @shared_property
     def months(self) -> DataFrame:
         """The month mart: sums by month, shop, barcode and name."""
-        return with_labels(month_cells(self.plain_lines), self.products).select(*MONTH_COLUMNS)
+        return with_labels(month_cells(self.plain_facts), self.products).select(*MONTH_COLUMNS)
 
     @property
     def facts(self) -> DataFrame:
@@ -109,6 +123,38 @@ class Sales:
         return summarise(self.facts, self.receipts(grains), grains, *key_measures)
 
 
+class SummedSales(Sales):
+    """Sales for a report that needs several kinds of sums. One scan stages cells that serve them all.
+
+    Labels, sums, barcodes and the period come from the cells; only receipt counts read the lines again.
+    """
+
+    @shared_property
+    def plain_facts(self) -> DataFrame:
+        """The staged cells."""
+        cells = self.plain_lines.groupBy(*MONTH_KEYS, "wholesale").agg(*sums(*MEASURES), day_mask("sale_date"))
+        return staged(cells).withColumn("kitchen", is_kitchen_sale())
+
+    @shared_property
+    def products(self) -> DataFrame:
+        """One staged row per name, with its labels and revenue."""
+        return staged(labelled_sums(self.plain_facts, self.sources).drop("profit", "quantity"))
+
+    @property
+    def facts(self) -> DataFrame:
+        """The cells with their product's labels."""
+        return with_labels(self.plain_facts, self.products)
+
+    @shared_property
+    def period(self) -> Period:
+        """The days on which something was sold."""
+        return Period.of_masks(self.plain_facts, self.sources.year)
+
+    def totals(self, *keys: str) -> DataFrame:
+        """Revenue, profit and quantity by any of the month mart's columns."""
+        return summed(self.plain_facts if set(keys).isdisjoint(LABELS) else self.facts, *keys)
+
+
 class MonthMartSales(Sales):
     """Sales whose sums come from a stored month mart, and whose lines from the source tables."""
 
@@ -155,7 +201,16 @@ def with_labels(rows: DataFrame, products: DataFrame) -> DataFrame:
 
 def store_line_mart(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """Replace the line mart, with one partition per day. It is not sorted, so a receipt's lines stay together."""
-    return warehouse.replace(LINE_MART, Sales(sources).lines, partition_by="sale_date")
+    lines, arrival = run_together(lambda: Sales(sources).lines, lambda: latest_arrival(sources.table("receipt_lines")))
+    stored = warehouse.replace(LINE_MART, lines, partition_by="sale_date")
+    warehouse.note(LINE_MART, "loaded_through", arrival)
+    return stored
+
+
+def loaded_through(warehouse: Warehouse) -> datetime | None:
+    """When the last lines arrived that the stored line mart was made from."""
+    noted = warehouse.noted(LINE_MART, "loaded_through")
+    return datetime.fromisoformat(noted) if noted else None
 
 
 def month_mart_sales(sources: Sources, warehouse: Warehouse, reuse: bool = False) -> MonthMartSales:

@@ -6,7 +6,7 @@ WITH chosen AS (
     WHERE last_day(sale_date) <= (SELECT max(sale_date) FROM sales_line_mart)
 ), totals AS (
     SELECT
-        dimension, member, latest AS mo, latest - 1 AS base_mo,
+        dimension, member, latest AS mo, nullif(latest - 1, 0) AS base_mo,
         sum(if(l.mo = latest, revenue, 0)) AS revenue, sum(if(l.mo < latest, revenue, 0)) AS base_revenue
     FROM dimension_lines l
     JOIN chosen ON l.mo IN (latest, latest - 1)

@@ -1,10 +1,17 @@
 """The part of the report year that the data covers."""
 
 import calendar
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def day_mask(day: str) -> Column:
+    """An aggregate over the rows of one month: a bit for each day of the month that occurs."""
+    return F.expr(f"bit_or(shiftleft(1L, dayofmonth(`{day}`))) AS day_mask")
 
 
 @dataclass(frozen=True)
@@ -18,6 +25,16 @@ class Period:
         """Read the period from one year's rows, which gives at most 366 dates."""
         return cls(frozenset(row[0] for row in rows_of_year.select(day).distinct().collect()))
 
+    @classmethod
+    def of_masks(cls, cells: DataFrame, year: int) -> "Period":
+        """Read the period from one year's cells, which have a `mo` and a `day_mask`."""
+        masks = cells.groupBy("mo").agg(F.bit_or("day_mask")).collect()
+        return cls(frozenset(date(year, month, day) for month, mask in masks for day in range(32) if mask >> day & 1))
+
+    def within(self, months: Collection[int]) -> "Period":
+        """The days of the given months; all days if none is given."""
+        return Period(frozenset(day for day in self.days if not months or day.month in months))
+
     @property
     def start(self) -> date | None:
         """The first day, or None without data."""

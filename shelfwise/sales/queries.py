@@ -4,14 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.ingest.current import opened
 from shelfwise.operators.shaping import as_doubles
-from shelfwise.sales import estimates, segments, summaries, trends
-from shelfwise.sales.marts import CUBE_MART, Sales, month_mart_sales, store_line_mart
+from shelfwise.sales import discounts, estimates, segments, summaries, trends
+from shelfwise.sales.marts import CUBE_MART, Sales, SummedSales, month_mart_sales, store_line_mart
 from shelfwise.sales.receipts import receipt_cube
 from shelfwise.slicing.filters import EVERYTHING, Slice
 from shelfwise.slicing.sliced import sales_in
 from shelfwise.sources.tables import REPORT_YEAR, Sources
-from shelfwise.sources.warehouse import Warehouse
 
 
 def sales_line_mart(
@@ -22,14 +22,14 @@ def sales_line_mart(
     Lines without a product name, and lines of sites that are not shops, are left out. Repeats and refunds stay;
     `profit` is null where the cost is unknown.
     """
-    return as_doubles(store_line_mart(Sources(spark, data_dir, year), Warehouse(spark, output_dir)))
+    return as_doubles(store_line_mart(*opened(spark, data_dir, output_dir, year)))
 
 
 def sales_month_mart(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """Store sales by month, shop, barcode and name, from which every additive report can be summed."""
-    return as_doubles(month_mart_sales(Sources(spark, data_dir, year), Warehouse(spark, output_dir)).months)
+    return as_doubles(month_mart_sales(*opened(spark, data_dir, output_dir, year)).months)
 
 
 def receipt_count_cube(
@@ -39,8 +39,8 @@ def receipt_count_cube(
 
     `grain` names the columns that a row is grouped by; the others are null.
     """
-    cube = receipt_cube(Sales(Sources(spark, data_dir, year)).lines)
-    return as_doubles(Warehouse(spark, output_dir).replace(CUBE_MART, cube))
+    sources, warehouse = opened(spark, data_dir, output_dir, year)
+    return as_doubles(warehouse.replace(CUBE_MART, receipt_cube(Sales(sources).lines)))
 
 
 def sales_by_dimension(
@@ -50,7 +50,7 @@ def sales_by_dimension(
 
     There is one row per `dimension` and `member`. Each dimension's revenue adds up to the chain's.
     """
-    return as_doubles(summaries.by_dimensions(sales_in(Sources(spark, data_dir, year), selection)))
+    return as_doubles(summaries.by_dimensions(sales_in(Sources(spark, data_dir, year), selection, SummedSales)))
 
 
 def dimension_month_trends(
@@ -61,7 +61,7 @@ def dimension_month_trends(
     A change of up to 2% either way is flat. `partial` marks a last month that is still running, whose fall
     means nothing yet.
     """
-    return as_doubles(trends.month_trends(sales_in(Sources(spark, data_dir, year), selection)))
+    return as_doubles(trends.month_trends(sales_in(Sources(spark, data_dir, year), selection, SummedSales)))
 
 
 def month_comparison(
@@ -73,7 +73,8 @@ def month_comparison(
     selection: Slice = EVERYTHING,
 ) -> DataFrame:
     """Revenue of one month against another; by default the latest complete month against the one before."""
-    return as_doubles(trends.compare_months(sales_in(Sources(spark, data_dir, year), selection), month, base_month))
+    sales = sales_in(Sources(spark, data_dir, year), selection, SummedSales)
+    return as_doubles(trends.compare_months(sales, month, base_month))
 
 
 def store_trend_cubes(
@@ -84,7 +85,7 @@ def store_trend_cubes(
     The year's rows have a null `mo`. They count receipts and barcodes afresh, since those do not add up over
     months.
     """
-    return as_doubles(summaries.store_cubes(sales_in(Sources(spark, data_dir, year), selection)))
+    return as_doubles(summaries.store_cubes(sales_in(Sources(spark, data_dir, year), selection, SummedSales)))
 
 
 def weekday_hour_heatmap(
@@ -118,6 +119,15 @@ def year_over_year(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR)
     return as_doubles(trends.against_prior_year(Sources(spark, data_dir, year)))
 
 
+def sales_net_of_discounts(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """How far list prices overstate revenue, by month, shop and category, going by the ledger's discounts.
+
+    Only `covered_revenue`, whose receipts the ledger has, gets a discount; nothing is estimated for the rest.
+    The row of nulls holds the discounts that fit no lines.
+    """
+    return as_doubles(discounts.net_revenue(SummedSales(Sources(spark, data_dir, year))))
+
+
 def kitchen_report(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING
 ) -> DataFrame:
@@ -140,8 +150,9 @@ def focus_group_report(
 
     `groups` maps each group's name to a SQL condition on the columns of the line mart.
     """
-    report = segments.focus_groups(Sales(Sources(spark, data_dir, year)), groups)
-    return as_doubles(Warehouse(spark, output_dir).report_set("focus").publish("focus_group_report", report))
+    sources, warehouse = opened(spark, data_dir, output_dir, year)
+    report = segments.focus_groups(Sales(sources), groups)
+    return as_doubles(warehouse.report_set("focus").publish("focus_group_report", report))
 
 
 def approx_receipt_counts(
@@ -152,8 +163,9 @@ def approx_receipt_counts(
     There is a row for each selection and month, and one with a null `mo` for the year. The error is typically
     below 1%.
     """
-    sketches = estimates.receipt_sketches(Sales(Sources(spark, data_dir, year)))
-    return estimates.category_pair_receipts(Warehouse(spark, output_dir).replace("receipt_sketches", sketches))
+    sources, warehouse = opened(spark, data_dir, output_dir, year)
+    sketches = warehouse.replace("receipt_sketches", estimates.receipt_sketches(Sales(sources)))
+    return estimates.category_pair_receipts(sketches)
 
 
 def approx_receipt_quantiles(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:

@@ -54,7 +54,7 @@ def month_trends(sales: Sales) -> DataFrame:
 def compare_months(sales: Sales, month: int | None = None, base_month: int | None = None) -> DataFrame:
     """Set any month's revenue against any other's, for the chain and each category, shop and supplier.
 
-    By default the latest complete month is set against the month before it.
+    By default the latest complete month is set against the month before it. January has none.
     """
     facts, current = run_together(lambda: sales.facts, lambda: month or max(sales.period.complete_months, default=0))
     base = base_month or current - 1
@@ -62,7 +62,7 @@ def compare_months(sales: Sales, month: int | None = None, base_month: int | Non
         summed(facts.where(F.col("mo").isin(current, base)), *GOODS_AND_SHOPS, "mo"),
         {"network": (), **dimension_grains(GOODS_AND_SHOPS)},
         F.lit(current).alias("current_mo"),
-        F.lit(base).alias("base_mo"),
+        F.lit(base or None).cast("int").alias("base_mo"),
         sum_or_zero("revenue", where=F.col("mo") == current).alias("revenue"),
         sum_or_zero("revenue", where=F.col("mo") == base).alias("base_revenue"),
     )

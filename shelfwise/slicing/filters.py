@@ -1,20 +1,41 @@
 """The filters that a reader can put on a mart."""
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.conform import with_wholesale
+from shelfwise.operators.joins import lookup
+from shelfwise.sources.tables import Sources
+
+# The column that each filter tests.
+FILTER_COLUMNS = {
+    "months": "mo",
+    "stores": "store",
+    "categories": "category",
+    "suppliers": "supplier",
+    "abc_classes": "abc",
+    "site_classes": "site_class",
+    "search": "product_name",
+    "in_matrix": "in_matrix",
+    "wholesale": "wholesale",
+}
+
+
+class UnsupportedFilter(ValueError):
+    """A filter has no meaning for the rows that it was put on."""
+
 
 @dataclass(frozen=True)
 class Slice:
     """Filters that must all hold. An empty list does not filter; a None in a list matches nothing.
 
-    A slice applies to any mart that has the columns it uses: sales, purchases or returns.
-    `search` is looked for in product names, ignoring case.
+    A slice applies to sales, purchases, returns or stock. A filter that has no meaning there, such as
+    months for today's stock, is refused by name. `search` is looked for in product names, ignoring case.
     """
 
     months: Sequence[int] = ()
@@ -42,14 +63,37 @@ class Slice:
         """All the filters."""
         return self.place_condition() & self.goods_condition()
 
-    def of(self, mart: DataFrame) -> DataFrame:
-        """The mart's rows in this slice."""
-        return mart.where(self.condition())
+    def in_use(self) -> list[str]:
+        """The names of the filters that are set."""
+        return [name for name in FILTER_COLUMNS if getattr(self, name) or getattr(self, name) is False]
+
+    def check(self, columns: Collection[str]) -> None:
+        """Raise `UnsupportedFilter` unless rows with these columns can be put to every filter in use."""
+        if refused := [name for name in self.in_use() if FILTER_COLUMNS[name] not in columns]:
+            raise UnsupportedFilter(f"This report cannot be filtered by {', '.join(refused)}.")
+
+    def of(self, mart: DataFrame, sources: Sources | None = None) -> DataFrame:
+        """The mart's rows in this slice. With `sources`, flags that the mart lacks are looked up."""
+        rows = filterable(mart, [self], sources) if sources else mart
+        self.check(rows.columns)
+        return rows.where(self.condition()).select(*mart.columns) if self.in_use() else mart
 
 
 EVERYTHING = Slice()
 
 
+def filterable(rows: DataFrame, slices: Iterable[Slice], sources: Sources) -> DataFrame:
+    """Give rows with a `store` and `barcode` the flags that the slices test, or refuse a slice that needs more."""
+    for selection in slices:
+        if selection.wholesale is not None and "wholesale" not in rows.columns:
+            rows = with_wholesale(rows, sources)
+        if selection.in_matrix is not None and "in_matrix" not in rows.columns:
+            listed = sources.table("assortment_matrix").selectExpr("barcode", "true AS in_matrix").distinct()
+            rows = lookup(rows, listed, "barcode").fillna({"in_matrix": False})
+        selection.check(rows.columns)
+    return rows
+
+
 def _all_allowed(allowed: Mapping[str, Sequence]) -> Column:
     tests = (F.col(column).isin(list(values)) for column, values in allowed.items() if values)
     return reduce(operator.and_, tests, F.lit(True))

@@ -1,4 +1,4 @@
-"""The report builder's tables. Column values are always given, so no pivot runs a job to find them."""
+"""Tables with fixed columns. Their values are always given, so no pivot runs a job to find them."""
 
 from collections.abc import Mapping
 
@@ -12,6 +12,7 @@ from shelfwise.operators.grouping import by_dimension
 from shelfwise.sales.marts import Sales
 from shelfwise.sales.period import Period
 from shelfwise.sales.trends import direction
+from shelfwise.slicing.builder import METRICS
 from shelfwise.slicing.filters import EVERYTHING, Slice
 from shelfwise.sources.folders import staged
 from shelfwise.sources.tables import Sources
@@ -24,17 +25,19 @@ MONTH_COLUMNS = {month: f"m{month:02}" for month in range(1, 13)}
 FLAT_GROWTH = 0.05
 
 
-def sales_by_months(sales: Sales) -> DataFrame:
-    """Revenue of each product, category, supplier and shop with months as columns; then share, margin and trend."""
-    goods = _monthly(sales.totals(*GOODS.values(), "mo"), GOODS, "revenue", "profit")
-    shops = _monthly(sales.totals("store", "mo"), SITES, "revenue", "profit")
+def sales_by_months(sales: Sales, measure: str = "revenue") -> DataFrame:
+    """A measure of each product, category, supplier and shop with months as columns; then share, margin and trend."""
+    amounts = {"amount": _checked(measure, "sales"), "gain": "profit", "base": "revenue"}
+    goods = _monthly(sales.totals(*GOODS.values(), "mo"), GOODS, amounts)
+    shops = _monthly(sales.totals("store", "mo"), SITES, amounts)
     table, period = run_together(lambda: _month_table(goods.unionByName(shops), "margin_pct"), lambda: sales.period)
     return table.withColumn("trend", _trend(period))
 
 
-def purchases_by_months(sources: Sources, selection: Slice = EVERYTHING) -> DataFrame:
-    """The same table for the amount purchased, with the markup in place of the margin."""
-    monthly = _monthly(selection.of(purchase_lines(sources)), GOODS | SITES, "amount", "markup")
+def purchases_by_months(sources: Sources, selection: Slice = EVERYTHING, measure: str = "amount") -> DataFrame:
+    """The same table for purchases, with the markup in place of the margin."""
+    amounts = {"amount": _checked(measure, "purchases"), "gain": "markup", "base": "amount"}
+    monthly = _monthly(selection.of(purchase_lines(sources), sources), GOODS | SITES, amounts)
     delivered = in_year(sources.table("purchase_lines"), "incoming_datetime", sources.year)
     table, period = run_together(
         lambda: _month_table(monthly, "markup_pct"), lambda: Period.of(delivered, F.to_date("incoming_datetime"))
@@ -51,15 +54,21 @@ def crossed(
     return table.withColumn("share_pct", percent("total", table.agg(F.sum("total")).scalar()))
 
 
-def _monthly(rows: DataFrame, dimensions: Mapping[str, str], amount: str, gain: str) -> DataFrame:
-    return by_dimension(rows, dimensions, F.sum(amount).alias("amount"), F.sum(gain).alias("gain"), per=["mo"])
+def _checked(measure: str, source: str) -> str:
+    if measure not in METRICS[source]:
+        raise ValueError(f"measure must be one of: {', '.join(METRICS[source])}")
+    return measure
+
+
+def _monthly(rows: DataFrame, dimensions: Mapping[str, str], amounts: Mapping[str, str]) -> DataFrame:
+    return by_dimension(rows, dimensions, *(F.sum(column).alias(name) for name, column in amounts.items()), per=["mo"])
 
 
 def _month_table(monthly: DataFrame, gain_pct: str) -> DataFrame:
-    figures = (*_spread("amount", "mo", MONTH_COLUMNS), F.sum("gain").alias("gain"))
+    figures = (*_spread("amount", "mo", MONTH_COLUMNS), percent(F.sum("gain"), F.sum("base")).alias(gain_pct))
     members = staged(monthly.groupBy("dimension", "member").agg(*figures))
     whole = members.where("dimension = 'store'").agg(F.sum("total")).scalar()
-    return members.withColumns({"share_pct": percent("total", whole), gain_pct: percent("gain", "total")}).drop("gain")
+    return members.select(*members.columns[:-1], percent("total", whole).alias("share_pct"), gain_pct)
 
 
 def _spread(amount: str, dimension: str, columns: Mapping[object, str]) -> list[Column]:

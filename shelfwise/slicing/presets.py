@@ -1,20 +1,28 @@
-"""The slices that are reported when the caller names none. Their members are chosen from the data."""
+"""The slices and reports that are given when the caller names none. Slices take their members from the data."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.concurrency import run_together
+from shelfwise.functions.goods import OWN_PRODUCTION
 from shelfwise.functions.numbers import sums
 from shelfwise.sales.marts import Sales
+from shelfwise.slicing.builder import Request
 from shelfwise.slicing.filters import Slice
 
+DEFAULT_REQUESTS = {
+    "category_profit": Request("sales", "profit", "category", first_month=3, last_month=5),
+    "own_made_units": Request("sales", "quantity", "store", selection=Slice(categories=OWN_PRODUCTION)),
+    "product_stores": Request("sales", "revenue", "product_name", "store", first_month=7, last_month=8),
+    "brand_purchases": Request("purchases", "amount", "supplier", last_month=6),
+    "product_units": Request("purchases", "quantity", "product_name"),
+    "site_markup": Request("purchases", "markup", "store", "category", first_month=4, last_month=8),
+}
+
 
 def default_slices(sales: Sales) -> dict[str, Slice]:
     """Nine slices that between them use every sales filter, built from the first shops and top categories."""
-    (first, second, third), categories = run_together(
-        lambda: first_stores(sales.plain_lines, 3), lambda: best_sellers(sales.products, "category", 2)
-    )
-    suppliers = best_sellers(Slice(categories=categories[:1]).of(sales.products), "supplier", 1)
+    (first, second, third), categories, suppliers = _leading_members(sales)
     return {
         "all": Slice(),
         "one_store": Slice(stores=[first]),
@@ -28,6 +36,19 @@ def default_slices(sales: Sales) -> dict[str, Slice]:
     }
 
 
+def default_stock_slices(sales: Sales) -> dict[str, Slice]:
+    """Six slices of stock, over the same shops, categories and supplier as `default_slices`."""
+    stores, categories, suppliers = _leading_members(sales)
+    return {
+        "all": Slice(),
+        "one_store": Slice(stores=stores[:1]),
+        "three_stores": Slice(stores=stores),
+        "category": Slice(categories=categories[:1]),
+        "supplier": Slice(suppliers=suppliers),
+        "stores_categories": Slice(stores=stores, categories=categories),
+    }
+
+
 def first_stores(rows: DataFrame, count: int) -> list[str | None]:
     """The first shops by name, padded with None."""
     return _first(rows.select("store").distinct().orderBy("store"), count)
@@ -38,6 +59,14 @@ def best_sellers(rows: DataFrame, column: str, count: int) -> list[str | None]:
     return _first(rows.groupBy(column).agg(*sums("revenue")).orderBy(F.desc("revenue"), column), count)
 
 
+def _leading_members(sales: Sales) -> tuple[list[str | None], ...]:
+    """The first three shops, the top two categories, and the top category's top supplier."""
+    stores, categories = run_together(
+        lambda: first_stores(sales.plain_facts, 3), lambda: best_sellers(sales.products, "category", 2)
+    )
+    return stores, categories, best_sellers(Slice(categories=categories[:1]).of(sales.products), "supplier", 1)
+
+
 def _first(ordered: DataFrame, count: int) -> list[str | None]:
     values = [row[0] for row in ordered.take(count)]
     return values + [None] * (count - len(values))

@@ -5,15 +5,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.concurrency import run_together
 from shelfwise.functions.goods import OWN_PRODUCTION
+from shelfwise.ingest.current import opened
+from shelfwise.inventory.marts import Stock
 from shelfwise.operators.shaping import as_doubles
-from shelfwise.sales.marts import Sales
-from shelfwise.slicing import controls, pivots, views
+from shelfwise.sales.marts import Sales, SummedSales
+from shelfwise.slicing import builder, controls, pivots, stock, views
 from shelfwise.slicing.filters import EVERYTHING, Slice
-from shelfwise.slicing.presets import default_slices
+from shelfwise.slicing.presets import DEFAULT_REQUESTS, default_slices, default_stock_slices
 from shelfwise.slicing.sliced import sales_in
+from shelfwise.sources.folders import staged
 from shelfwise.sources.tables import REPORT_YEAR, Sources
-from shelfwise.sources.warehouse import Warehouse
 
 OWN_PRODUCTION_COLUMNS = {category: category.lower().replace("-", "_") for category in OWN_PRODUCTION}
 
@@ -26,7 +29,7 @@ def slice_kpis(
     Receipts are counted exactly under any filters. The average receipt leaves wholesale out unless the slice
     has nothing else; `basis` says which applies.
     """
-    sales = Sales(Sources(spark, data_dir, year))
+    sales = SummedSales(Sources(spark, data_dir, year))
     return as_doubles(views.headlines(sales, slices or default_slices(sales)))
 
 
@@ -34,10 +37,35 @@ def slice_tables(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, slices: Mapping[str, Slice] | None = None
 ) -> DataFrame:
     """The month, category, shop and product tables of each named slice, by default of nine presets."""
-    sales = Sales(Sources(spark, data_dir, year))
+    sales = SummedSales(Sources(spark, data_dir, year))
     return as_doubles(views.breakdowns(sales, slices or default_slices(sales)))
 
 
+def slice_stock_report(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, slices: Mapping[str, Slice] | None = None
+) -> DataFrame:
+    """Dead stock, shortages and write-offs of each named slice, in total and by shop, category and supplier.
+
+    By default there are six presets. A filter that cannot apply to stock, such as months, is refused by name.
+    """
+    sales = SummedSales(Sources(spark, data_dir, year))
+    chosen, positions = run_together(
+        lambda: slices or default_stock_slices(sales), lambda: staged(Stock(sales.sources).positions)
+    )
+    return as_doubles(stock.money_lost(sales, positions, chosen))
+
+
+def slice_stock_efficiency(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, slices: Mapping[str, Slice] | None = None
+) -> DataFrame:
+    """Turns, shelf days and return on stock of each named slice, in total and by shop, category and supplier.
+
+    By default the slices are those of `slice_stock_report`. Figures that need stock are null without any.
+    """
+    sales = SummedSales(Sources(spark, data_dir, year))
+    return as_doubles(stock.efficiency(sales, slices or default_stock_slices(sales)))
+
+
 def slice_control_totals(
     spark: SparkSession,
     data_dir: str,
@@ -49,8 +77,9 @@ def slice_control_totals(
 
     Give the `period_end` of the reports under test; by default it is the day before the latest sale.
     """
-    totals = controls.control_totals(Sales(Sources(spark, data_dir, year)), period_end)
-    return as_doubles(Warehouse(spark, output_dir).report_set("controls").publish("slice_control_totals", totals))
+    sources, warehouse = opened(spark, data_dir, output_dir, year)
+    totals = controls.control_totals(Sales(sources), period_end)
+    return as_doubles(warehouse.report_set("controls").publish("slice_control_totals", totals))
 
 
 def filter_options(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -59,20 +88,36 @@ def filter_options(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR)
 
 
 def month_pivot(
-    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING, measure: str = "revenue"
 ) -> DataFrame:
-    """Revenue of every product, category, shop and supplier, with one column per month.
+    """Revenue, profit or quantity of every product, category, shop and supplier, with one column per month.
 
     `trend` compares the last two complete months with the first two; within 5% it is flat.
     """
-    return as_doubles(pivots.sales_by_months(sales_in(Sources(spark, data_dir, year), selection)))
+    return as_doubles(pivots.sales_by_months(sales_in(Sources(spark, data_dir, year), selection, SummedSales), measure))
 
 
 def purchase_month_pivot(
-    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING, measure: str = "amount"
+) -> DataFrame:
+    """Amount, markup or quantity bought of every product, category, site and brand, with one column per month."""
+    return as_doubles(pivots.purchases_by_months(Sources(spark, data_dir, year), selection, measure))
+
+
+def report_builder(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = REPORT_YEAR,
+    output_dir: str | None = None,
+    requests: Mapping[str, builder.Request] | None = None,
 ) -> DataFrame:
-    """Purchases of every product, category, site and brand, with one column per month."""
-    return as_doubles(pivots.purchases_by_months(Sources(spark, data_dir, year), selection))
+    """Publish each requested report as a table, and return the cells of all; by default six examples.
+
+    A cell is the `value` of one `member` under one `heading`. Members are ranked by their `total`.
+    """
+    sources, warehouse = opened(spark, data_dir, output_dir, year)
+    tables = warehouse.report_set("requested")
+    return as_doubles(builder.build_reports(SummedSales(sources), requests or DEFAULT_REQUESTS, tables))
 
 
 def cross_pivot(

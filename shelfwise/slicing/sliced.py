@@ -6,23 +6,30 @@ from shelfwise.operators.joins import lookup
 from shelfwise.products.classes import with_abc
 from shelfwise.sales.labels import LABELS
 from shelfwise.sales.lines import summed
-from shelfwise.sales.marts import Sales
+from shelfwise.sales.marts import LINE_COLUMNS, Sales
 from shelfwise.sales.period import Period
-from shelfwise.slicing.filters import EVERYTHING, Slice
+from shelfwise.slicing.filters import Slice
 from shelfwise.sources.folders import staged
 from shelfwise.sources.tables import Sources
 
+FILTERABLE_SALES = (*LINE_COLUMNS, "abc")
+
 
 class SlicedSales(Sales):
     """The sales in a slice. Labels, the ABC classes filtered on, and the period stay those of the whole chain."""
 
     def __init__(self, whole: Sales, selection: Slice):
         super().__init__(whole.sources)
+        selection.check(FILTERABLE_SALES)
         products = with_abc(whole.products) if selection.abc_classes else whole.products
-        chosen = staged(products.where(selection.goods_condition()).select("product_name", *LABELS))
-        in_place = whole.plain_lines.where(selection.place_condition()).drop(*LABELS)
-        self.lines = self.plain_lines = lookup(in_place, chosen, "product_name", "inner")
-        self._whole = whole
+        self._chosen = staged(products.where(selection.goods_condition()).select("product_name", *LABELS))
+        self._whole, self._selection = whole, selection
+        self.lines = self.plain_lines = self._narrowed(whole.plain_lines)
+
+    @property
+    def facts(self) -> DataFrame:
+        """The slice of the cheapest rows that the whole has."""
+        return self._narrowed(self._whole.plain_facts)
 
     @property
     def period(self) -> Period:
@@ -30,10 +37,19 @@ class SlicedSales(Sales):
         return self._whole.period
 
     def totals(self, *keys: str) -> DataFrame:
-        """Revenue, profit and quantity of the slice by any of the line mart's columns."""
-        return summed(self.lines, *keys)
+        """Revenue, profit and quantity of the slice by any of the month mart's columns."""
+        return summed(self.facts, *keys)
+
+    def _narrowed(self, rows: DataFrame) -> DataFrame:
+        in_place = rows.where(self._selection.place_condition()).drop(*LABELS)
+        return lookup(in_place, self._chosen, "product_name", "inner")
+
+
+def narrowed(sales: Sales, selection: Slice) -> Sales:
+    """The sales under the given filters, if there are any."""
+    return SlicedSales(sales, selection) if selection.in_use() else sales
 
 
-def sales_in(sources: Sources, selection: Slice) -> Sales:
-    """The year's sales under the given filters, if there are any."""
-    return Sales(sources) if selection == EVERYTHING else SlicedSales(Sales(sources), selection)
+def sales_in(sources: Sources, selection: Slice, kind: type[Sales] = Sales) -> Sales:
+    """The year's sales under the given filters, computed as `kind` does."""
+    return narrowed(kind(sources), selection)

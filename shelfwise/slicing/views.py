@@ -1,6 +1,6 @@
 """Figures under filters. Any number of slices is answered together, from lines and so exactly."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import permutations
 
 from pyspark.sql import DataFrame
@@ -16,17 +16,20 @@ from shelfwise.sales.lines import MEASURES, margin_pct, summed
 from shelfwise.sales.marts import Sales
 from shelfwise.sales.receipts import count_receipts
 from shelfwise.slicing.filters import Slice
+from shelfwise.slicing.sliced import FILTERABLE_SALES
 from shelfwise.sources.folders import staged
 
 FILTER_DIMENSIONS = ("category", "supplier", "store")
 TABLE_DIMENSIONS = {"month": "mo", "category": "category", "store": "store", "product": "product_name"}
 
 
-def sliced_lines(sales: Sales, slices: Mapping[str, Slice]) -> DataFrame:
-    """Each line, with its category, once for every `slice` that it belongs to.
+def slicer(sales: Sales, slices: Mapping[str, Slice]) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives each plain line or cell, with its category, once for every `slice` that it belongs to.
 
     Filters on the product, the text search among them, are tested once per product and not per line.
     """
+    for selection in slices.values():
+        selection.check(FILTERABLE_SALES)
     by_class = any(selection.abc_classes for selection in slices.values())
     products = with_abc(sales.products) if by_class else sales.products
     fits = F.array(*(selection.goods_condition() for selection in slices.values()))
@@ -35,20 +38,20 @@ def sliced_lines(sales: Sales, slices: Mapping[str, Slice]) -> DataFrame:
         name: F.get("fits", place) & selection.place_condition()
         for place, (name, selection) in enumerate(slices.items())
     }
-    return once_per_match(lookup(sales.plain_lines, tested, "product_name"), "slice", conditions).drop("fits")
+    return lambda rows: once_per_match(lookup(rows, tested, "product_name"), "slice", conditions).drop("fits")
 
 
 def headlines(sales: Sales, slices: Mapping[str, Slice]) -> DataFrame:
     """One row per slice. The average receipt leaves wholesale out, unless the slice has nothing else."""
-    lines = sliced_lines(sales, slices)
+    in_slices = slicer(sales, slices)
     retail = ~F.col("wholesale")
-    barcodes = summed(lines, "slice", "wholesale", "barcode")
+    barcodes = summed(in_slices(sales.plain_facts), "slice", "wholesale", "barcode")
     amounts = barcodes.groupBy("slice").agg(
         *sums(*MEASURES),
         F.count_distinct("barcode").alias("skus"),
         sum_or_zero("revenue", where=retail).alias("retail_revenue"),
     )
-    counts = count_receipts(lines, {"whole": ("slice",), "by_trade": ("slice", "wholesale")})
+    counts = count_receipts(in_slices(sales.plain_lines), {"whole": ("slice",), "by_trade": ("slice", "wholesale")})
     receipts = counts.groupBy("slice").agg(
         sum_or_zero("receipts", where=F.col("grain") == "whole").alias("receipts"),
         sum_or_zero("receipts", where=retail).alias("retail_receipts"),
@@ -67,8 +70,8 @@ def headlines(sales: Sales, slices: Mapping[str, Slice]) -> DataFrame:
 
 def breakdowns(sales: Sales, slices: Mapping[str, Slice]) -> DataFrame:
     """Each slice by month, category, shop and product, with every member's share of the slice."""
-    grains = dimension_grains(TABLE_DIMENSIONS, "slice")
-    counted = count_ids(sliced_lines(sales, slices), grains, "transaction_id", "receipts", summing=MEASURES)
+    lines, grains = slicer(sales, slices)(sales.plain_lines), dimension_grains(TABLE_DIMENSIONS, "slice")
+    counted = count_ids(lines, grains, "transaction_id", "receipts", summing=MEASURES)
     cells = staged(with_member(counted, TABLE_DIMENSIONS).fillna({"profit": 0}))
     totals = cells.where("dimension = 'month'").groupBy("slice").agg(F.sum("revenue").alias("total"))
     # There is one total per slice.

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.ingest.current import opened
+from shelfwise.inventory.marts import Stock
 from shelfwise.operators.shaping import as_doubles
-from shelfwise.sales.marts import Sales
+from shelfwise.sales.marts import Sales, SummedSales
 from shelfwise.slicing.filters import EVERYTHING, Slice
 from shelfwise.sources.tables import REPORT_YEAR, Sources
-from shelfwise.sources.warehouse import Warehouse
-from shelfwise.suppliers import attribution, directory, purchases, returns
+from shelfwise.suppliers import attribution, cards, directory, purchases, returns
 from shelfwise.suppliers.purchases import purchase_lines
 
 
@@ -19,7 +20,7 @@ def purchase_line_mart(
     All sites count, since much is delivered to the depot. The brand is the barcode's, or else the one that the
     counterparty is known for.
     """
-    return as_doubles(purchases.store_purchase_mart(Sources(spark, data_dir, year), Warehouse(spark, output_dir)))
+    return as_doubles(purchases.store_purchase_mart(*opened(spark, data_dir, output_dir, year)))
 
 
 def purchases_by_dimension(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -50,7 +51,7 @@ def sales_by_legal_entity(spark: SparkSession, data_dir: str, year: int = REPORT
 def supplier_month_views(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each month's sales and purchases side by side, by brand, by counterparty and by legal entity."""
     sources = Sources(spark, data_dir, year)
-    return as_doubles(attribution.supplier_months(Sales(sources), purchase_lines(sources)))
+    return as_doubles(attribution.supplier_months(SummedSales(sources), purchase_lines(sources)))
 
 
 def supplier_bridge(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -65,7 +66,19 @@ def purchase_cover(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR)
     100 the latter means that stock is building up.
     """
     sources = Sources(spark, data_dir, year)
-    return as_doubles(attribution.cover(Sales(sources), purchase_lines(sources)))
+    return as_doubles(attribution.cover(SummedSales(sources), purchase_lines(sources)))
+
+
+def supplier_negotiation_cards(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, output_dir: str | None = None
+) -> DataFrame:
+    """Publish a card per brand: its sales, purchases, returns and dead stock, and what it really earns.
+
+    `real_margin_pct` adds to the profit the retro bonus, at the lowest rate that the directory has for the brand.
+    """
+    sources, warehouse = opened(spark, data_dir, output_dir, year)
+    rows = cards.negotiation_cards(SummedSales(sources), Stock(sources))
+    return as_doubles(warehouse.report_set("negotiations").publish("supplier_negotiation_cards", rows))
 
 
 def rename_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +107,11 @@ def returns_cube(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) ->
 def returns_by_dimension(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, selection: Slice = EVERYTHING
 ) -> DataFrame:
-    """Returns in each scope of sites, in all and by month, site, category and brand, under any filters."""
-    return as_doubles(returns.by_dimensions(selection.of(returns.cube(Sources(spark, data_dir, year)))))
+    """Returns in each scope of sites, in all and by month, site, category and brand.
+
+    All filters of sales apply but ABC classes, which returned goods do not have.
+    """
+    return as_doubles(returns.by_dimensions(returns.cube(Sources(spark, data_dir, year), selection)))
 
 
 def returns_documents(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:

@@ -14,6 +14,7 @@ from shelfwise.functions.numbers import percent, sum_or_zero, sums
 from shelfwise.operators.grouping import by_grain, dimension_grains, with_member
 from shelfwise.operators.joins import list_lookup
 from shelfwise.operators.shaping import once_per_match, with_empty_groups
+from shelfwise.slicing.filters import EVERYTHING, Slice
 from shelfwise.sources.tables import Sources
 from shelfwise.suppliers.directory import return_terms
 from shelfwise.suppliers.purchases import ledger
@@ -32,9 +33,9 @@ def year_lines(sources: Sources) -> DataFrame:
     return in_year(sources.table("return_lines"), "doc_date", sources.year)
 
 
-def cube(sources: Sources) -> DataFrame:
+def cube(sources: Sources, selection: Slice = EVERYTHING) -> DataFrame:
     """The year's returns at `CUBE_KEYS`. `exchange` marks swaps in kind, which refund no money."""
-    lines = with_trade_labels(_at_sites(sources), sources)
+    lines = selection.of(with_trade_labels(_at_sites(sources), sources), sources)
     cells = lines.groupBy(*CUBE_KEYS).agg(
         sum_or_zero("amount_purchase").alias("amount"),
         sum_or_zero("amount_retail").alias("retail_amount"),

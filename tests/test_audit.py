@@ -1,16 +1,19 @@
 """Reconciliation with the ledger, and checks on the reports."""
 
+import shutil
+from datetime import UTC, datetime
+from pathlib import Path
+
 import pytest
-from pyspark.sql import functions as F
 
-from shelfwise.audit import invariants, queries
-from shelfwise.plans.build import Build
-from shelfwise.sales.marts import month_mart_sales
-from shelfwise.sources.tables import Sources
+from shelfwise.audit import queries
+from shelfwise.plans.daily import MissingReport
+from shelfwise.plans.queries import daily_build
 from shelfwise.sources.warehouse import Warehouse
+from shelfwise.thresholds import Thresholds
 from tests.damage import roughened
 from tests.results import keyed, published, values
-from tests.rows import booked, purchase, sale, sent_back, stock
+from tests.rows import add_file, booked, purchase, sale, sent_back, stock
 
 
 def test_monthly_gaps_are_graded_as_they_are_shown(spark, tables, output_dir):
@@ -66,24 +69,75 @@ def test_implausible_totals_are_returned_as_failed_checks(spark, tables):
     assert failed == {"purchases_to_cost": 1.4, "store_gmroi": 0}
 
 
+def test_each_frozen_position_gets_the_first_cause_that_fits(spark, tables):
+    held = [stock(name, 1) for name in ("agree", "valuation", "refunded", "sold later")]
+    held += [stock("valuation", 1, cost=30), stock("agree", 1, store="Depot")]
+    lines = [sale("refunded"), sale("refunded", quantity=-1), sale("sold later", at="2026-04-02")]
+    causes = queries.frozen_capital_reconciliation(spark, tables(stock_snapshots=held, receipt_lines=lines))
+    assert keyed(causes.where("store IS NULL"), "cause", "positions dead_value stale_value gap") == {
+        "agree": (1, 10, 10, 0),
+        "valuation": (1, 60, 40, -20),
+        "dead_only": (1, 10, 0, -10),
+        "other_site": (1, 0, 10, 10),
+        "sold": (1, 0, 10, 10),
+    }
+
+
 @pytest.fixture(scope="module")
-def build(spark, sample_data, tmp_path_factory):
+def built(spark, sample_data, tmp_path_factory):
+    """A daily build on damaged input and with thresholds of its own, after which a late line arrives."""
     data_dir = roughened(sample_data / "sf0.01", tmp_path_factory.mktemp("roughened"))
-    run = Build(Sources(spark, data_dir), Warehouse(spark), month_mart_sales)
-    run.publish(invariants.CHECKED_REPORTS)
-    return run
+    output_dir = tmp_path_factory.mktemp("built")
+    daily_build(spark, data_dir, output_dir=str(output_dir), thresholds=Thresholds(pair_min_receipts=10))
+    shop = published(output_dir, "reports/trading_shops")[0]["store"]
+    add_file(data_dir, "receipt_lines", [sale(store=shop, loaded_at="2027-01-01")])
+    return data_dir, output_dir
 
 
-def test_published_reports_keep_every_invariant_even_on_damaged_input(build):
-    outcomes = values(invariants.violations(build.report, build.sales.plain_lines), "checked violations")
-    assert len(outcomes) == 12
-    assert all(checked > 0 and violations == 0 for checked, violations in outcomes)
+def files_of(folder):
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")}
 
 
-def test_a_report_that_lost_revenue_breaks_its_invariant(build):
-    def report(name):
-        rows = build.report(name)
-        return rows.where(F.col("mo") != 3) if name == "sales_by_counterparty" else rows
+def test_published_reports_keep_every_invariant_and_the_audit_changes_no_file(spark, built):
+    data_dir, output_dir = built
+    before = files_of(output_dir)
+    outcomes = values(queries.report_invariants(spark, data_dir, output_dir=str(output_dir)), "checked violations")
+    assert len(outcomes) == 18
+    assert all(checked > 0 and violations == 0 for checked, violations in outcomes)
+    assert files_of(output_dir) == before
+
+
+def test_damaged_files_break_their_invariants(spark, built, output_dir):
+    data_dir, original = built
+    shutil.copytree(original, output_dir)
+    intact, warehouse = Warehouse(spark, str(original)).report_set(), Warehouse(spark, output_dir)
+    # Deliberate damage, made up for the test.
+    damage = {
+        "sales_by_counterparty": lambda rows: rows.where("mo != 3"),
+        "sales_by_legal_entity": lambda rows: rows.withColumns({"entity": rows.revenue, "exact_revenue": 0 * rows.mo}),
+        "returns_cube": lambda rows: rows.union(rows),
+        "lost_sales": lambda _: spark.sql("SELECT 1e12 AS lost_revenue"),
+    }
+    for name, damaged in damage.items():
+        warehouse.report_set().publish(name, damaged(intact.read(name)))
+    warehouse.report_set("stale").stamp(datetime(2020, 1, 1, tzinfo=UTC))
+
+    outcomes = queries.report_invariants(spark, data_dir, output_dir=output_dir)
+    broken = keyed(outcomes.where("violations > 0"), "invariant", "violations")
+    assert broken.pop("counterparties_lose_nothing") == 1
+    assert broken.keys() == {
+        "entities_are_no_more_numerous",
+        "entities_are_no_less_exact",
+        "returns_cube_holds_every_line",
+        "return_scopes_match_cube",
+        "return_categories_match_cube",
+        "return_classes_match_cube",
+        "lost_revenue_is_below_a_month",
+        "stale_list_is_fresh",
+    }
+
 
-    broken = invariants.violations(report, build.sales.plain_lines).where("violations > 0")
-    assert keyed(broken, "invariant", "violations") == {"counterparties_lose_nothing": 1}
+def test_an_unfinished_set_is_neither_audited_nor_rebuilt(spark, tables, output_dir):
+    Warehouse(spark, output_dir).report_set().stamp(None)
+    with pytest.raises(MissingReport, match="no finished set"):
+        queries.report_invariants(spark, tables(), output_dir=output_dir)

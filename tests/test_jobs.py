@@ -7,11 +7,16 @@ import pytest
 
 from shelfwise.ingest import queries as loads
 from shelfwise.ingest import stock as stock_load
+from shelfwise.inventory.marts import Stock
+from shelfwise.inventory.queries import stock_position_mart
 from shelfwise.plans import catalogue, daily, overview, queries
 from shelfwise.plans.build import Build
+from shelfwise.sales import queries as sales
 from shelfwise.sales.marts import month_mart_sales, store_line_mart, stored_sales
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse
+from shelfwise.streaming.queries import sales_mart_catch_up
+from shelfwise.suppliers.queries import purchase_line_mart
 from tests.results import keyed, published, values
 from tests.rows import booked, listing, product_sheet, purchase, sale, sent_back, stock, stock_sheet, writeoff
 
@@ -72,11 +77,23 @@ def test_nothing_is_built_if_the_stock_load_fails(spark, tables, output_dir):
 
 def test_later_jobs_use_the_matrix_and_stock_that_were_loaded(spark, tables, output_dir):
     sheet = product_sheet(dict(barcode="Tea", supplier="Synced"))
-    data_dir = tables(matrix_sheet=sheet, stock_reports=NEW_STOCK, return_lines=[sent_back()])
+    documents = dict(return_lines=[sent_back()], receipt_lines=[sale()], purchase_lines=[purchase()])
+    data_dir = tables(matrix_sheet=sheet, stock_reports=NEW_STOCK, **documents)
     loads.matrix_sync(spark, data_dir, output_dir, min_barcodes=1)
     loads.stock_snapshot_load(spark, data_dir, output_dir)
     assert values(queries.stale_stock_report(spark, data_dir, output_dir), "barcode") == ["123456"]
     assert set(values(queries.returns_report_job(spark, data_dir, output_dir=output_dir), "unmapped_amount")) == {0}
+    assert keyed(stock_position_mart(spark, data_dir, output_dir), "barcode", "stock") == {"123456": 2, "Tea": 0}
+    sales_marts = (sales.sales_line_mart, sales.sales_month_mart, sales.receipt_count_cube, sales_mart_catch_up)
+    for mart in (*sales_marts, purchase_line_mart):
+        assert set(values(mart(spark, data_dir, output_dir=output_dir), "supplier")) - {None} == {"Synced"}
+
+
+def test_reused_stock_marts_keep_the_date_of_their_own_stock(spark, tables, output_dir):
+    warehouse, newer = Warehouse(spark, output_dir), tables(stock_snapshots=[stock(quantity=9, on="2026-04-30")])
+    assert Stock(Sources(spark, tables(stock_snapshots=[stock()])), warehouse).dead.count() == 1
+    reused = Stock(Sources(spark, newer), warehouse, reuse=True)
+    assert (str(reused.as_of), values(reused.dead, "quantity")) == ("2026-03-31", [5])
 
 
 def test_reused_marts_need_no_receipt_lines_and_a_rebuild_replaces_them_whole(spark, tables, output_dir, tmp_path):
@@ -99,8 +116,8 @@ def test_marts_of_a_rebuild_that_stopped_halfway_are_not_reused(spark, tables, o
 def test_marts_of_another_year_are_not_reused(spark, tables, output_dir, store_sales):
     data_dir = tables(receipt_lines=[sale(price=25, at="2025-03-10"), sale(price=26)])
     for year, revenue in {2026: 26, 2025: 25}.items():
-        sales = store_sales(Sources(spark, data_dir, year), Warehouse(spark, output_dir), reuse=True)
-        assert values(sales.months, "revenue") == [revenue]
+        stored = store_sales(Sources(spark, data_dir, year), Warehouse(spark, output_dir), reuse=True)
+        assert values(stored.months, "revenue") == [revenue]
 
 
 def test_a_split_of_the_shortages_that_loses_rows_is_an_error(spark, tables):

@@ -1,9 +1,11 @@
 """Properties of the physical plans on which speed at scale depends."""
 
 import re
+from unittest import mock
 
 import pytest
 
+from shelfwise.cli import all_queries
 from shelfwise.inventory.marts import Stock
 from shelfwise.inventory.stale import idle_stock
 from shelfwise.products import classes, rankings
@@ -16,6 +18,14 @@ from shelfwise.suppliers.purchases import purchase_lines
 
 SITE_COLUMNS = {"store", "exact", "canon", "wholesale", "kind", "in_keep"}
 DIRECTORY_COLUMNS = {"counterparty", "entity", "usual_brand", "supplier", "anywhere", "sites"}
+SCANS = {
+    "sales_by_dimension": 2,
+    "store_trend_cubes": 2,
+    "dimension_month_trends": 2,
+    "slice_kpis": 2,
+    "purchase_cover": 1,
+    "supplier_month_views": 1,
+}
 REPORTS = {
     "sales lines": lambda sources: Sales(sources).lines,
     "abc classes": lambda sources: classes.abc(Sales(sources).by_product_and_shop()),
@@ -61,6 +71,24 @@ def test_labelled_sums_and_the_receipt_cube_each_scan_the_lines_once(sales, plan
     assert len(receipt_scans(plan_of(receipt_cube(sales.lines)))) == 1
 
 
+@pytest.mark.parametrize("name, scans", SCANS.items())
+def test_a_report_reads_the_lines_no_more_often_than_it_must(spark, sales, name, scans):
+    """Rows are counted as they are read, so the scans behind staged tables and collected figures count too."""
+    lines, rows_read, read = sales.sources.table("receipt_lines"), spark.sparkContext.accumulator(0), Sources.table
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def table(sources, table_name):
+        return lines.mapInArrow(counted, lines.schema) if table_name == "receipt_lines" else read(sources, table_name)
+
+    with mock.patch.object(Sources, "table", table):
+        all_queries()[name](spark, sales.sources.data_dir).collect()
+    assert rows_read.value == scans * lines.count()
+
+
 def test_lines_are_labelled_without_a_shuffle_while_the_lookups_are_small(sales, plan_of):
     assert not re.search(r"\bExchange\b", plan_of(sales.lines))
 
