@@ -24,6 +24,8 @@ from shelfwise.slicing.builder import Request
 from shelfwise.slicing.filters import Slice
 from shelfwise.thresholds import Thresholds
 
+Queries = dict[str, Callable[..., DataFrame]]
+
 QUERY_PACKAGES = (
     "plans",
     "ingest",
@@ -68,7 +70,7 @@ JSON_TYPES = {
 }
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
+def all_queries() -> Queries:
     """The functions of every `queries` module, by name."""
     found = {}
     for package in QUERY_PACKAGES:
@@ -78,9 +80,9 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the query that the arguments name, and print or save its result."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, queries: Queries | None = None) -> None:
+    """Run the query that the arguments name, by default out of `all_queries`, and print or save its result."""
+    options = vars(_parser(queries or all_queries()).parse_args(arguments))
     query, save_to, shown_rows = options.pop("query"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfwise").setLevel(logging.INFO)
@@ -91,10 +93,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(shown_rows, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(queries: Queries) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfwise", description="Assortment analytics for a retail chain.")
     commands = parser.add_subparsers(metavar="QUERY", required=True)
-    for name, query in all_queries().items():
+    for name, query in queries.items():
         description = inspect.getdoc(query)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
