@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# The columns that name a cluster. A scope holds the vectors that may be compared with each other.
+CLUSTER = ("scope", "cluster")
 LLOYD_STEPS = 8
 
 

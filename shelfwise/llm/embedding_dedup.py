@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.arrays import least_connected, list_array, matrix_of
-from shelfwise.llm.clusters import Codebooks, unit_rows
+from shelfwise.llm.clumps import clump_findings, find_clumps, in_parts_by_clump
+from shelfwise.llm.clusters import CLUSTER, Codebooks, unit_rows
 from shelfwise.llm.corpus import drawn
 from shelfwise.llm.pruned_graph import NOBODY, build_graph, range_search
 from shelfwise.llm.tiles import TILE, in_parts, in_tiles
@@ -32,8 +33,6 @@ log = logging.getLogger(__name__)
 
 # A 128-bit hash of label and vector.
 CONTENT = ("high", "low")
-# A scope holds the nodes that may be compared: those of one label and length.
-CLUSTER = ("scope", "cluster")
 # The search runs in single precision, and lets through what is this close to the threshold.
 SEARCH_MARGIN = 1e-4
 
@@ -47,11 +46,13 @@ class GraphIndex:
     """How the graph is built, searched and audited.
 
     Each node joins `overlap` clusters, and a task holds two shards of `shard_size` nodes at most.
-    The clusters are fitted on `fit_sample` nodes, and recall is measured on `audit_sample` nodes.
+    A cluster of `crowded_from` shards or more is searched for `clumps`. The clusters are fitted on
+    `fit_sample` nodes, and recall is measured on `audit_sample` nodes.
     """
 
     overlap: int = 4
     shard_size: int = 1024
+    crowded_from: int = 16
     degree: int = 16
     alpha: float = 1.2
     beam: int = 12
@@ -97,7 +98,7 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.93, index: GraphIn
 
 
 def _nodes(rows: DataFrame) -> DataFrame:
-    """One `node` per distinct vector of a label, with its number of `copies`, its `scope` and the size of that."""
+    """One `node` per distinct vector of a label, with its `copies` and its `scope`: its label and length."""
     described = (F.first(name).alias(name) for name in ("label", "vector"))
     nodes = rows.groupBy(*CONTENT).agg(*described, F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     nodes = staged(nodes.withColumns({"node": F.monotonically_increasing_id(), "length": F.size("vector")}))
@@ -122,6 +123,15 @@ def _findings(nodes: DataFrame, threshold: float, index: GraphIndex) -> DataFram
     """For each tile in which a node has links: how many nodes and rows it links to, and its `root` there."""
     members = nodes.join(staged(_clustered(nodes, index)), "node").withColumn("cluster", F.explode("clusters"))
     shards = in_parts(members, CLUSTER, "high", index.shard_size)
+    crowded = shards.where(F.col("parts") >= index.crowded_from)
+    if crowded.isEmpty():
+        return _searched(shards, threshold, index)
+    clumps = find_clumps(crowded, threshold)
+    searched = _searched(in_parts_by_clump(shards, clumps, index.shard_size), threshold, index)
+    return searched.union(clump_findings(clumps))
+
+
+def _searched(shards: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
     lists = shards.select(*CLUSTER, "part", "node", "high", "vector").groupBy(*CLUSTER, "part")
     lists = lists.applyInArrow(lambda shard: _build_shard(shard, index), "node long, neighbours array<long>")
     graph = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))

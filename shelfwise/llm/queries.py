@@ -108,6 +108,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(score_quality(_texts(spark, data_dir), quality_model(spark, data_dir)), GOOD_FROM)
 
 
+QUERIES = (
+    quality_scores,
+    toxicity_scores,
+    line_deduplicated_texts,
+    substring_removals,
+    simhash_components,
+    embedding_components,
+    nearest_vectors,
+    source_mix,
+    piece_digests,
+)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

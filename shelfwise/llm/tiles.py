@@ -18,11 +18,16 @@ def in_parts(members: DataFrame, group: Sequence[str], member: str, part_size: i
     """
     sizes = members.groupBy(*group).count().where("count > 1")
     parts = staged(sizes.select(*group, F.ceil(F.col("count") / part_size).alias("parts")))
-    return lookup(members, parts, group, "inner").withColumn("part", F.pmod(F.xxhash64(member), "parts"))
+    lot = F.xxhash64(member)
+    dealt = {"lot": lot, "part": F.pmod(lot, "parts"), "skip_from": F.lit(0), "skipped": F.lit(0)}
+    return lookup(members, parts, group, "inner").withColumns(dealt)
 
 
 def in_tiles(parts: DataFrame) -> DataFrame:
-    """Copy the rows of `in_parts` to each `TILE` that their part belongs to: itself, and it with any other."""
-    paired = parts.withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    tile = {"low_part": F.least("part", "other_part"), "high_part": F.greatest("part", "other_part")}
-    return paired.withColumns(tile).drop("other_part")
+    """Copy the rows of `in_parts` to each `TILE` that their part belongs to: itself, and it with any other.
+
+    A row does not meet the `skipped` parts from `skip_from` on.
+    """
+    meeting = parts.where("skipped < parts").withColumn("met", F.expr("explode(sequence(0, parts - skipped - 1))"))
+    other = F.expr("IF(met < skip_from, met, met + skipped)")
+    return meeting.withColumns({"low_part": F.least("part", other), "high_part": F.greatest("part", other)})

@@ -5,9 +5,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shelfwise.llm.clusters import unit_rows
+from shelfwise.llm.clumps import clump_findings, find_clumps, in_parts_by_clump
+from shelfwise.llm.clusters import CLUSTER, unit_rows
 from shelfwise.llm.embedding_dedup import GraphIndex, RecallTooLow, embedding_groups
 from shelfwise.llm.pruned_graph import NOBODY, build_graph, range_search, robust_prune
+from shelfwise.llm.tiles import in_parts, in_tiles
 from tests.llm.corpora import components, table
 from tests.results import values
 
@@ -46,9 +48,10 @@ def test_the_range_expands_far_beyond_the_beam():
     assert found.sum() > 0.99 * in_range.sum() and found.sum(axis=1).max() > 250
 
 
-def test_links_over_many_shards_are_true_and_nearly_all_found(vectors):
+@pytest.mark.parametrize("crowded_from", [16, 3], ids=["tile by tile", "with a clump"])
+def test_links_over_many_shards_are_true_and_nearly_all_found(vectors, crowded_from):
     linked = (planted() @ planted().T >= 0.93) & ~np.eye(1800, dtype=bool)
-    result = embedding_groups(vectors, index=GraphIndex(shard_size=256))
+    result = embedding_groups(vectors, index=GraphIndex(shard_size=256, crowded_from=crowded_from))
     ids, n_links, found, recall = np.array(values(result, "vec_id n_links component_id audited_recall")).T
     expected = np.array(list(components(range(1800), np.argwhere(linked).tolist()).values()))
 
@@ -58,6 +61,15 @@ def test_links_over_many_shards_are_true_and_nearly_all_found(vectors):
     assert 0.95 <= recall[0] <= n_links.sum() / linked.sum() + 1e-6
 
 
+def test_a_clump_is_tiled_only_against_the_rest_of_its_cluster(spark):
+    vector = "array(IF(id < 5, -1D, 1D), id / 100000D) AS vector"
+    members = spark.range(1005).selectExpr("0L AS scope", "0L AS cluster", "id AS node", "2L AS copies", vector)
+    shards = in_parts(members, CLUSTER, "node", 10)
+    clumps = find_clumps(shards, 0.93)
+    assert values(clump_findings(clumps), "root linked_nodes linked_rows") == [(5, 999, 1998)] * 1000
+    assert in_tiles(in_parts_by_clump(shards, clumps, 10)).count() == 1000 + 5 * 101
+
+
 def test_the_audit_refuses_a_search_that_misses_links(vectors):
     with pytest.raises(RecallTooLow):
         embedding_groups(vectors, index=GraphIndex(overlap=1, shard_size=256, min_recall=0.999, attempts=1))
