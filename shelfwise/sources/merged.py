@@ -1,7 +1,6 @@
 """A stored table that takes in changes, each exactly once and at a cost that follows its own size."""
 
 from collections.abc import Callable, Iterable
-from itertools import count
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +10,7 @@ from shelfwise.sources.warehouse import Warehouse, fitted
 
 # Below so many segments, a read is cheap enough without compacting them.
 COMPACT_FROM = 8
+SEGMENT = "segment-"
 
 
 class MergedTable:
@@ -19,7 +19,8 @@ class MergedTable:
     A change is written as a new segment, and takes effect with the empty file that then names the
     table's segments. After a stop at any point, the table is as it was before the change or after it.
     Now and then the newest segments are merged into one, but only with older ones no larger than they
-    are together, so a row is rewritten a logarithmic number of times. There must be one writer at a time.
+    are together, so a row is rewritten a logarithmic number of times. No segment is ever changed or
+    removed, so readers are never disturbed. There must be one writer at a time.
     """
 
     def __init__(
@@ -70,10 +71,10 @@ class MergedTable:
             self._commit(change_id, segments[:first], in_few_files, segments[-1:])
 
     def _commit(self, change_id: str, before: list[int], rows: DataFrame, after: Iterable[int] = ()) -> None:
-        """Write a segment and make it part of the table. Readers of the last few versions keep their files."""
-        in_use = {number for name in self._commits.names()[-3:] for number in self._parsed(name)[2]}
-        free = next(number for number in count() if number not in in_use)
-        self.warehouse.write(f"{self.name}/segment-{free}", fitted(rows, self._schema), self._partition_by)
+        """Write a new segment and make it part of the table."""
+        names = self.warehouse.location(self.name).names()
+        free = 1 + max((int(name.removeprefix(SEGMENT)) for name in names if name.startswith(SEGMENT)), default=0)
+        self.warehouse.write(f"{self.name}/{SEGMENT}{free}", fitted(rows, self._schema), self._partition_by)
         segments = ",".join(map(str, [*before, free, *after]))
         (self._commits / f"{self._state()[0] + 1:012}_{segments}_{change_id}").touch()
 
@@ -88,7 +89,7 @@ class MergedTable:
         return int(version), change_id, [int(number) for number in segments.split(",")]
 
     def _segment(self, number: int) -> Folder:
-        return self.warehouse.location(self.name) / f"segment-{number}"
+        return self.warehouse.location(self.name) / f"{SEGMENT}{number}"
 
     def _merged(self, segments: list[int], partitions: Iterable[object] | None = None) -> DataFrame:
         spark = self.warehouse.spark
