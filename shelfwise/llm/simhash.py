@@ -90,7 +90,9 @@ def covering_links(distinct: DataFrame, radius: int, part_size: int = PART_SIZE)
     masked = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in covering_masks(radius)))
     entries = distinct.select("fingerprint", F.posexplode(masked).alias("mask", "bucket"))
     tiles = in_tiles(in_parts(entries, ["bucket", "mask"], "fingerprint", part_size))
-    gathered = tiles.groupBy("bucket", "mask", *TILE).agg(F.collect_list("fingerprint").alias("members"))
+    # Sorted members make a retried task choose the same links again.
+    members = F.sort_array(F.collect_list("fingerprint")).alias("members")
+    gathered = tiles.groupBy("bucket", "mask", *TILE).agg(members)
     return gathered.select("members").mapInArrow(partial(_link_tiles, radius), "a long, b long").distinct()
 
 

@@ -49,9 +49,10 @@ def drop_repeated_substrings(
     maximal `removed` spans (`start` up to `stop`), the `kept` bytes, and those as a `text` in which a
     character that was cut in two is U+FFFD.
 
-    There is a shard for every `shard_bytes` of text, and an anchor with about `crowd` segments or more
-    is split over all shards. Arrays of over `resident_bytes` go to `spill_dir`, a path that executors
-    have mounted; by default it is the checkpoint folder. None of these settings changes the result.
+    There is a shard for every `shard_bytes` of text, and an anchor with about `crowd` segments or more,
+    and a millionth of all, is split over all shards. Arrays of over `resident_bytes` go to `spill_dir`,
+    a path that executors have mounted; by default it is the checkpoint folder. None of these settings
+    changes the result.
 
     A null text is empty, and a null doc_id sorts last. Repeated rows are one document and not copies
     of each other. Other columns are ignored, and no rows give no rows.
@@ -65,8 +66,10 @@ def drop_repeated_substrings(
     shards = max(corpus_bytes // shard_bytes + 1, spark.sparkContext.defaultParallelism)
     tasks = min(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    deal = partial(_deal_segments, length, shards, _crowded_anchors(texts, length, crowd))
-    dealt = texts.mapInArrow(deal, "shard int, segments binary, copies binary").repartitionById(tasks, "shard")
+    crowded = _crowded_anchors(texts, length, max(crowd, corpus_bytes // length // MOST_CROWDED))
+    # What a task sends depends on the order of its rows, and a retried one must send the same again.
+    in_order, deal = texts.sortWithinPartitions(*KEY), partial(_deal_segments, length, shards, crowded)
+    dealt = in_order.mapInArrow(deal, "shard int, segments binary, copies binary").repartitionById(tasks, "shard")
     sifted = staged(dealt.sortWithinPartitions("shard").mapInArrow(_sift_shards, f"{SPAN_COLUMNS}, shard int"))
 
     # Both joins below read this one shuffle of the texts.
