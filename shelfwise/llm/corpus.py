@@ -55,8 +55,12 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def drawn(rows: DataFrame, count: int, *by: str | Column) -> DataFrame:
-    """A sample of at most `count` rows: those whose `by` columns hash lowest, however the rows are partitioned."""
-    return rows.orderBy(F.xxhash64(F.lit("draw"), *by)).limit(count)
+    """A sample of at most `count` rows: those whose `by` columns hash lowest, however the rows are partitioned.
+
+    Only about twice that many rows leave their tasks, whatever the number of tasks.
+    """
+    lot, share = F.xxhash64(F.lit("draw"), *by), (2 * count + 100) / max(rows.count(), 1)
+    return rows.where(lot <= (2 * share - 1) * 2**63).orderBy(lot).limit(count)
 
 
 def drawn_documents(docs: DataFrame, labels: DataFrame, count: int) -> DataFrame:

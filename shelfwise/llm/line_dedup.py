@@ -54,7 +54,7 @@ def _bare(line: Column) -> Column:
 
 
 def _repeated_lines(docs: DataFrame, min_lines: int, long_line: int) -> DataFrame:
-    """The lines that occur more than once, as symbols of sequences.
+    """The lines that occur more than once, as symbols of those sequences that are long enough to hold a run.
 
     `needed` is how many lines a run from this line must have, and `length` how many it can have.
     """
@@ -77,8 +77,10 @@ def _repeated_lines(docs: DataFrame, min_lines: int, long_line: int) -> DataFram
     in_row = Window.partitionBy("row").orderBy(position)
     rows = repeated.withColumn("row", position - F.col("line_no"))
     stretches = rows.withColumn("sequence", position - F.row_number().over(in_row))
-    length = F.max(position).over(Window.partitionBy("row", "sequence")) - position + 1
-    return staged(stretches.select(*KEY, "line_no", "sequence", "position", "symbol", "needed", length.alias("length")))
+    stretch = Window.partitionBy("row", "sequence")
+    holds_a_run = F.count("*").over(stretch) >= F.min("needed").over(stretch)
+    measured = stretches.withColumns({"length": F.max(position).over(stretch) - position + 1, "useful": holds_a_run})
+    return staged(measured.where("useful").drop("useful", "row", "high", "low", "copies"))
 
 
 def _later_copies(lines: DataFrame) -> DataFrame:
