@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import FIRST_EXCEPTION, Future, ThreadPoolExecutor, wait
+from contextvars import copy_context
 from functools import cached_property
 from typing import TypeVar
 
@@ -20,8 +21,8 @@ def run_together(*steps: Callable[[], object]) -> list:
     """
     spark = SparkSession.active()
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        # Wrapping each step anew gives it its own copy of the caller's job group and pool.
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        # Wrapping each step anew gives it its own copy of the caller's job group, pool and scratch scope.
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         wait(futures, return_when=FIRST_EXCEPTION)
         pool.shutdown(cancel_futures=True)
     return [future.result() for future in futures]

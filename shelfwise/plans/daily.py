@@ -21,6 +21,7 @@ from shelfwise.operators.shaping import stacked_by, with_empty_groups
 from shelfwise.plans.build import Build
 from shelfwise.plans.catalogue import JOBS, REPORTS
 from shelfwise.sales.marts import loaded_through, stored_sales
+from shelfwise.sources.folders import scratch_scope
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import ReportSet, Warehouse
 from shelfwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
@@ -71,9 +72,9 @@ def build_everything(
     sources = with_loaded_tables(sources, warehouse)
     build = Build(sources, warehouse, stored_sales, reuse_marts, thresholds)
     build.report_set.stamp(None)
-    stale_rows, *_ = run_together(
-        partial(publish_stale, sources, warehouse, built_at=built_at), *(partial(build.publish, job) for job in JOBS)
-    )
+    jobs = (partial(build.publish, job) for job in JOBS)
+    with scratch_scope(sources.spark):
+        stale_rows, *_ = run_together(partial(publish_stale, sources, warehouse, built_at=built_at), *jobs)
     require_reports(build.report_set, REPORTS)
 
     published = {name: stale_rows if name == STALE_REPORT else build.report(name) for name in MANIFEST}

@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -77,8 +81,8 @@ class Folder:
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Folder":
-        """Make a new folder in the shared checkpoint folder. It lasts until the application ends."""
-        folder = cls(spark, f"{_checkpoint_root(spark)}/shelfwise-{purpose}-{uuid.uuid4().hex}")
+        """Make a new folder in the shared checkpoint folder. It lasts as long as its scope or the application."""
+        folder = cls(spark, f"{_scope.get() or _checkpoint_root(spark)}/shelfwise-{purpose}-{uuid.uuid4().hex}")
         file_system, location = folder._resolve()
         file_system.mkdirs(location)
         file_system.deleteOnExit(location)
@@ -101,6 +105,19 @@ def staged(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove on leaving all that was staged inside, so a step that stores its result elsewhere leaves nothing."""
+    folder = Folder.scratch(spark, "scope")
+    outer = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        file_system, location = folder._resolve()
+        file_system.delete(location, True)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only Spark on a single machine can do without one."""
     context = spark.sparkContext

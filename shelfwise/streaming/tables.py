@@ -14,7 +14,7 @@ from shelfwise.audit.reconciliation import both_sides, document_amounts, with_st
 from shelfwise.conform import at_all_sites, at_shops
 from shelfwise.functions.numbers import sums
 from shelfwise.sales.lines import line_revenue
-from shelfwise.sources.folders import staged
+from shelfwise.sources.folders import scratch_scope, staged
 from shelfwise.sources.merged import MergedTable
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse
@@ -35,6 +35,7 @@ def update_store_hours(sources: Sources, warehouse: Warehouse, files_per_batch:
     hours = MergedTable(warehouse, "store_hours", STORE_HOURS, _added_hours)
     counted = MergedTable(warehouse, "store_hour_receipts", COUNTED_RECEIPTS, partition_by="day")
 
+    @scratch_scope(sources.spark)
     def merge(lines: DataFrame, batch_id: int) -> None:
         arrived = staged(_receipts(lines))
         earlier = counted.read(partitions=arrived.agg(F.collect_set("day")).first()[0])

@@ -36,3 +36,10 @@ def test_an_unknown_filter_is_refused_by_name(tables, capsys):
     with pytest.raises(SystemExit):
         main(["slice_kpis", tables(), "--slices", '{"mine": {"shops": ["North"]}}'])
     assert "unexpected keyword argument 'shops'" in capsys.readouterr().err
+
+
+def test_a_report_can_be_requested_as_json(tables, capsys):
+    request = '{"mine": {"source": "sales", "metric": "profit", "members": "store", "selection": {"search": "nut"}}}'
+    main(["report_builder", tables(receipt_lines=[sale(), sale("Nut", store="South")]), "--requests", request])
+    shown = capsys.readouterr().out
+    assert "South" in shown and "North" not in shown

@@ -6,8 +6,9 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.concurrency import run_together
 from shelfwise.sources.columns import MissingColumn, find_column
-from shelfwise.sources.folders import CHECKPOINT_SETTING, Folder, staged
+from shelfwise.sources.folders import CHECKPOINT_SETTING, Folder, scratch_scope, staged
 from shelfwise.sources.merged import MergedTable
 from shelfwise.sources.sheets import read_raw_sheets, read_sheet
 from shelfwise.sources.warehouse import ForeignFolder, Warehouse
@@ -76,6 +77,14 @@ def test_staged_rows_lie_in_the_checkpoint_folder(spark, tmp_path):
     assert values(rows, "id") == [0, 1, 2]
 
 
+def test_a_scope_removes_what_its_steps_staged_and_nothing_else(spark):
+    before = staged(spark.range(1))
+    with scratch_scope(spark):
+        [inside] = run_together(lambda: staged(spark.range(1)))
+    tables = (before, inside, staged(spark.range(1)))
+    assert [Folder(spark, rows.inputFiles()[0]).exists() for rows in tables] == [True, False, True]
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
