@@ -1,8 +1,8 @@
 """From raw documents to a mixed, encoded training corpus.
 
 Each stage takes the session, what the stage before it kept, and the data folder. All but the last
-return the columns of `documents` and drop any others. Nulls, repeated rows and empty tables are
-treated as the stage's operator says.
+return the columns of `documents`. Any other columns are dropped, whatever their names. Texts of any
+length are read whole, any column may be null, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,34 +15,49 @@ from shelfwise.llm.pieces import encode_pieces
 from shelfwise.llm.quality import score_quality
 from shelfwise.llm.queries import GOOD_FROM, piece_model, quality_model, standard_mix
 from shelfwise.llm.simhash import drop_near_duplicates
-from shelfwise.sources.folders import staged
+from shelfwise.sources.folders import Folder, scratch_scope
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier of the data folder rejects, and those without a word."""
+    """Drop the documents that the quality classifier of the data folder rejects.
+
+    Null texts and those without a word go too. Repeated rows stay or go together.
+    """
     scored = score_quality(docs, quality_model(spark, sf_dir))
     return scored.where(F.col("score") >= GOOD_FROM).select(*DOCUMENT_COLUMNS)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of repeated runs of lines, and the documents that had nothing else."""
+    """Delete later copies of repeated runs of lines, and the documents that had nothing else.
+
+    Null and blank texts stay. Repeated rows are one document, and a null doc_id comes last.
+    """
     cleaned = drop_repeated_lines(docs).where("n_removed_lines = 0 OR n_removed_lines < n_lines")
     n_chars = F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints, of 3-word shingles, link within 3 bits."""
+    """Keep the first document of each group whose fingerprints, of 3-word shingles, link within 3 bits.
+
+    Null and blank texts are one group. A null doc_id comes last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=3, radius=3)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the standard mix takes it, in the order of its schedule."""
+    """Give each document as often as the standard mix takes it, in the order of its schedule.
+
+    Null and blank texts are never taken. A null source is a source, and repeated rows each count.
+    """
     return mixed_documents(docs.select(*DOCUMENT_COLUMNS), standard_mix(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its piece `ids`, their byte `offsets` and `n_tokens`."""
+    """Replace each text by its piece `ids`, their byte `offsets` and `n_tokens`.
+
+    Every row stays, and null and empty texts have no ids.
+    """
     encoded = encode_pieces(docs.select(*DOCUMENT_COLUMNS), piece_model())
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
@@ -59,6 +74,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each one's result is written to the shared folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = Folder.scratch(spark, name) / "documents"
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(result.path)
+        docs = spark.read.parquet(result.path)
     return docs
