@@ -23,7 +23,7 @@ GOOD_FROM = 0.7
 
 
 def held_out() -> Column:
-    """True for the quarter of the documents whose labels no classifier learns from."""
+    """True for the quarter of the documents whose labels no classifier learns from; false without an id."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfwise.llm.corpus import DOCUMENT_COLUMNS
@@ -45,9 +46,14 @@ def data_folder(spark, folder, documents):
 
 
 @pytest.fixture(scope="module")
-def after(spark, documents, tmp_path_factory):
+def data_dir(spark, documents, tmp_path_factory):
+    return data_folder(spark, tmp_path_factory.mktemp("corpus"), documents)
+
+
+@pytest.fixture(scope="module")
+def after(spark, documents, data_dir):
     """The rows after each stage, every one of which is given clashing columns."""
-    data_dir, rows, found = data_folder(spark, tmp_path_factory.mktemp("corpus"), documents), documents, {}
+    rows, found = documents, {}
     for name, stage in corpus_pipeline.STAGES:
         found[name] = rows = stage(spark, table(spark, rows, SCHEMA), data_dir).collect()
     return found
@@ -86,5 +92,24 @@ def test_every_row_of_the_mix_is_encoded(after):
     assert decoded == Counter((row.doc_id, row.text) for row in after["source_mixing"])
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality", [3, 3, None]),
+        ("line_dedup", [1, 2, 3, 3]),
+        ("simhash_dedup", [1, 3]),
+        ("source_mixing", [3, 3, 3, None, None]),
+        ("sentencepiece", [1, 2, 3, 3, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_columns_named_like_its_results(spark, data_dir, name, kept):
+    text = prose(random.Random(15), 20_000)
+    rows = [(1, None, "a"), (2, "", "a"), (3, text, None), (3, text, None), (None, text, "a")]
+    docs = table(spark, [(doc_id, text, None, source, None) for doc_id, text, source in rows], SCHEMA)
+    results = ("score", "n_lines", "n_removed_lines", "fingerprint", "kept", "slot", "taken", "ids", "n_tokens")
+    stage = dict(corpus_pipeline.STAGES)[name]
+    assert ids(stage(spark, docs.withColumns(dict.fromkeys(results, F.lit("x"))), data_dir).collect()) == Counter(kept)
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []

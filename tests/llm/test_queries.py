@@ -7,7 +7,7 @@ import sentencepiece
 
 from shelfwise.llm import queries
 from shelfwise.twins import twin_sql
-from tests.llm import test_simhash, test_substring_dedup
+from tests.llm.brute_force import fingerprint, without_repeats
 from tests.llm.corpora import corpus_database
 from tests.results import assert_same_rows, keyed
 
@@ -28,7 +28,7 @@ def test_query_matches_its_twin(spark, sample_data, query):
 def test_substring_removals(spark, sample_data, texts):
     expected = {
         doc_id: (size, size - len(kept), len(spans), sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in test_substring_dedup.brute_force(texts, 100)
+        for doc_id, size, spans, kept in without_repeats(texts, 100)
     }
     result = queries.substring_removals(spark, str(sample_data / "sf0.001"))
     assert keyed(result, "doc_id", "n_bytes n_removed n_spans kept_sha256") == expected
@@ -47,7 +47,7 @@ def test_piece_digests(spark, sample_data, texts):
 
 def test_fingerprints_are_sixteen_hex_digits(spark, sample_data, texts):
     result = queries.simhash_components(spark, str(sample_data / "sf0.001"))
-    expected = {doc_id: f"{test_simhash.fingerprint(text):016x}" for doc_id, text in texts}
+    expected = {doc_id: f"{fingerprint(text):016x}" for doc_id, text in texts}
     assert keyed(result, "doc_id", "fingerprint") == expected
 
 

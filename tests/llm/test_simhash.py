@@ -6,20 +6,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-import xxhash
 
 from shelfwise.llm.simhash import covering_links, covering_masks, drop_near_duplicates, simhash_groups
+from tests.llm.brute_force import fingerprint
 from tests.llm.corpora import CLASHING, components, prose, table
 from tests.results import values
 
 
-def fingerprint(text):
-    words = (text or "").encode().lower().split()
-    shingles = [words[start : start + 3] for start in range(max(len(words) - 2, min(len(words), 1)))]
-    hashes = [xxhash.xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
-
-
 def close_pairs(prints):
     return [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= 3]
 

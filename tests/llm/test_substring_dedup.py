@@ -3,7 +3,7 @@
 import random
 import tracemalloc
 from collections import Counter
-from itertools import groupby, pairwise
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -14,28 +14,12 @@ from hypothesis import strategies as st
 from shelfwise.llm.induced_sorting import sort_suffixes
 from shelfwise.llm.spill import Workspace
 from shelfwise.llm.substring_dedup import drop_repeated_substrings, later_windows
-from tests.llm.corpora import in_corpus_order, prose, table
+from tests.llm.brute_force import without_repeats
+from tests.llm.corpora import prose, table
 
 REPETITIVE = st.builds(lambda unit, times: bytes(unit) * times, st.lists(st.integers(0, 2)), st.integers(1, 4))
 
 
-def brute_force(rows, length):
-    """Each row's id, size, removed spans and kept bytes."""
-    seen, results = set(), {}
-    for doc_id, text in in_corpus_order(rows):
-        data = (text or "").encode()
-        gone = np.zeros(len(data), bool)
-        for start in range(len(data) - length + 1):
-            window = data[start : start + length]
-            if window in seen:
-                gone[start : start + length] = True
-            seen.add(window)
-        runs = [list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone]
-        kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-        results[doc_id, text] = doc_id, len(data), tuple((run[0], run[-1] + 1) for run in runs), kept
-    return Counter(results[row] for row in rows)
-
-
 def outcome(result):
     return Counter((row.doc_id, row.n_bytes, tuple(row.removed), bytes(row.kept)) for row in result.collect())
 
@@ -98,7 +82,7 @@ def test_a_shard_with_nowhere_to_spill_says_so():
 )
 def test_removed_bytes_equal_brute_force(spark, options):
     rows = corpus()
-    assert outcome(drop_repeated_substrings(table(spark, rows), **options)) == brute_force(rows, options["length"])
+    assert outcome(drop_repeated_substrings(table(spark, rows), **options)) == without_repeats(rows, options["length"])
 
 
 def test_texts_under_one_id_are_two_documents_and_cut_characters_are_marked(awkward_spark):
