@@ -36,7 +36,8 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int = 20
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1.")
     lines = _repeated_lines(keyed(spread(docs)), min_lines, long_line)
-    rows = lookup(keyed(docs), staged(_merged(_later_copies(lines))), KEY)
+    # The runs grow with the corpus, so they are not broadcast; a hash join spares sorting the texts.
+    rows = keyed(docs).join(staged(_merged(_later_copies(lines))).hint("shuffle_hash"), list(KEY), "left")
 
     text = F.col("doc.text")
     runs = F.coalesce("runs", F.array().cast("array<struct<start: int, stop: int>>"))
