@@ -45,7 +45,7 @@ class _Prefixes:
 
     def __init__(self, text: np.ndarray, depth: int, space: Workspace):
         self.depth, self.unknown, self.dtype = depth, depth + 1, np.min_scalar_type(depth + 1)
-        self._length = len(text)
+        self.length = len(text)
         padded = space.zeros(len(text) + depth, np.uint8)
         padded[: len(text)] = text
         self._windows = sliding_window_view(padded, depth)
@@ -53,7 +53,7 @@ class _Prefixes:
     def measured(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         differs = np.ones((len(left), self.depth + 1), bool)
         np.not_equal(self._windows[left], self._windows[right], out=differs[:, :-1])
-        return np.minimum(differs.argmax(axis=1), self._length - np.maximum(left, right))
+        return np.minimum(differs.argmax(axis=1), self.length - np.maximum(left, right))
 
 
 class _Level:
@@ -63,9 +63,10 @@ class _Level:
         self, symbols: np.ndarray, alphabet: int, starts: np.ndarray | None, prefixes: _Prefixes, space: Workspace
     ):
         self.starts, self.prefixes, self.space = starts, prefixes, space
+        self.index_type = np.int32 if prefixes.length < 2**31 else np.int64
         self.bucket_count = 2 * alphabet
         self.buckets = self._classify(symbols)
-        seeds = Spool(space, np.int64)
+        seeds = Spool(space, self.index_type)
         for block in space.blocks(len(symbols)):
             seeds.extend(self._only_seeds(np.arange(block.start, block.stop)))
         self.seeds = seeds.items
@@ -99,7 +100,7 @@ class _Level:
         if distinct == count:
             return SortedSuffixes(by_stretch, unknown)
 
-        starts = space.zeros(count, np.int64)
+        starts = space.zeros(count, self.index_type)
         for block in space.blocks(count):
             starts[block] = self._bytes_at(self.seeds[block])
         reduced = _Level(names, distinct, starts, self.prefixes, space).sorted()
@@ -108,7 +109,7 @@ class _Level:
         return reduced
 
     def _seeds_in(self, order: SortedSuffixes) -> np.ndarray:
-        seeds = Spool(self.space, np.int64)
+        seeds = Spool(self.space, self.index_type)
         for block in self.space.blocks(len(order.suffixes)):
             seeds.extend(self._only_seeds(order.suffixes[block]))
         return seeds.items
@@ -120,7 +121,7 @@ class _Level:
         numbers = space.zeros(len(self.buckets) // 2 + 1, np.min_scalar_type(count))
         for block in space.blocks(count):
             numbers[self.seeds[block] // 2] = np.arange(block.start, block.stop)
-        names, last_name = space.zeros(count, np.int64), 0
+        names, last_name = space.zeros(count, self.index_type), 0
         for block in space.blocks(count - 1):
             neighbours = numbers[by_stretch[block.start : block.stop + 1] // 2].astype(np.int64)
             ranks = last_name + np.cumsum(~self._same_stretches(neighbours[:-1], neighbours[1:]))
@@ -163,7 +164,7 @@ class _Level:
             chosen = chosen[np.argsort(priorities[chosen], kind="stable")]
             return chosen, priorities[chosen]
 
-        queue = SuffixQueue(self.space, capacities, self.prefixes.dtype)
+        queue = SuffixQueue(self.space, capacities, self.index_type, self.prefixes.dtype)
         if not falling and len(self.buckets):
             # The empty suffix sorts before all others, and induces the last one.
             queue.push(self.buckets[-1:], np.array([len(self.buckets) - 1]), self.prefixes.unknown)

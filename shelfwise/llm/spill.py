@@ -60,11 +60,11 @@ class SuffixQueue:
     backing arrays. Pushes append to their stretches, and pops read all of them once, front to back.
     """
 
-    def __init__(self, space: Workspace, capacities: np.ndarray, common_type: DTypeLike):
+    def __init__(self, space: Workspace, capacities: np.ndarray, suffix_type: DTypeLike, common_type: DTypeLike):
         self._block = space.block
         self._tails = space.zeros(len(capacities) + 1, np.int64)
         np.cumsum(capacities, out=self._tails[1:])
-        self.suffixes = space.zeros(self._tails[-1], np.int64)
+        self.suffixes = space.zeros(self._tails[-1], suffix_type)
         self.suffixes[:] = -1
         self.common = space.zeros(self._tails[-1] + 1, common_type)
 
