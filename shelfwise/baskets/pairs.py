@@ -86,6 +86,9 @@ class ItemBaskets:
     def baskets(self) -> Baskets:
         """The items of every receipt. Receipts without any still count towards the total."""
         lines = self.sales.plain_lines.selectExpr("transaction_id AS basket", "barcode AS item")
+        if self._best_sellers_only:
+            marked = lookup(lines, self.items.selectExpr("barcode AS item", "barcode AS listed"), "item")
+            return Baskets.of_listed_items(marked.selectExpr("basket", "listed AS item"))
         census, items = run_together(lambda: Census.of(lines), lambda: self.items)
         return Baskets.of(lookup(lines, items.selectExpr("barcode AS item"), "item", "left_semi"), census)
 

@@ -77,6 +77,19 @@ class Baskets:
             long=contents.where(is_long).selectExpr("basket", "size", "get(items, 0) AS item"),
         )
 
+    @classmethod
+    def of_listed_items(cls, lines: DataFrame, short_limit: int = SHORT_BASKET) -> "Baskets":
+        """Gather lines whose items come from a list of bounded length, in one scan and without a census.
+
+        The list bounds every basket's array. A line with a null item only makes its basket count.
+        """
+        arrays = lines.groupBy("basket").agg(_sorted_items())
+        id_if_long = F.when(F.size("items") > short_limit, F.col("basket")).alias("basket")
+        contents = staged(arrays.groupBy(id_if_long, "items").agg(F.count("*").alias("baskets")))
+        total, long_count = contents.agg(sum_or_zero("baskets"), F.count("basket")).first()
+        long = contents.dropna(subset="basket").selectExpr("basket", "size(items) AS size", "explode(items) AS item")
+        return cls(total, contents.where("basket IS NULL").drop("basket"), long if long_count else None)
+
     @classmethod
     def of_few_items(cls, lines: DataFrame) -> "Baskets":
         """Gather lines whose items come from so short a list that no basket can be long."""

@@ -179,3 +179,13 @@ def test_frequent_sets_are_exact_at_every_size(either_spark):
     found = frequent_sets(prepared(either_spark, baskets, short_limit=7), steps, min_count)
     assert max(map(len, expected)) >= 5
     assert sorted((tuple(row.itemset), row.baskets) for row in found.collect()) == sorted(expected.items())
+
+
+@pytest.mark.parametrize("short_limit", [4, 12])
+def test_baskets_of_listed_items_need_no_census_and_count_the_empty_ones(spark, short_limit):
+    baskets = random_baskets(7) | {1000: [None]}
+    lines = table(spark, [(basket, item) for basket in baskets for item in baskets[basket]], "basket int, item string")
+    gathered = Baskets.of_listed_items(lines, short_limit)
+    frequent = {pair: count for pair, count in subset_counts(baskets, [2]).items() if count >= 10}
+    assert gathered.total == len(baskets)
+    assert {(row.a, row.b): row.baskets for row in gathered.frequent_pairs(10).collect()} == frequent

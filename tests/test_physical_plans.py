@@ -23,6 +23,7 @@ SCANS = {
     "store_trend_cubes": 2,
     "dimension_month_trends": 2,
     "slice_kpis": 2,
+    "cross_sell_shortlist": 2,
     "purchase_cover": 1,
     "supplier_month_views": 1,
 }
