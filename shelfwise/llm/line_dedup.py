@@ -1,9 +1,10 @@
 """Deleting later copies of repeated runs of lines, with DataFrame functions alone.
 
 Lines become ids. A line that occurs once is part of no repeat, so it only separates the stretches of
-lines that might be. In the suffix array of those stretches, all copies of a run stand together, in an
-interval over which the common prefix stays long enough. The least common prefix within the interval
-is the longest run that all its members share, and every member but the earliest loses that run.
+lines that might be. Equal stretches have equal suffixes, so each is sorted once, however many copies
+it has. In the suffix array of those stretches, all copies of a run stand together, in an interval
+over which the common prefix stays long enough. The least common prefix within the interval is the
+longest run that all its members share, and every member but the earliest loses that run.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,10 @@ from shelfwise.sources.folders import staged
 
 # A line break that is followed by a line with something on it.
 LINE_BREAK = r"\n(?=[^\S\n]*+\S)"
+# The two halves of a 128-bit hash.
+DIGEST = ("high", "low")
+# What a line shares with its counterparts in all equal stretches: the stretch's hash, and the lines left in it.
+SUFFIX = (*DIGEST, "length")
 
 
 def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int = 200) -> DataFrame:
@@ -55,9 +60,10 @@ def _bare(line: Column) -> Column:
 
 
 def _repeated_lines(docs: DataFrame, min_lines: int, long_line: int) -> DataFrame:
-    """The lines that occur more than once, as symbols of those sequences that are long enough to hold a run.
+    """The lines that occur more than once, as symbols of those stretches that are long enough to hold a run.
 
-    `needed` is how many lines a run from this line must have, and `length` how many it can have.
+    `needed` is how many lines a run from this line must have, and `length` how many it can have. The
+    `DIGEST` is that of the whole stretch, and `place` orders the lines as the corpus does.
     """
     split = docs.select(*KEY, F.posexplode(F.split("doc.text", LINE_BREAK)).alias("line_no", "line"))
     placed = split.withColumns({"line": _bare(F.col("line")), "position": F.monotonically_increasing_id()})
@@ -71,8 +77,8 @@ def _repeated_lines(docs: DataFrame, min_lines: int, long_line: int) -> DataFram
             F.when(F.substring("line", max(long_line, 1), 1) != "", 1).otherwise(min_lines).alias("needed"),
         )
     )
-    counts = lines.groupBy("high", "low").agg(F.count("*").alias("copies"), F.min("position").alias("symbol"))
-    repeated = lookup(lines, counts.where("copies > 1"), ["high", "low"], "inner")
+    counts = lines.groupBy(*DIGEST).agg(F.count("*").alias("copies"), F.min("position").alias("symbol"))
+    repeated = lookup(lines, counts.where("copies > 1"), DIGEST, "inner")
 
     position = F.col("position")
     in_row = Window.partitionBy("row").orderBy(position)
@@ -81,15 +87,18 @@ def _repeated_lines(docs: DataFrame, min_lines: int, long_line: int) -> DataFram
     stretch = Window.partitionBy("row", "sequence")
     holds_a_run = F.count("*").over(stretch) >= F.min("needed").over(stretch)
     measured = stretches.withColumns({"length": F.max(position).over(stretch) - position + 1, "useful": holds_a_run})
-    return staged(measured.where("useful").drop("useful", "row", "high", "low", "copies"))
+    digest = (F.bit_xor(F.xxhash64(half, "length")).over(stretch).alias(half) for half in DIGEST)
+    place = F.struct(*KEY, "line_no").alias("place")
+    return staged(measured.where("useful").select(place, "position", "symbol", "needed", "length", *digest))
 
 
 def _later_copies(lines: DataFrame) -> DataFrame:
     """The lines from `start` up to `stop` of each copy of a run but its first."""
-    array = suffix_array(lines)
-    places = lines.join(array.suffixes, "position").withColumn("place", F.struct(*KEY, "line_no"))
-    places = staged(places.select("rank", "place", "needed", "length"))
-    suffixes = places.groupBy("rank", "needed", "length").agg(F.min("place").alias("first"))
+    earliest = F.min("position").alias("position"), F.min("place").alias("first")
+    distinct = staged(lines.groupBy(*SUFFIX, "symbol", "needed").agg(*earliest))
+    array = suffix_array(distinct.selectExpr("position + length AS sequence", "position", "symbol"))
+    ranks = staged(distinct.join(array.suffixes, "position").select(*SUFFIX, "rank", "needed", "first"))
+    suffixes = ranks.groupBy("rank", "needed", "length").agg(F.min("first").alias("first"))
 
     opens = F.col("lcp") < F.col("needed")
     shared = F.when(opens, F.col("length")).otherwise(F.col("lcp")).cast("int")
@@ -99,7 +108,8 @@ def _later_copies(lines: DataFrame) -> DataFrame:
     intervals = entries.groupBy("interval", "needed").agg(*(F.min(name).alias(name) for name in ("first", "shared")))
 
     runs = lookup(entries.select("rank", "interval"), intervals.where("shared >= needed"), "interval", "inner")
-    later = lookup(places.select("rank", "place"), runs, "rank", "inner").where("place != first")
+    runs = lookup(ranks.select(*SUFFIX, "rank"), runs, "rank", "inner")
+    later = lookup(lines.select(*SUFFIX, "place"), runs, SUFFIX, "inner").where("place != first")
     return later.select("place.*", "shared").selectExpr(*KEY, "line_no AS start", "line_no + shared AS stop")
 
 

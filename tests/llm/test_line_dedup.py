@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from os.path import commonprefix
+from unittest import mock
 
 import pytest
 
@@ -109,6 +110,15 @@ def test_no_rows_give_no_rows(spark):
     assert drop_repeated_lines(table(spark, [])).collect() == []
 
 
+def test_a_stretch_is_sorted_once_however_many_copies_it_has(awkward_spark):
+    copies = [(doc_id, f"own {doc_id}\none\ntwo\nthree") for doc_id in range(500, 0, -1)]
+    same_lines_reordered = (501, "three\ntwo\none")
+    with mock.patch("shelfwise.llm.line_dedup.suffix_array", wraps=suffix_array) as sorting:
+        texts = keyed(drop_repeated_lines(table(awkward_spark, [*copies, same_lines_reordered])), "doc_id", "text")
+    assert sorting.call_args.args[0].count() == 6
+    assert texts == {doc_id: f"own {doc_id}" for doc_id, _ in copies} | dict([copies[-1], same_lines_reordered])
+
+
 def test_suffix_array_is_sorted_and_knows_its_common_prefixes(awkward_spark):
     dice = random.Random(2)
     sequences = [[7] * 7, *(dice.choices(range(3), k=dice.randint(1, 8)) for _ in range(30))]
