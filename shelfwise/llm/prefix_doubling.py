@@ -1,9 +1,11 @@
 """A suffix array with common-prefix lengths, by prefix doubling in DataFrames (Manber and Myers, 1993).
 
 After k doublings each suffix has a name for its first 2^k symbols, and names sort as those prefixes
-do. Only distinct pairs of names are ever sorted, so a prefix that occurs everywhere costs one row.
-The names of each doubling are kept: they say which two halves a name consists of, and descending
-through them measures the common prefix of two suffixes without looking at their symbols.
+do. Doubling a prefix is local to its sequence, but naming it takes shuffles, so each pass doubles
+twice before it names (Dementiev and others, 2008). Only distinct prefixes are ever sorted, so one
+that occurs everywhere costs one row. The names of each pass are kept: they say which parts a name
+consists of, and descending through them measures the common prefix of two suffixes without looking
+at their symbols.
 """
 
 from dataclasses import dataclass
@@ -16,6 +18,9 @@ from shelfwise.sources.folders import staged
 
 # The name of what follows the end of a sequence; it sorts before all others.
 END = -1
+DOUBLINGS_PER_PASS = 2
+# The columns for the names of the pass before, which in this order make up a prefix.
+PARTS = tuple(f"part_{place}" for place in range(2**DOUBLINGS_PER_PASS))
 # `monotonically_increasing_id` counts the rows of each partition from a multiple of this.
 IDS_PER_PARTITION = 2**33
 
@@ -42,28 +47,30 @@ def suffix_array(symbols: DataFrame) -> SuffixArray:
     suffixes = symbols.select("sequence", "position", F.col("symbol").alias("name"))
     levels, classes = [], None
     while True:
-        half = 2 ** len(levels)
-        following = F.lead("name", half, END).over(along).alias("right")
-        pairs = staged(suffixes.select("sequence", "position", F.col("name").alias("left"), following))
-        in_order = pairs.select("left", "right").distinct().orderBy("left", "right")
+        width = len(PARTS) ** len(levels)
+        parts = (F.lead("name", place * width, END).over(along).alias(part) for place, part in enumerate(PARTS))
+        prefixes = staged(suffixes.select("sequence", "position", *parts))
+        in_order = prefixes.select(*PARTS).distinct().orderBy(*PARTS)
         levels.append(staged(in_order.withColumn("name", F.monotonically_increasing_id())))
-        suffixes = lookup(pairs, levels[-1], ["left", "right"], "inner")
-        # If a doubling tells no more suffixes apart, no later one will.
-        if 2 * half >= longest or classes == (classes := levels[-1].count()):
+        suffixes = lookup(prefixes, levels[-1], PARTS, "inner")
+        # If a pass tells no more suffixes apart, no later one will.
+        if len(PARTS) * width >= longest or classes == (classes := levels[-1].count()):
             return SuffixArray(suffixes.select("position", F.col("name").alias("rank")), _common_prefixes(levels))
 
 
 def _common_prefixes(levels: list[DataFrame]) -> DataFrame:
-    """Follow neighbouring names `a` and `b` down into whichever half holds their first difference."""
+    """Follow neighbouring names `a` and `b` down into whichever part holds their first difference."""
     pairs = _neighbours(levels[-1]).selectExpr("name AS rank", "name AS a", "previous AS b", "0 AS lcp")
+    differences = (F.when(F.get("parts_a", place) != F.get("parts_b", place), place) for place in range(len(PARTS)))
+    # A suffix that has ended has no parts, and nothing more in common with the other.
+    equal_parts = F.coalesce(*differences, F.lit(0))
     for level, names in reversed(list(enumerate(levels))):
         for side in "ab":
-            pairs = lookup(pairs, names.toDF(f"left_{side}", f"right_{side}", side), side)
-        pairs = pairs.selectExpr(
+            pairs = lookup(pairs, names.select(F.array(*PARTS), "name").toDF(f"parts_{side}", side), side)
+        pairs = pairs.select(
             "rank",
-            "IF(left_a = left_b, right_a, left_a) AS a",
-            "IF(left_a = left_b, right_b, left_b) AS b",
-            f"lcp + IF(left_a = left_b, {2**level}, 0) AS lcp",
+            *(F.get(f"parts_{side}", equal_parts).alias(side) for side in "ab"),
+            (F.col("lcp") + equal_parts * len(PARTS) ** level).alias("lcp"),
         )
     return pairs.select("rank", "lcp")
 

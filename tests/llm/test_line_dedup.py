@@ -122,6 +122,8 @@ def test_a_stretch_is_sorted_once_however_many_copies_it_has(awkward_spark):
 def test_suffix_array_is_sorted_and_knows_its_common_prefixes(awkward_spark):
     dice = random.Random(2)
     sequences = [[7] * 7, *(dice.choices(range(3), k=dice.randint(1, 8)) for _ in range(30))]
+    # Long prefixes that part at every place, so that differences fall in each part of three passes.
+    sequences += [[7] * 40 + [1], [7] * 37 + [2, 7], [0, 1, 2] * 12]
     cells = [(number, at, symbol) for number, symbols in enumerate(sequences) for at, symbol in enumerate(symbols)]
     symbols = [(number, 100 * number + at, symbol) for number, at, symbol in cells]
     array = suffix_array(table(awkward_spark, symbols, "sequence long, position long, symbol long"))
