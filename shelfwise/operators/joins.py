@@ -15,17 +15,23 @@ LIST_BYTES = 2**20
 def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `table` onto `facts` without sending all facts of one key to one task.
 
-    A table that passes the size check is broadcast. Otherwise each side is shuffled once, and
-    adaptive execution cuts a hot key's facts into as many tasks as their size calls for, copying
-    only that key's share of the table. It can do so only where the join has shuffles of its own,
-    which no aggregate before or after it relies on; the extra join column sees to that. In a session
-    without adaptive skew joins, the hot keys are counted first and salted.
-
+    A table that passes the size check is broadcast, and any other takes the `split_join`.
     `how` is any join type that keeps no unmatched rows of `table`.
     """
-    keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
-        return facts.join(F.broadcast(table), keys, how)
+        return facts.join(F.broadcast(table), on if isinstance(on, str) else list(on), how)
+    return split_join(facts, table, on, how)
+
+
+def split_join(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """`lookup` in a table that grows with the facts. Only the planner's own size check may broadcast it.
+
+    Each side is shuffled once, and adaptive execution cuts a hot key's facts into as many tasks as
+    their size calls for, copying only that key's share of the table. It can do so only where the
+    join has shuffles of its own, which no aggregate before or after it relies on; the extra join
+    column sees to that. In a session without adaptive skew joins, the hot keys are counted first and salted.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
     if all(facts.sparkSession.conf.get(setting) == "true" for setting in ADAPTIVE_SKEW_SETTINGS):
         lane = F.hash(F.col(keys[0]).try_cast(table.schema[keys[0]].dataType.simpleString())) % 2
         facts, table = facts.withColumn("_lane", lane), table.withColumn("_lane", lane)
