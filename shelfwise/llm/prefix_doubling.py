@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import split_join
 from shelfwise.sources.folders import staged
 
 # The name of what follows the end of a sequence; it sorts before all others.
@@ -52,7 +52,7 @@ def suffix_array(symbols: DataFrame) -> SuffixArray:
         prefixes = staged(suffixes.select("sequence", "position", *parts))
         in_order = prefixes.select(*PARTS).distinct().orderBy(*PARTS)
         levels.append(staged(in_order.withColumn("name", F.monotonically_increasing_id())))
-        suffixes = lookup(prefixes, levels[-1], PARTS, "inner")
+        suffixes = split_join(prefixes, levels[-1], PARTS, "inner")
         # If a pass tells no more suffixes apart, no later one will.
         if len(PARTS) * width >= longest or classes == (classes := levels[-1].count()):
             return SuffixArray(suffixes.select("position", F.col("name").alias("rank")), _common_prefixes(levels))
@@ -66,7 +66,7 @@ def _common_prefixes(levels: list[DataFrame]) -> DataFrame:
     equal_parts = F.coalesce(*differences, F.lit(0))
     for level, names in reversed(list(enumerate(levels))):
         for side in "ab":
-            pairs = lookup(pairs, names.select(F.array(*PARTS), "name").toDF(f"parts_{side}", side), side)
+            pairs = split_join(pairs, names.select(F.array(*PARTS), "name").toDF(f"parts_{side}", side), side)
         pairs = pairs.select(
             "rank",
             *(F.get(f"parts_{side}", equal_parts).alias(side) for side in "ab"),
