@@ -16,6 +16,8 @@ log = logging.getLogger(__name__)
 OWNER_MARK = "_SHELFWISE"
 # JSON has no exact decimals or dates, so each report has its column types beside it.
 SCHEMA_FILE = "_SCHEMA"
+# These have a row per product and site, and outweigh all other reports together. Their files end in `.json.gz`.
+COMPRESSED_REPORTS = ("product_store_cube", "dead_stock_items", "stale_stock_report")
 # The one-row report that says when and from what its set was built.
 RECORD = "build"
 
@@ -43,7 +45,8 @@ class ReportSet:
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Write one report and return its rows as a reader of the files gets them."""
         path = (self.folder / name).path
-        rows.write.mode("overwrite").json(path, ignoreNullFields=False)
+        compression = "gzip" if name in COMPRESSED_REPORTS else None
+        rows.write.mode("overwrite").json(path, compression=compression, ignoreNullFields=False)
         (self.folder / name / SCHEMA_FILE).write_text(rows.schema.json())
         log.info("published %s", name)
         return self.folder.spark.read.json(path, rows.schema, mode="FAILFAST")

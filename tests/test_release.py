@@ -1,6 +1,9 @@
 """The gate between a built report set and the live one. The damaged sets are made up for the tests."""
 
+import gzip
+import json
 from datetime import UTC, datetime
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -62,3 +65,11 @@ def test_neither_a_refusal_nor_a_stop_touches_the_live_set(spark, output_dir):
     go_live(newer, output_dir)
     assert values(live.live().read("product_store_cube"), "revenue") == [10001]
     assert all(live.live().checks().values())
+
+
+def test_a_release_holds_the_bulky_reports_compressed_and_the_others_plain(spark, output_dir):
+    go_live(built(spark), output_dir)
+    (reports,) = Path(output_dir).glob("release-*/reports")
+    text = b"".join(gzip.decompress(file.read_bytes()) for file in reports.glob("product_store_cube/part-*"))
+    assert [json.loads(line) for line in text.splitlines()] == [{"store": "North", "revenue": 10000}]
+    assert {file.suffix for file in reports.glob("sales_by_dimension/part-*")} == {".json"}
