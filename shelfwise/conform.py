@@ -19,6 +19,11 @@ def at_shops(rows: DataFrame, sources: Sources, keep_others: bool = False) -> Da
     return matched.drop("store").withColumnRenamed("canon", "store")
 
 
+def shop_names(sources: Sources) -> list[str]:
+    """Every name that `at_shops` can give, in order."""
+    return sorted(sources.table("store_names").where("in_keep").agg(F.collect_set("canon")).first()[0])
+
+
 def at_all_sites(rows: DataFrame, sources: Sources) -> DataFrame:
     """Trim `store` and rename it if it is listed; unknown sites keep their trimmed name.
 

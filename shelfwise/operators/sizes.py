@@ -1,6 +1,9 @@
-"""Choices that depend on how large a table is."""
+"""Choices that depend on how large a table is, and ways to make it smaller in a shuffle."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def size_in_bytes(table: DataFrame) -> int:
@@ -20,3 +23,23 @@ def is_small(table: DataFrame) -> bool:
 def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows by the keys ahead of costly per-row work, if they are few enough to come in one split."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys) if is_small(rows) else rows
+
+
+def bunched(rows: DataFrame, *keys: str) -> DataFrame:
+    """Sort each partition ahead of a shuffle, so that long repeated values lie side by side and compress well."""
+    # The filter keeps every row. Without it, Spark drops a sort that the next join or aggregate does not need.
+    return rows.sortWithinPartitions(*keys).where(F.spark_partition_id() >= 0)
+
+
+def coded(rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
+    """Replace a text by its place in a short list of all its values, which is cheaper to sort and shuffle."""
+    return rows.withColumn(column, F.array_position(_text_array(names), F.col(column)).cast("int"))
+
+
+def decoded(rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
+    """Undo `coded`. A text that was not in the list is an error."""
+    return rows.withColumn(column, F.element_at(_text_array(names), F.col(column)))
+
+
+def _text_array(names: Sequence[str]) -> Column:
+    return F.lit(list(names)).cast("array<string>")

@@ -12,6 +12,7 @@ from shelfwise.functions.numbers import percent, sums
 from shelfwise.sources.tables import Sources
 
 MEASURES = ("revenue", "profit", "quantity")
+PRICES = ("price_retail", "price_purchase")
 MONTH_KEYS = ("mo", "store", "barcode", "product_name")
 
 
@@ -37,18 +38,35 @@ def latest_arrival(receipt_lines: DataFrame) -> datetime | None:
 
 def conformed_lines(sources: Sources) -> DataFrame:
     """The year's named receipt lines at shops, with their time parts, revenue and profit."""
+    return with_figures(bare_lines(sources))
+
+
+def bare_lines(sources: Sources) -> DataFrame:
+    """`conformed_lines` with prices in place of all that `with_figures` derives, which makes them cheaper to move."""
     lines = in_year(sources.table("receipt_lines"), "transaction_datetime", sources.year)
+    return at_shops(lines.where("product_name IS NOT NULL"), sources).select(
+        "product_name",
+        "barcode",
+        *PRICES,
+        "quantity",
+        "wholesale",
+        "store",
+        "transaction_id",
+        F.to_date("transaction_datetime").alias("sale_date"),
+        F.hour("transaction_datetime").alias("hr"),
+    )
+
+
+def with_figures(lines: DataFrame) -> DataFrame:
+    """Give `bare_lines` their month, weekday, kitchen flag, revenue and profit."""
     derived = {
-        "sale_date": F.to_date("transaction_datetime"),
-        "mo": F.month("transaction_datetime"),
-        "dow": F.dayofweek("transaction_datetime"),
-        "hr": F.hour("transaction_datetime"),
+        "mo": F.month("sale_date"),
+        "dow": F.dayofweek("sale_date"),
         "kitchen": is_kitchen_sale(),
         "revenue": line_revenue(),
         "profit": F.expr("quantity * (price_retail - price_purchase)"),
     }
-    conformed = at_shops(lines.where("product_name IS NOT NULL"), sources).withColumns(derived)
-    return conformed.selectExpr("transaction_id", "store", "wholesale", "barcode", "product_name", "quantity", *derived)
+    return lines.withColumns(derived).drop(*PRICES)
 
 
 def summed(sales_rows: DataFrame, *keys: str) -> DataFrame:

@@ -10,19 +10,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.concurrency import run_together, shared_property
+from shelfwise.conform import shop_names
 from shelfwise.functions.numbers import sums
 from shelfwise.operators.grouping import Grains, grain_keys
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.shaping import stacked
+from shelfwise.operators.sizes import bunched, coded, decoded
 from shelfwise.sales.labels import LABELS, labelled_sums
 from shelfwise.sales.lines import (
     MEASURES,
     MONTH_KEYS,
+    PRICES,
+    bare_lines,
     conformed_lines,
     is_kitchen_sale,
     latest_arrival,
     month_cells,
     summed,
+    with_figures,
 )
 from shelfwise.sales.period import Period, day_mask
 from shelfwise.sales.receipts import CUBE_GRAINS, count_receipts, receipt_cube, summarise
@@ -34,6 +39,9 @@ LINE_MART = "sales_line_mart"
 MONTH_MART = "sales_month_mart"
 CUBE_MART = "receipt_count_cube"
 
+# A name is frequent from this share of the lines. Its lanes are so many that none need hold a larger share.
+FREQUENT_SHARE = 0.002
+FREQUENT_LANES = 500
 MONTH_COLUMNS = (*MONTH_KEYS, *LABELS, "kitchen", "quantity", "revenue", "profit")
 LINE_COLUMNS = {
     "transaction_id": "bigint",
@@ -200,9 +208,18 @@ def with_labels(rows: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def store_line_mart(sources: Sources, warehouse: Warehouse) -> DataFrame:
-    """Replace the line mart, with one partition per day. It is not sorted, so a receipt's lines stay together."""
-    lines, arrival = run_together(lambda: Sales(sources).lines, lambda: latest_arrival(sources.table("receipt_lines")))
-    stored = warehouse.replace(LINE_MART, lines, partition_by="sale_date")
+    """Replace the line mart, with one partition per day in which a receipt's lines lie together."""
+    products, shops, arrival = run_together(
+        lambda: Sales(sources).products,
+        lambda: shop_names(sources),
+        lambda: latest_arrival(sources.table("receipt_lines")),
+    )
+    narrow = coded(bare_lines(sources), "store", shops)
+    alike = bunched(narrow, "product_name", "barcode", *PRICES, "quantity", "transaction_id")
+    days = with_labels(alike, products).select(*LABELS, *alike.columns).hint("rebalance", "sale_date")
+    in_order = days.sortWithinPartitions("sale_date", "store", "transaction_id")
+    lines = with_figures(decoded(in_order, "store", shops)).select(*LINE_COLUMNS)
+    stored = warehouse.replace(LINE_MART, lines, partition_by="sale_date", arranged=True)
     warehouse.note(LINE_MART, "loaded_through", arrival)
     return stored
 
@@ -228,12 +245,25 @@ def stored_sales(sources: Sources, warehouse: Warehouse, reuse: bool = False) ->
     else:
         lines = store_line_mart(sources, warehouse)
         months, cube = run_together(
-            lambda: _store_month_mart(month_cells(lines, *LABELS), sources, warehouse),
+            lambda: _store_month_mart(_months_by_product(lines, shop_names(sources)), sources, warehouse),
             lambda: warehouse.replace(CUBE_MART, receipt_cube(lines)),
         )
     return StoredSales(sources, lines, months, cube, _stored_period(warehouse))
 
 
+def _months_by_product(lines: DataFrame, shops: list[str]) -> DataFrame:
+    """The month mart with each name's cells together, so that sums by product are all but done before their shuffle.
+
+    Only the lines of frequent names are spread over tasks, by month, shop and barcode.
+    """
+    (frequent,) = lines.freqItems(["product_name"], FREQUENT_SHARE).first()
+    lane = F.when(F.col("product_name").isin(frequent), F.hash(*MONTH_KEYS) % FREQUENT_LANES).alias("_lane")
+    narrow = lines.select("product_name", "barcode", *LABELS, "kitchen", *MEASURES, lane, "mo", "store")
+    alike = bunched(coded(narrow, "store", shops), "product_name", "barcode", *MEASURES, "mo", "store")
+    cells = month_cells(alike.repartition("product_name", "_lane"), *LABELS, "_lane")
+    return decoded(cells.sortWithinPartitions("product_name", "barcode", "store", "mo"), "store", shops)
+
+
 def _store_month_mart(months: DataFrame, sources: Sources, warehouse: Warehouse) -> DataFrame:
     stored = warehouse.replace(MONTH_MART, months.select(*MONTH_COLUMNS))
     _year_mark(sources, warehouse).touch()

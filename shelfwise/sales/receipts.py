@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import sum_or_zero, sums
+from shelfwise.operators.distinct import count_values
 from shelfwise.operators.grouping import Grains, by_grain, count_ids, grain_keys
 from shelfwise.operators.shaping import side_by_side, with_empty_groups
 from shelfwise.sales.lines import MEASURES, summed
@@ -24,11 +25,18 @@ CUBE_GRAINS = {
     "store+category+mo": ("store", "category", "mo"),
     "store+supplier+mo": ("store", "supplier", "mo"),
 }
+# The keys in which the lines of one receipt mostly differ.
+GOODS_KEYS = {"category", "supplier", "product_name", "barcode"}
 
 
 def count_receipts(lines: DataFrame, grains: Grains) -> DataFrame:
-    """Distinct receipts, and revenue, at each grain."""
-    return count_ids(lines, grains, "transaction_id", "receipts", summing=["revenue"])
+    """Distinct receipts, and revenue, at each grain.
+
+    Lines hardly merge ahead of the shuffle at a grain of goods, so several such grains share one shuffle of the lines.
+    """
+    goods_grains = sum(not GOODS_KEYS.isdisjoint(keys) for keys in grains.values())
+    count = count_values if goods_grains > 1 else count_ids
+    return count(lines, grains, "transaction_id", "receipts", summing=["revenue"])
 
 
 def receipt_cube(lines: DataFrame) -> DataFrame:

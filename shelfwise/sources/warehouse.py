@@ -20,6 +20,7 @@ SCHEMA_FILE = "_SCHEMA"
 COMPRESSED_REPORTS = ("product_store_cube", "dead_stock_items", "stale_stock_report")
 # The one-row report that says when and from what its set was built.
 RECORD = "build"
+PARQUET_CODEC = "zstd"
 
 
 class ForeignFolder(ValueError):
@@ -153,14 +154,16 @@ class Warehouse:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.location(table).path)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(
+        self, table: str, rows: DataFrame, partition_by: str | None = None, arranged: bool = False
+    ) -> DataFrame:
         """`write` a table and return its stored rows."""
-        self.write(table, rows, partition_by)
+        self.write(table, rows, partition_by, arranged)
         return self.read(table, rows.schema).select(*rows.columns)
 
-    def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Write a table in place of all its stored rows."""
-        self._overwrite(table, rows, partition_by, "static")
+    def write(self, table: str, rows: DataFrame, partition_by: str | None = None, arranged: bool = False) -> None:
+        """Write a table in place of all its stored rows. Rows already `arranged` by partition are not shuffled."""
+        self._overwrite(table, rows, partition_by, "static", arranged)
         log.info("stored %s", table)
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> None:
@@ -171,9 +174,11 @@ class Warehouse:
     def _copies(self, table: str) -> list[tuple[int, str]]:
         return sorted((int(self.noted(name, "version") or 0), name) for name in (table, f"{table}_alternate"))
 
-    def _overwrite(self, table: str, rows: DataFrame, partition_by: str | None, mode: str) -> None:
-        if partition_by:
+    def _overwrite(
+        self, table: str, rows: DataFrame, partition_by: str | None, mode: str, arranged: bool = False
+    ) -> None:
+        if partition_by and not arranged:
             # Rebalancing gives few files per partition and still splits an oversized one.
             rows = rows.hint("rebalance", partition_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        writer.parquet(self.location(table).path, partitionBy=partition_by)
+        writer.parquet(self.location(table).path, partitionBy=partition_by, compression=PARQUET_CODEC)

@@ -2,6 +2,9 @@
 
 import json
 import math
+import re
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -31,6 +34,14 @@ def published(output_dir: str, report: str) -> list[dict]:
     return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 
+def shuffles(result: DataFrame) -> list[tuple[set[str], set[str]]]:
+    """For each shuffle in the plan, the columns that it carries and those that it deals the rows out by."""
+    with redirect_stdout(StringIO()) as plan:
+        result.explain("formatted")
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", plan.getvalue())
+    return [tuple(set(re.findall(r"(\w+)#", columns)) for columns in exchange) for exchange in exchanges]
+
+
 def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the source tables as views."""
     connection = duckdb.connect()
