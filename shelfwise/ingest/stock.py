@@ -12,7 +12,7 @@ from shelfwise.functions.numbers import parse_number, sum_or_zero
 from shelfwise.functions.text import contains_any, first_label, trimmed
 from shelfwise.inventory.marts import stock_value
 from shelfwise.operators.joins import lookup
-from shelfwise.operators.sizes import on_all_cores
+from shelfwise.operators.sizes import bunched, on_all_cores
 from shelfwise.sources.folders import staged
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse, fitted
@@ -112,7 +112,9 @@ def snapshot_rows(rows: DataFrame) -> DataFrame:
     def first(field: str) -> Column:
         return F.min_by(field, F.when(F.col(field).isNotNull(), F.struct("source_file", "row_no"))).alias(field)
 
-    accepted = rows.where(F.col("verdict") == "ok")
+    # On one date a barcode has a few rows per site. Kept together, its name and prices compress in every shuffle.
+    same_goods = ("barcode", "snapshot_date")
+    accepted = bunched(rows.where(F.col("verdict") == "ok"), *same_goods).repartition(*same_goods)
     quantity = sum_or_zero(_exact("quantity")) + sum_or_zero("quantity", where=_is_oversized("quantity"))
     merged = accepted.groupBy("barcode", "store", "snapshot_date").agg(
         quantity.alias("quantity"),

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.ingest import matrix, queries
 from shelfwise.ingest.current import opened
+from shelfwise.ingest.stock import parse, snapshot_rows
 from shelfwise.plans.queries import stale_stock_report
 from shelfwise.sources.columns import MissingColumn
 from shelfwise.sources.warehouse import Warehouse
-from tests.results import keyed, published, values
+from tests.results import keyed, published, shuffles, values
 from tests.rows import product_sheet, stock, stock_sheet
 
 HEADER = ["Barcode", "Store", "Quantity", "Cost", "Product"]
@@ -150,3 +151,10 @@ def test_a_matrix_write_that_fails_leaves_the_matrix_before_it(spark, tables, ou
         with mock.patch.object(Warehouse, "write", fail_halfway), pytest.raises(Exception, match="disk full"):
             synced("lost")
         assert stored() == [barcode]
+
+
+def test_the_stock_load_merges_in_one_shuffle_that_keeps_a_barcodes_sites_together(spark, tables):
+    sheet = stock_sheet("1.4.2026", HEADER, *(["123456", site, "2", "7", "Tea"] for site in ("North", "North", "East")))
+    merged = snapshot_rows(parse(*opened(spark, tables(stock_reports=sheet), None)))
+    assert [keys for _, keys in shuffles(merged)] == [{"barcode", "snapshot_date"}]
+    assert keyed(merged, "store", "quantity") == {"North": 4, "East": 2}
