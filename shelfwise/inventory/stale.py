@@ -11,6 +11,8 @@ from shelfwise.functions.goods import NOT_TECHNICAL, technical_rule
 from shelfwise.functions.numbers import sum_or_zero, sums
 from shelfwise.functions.text import has_text
 from shelfwise.inventory.marts import is_in_stock, latest_snapshot_date, stock_value
+from shelfwise.operators.shaping import stacked
+from shelfwise.operators.sizes import bunched
 from shelfwise.sources.columns import select_by_name
 from shelfwise.sources.tables import Sources
 
@@ -39,13 +41,16 @@ def idle_stock(
     """The stock of one snapshot, by default the latest, whose last sale is at least `min_days` old."""
     day = F.lit(as_of or latest_snapshot_date(sources)).cast("date")
     snapshot = sources.table("stock_snapshots").where((F.col("snapshot_date") == day) & is_in_stock())
-    held = (
-        at_all_sites(snapshot, sources)
-        .groupBy("barcode", "store")
-        .agg(F.min("product_name").alias("product_name"), *sums("quantity"), F.sum(stock_value()).alias("value"))
+    stock = at_all_sites(snapshot, sources).withColumn("value", stock_value())
+    held = stock.select("barcode", "product_name", "quantity", "value", "store")
+    sold = _last_sales(sources, day, window_months).dropna(subset=["barcode", "store"])
+    # A barcode has a few rows per site on each side. One shuffle by it serves the sums and both matches.
+    both_sides = bunched(stacked([held, sold]), "barcode").repartition("barcode")
+    positions = both_sides.groupBy("barcode", "store").agg(
+        F.min("product_name").alias("product_name"), *sums("quantity", "value"), F.max("last_sale").alias("last_sale")
     )
     idle = (
-        held.join(_last_sales(sources, day, window_months), ["barcode", "store"], "left")
+        positions.where("quantity IS NOT NULL")
         .withColumn("idle_days", F.coalesce(F.datediff(day, "last_sale"), F.lit(NEVER_SOLD_DAYS)))
         .where(F.col("idle_days") >= min_days)
     )
