@@ -11,6 +11,7 @@ from shelfwise.functions.goods import is_piece_goods
 from shelfwise.functions.numbers import percent, ratio, sums
 from shelfwise.operators.cooccurrence import Baskets
 from shelfwise.operators.joins import lookup
+from shelfwise.operators.sizes import coded, decoded
 from shelfwise.sales.marts import Sales
 from shelfwise.sources.folders import staged
 from shelfwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
@@ -20,7 +21,8 @@ PUBLISHED_PAIRS = 40
 
 def category_pairs(sales: Sales, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Shared receipts and lift of categories, over piece goods in the matrix; the leading pairs are marked."""
-    lines = sales.lines.where(F.col("in_matrix") & is_piece_goods())
+    categories = sorted(sales.products.agg(F.collect_set("category")).first()[0])
+    lines = coded(sales.lines.where(F.col("in_matrix") & is_piece_goods()), "category", categories)
     baskets = Baskets.of_few_items(lines.selectExpr("transaction_id AS basket", "category AS item"))
     ends = ["category_a", "category_b"]
     pairs = staged(baskets.frequent_pairs(1).toDF(*ends, "receipts"))
@@ -30,6 +32,7 @@ def category_pairs(sales: Sales, thresholds: Thresholds = DEFAULT_THRESHOLDS) ->
     pairs = lookup(pairs, leading.select(*ends, F.lit(True).alias("published")), ends).fillna({"published": False})
     for end in "ab":
         pairs = lookup(pairs, baskets.item_counts().toDF(f"category_{end}", f"receipts_{end}"), f"category_{end}")
+        pairs = decoded(pairs, f"category_{end}", categories)
     return pairs.select(*ends, "receipts", lift(baskets.total).alias("lift"), "published")
 
 

@@ -15,6 +15,7 @@ from shelfwise.conform import at_shops, with_barcode_labels, with_wholesale
 from shelfwise.functions.dates import local_time
 from shelfwise.functions.numbers import or_zero, sum_or_zero
 from shelfwise.operators.shaping import stacked
+from shelfwise.operators.sizes import bunched
 from shelfwise.slicing.filters import Slice
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse
@@ -80,6 +81,7 @@ def stock_positions(sold: DataFrame, held: DataFrame, sources: Sources) -> DataF
     """One row per barcode and shop that occurs in `recent_sales` or in `current_stock`.
 
     Appending the two sides and grouping once does the work of a full outer join with one shuffle.
+    It keeps a barcode's few rows per site together, so its names compress in this shuffle and in later ones.
     """
     figures = {
         "sold90": sum_or_zero("sold90"),
@@ -89,7 +91,7 @@ def stock_positions(sold: DataFrame, held: DataFrame, sources: Sources) -> DataF
         "stock_name": F.min("stock_name"),
         "sold_name": F.min("sold_name"),
     }
-    both_sides = at_shops(stacked([sold, held]), sources)
+    both_sides = bunched(at_shops(stacked([sold, held]), sources), "barcode").repartition("barcode")
     positions = both_sides.groupBy("barcode", "store").agg(*(figure.alias(name) for name, figure in figures.items()))
     labelled = with_barcode_labels(with_wholesale(positions, sources), sources)
     return labelled.select("barcode", "store", "wholesale", *figures, "category", "supplier")

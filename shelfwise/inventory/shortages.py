@@ -23,8 +23,11 @@ def out_of_stock(positions: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOL
         "donor_stores": F.count_if(stock >= thresholds.elsewhere_min_stock).over(same_barcode),
         "network_stock": F.sum(F.greatest(stock, F.lit(0))).over(same_barcode),
     }
-    retail = positions.where("NOT wholesale").withColumns(network)
-    return retail.where((F.col("sold90") >= thresholds.shortage_min_sold) & (stock <= 0)).select(
+    is_short = (F.col("sold90") >= thresholds.shortage_min_sold) & (stock <= 0)
+    # All other positions are needed only for their stock, so they go through the shuffle without details.
+    details = {name: F.when(is_short, F.col(name)) for name in ("store", "sold_name", "category", "supplier", "sold90")}
+    retail = positions.where("NOT wholesale").withColumns(details).withColumns(network)
+    return retail.where(is_short).select(
         "barcode",
         "store",
         F.col("sold_name").alias("product_name"),

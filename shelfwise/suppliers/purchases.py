@@ -8,6 +8,7 @@ from shelfwise.functions.dates import in_year
 from shelfwise.functions.numbers import percent, sum_or_zero, sums
 from shelfwise.operators.grouping import by_dimension
 from shelfwise.operators.joins import lookup
+from shelfwise.operators.sizes import bunched
 from shelfwise.sources.tables import Sources
 from shelfwise.sources.warehouse import Warehouse
 
@@ -41,8 +42,10 @@ def purchase_lines(sources: Sources) -> DataFrame:
 
 
 def store_purchase_mart(sources: Sources, warehouse: Warehouse) -> DataFrame:
-    """Replace the stored `purchase_lines` and return them."""
-    return warehouse.replace(PURCHASE_MART, purchase_lines(sources))
+    """Replace the stored `purchase_lines`, with those of one barcode side by side, and return them."""
+    lines = in_year(sources.table("purchase_lines"), "incoming_datetime", sources.year)
+    alike = bunched(lines, "barcode", "product_name", "supplier", "store")
+    return warehouse.replace(PURCHASE_MART, purchase_lines(sources.with_table("purchase_lines", alike)))
 
 
 def by_dimensions(purchases: DataFrame, sources: Sources) -> DataFrame:

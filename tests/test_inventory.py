@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 
 from shelfwise.inventory import queries
+from shelfwise.inventory.marts import Stock
 from shelfwise.inventory.stale import idle_stock
 from shelfwise.sources.tables import Sources
 from shelfwise.thresholds import Thresholds
-from tests.results import keyed, values
+from tests.results import keyed, shuffles, values
 from tests.rows import listing, purchase, sale, stock, turnover, writeoff
 
 
@@ -144,3 +145,11 @@ def test_the_two_write_off_books_are_kept_apart(spark, tables):
         ("kitchen_reason", None): (2, 1),
     }
     assert values(queries.category_net_profit(spark, data_dir), "profit net_profit net_margin_pct") == [(14, 2, 10)]
+
+
+def test_stock_meets_sales_in_one_shuffle_that_keeps_a_barcodes_shops_together(spark, tables):
+    data_dir = tables(stock_snapshots=[stock(), stock(store="East")], receipt_lines=[sale(), sale(store="West")])
+    positions = Stock(Sources(spark, data_dir)).positions
+    by_site = [keys for carried, keys in shuffles(positions) if "store" in carried]
+    assert by_site == [{"barcode", "store", "product_name"}, {"barcode"}]
+    assert keyed(positions, "store", "stock sold90") == {"North": (5, 1), "East": (5, 0), "West": (0, 1)}
