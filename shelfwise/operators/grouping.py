@@ -19,6 +19,19 @@ def grain_keys(grains: Grains) -> list[str]:
     return list(dict.fromkeys(key for keys in grains.values() for key in keys))
 
 
+def grains_among(grains: Grains, known: Grains) -> Grains:
+    """The grains that group by the same columns as one of the known ones, whatever their name and order."""
+    known_keys = set(map(frozenset, known.values()))
+    return {name: keys for name, keys in grains.items() if frozenset(keys) in known_keys}
+
+
+def rows_at(cells: DataFrame, known: Grains, wanted: Grains) -> DataFrame:
+    """Of cells at the known grains, those at the wanted ones, with the wanted names in `grain`."""
+    known_names = {frozenset(keys): name for name, keys in known.items()}
+    renames = {known_names[frozenset(keys)]: name for name, keys in wanted.items()}
+    return cells.where(F.col("grain").isin(*renames)).replace(renames, subset="grain")
+
+
 def by_grain(rows: DataFrame, grains: Grains, *measures: Column, label: str = "grain") -> DataFrame:
     """Aggregate by each named set of columns; columns outside a row's grain are null.
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from shelfwise.concurrency import run_together, shared_property
 from shelfwise.conform import shop_names
 from shelfwise.functions.numbers import sums
-from shelfwise.operators.grouping import Grains, grain_keys
+from shelfwise.operators.distinct import count_values
+from shelfwise.operators.grouping import Grains, by_grain, grain_keys, grains_among, rows_at
 from shelfwise.operators.joins import lookup
-from shelfwise.operators.shaping import stacked
+from shelfwise.operators.shaping import side_by_side, stacked
 from shelfwise.operators.sizes import bunched, coded, decoded
 from shelfwise.sales.labels import LABELS, labelled_sums
 from shelfwise.sales.lines import (
@@ -39,6 +40,12 @@ LINE_MART = "sales_line_mart"
 MONTH_MART = "sales_month_mart"
 CUBE_MART = "receipt_count_cube"
 
+# The grains at which the published summaries count barcodes.
+SUMMARY_GRAINS = {
+    "+".join(keys) or "total": keys
+    for part in ((), ("store",), ("category",), ("supplier",), ("store", "category"), ("store", "supplier"))
+    for keys in (part, (*part, "mo"))
+}
 # A name is frequent from this share of the lines. Its lanes are so many that none need hold a larger share.
 FREQUENT_SHARE = 0.002
 FREQUENT_LANES = 500
@@ -190,17 +197,49 @@ class StoredSales(MonthMartSales):
         self.period = period
 
     def receipts(self, grains: Grains) -> DataFrame:
-        """Distinct receipts and revenue: from the cube at its own grains, and from the lines at others."""
-        cube_names = {frozenset(keys): name for name, keys in CUBE_GRAINS.items()}
-        others = {name: keys for name, keys in grains.items() if frozenset(keys) not in cube_names}
-        renames = {cube_names[frozenset(keys)]: name for name, keys in grains.items() if name not in others}
-        parts = []
-        if renames:
-            parts.append(self.cube.where(F.col("grain").isin(*renames)).replace(renames, subset="grain"))
+        """Distinct receipts and revenue: from the cube where it gives them exactly, and otherwise from the lines."""
+        stored = grains_among(grains, CUBE_GRAINS)
+        others = {name: keys for name, keys in grains.items() if name not in stored}
+        monthly = grains_among({name: (*keys, "mo") for name, keys in others.items()}, CUBE_GRAINS)
+        parts = [rows_at(self.cube, CUBE_GRAINS, stored)] if stored else []
+        if monthly and self._months_add_up:
+            yearly = {name: others.pop(name) for name in monthly}
+            months = rows_at(self.cube, CUBE_GRAINS, monthly)
+            parts.append(months.groupBy("grain", *grain_keys(yearly)).agg(*sums("receipts", "revenue")))
         if others:
             parts.append(count_receipts(self.lines, others))
         return stacked(parts).select("grain", *grain_keys(grains), "receipts", "revenue")
 
+    def summary(self, grains: Grains, *key_measures: Column) -> DataFrame:
+        """As for any sales. All summaries at `SUMMARY_GRAINS` share their passes over the month mart."""
+        if len(grains_among(grains, SUMMARY_GRAINS)) < len(grains):
+            return super().summary(grains, *key_measures)
+        keys = ["grain", *grain_keys(grains)]
+        cells, skus = run_together(lambda: self._summary_cells, lambda: self._summary_skus)
+        parts = [
+            by_grain(cells, grains, *sums(*MEASURES), *key_measures),
+            rows_at(skus, SUMMARY_GRAINS, grains).select(*keys, "skus"),
+            self.receipts(grains).drop("revenue"),
+        ]
+        return side_by_side(parts, keys)
+
+    @shared_property
+    def _summary_cells(self) -> DataFrame:
+        return staged(self.totals(*grain_keys(SUMMARY_GRAINS)))
+
+    @shared_property
+    def _summary_skus(self) -> DataFrame:
+        # Cells without a barcode count for nothing but their zeros. There may be many, so they are merged first.
+        cells = self.months.select("barcode", *grain_keys(SUMMARY_GRAINS))
+        merged = cells.where("barcode IS NOT NULL").unionByName(cells.where("barcode IS NULL").distinct())
+        return staged(count_values(merged, SUMMARY_GRAINS, "barcode", "skus"))
+
+    @shared_property
+    def _months_add_up(self) -> bool:
+        """True if no receipt has lines in two months, which is so just if the months' counts sum to the year's."""
+        counts = dict(self.cube.where("grain IN ('mo', 'total')").groupBy("grain").agg(*sums("receipts")).collect())
+        return counts.get("mo", 0) == counts["total"]
+
 
 def with_labels(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add the category, supplier and matrix flag that `products` has for each row's `product_name`."""
